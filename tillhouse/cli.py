@@ -1,0 +1,257 @@
+"""The command line. Each command exits with 0 on success and 1 on failure, so any scheduler can run it."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from tillhouse.loading import backfill, deliveries, landing, quarantine, staging
+from tillhouse.marts import refresh
+from tillhouse.plans import build
+from tillhouse.quality import integrity, verification
+from tillhouse.schemas import INPUT_TABLES
+from tillhouse.session import build_session, local_settings
+from tillhouse.sources import csv_records
+from tillhouse.sources.catalog import Warehouse
+from tillhouse.star import dimensions, maintenance
+from tillhouse.star.calendar import DECLARED_PERIOD, Period
+from tillhouse.streaming import feeds, live
+from tillhouse.streaming.runtime import watch_parquet
+
+log = logging.getLogger(__name__)
+
+# Each stream with its job and the table whose columns the arriving Parquet files have.
+STREAMS = {
+    "staging": (feeds.feed_staging, "invoice_export"),
+    "fact": (feeds.feed_fact, "staged_lines"),
+    "customer-edits": (feeds.feed_customer_edits, "customer_edits"),
+    "verdict-counts": (live.count_verdicts, "invoice_export"),
+    "hourly-revenue": (live.track_hourly_revenue, "staged_lines"),
+    "category-weeks": (live.track_category_weeks, "fact_lines"),
+    "customer-tiers": (live.track_customer_tiers, "fact_lines"),
+    "reversals": (live.watch_reversals, "fact_lines"),
+}
+
+
+class CommandFailed(Exception):
+    """A command ran to its end, and its outcome is a failure."""
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    spark = build_session(local_settings(args.local) if args.local else None)
+    try:
+        args.command(Warehouse(spark, args.warehouse), args)
+    except CommandFailed as failure:
+        log.error("%s", failure)
+        return 1
+    except Exception:
+        log.exception("The command failed")
+        return 1
+    return 0
+
+
+def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Start tables from existing Parquet data, without copying it."""
+    warehouse.adopt(args.folder, *args.tables)
+
+
+def _load(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Clean an export into staging as one logged batch."""
+    if args.format == "parquet":
+        staging.load_export(warehouse, args.source, args.mode)
+    else:
+        deliveries.load_delivery(warehouse, args.source, args.mode, as_records=args.format == "records")
+
+
+def _restart(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take the lines of failed and killed loads out of staging, then load incrementally."""
+    staging.remove_leftovers(warehouse)
+    _load(warehouse, args)
+
+
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load an export as one logged batch per daily run."""
+    backfill.backfill_daily_loads(warehouse, _export(warehouse, args), args.source, args.hour)
+
+
+def _land(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Replace the raw table with an export, applying no business rules."""
+    landing.land_raw(warehouse, _export(warehouse, args))
+
+
+def _recover(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Re-price quarantined rows for the next build or update."""
+    quarantine.recover_quarantined(warehouse).groupBy("outcome").count().show()
+
+
+def _build(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Load an export, rebuild the star schema and the marts, and verify them."""
+    build.full_build(warehouse, partial(_load, args=args), args.as_of, args.period)
+
+
+def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rebuild the star schema and the marts from staging."""
+    build.rebuild(warehouse, args.as_of)
+    build.table_totals(warehouse).orderBy("table_name").show(truncate=False)
+
+
+def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge staging into the existing star schema, and refresh the marts."""
+    log.info("Appended %d sales", build.update(warehouse, args.as_of).count())
+
+
+def _edit(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge a Parquet table of account edits into the customer dimension."""
+    dimensions.apply_edits(warehouse, warehouse.spark.read.parquet(args.edits)).groupBy("merge_action").count().show()
+
+
+def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Refresh all marts, or only the monthly mart's months that have new facts."""
+    if args.touched_months:
+        refresh.refresh_touched_months(warehouse).select("year", "month", "new_lines").show()
+        return
+    outcomes = refresh.refresh_marts(warehouse, args.as_of)
+    for outcome in outcomes:
+        log.info("%s: %s in %.1f s, %s rows", *outcome)
+    _fail_on("Marts not refreshed", [outcome.view_name for outcome in outcomes if outcome.failed])
+
+
+def _verify(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run all integrity checks, and fail unless every one passes."""
+    checks = verification.verify(warehouse, args.period)
+    for check in checks:
+        log.info("%s: %s violations", check.check_name, check.violations)
+    _fail_on("Checks failed", [check.check_name for check in checks if not check.passed])
+
+
+def _duplicates(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show duplicates per table, the largest duplicate groups in staging, and the placeholder customers."""
+    staged, fact, products, customers = _core_tables(warehouse)
+    integrity.duplicate_summary(staged, fact, products, customers).show()
+    integrity.largest_duplicate_groups(staged).show()
+    integrity.placeholder_rows(customers).show()
+
+
+def _status(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show the published tables and the health check."""
+    log.info("Tables: %s", ", ".join(warehouse.table_names()))
+    integrity.health_check(*_core_tables(warehouse)).show(vertical=True, truncate=False)
+
+
+def _migrate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store an adopted fact by month, setting rows outside the declared months aside."""
+    maintenance.migrate_to_months(warehouse, args.period).show(len(args.period.months()) + 1)
+
+
+def _archive(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Move the fact's old months to the archive."""
+    maintenance.archive_old_months(warehouse, args.live_months).groupBy("location").sum("row_count").show()
+
+
+def _erase(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Erase closed accounts from the star schema, keeping their sales as guest sales."""
+    maintenance.erase_closed_accounts(warehouse).groupBy().sum("rows_changed").show()
+
+
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rewrite a table that many appends have left in small files."""
+    warehouse.table(args.table).compact()
+
+
+def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Land each CSV file that appears in a drop folder."""
+    feeds.watch_drop_folder(warehouse, args.folder, every=args.every, **_batch_limit(args)).awaitTermination()
+
+
+def _stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that appear in a folder."""
+    job, table = STREAMS[args.job]
+    arrivals = watch_parquet(warehouse.spark, args.folder, INPUT_TABLES[table], **_batch_limit(args))
+    job(warehouse, arrivals, args.every).awaitTermination()
+
+
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show the result of a Spark SQL query over the published tables."""
+    warehouse.register_views()
+    warehouse.spark.sql(args.query).show(args.rows, truncate=False)
+
+
+def _export(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if args.format == "parquet":
+        return warehouse.spark.read.parquet(args.source)
+    records = deliveries.read_delivery(warehouse.spark, args.source, as_records=args.format == "records")
+    return deliveries.accept_delivery(warehouse, records).drop("file_name")
+
+
+def _core_tables(warehouse: Warehouse) -> list[DataFrame]:
+    return [table.read() for table in (warehouse.staging, warehouse.fact, warehouse.dim_product, warehouse.dim_customer)]
+
+
+def _batch_limit(args: argparse.Namespace) -> dict[str, int]:
+    return {"maxBytesPerTrigger": args.batch_bytes} if args.batch_bytes else {}
+
+
+def _fail_on(problem: str, names: Sequence[str]) -> None:
+    if names:
+        raise CommandFailed(f"{problem}: {', '.join(names)}")
+
+
+def _period(text: str) -> Period:
+    first, last = (datetime.strptime(month, "%Y-%m").date() for month in text.split(":"))
+    return Period(first, last)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Build and run an invoice-line warehouse on Spark.")
+    parser.add_argument("--warehouse", required=True, help="the warehouse's folder, on storage all executors share")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of the cluster")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(run: Callable, *shared: argparse.ArgumentParser, **defaults) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.strip("_"), help=run.__doc__, description=run.__doc__, parents=shared)
+        added.set_defaults(command=run, **defaults)
+        return added
+
+    source, as_of, period, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source.add_argument("source", help="a file, folder or glob")
+    source.add_argument("--format", choices=["csv", "parquet", "records"], default="csv", help="default: csv")
+    as_of.add_argument("--as-of", type=date.fromisoformat, help="the day up to which recency counts; default: today")
+    period.add_argument("--period", type=_period, default=DECLARED_PERIOD, help="declared months, as YYYY-MM:YYYY-MM")
+    streaming.add_argument("--every", help='an interval such as "1 minute"; default: work off what is there and end')
+    streaming.add_argument("--batch-bytes", type=int, help="the most input that a micro-batch takes")
+
+    adopt = command(_adopt)
+    adopt.add_argument("folder", help="holds TABLE.parquet for each table")
+    adopt.add_argument("tables", nargs="+", choices=list(INPUT_TABLES), metavar="TABLE")
+    command(_load, source).add_argument("--mode", choices=list(staging.Mode), default=staging.Mode.FULL)
+    command(_restart, source, mode=staging.Mode.INCREMENTAL)
+    command(_backfill, source).add_argument("--hour", type=int, default=backfill.DAILY_RUN_HOUR)
+    command(_land, source)
+    command(_recover)
+    command(_build, source, as_of, period, mode=staging.Mode.FULL)
+    command(_rebuild, as_of)
+    command(_update, as_of)
+    command(_edit).add_argument("edits")
+    command(_refresh, as_of).add_argument("--touched-months", action="store_true")
+    command(_verify, period)
+    command(_duplicates)
+    command(_status)
+    command(_migrate, period)
+    command(_archive).add_argument("--live-months", type=int, default=12)
+    command(_erase)
+    command(_compact).add_argument("table")
+    command(_watch, streaming).add_argument("folder")
+    stream = command(_stream, streaming)
+    stream.add_argument("job", choices=list(STREAMS))
+    stream.add_argument("folder")
+    sql = command(_sql)
+    sql.add_argument("query")
+    sql.add_argument("--rows", type=int, default=50, help="how many rows to show")
+    return parser

@@ -1,0 +1,9 @@
+"""Scaling of model features."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def log_scale(name: str) -> Column:
+    """ln(1 + x) with negative values taken as zero, so that a few wholesalers don't dominate a feature."""
+    return F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0)))
