@@ -1,0 +1,6 @@
+-- The customers, stock codes and countries on at least 0.5% of the export's rows.
+SELECT column_name, value, count(*) AS approx_rows
+FROM {{export_cells}}
+WHERE column_name IN ('customer_id', 'stock_code', 'country') AND value IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) * 200 >= (SELECT count(*) FROM invoice_export)
