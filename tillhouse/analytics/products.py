@@ -1,29 +1,22 @@
-"""Returns, baskets and families of products."""
+"""Returns and families of products."""
 
-import math
 import string
-from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, only_if, ratio, total, total_or_zero
+from tillhouse.functions.columns import only_if, sum_or_zero
+from tillhouse.functions.money import TOTAL, ratio, total, total_or_zero
 from tillhouse.loading.rules import UNKNOWN_PRODUCT
-from tillhouse.operators import itemsets
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
-from tillhouse.star.views import valid_sales, with_product
-
-MIN_BASKETS = 3
-MIN_SUPPORT = Fraction(2, 1000)
+from tillhouse.star.views import valid_sales
 
 
 def return_rates(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Each product's returns against its sales. Write-offs are neither, and don't count."""
-    sold, returned = (
-        F.coalesce(F.sum(only_if(flag, "quantity")), F.lit(0)) for flag in ("is_valid_sale", "is_return")
-    )
+    sold, returned = (sum_or_zero(only_if(flag, "quantity")) for flag in ("is_valid_sale", "is_return"))
     gross, refunded = (total_or_zero(only_if(flag, "line_total")) for flag in ("is_valid_sale", "is_return"))
     figures = (
         fact.where("is_valid_sale OR is_return")
@@ -41,39 +34,6 @@ def return_rates(fact: DataFrame, products: DataFrame) -> DataFrame:
     return products.select("product_key", "stock_code").join(figures, "product_key")
 
 
-def invoice_baskets(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """The set of stock codes validly sold on each invoice."""
-    return itemsets.gather_baskets(with_product(valid_sales(fact), products, "stock_code"), "invoice_no", "stock_code")
-
-
-def pair_affinity(baskets: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
-    """The pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
-    confidence = ratio("baskets", "baskets_a")
-    return itemsets.frequent_pairs(baskets, min_baskets).select(
-        F.col("item_a").alias("code_a"),
-        F.col("item_b").alias("code_b"),
-        F.col("baskets").alias("pair_baskets"),
-        "baskets_a",
-        "baskets_b",
-        confidence.alias("confidence"),
-        (confidence * baskets.count() / F.col("baskets_b")).alias("lift"),
-    )
-
-
-def frequent_sets(
-    baskets: DataFrame, min_support: Fraction = MIN_SUPPORT, min_baskets: int = MIN_BASKETS, max_size: int = 4
-) -> DataFrame:
-    """The sets of two to ``max_size`` products in at least a ``min_support`` share of the baskets."""
-    basket_count = baskets.count()
-    needed = max(min_baskets, math.ceil(min_support * basket_count))
-    return itemsets.frequent_sets(baskets, needed, max_size).select(
-        F.array_join("items", "|").alias("product_set"),
-        F.size("items").alias("set_size"),
-        F.col("baskets").alias("basket_count"),
-        ratio("baskets", F.lit(basket_count)).alias("support"),
-    )
-
-
 def code_families(staged: DataFrame) -> DataFrame:
     """Group the stock codes that chains of shared descriptions connect, under each group's lowest code.
 
@@ -93,7 +53,8 @@ def code_families(staged: DataFrame) -> DataFrame:
     components = connected_components(links.where("one != other")).withColumnRenamed("node", "stock_code")
 
     codes = uses.groupBy("stock_code").agg(F.sum("revenue").alias("revenue"))
-    members = codes.join(components, "stock_code", "left").withColumn("component", F.coalesce("component", "stock_code"))
+    members = codes.join(components, "stock_code", "left")
+    members = members.withColumn("component", F.coalesce("component", "stock_code"))
     families = members.groupBy("component").agg(
         F.min("stock_code").alias("family_code"),
         F.count("*").alias("family_size"),

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import customers, products, reversals, sales, sketches
+from tillhouse.analytics import baskets, cube, customers, products, reversals, sales, sketches
 from tillhouse.analytics.sales import TimeRange
 from tillhouse.sources.inputs import read_input, read_inputs
 
@@ -42,7 +42,7 @@ def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_month_country_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers by month, country and category, with every subtotal."""
-    return sales.revenue_cube(*read_inputs(spark, data_dir, *_STAR))
+    return cube.revenue_cube(*read_inputs(spark, data_dir, *_STAR))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,12 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of products bought together on at least three invoices, with confidence and lift."""
-    return products.pair_affinity(products.invoice_baskets(*read_inputs(spark, data_dir, "fact_lines", "dim_product")))
+    return baskets.pair_affinity(*read_inputs(spark, data_dir, "fact_lines", "dim_product"))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine the sets of two to four products that at least 0.2% of the invoices share."""
-    return products.frequent_sets(products.invoice_baskets(*read_inputs(spark, data_dir, "fact_lines", "dim_product")))
+    return baskets.product_sets(*read_inputs(spark, data_dir, "fact_lines", "dim_product"))
 
 
 def product_code_families(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Linking cancellations to the sales that they take back."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import seconds_between
-from tillhouse.operators.asof import latest_event
+from tillhouse.operators.asof import asof_join
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
+from tillhouse.star.views import valid_sales
 
 # A full reversal agrees with its sale in these; ``units`` is the quantity as the sale has it.
 REVERSAL_KEY = ["customer_key", "product_key", "unit_price", "units"]
@@ -18,21 +19,16 @@ REVERSAL_WINDOW = timedelta(hours=72)
 def match_cancellations(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Every cancelled line with the customer's latest sale of that product up to then, if there is one.
 
-    Only registered customers are matched: the guest key stands for many people.
+    Only registered customers are matched, because the guest key stands for many people. Only the
+    cancellations are looked up in the dimension: those of anyone else get a key that no sale has.
     """
+    keys = ["customer_key", "product_key", "is_registered"]
+    columns = [*keys, "invoice_timestamp", "sales_key", "quantity", "unit_price"]
     registered = customers.where(~F.col("is_guest")).select("customer_key", F.lit(True).alias("is_registered"))
-    keys = ["customer_key", "product_key"]
-    lines = lookup(fact, registered, "customer_key", "left").select(
-        *keys,
-        "invoice_timestamp",
-        "sales_key",
-        "invoice_no",
-        "quantity",
-        "unit_price",
-        "is_cancellation",
-        (F.col("is_valid_sale") & F.isnotnull("is_registered")).alias("is_valid_sale"),
-    )
-    return _with_latest_sale(lines, keys).select(
+    cancelled = lookup(fact.where("is_cancellation"), registered, "customer_key", "left")
+    cancelled = materialize(cancelled.select(*columns).fillna({"is_registered": False}))
+    sales = valid_sales(fact).withColumn("is_registered", F.lit(True)).select(*columns, "invoice_no")
+    return asof_join(cancelled, sales, keys, "invoice_timestamp", "sales_key").select(
         F.col("sales_key").alias("cancellation_key"),
         F.col("match.sales_key").alias("sale_key"),
         F.col("match.invoice_no").alias("sale_invoice_no"),
@@ -43,16 +39,18 @@ def match_cancellations(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def reversal_sides(fact: DataFrame) -> DataFrame:
-    """The sales and cancellations of known customers, each under the key that its counterpart would have."""
+    """The sales and cancellations of known customers, each under the key that its counterpart would have.
+
+    ``cancels`` tells them apart. A row that is flagged as both is entered on both sides.
+    """
     sides = F.array(F.when(F.col("is_valid_sale"), False), F.when(F.col("is_cancellation"), True))
     cancels, quantity = F.col("cancels"), F.col("quantity").cast("bigint")
-    lines = fact.where(~F.col("is_guest_purchase")).withColumn("cancels", F.explode(sides)).where(cancels.isNotNull())
-    return lines.withColumn("units", F.when(cancels, -quantity).otherwise(quantity)).select(
-        *REVERSAL_KEY,
-        "invoice_timestamp",
-        "sales_key",
-        cancels.alias("is_cancellation"),
-        (~cancels).alias("is_valid_sale"),
+    return (
+        fact.where(~F.col("is_guest_purchase"))
+        .withColumn("cancels", F.explode(sides))
+        .where(cancels.isNotNull())
+        .withColumn("units", F.when(cancels, -quantity).otherwise(quantity))
+        .select(*REVERSAL_KEY, "invoice_timestamp", "sales_key", "cancels")
     )
 
 
@@ -60,7 +58,7 @@ def quick_reversals(sides: DataFrame, window: timedelta = REVERSAL_WINDOW) -> Da
     """The cancellations among ``reversal_sides`` that undo a sale in full within ``window``, with the latest one."""
     cancelled_at, sold_at = F.col("invoice_timestamp"), F.col("match.invoice_timestamp")
     return (
-        _with_latest_sale(sides, REVERSAL_KEY)
+        asof_join(sides.where("cancels"), sides.where("NOT cancels"), REVERSAL_KEY, "invoice_timestamp", "sales_key")
         .where(cancelled_at - sold_at <= window)
         .select(
             F.col("sales_key").alias("cancellation_key"),
@@ -72,9 +70,3 @@ def quick_reversals(sides: DataFrame, window: timedelta = REVERSAL_WINDOW) -> Da
             sold_at.alias("sold_at"),
         )
     )
-
-
-def _with_latest_sale(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_event(
-        lines, keys, "invoice_timestamp", "sales_key", is_probe="is_cancellation", is_event="is_valid_sale"
-    )

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import day_name, day_of, month_of
-from tillhouse.functions.money import only_if, ratio, total, total_or_zero
-from tillhouse.loading.rules import UNKNOWN_COUNTRY
+from tillhouse.functions.money import ratio, total, total_or_zero
+from tillhouse.operators.aggregates import Distinct, summarize
 from tillhouse.operators.reshape import stacked
 from tillhouse.star.views import sold_between, valid_sales, with_customer, with_product
 
@@ -40,6 +41,7 @@ def monthly_spread(fact: DataFrame) -> DataFrame:
         total("line_total").alias("total_revenue"),
         ratio(F.sum("line_total"), F.count("*")).alias("avg_transaction"),
     )
+    # One row per month, so the calendar and not the data bounds this window.
     all_months = Window.partitionBy()
     return months.withColumn("row_share", ratio("transactions", F.sum("transactions").over(all_months)))
 
@@ -64,29 +66,17 @@ def latest_lines(fact: DataFrame, products: DataFrame, customers: DataFrame, cou
 
 def invoices(fact: DataFrame) -> DataFrame:
     """One row per invoice. Its time and customer are those of its earliest line."""
-    return fact.groupBy("invoice_no").agg(
-        F.min("invoice_timestamp").alias("invoice_timestamp"),
-        F.min_by("customer_key", F.struct("invoice_timestamp", "sales_key")).alias("customer_key"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("product_key").alias("product_count"),
-        F.sum("quantity").alias("units"),
-        total("line_total").alias("invoice_total"),
-        total_or_zero(only_if("is_valid_sale", "line_total")).alias("valid_total"),
-        F.bool_or("is_cancellation").alias("is_cancellation"),
-    )
-
-
-def revenue_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Valid sales by month, country and category with every subtotal; null marks what is summed over."""
-    sales = with_customer(with_product(valid_sales(fact), products, "category_code"), customers, "country")
-    cells = sales.withColumns(
-        {"sale_month": month_of("invoice_timestamp"), "country": F.coalesce("country", F.lit(UNKNOWN_COUNTRY))}
-    )
-    return cells.cube("sale_month", "country", "category_code").agg(
-        F.count_distinct("invoice_no").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.sum("quantity").alias("units"),
-        total("line_total").alias("revenue"),
+    return summarize(
+        fact,
+        ["invoice_no"],
+        invoice_timestamp=F.min("invoice_timestamp"),
+        customer_key=F.min_by("customer_key", F.struct("invoice_timestamp", "sales_key")),
+        line_count=F.count("*"),
+        product_count=Distinct("product_key"),
+        units=F.sum("quantity"),
+        invoice_total=total("line_total"),
+        valid_total=total_or_zero(only_if("is_valid_sale", "line_total")),
+        is_cancellation=F.bool_or("is_cancellation"),
     )
 
 
@@ -126,10 +116,11 @@ def category_growth(fact: DataFrame, products: DataFrame) -> DataFrame:
         return F.max("revenue").over(by_calendar.rangeBetween(-count, -count))
 
     compared = months.withColumns({"previous_month_revenue": months_ago(1), "previous_year_revenue": months_ago(12)})
+    year_so_far = Window.partitionBy("category_code", year).orderBy("sale_month")
     return compared.withColumns(
         {
             "month_ratio": ratio("revenue", "previous_month_revenue"),
             "year_ratio": ratio("revenue", "previous_year_revenue"),
-            "year_to_date_revenue": F.sum("revenue").over(Window.partitionBy("category_code", year).orderBy("sale_month")),
+            "year_to_date_revenue": F.sum("revenue").over(year_so_far),
         }
     )

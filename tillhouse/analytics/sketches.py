@@ -1,21 +1,21 @@
 """Estimates for fast dashboards. Each task sends fixed-size summaries, so the shuffles don't grow with the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.money import only_if
-from tillhouse.operators.reshape import cells
 from tillhouse.star.views import valid_sales
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%, so 5% is six standard errors.
 HLL_PRECISION = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
-# Counters per column in the search for frequent values.
-HASH_BUCKETS = 4096
+# Tracking this many values keeps a frequent value's count within 0.03% of all rows.
+TRACKED_VALUES = 10_000
 
 
 def uniques_per_period(fact: DataFrame) -> DataFrame:
@@ -76,25 +76,22 @@ def line_value_quantiles(staged: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(table: DataFrame, columns: Sequence[str], one_in: int = 200) -> DataFrame:
-    """The non-null values that fill at least one in ``one_in`` rows of a column, with their number of rows.
+def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
+    """The non-null values that fill at least ``min_share`` of a column, with their estimated number of rows.
 
-    A first pass counts rows per hash bucket, in fixed memory. A frequent value makes its bucket
-    frequent, and a column has at most ``one_in`` such buckets; a second pass counts only their values.
+    One scan fills a frequent-items sketch per column. The cut lies a tenth below ``min_share``,
+    further than the sketch can be off, so no frequent value is missed.
     """
-    values = cells(table, columns).withColumn("bucket", F.pmod(F.hash("value"), F.lit(HASH_BUCKETS)))
-    heavy_buckets = (
-        values.groupBy("column_name", "bucket")
-        .count()
-        .withColumn("all_rows", F.sum("count").over(Window.partitionBy("column_name")))
-        .where(F.col("count") * one_in >= F.col("all_rows"))
+    cut = 0.9 * min_share
+    most_possible = F.lit(math.ceil(1 / cut))
+    sketched = table.agg(
+        F.count("*").alias("all_rows"),
+        *(F.call_function("approx_top_k", name, most_possible, F.lit(TRACKED_VALUES)).alias(name) for name in columns),
     )
     return (
-        values.where(F.isnotnull("value"))
-        .join(F.broadcast(heavy_buckets), ["column_name", "bucket"])
-        .groupBy("column_name", "value", "all_rows")
-        .agg(F.count("*").alias("approx_rows"))
-        .where(F.col("approx_rows") * one_in >= F.col("all_rows"))
+        sketched.unpivot("all_rows", list(columns), "column_name", "commonest")
+        .select("column_name", "all_rows", F.inline("commonest").alias("value", "approx_rows"))
+        .where(F.isnotnull("value") & (F.col("approx_rows") >= F.col("all_rows") * cut))
         .drop("all_rows")
     )
 

@@ -14,7 +14,6 @@ from tillhouse.plans import build
 from tillhouse.quality import integrity, verification
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.session import build_session, local_settings
-from tillhouse.sources import csv_records
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.star import dimensions, maintenance
 from tillhouse.star.calendar import DECLARED_PERIOD, Period

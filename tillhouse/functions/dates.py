@@ -11,9 +11,9 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def instant(moment: date | datetime) -> Column:
+def instant(moment: date | datetime | None) -> Column:
     """A literal timestamp without zone; a date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def shift_month(day: date, months: int) -> date:

@@ -1,5 +1,7 @@
 """Durable identities: digests of business keys, which stay the same in every rebuild."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,5 +41,11 @@ def sale_identity() -> Column:
     )
 
 
+def row_digest(texts: Sequence[str]) -> Column:
+    """Sixteen bytes that stand for a row's texts. Separator and null are bytes that UTF-8 never has."""
+    separator, null = (F.lit(marker).cast("string") for marker in (b"\xff", b"\xfe"))
+    return F.unhex(F.md5(F.concat_ws("", *(part for name in texts for part in (F.coalesce(name, null), separator)))))
+
+
 def _digest(*parts: Column) -> Column:
     return F.md5(F.concat_ws("|", *parts))

@@ -5,6 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import column
+
 PRICE = "decimal(10,2)"
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(38,2)"
@@ -20,11 +22,6 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(total(amount), F.lit(0).cast(TOTAL))
 
 
-def only_if(condition: Column | str, value: str) -> Column:
-    """The column where the condition holds and null elsewhere, so that aggregates skip the other rows."""
-    return F.when(F.col(condition) if isinstance(condition, str) else condition, F.col(value))
-
-
 def divide_to_cents(amount: Column, count: Column, result_type: str = TOTAL) -> Column:
     """``amount / count`` rounded half away from zero to cents.
 
@@ -43,5 +40,4 @@ def mean_to_cents(amount: str, result_type: str = AMOUNT) -> Column:
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null where the denominator is null or zero."""
-    top, bottom = (F.col(side) if isinstance(side, str) else side for side in (numerator, denominator))
-    return F.try_divide(top.cast("double"), bottom.cast("double"))
+    return F.try_divide(column(numerator).cast("double"), column(denominator).cast("double"))

@@ -2,6 +2,7 @@
 
 A reader returns null for text that is not in its form, so one bad value never fails a load.
 White space is any character with the Unicode White_Space property, the no-break space included.
+Nearly all values are already tidy, so each function tests for that first and skips the dear work.
 """
 
 import string
@@ -9,6 +10,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import column
+
 # The characters with the Unicode White_Space property, in code point order.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\N{OGHAM SPACE MARK}"
@@ -18,8 +21,8 @@ WHITE_SPACE = (
 )
 
 # The written forms of the export's typed fields.
-NUMBER_FORM = r"(([+-]?[0-9]{1,7})(?:\.[0-9]{1,9})?)"
-CUSTOMER_FORM = r"([0-9]{1,18})(?:\.0)?"
+NUMBER_FORM = r"[+-]?[0-9]{1,7}(?:\.[0-9]{1,9})?"
+CUSTOMER_FORM = r"[0-9]{1,18}(?:\.0)?"
 DATE_FORM = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})"
 
 
@@ -30,12 +33,14 @@ def padded(form: str) -> str:
 
 def trimmed(text: Column | str) -> Column:
     """The text without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = column(text)
+    is_bare = _starts_visibly(text) & _starts_visibly(F.substring(text, -1, 1))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return ~_starts_visibly(column(text)) & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def code(text: Column | str) -> Column:
@@ -46,8 +51,7 @@ def code(text: Column | str) -> Column:
 def title_case(text: Column) -> Column:
     """The trimmed text with each run of letters starting in upper case and going on in lower case.
 
-    ``initcap`` only starts a word after a space, so a space is put before every run and taken out
-    again. Most values are already plain capitalised words, and skip the rewriting.
+    ``initcap`` only starts a word after a space, so a space is put before every run and taken out again.
     """
     spaced = F.regexp_replace(trimmed(text), r"(?<=\P{L})(?=\p{L})", " ")
     rewritten = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
@@ -61,17 +65,17 @@ def character_pattern(text: Column | str) -> Column:
 
 def read_number(text: Column | str) -> Column:
     """The exact value of a quantity or price: a sign, up to 7 digits and up to 9 decimals."""
-    return F.regexp_extract(text, padded(NUMBER_FORM), 1).try_cast("decimal(16,9)")
+    return _in_form(text, NUMBER_FORM).cast("decimal(16,9)")
 
 
 def read_whole_number(text: Column | str) -> Column:
     """``read_number`` truncated toward zero."""
-    return F.regexp_extract(text, padded(NUMBER_FORM), 2).try_cast("int")
+    return F.substring_index(_in_form(text, NUMBER_FORM), ".", 1).cast("int")
 
 
 def read_customer_id(text: Column | str) -> Column:
     """A customer id, which spreadsheets often write with a trailing ``.0``."""
-    return F.regexp_extract(text, padded(CUSTOMER_FORM), 1).try_cast("bigint")
+    return F.substring_index(_in_form(text, CUSTOMER_FORM), ".", 1).cast("bigint")
 
 
 def read_timestamp(text: Column | str) -> Column:
@@ -82,3 +86,14 @@ def read_timestamp(text: Column | str) -> Column:
     """
     iso = F.regexp_replace(text, rf"{padded(DATE_FORM)}|\A(?s:.*)", "$3-$1-$2 $4")
     return iso.try_cast("timestamp_ntz")
+
+
+def _in_form(text: Column | str, form: str) -> Column:
+    """The trimmed text if it has the form, else null."""
+    text = column(text)
+    return F.when(text.rlike(rf"\A{form}\z"), text).when(text.rlike(padded(form)), F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def _starts_visibly(text: Column) -> Column:
+    """True only if the text starts with a visible ASCII character, which comparing one byte shows."""
+    return text.between("!", "~")

@@ -1,12 +1,13 @@
 """Catching up on a daily load: every missed run is its own batch, but all are loaded in one pass."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import computed_once
 from tillhouse.functions.dates import date_key, day_of, instant, utc_now
-from tillhouse.functions.money import only_if
+from tillhouse.functions.text import read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.quarantine import draft_quarantine
 from tillhouse.loading.runs import SUCCESS, SUCCESS_NO_DATA, batches_with_status
@@ -15,6 +16,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
+from tillhouse.star.calendar import every_day
 
 DAILY_RUN_HOUR = 8
 
@@ -30,25 +32,46 @@ def backfill_daily_loads(
     rules.require_export_columns(export)
     started = utc_now()
     finished = batches_with_status(warehouse.batch_log.read(), SUCCESS, SUCCESS_NO_DATA)
-    run_day = F.date_add(day_of(F.col("sold_at") - timedelta(hours=hour)), 1)
 
-    def pending(rows: DataFrame, day: Column = run_day) -> DataFrame:
-        batch_id = F.concat(F.lpad(date_key(day), 8, "0"), F.lit(f"_{hour:02d}0000"))
-        return lookup(rows.withColumn("batch_id", batch_id), finished, "batch_id", "left_anti")
+    def pending(rows: DataFrame, run_day: Column) -> DataFrame:
+        batch_id = F.concat(F.lpad(date_key(run_day), 8, "0"), F.lit(f"_{hour:02d}0000"))
+        return lookup(rows.withColumn("batch_id", computed_once(batch_id)), finished, "batch_id", "left_anti")
 
-    lines = pending(rules.passed_lines(rules.judge(rules.collapse_copies(export))))
+    lines = pending(rules.passed_lines(rules.judge(rules.collapse_copies(export))), _run_day(hour))
     lines = lines.withColumns({"loaded_at": instant(started), "source_file": F.lit(source_file)})
-    held = pending(rules.held_rows(rules.judge(export))).withColumn("quarantined_at", instant(started))
+    held = pending(rules.held_rows(rules.judge(export)), _run_day(hour)).withColumn("quarantined_at", instant(started))
     staged, quarantined, runs = together(
         warehouse.spark,
         lambda: warehouse.staging.draft(lines),
         lambda: draft_quarantine(warehouse, held),
-        lambda: pending(_rows_per_day(rules.judge(export), run_day), F.col("run_day")),
+        lambda: pending(_rows_per_run(export, hour), F.col("date_value")),
     )
 
-    loaded = staged.read().groupBy("batch_id").agg(F.count("*").alias("rows_loaded_staging"))
+    logged = warehouse.batch_log.draft(_log_entries(runs, staged.read(), quarantined.read(), started))
+    for draft in (staged, quarantined, logged):
+        _discard_batches(draft.table, runs.select("batch_id"))
+        draft.rebased().append()
+    return logged.read()
+
+
+def _run_day(hour: int) -> Column:
+    """The day of the first run strictly after ``sold_at``."""
+    return F.date_add(day_of(F.col("sold_at") - timedelta(hours=hour)), 1)
+
+
+def _rows_per_run(export: DataFrame, hour: int) -> DataFrame:
+    """The ``rows_extracted`` on every day from the first run that has rows to the last."""
+    dates = export.groupBy("invoice_date").count().withColumn("sold_at", read_timestamp("invoice_date"))
+    days = materialize(dates.groupBy(_run_day(hour).alias("date_value")).agg(F.sum("count").alias("rows_extracted")))
+    return every_day(days, F.col("date_value")).join(days, "date_value", "left")
+
+
+def _log_entries(runs: DataFrame, staged: DataFrame, quarantined: DataFrame, started: datetime) -> DataFrame:
+    """The runs' rows for the batch log, counted from what was written."""
+    for name, rows in {"rows_loaded_staging": staged, "rows_quarantined": quarantined}.items():
+        runs = runs.join(rows.groupBy("batch_id").agg(F.count("*").alias(name)), "batch_id", "left")
     ended = utc_now()
-    entries = runs.join(loaded, "batch_id", "left").fillna(0).withColumns(
+    return runs.fillna(0).withColumns(
         {
             "batch_start": instant(started),
             "batch_end": instant(ended),
@@ -56,23 +79,6 @@ def backfill_daily_loads(
             "execution_duration_seconds": F.lit(int((ended - started).total_seconds())),
         }
     )
-    logged = warehouse.batch_log.draft(entries)
-    for draft in (staged, quarantined, logged):
-        _discard_batches(draft.table, runs.select("batch_id"))
-        draft.rebased().append()
-    return logged.read()
-
-
-def _rows_per_day(judged: DataFrame, run_day: Column) -> DataFrame:
-    """Rows extracted and quarantined for every day from the first run with rows to the last."""
-    counts = materialize(
-        judged.groupBy(run_day.alias("run_day")).agg(
-            F.count("*").alias("rows_extracted"),
-            F.count(only_if(rules.is_quarantined(), "rule_name")).alias("rows_quarantined"),
-        )
-    )
-    days = counts.agg(F.sequence(F.min("run_day"), F.max("run_day")).alias("days"))
-    return days.select(F.explode("days").alias("run_day")).join(counts, "run_day", "left")
 
 
 def _discard_batches(table: Table, batches: DataFrame) -> None:

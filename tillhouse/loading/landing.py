@@ -2,13 +2,15 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.inference import as_inferred_type, inferred_type, stored_name, value_kind
+from tillhouse.functions.inference import OTHER, as_inferred_type, inferred_type, stored_name, value_kind
 from tillhouse.functions.text import is_blank
 from tillhouse.loading.runs import start_run
+from tillhouse.operators.concurrency import together
 from tillhouse.sources.catalog import Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,9 +57,19 @@ def land_raw(warehouse: Warehouse, source: DataFrame, table: str = "raw_invoice_
 
 
 def infer_column_types(texts: DataFrame) -> dict[str, str]:
-    """The type of each text column, judged from all of its values in one scan."""
-    kinds = {name: F.coalesce(F.bit_or(value_kind(F.col(name))), F.lit(0)) for name in texts.columns}
-    return texts.agg(*(inferred_type(F.lit(name), seen).alias(name) for name, seen in kinds.items())).first().asDict()
+    """The type that all values of each text column allow.
+
+    One value that is neither number nor truth value settles a column, and the search for it ends
+    at the first. Only the columns without any are read to their end.
+    """
+
+    def kinds_in(name: str) -> Column:
+        kind = value_kind(F.col(name))
+        return F.coalesce(F.bit_or(kind), F.lit(0)) if texts.where(kind == OTHER).isEmpty() else F.lit(OTHER)
+
+    kinds = together(texts.sparkSession, *(partial(kinds_in, name) for name in texts.columns))
+    types = texts.agg(*map(inferred_type, map(F.lit, texts.columns), kinds)).first()
+    return dict(zip(texts.columns, types, strict=True))
 
 
 def _text_column(name: str, kind: str) -> str:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.columns import only_if, sum_or_zero
 from tillhouse.functions.dates import utc_now
-from tillhouse.functions.money import divide_to_cents, only_if, total_or_zero
+from tillhouse.functions.money import divide_to_cents, total_or_zero
 from tillhouse.loading import rules
 from tillhouse.operators.merge import highest_key
 from tillhouse.sources.catalog import Warehouse
@@ -81,9 +82,9 @@ def run_summary(export: DataFrame) -> DataFrame:
         "return_lines": "is_return",
     }
     counts = rules.standardize(rules.judge(rules.collapse_copies(export))).agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_extracted"),
+        sum_or_zero("copies").alias("rows_extracted"),
         F.count_if(loaded).alias("rows_loaded"),
-        F.coalesce(F.sum(only_if(rules.is_quarantined(), "copies")), F.lit(0)).alias("rows_quarantined"),
+        sum_or_zero(only_if(rules.is_quarantined(), "copies")).alias("rows_quarantined"),
         *(F.count_if(loaded & F.col(flag)).alias(name) for name, flag in flags.items()),
         total_or_zero(only_if(loaded & F.col("is_valid_sale"), "line_total")).alias("valid_revenue"),
     )

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import instant
-from tillhouse.functions.text import read_timestamp
 from tillhouse.loading import backfill, deliveries, landing, metrics, quarantine, staging
 from tillhouse.loading.runs import start_run
 from tillhouse.schemas import CLEAN_LINE, HELD_ROW
@@ -27,14 +25,8 @@ def staging_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an incremental load: its watermark, and how many export rows it would take and skip."""
-    moment = staging.watermark(*read_inputs(spark, data_dir, "staged_lines", "batch_log")).first()[0]
-    watermark = instant(moment) if moment else F.lit(None).cast("timestamp_ntz")
-    is_new = watermark.isNull() | (read_timestamp("invoice_date") > watermark)
-    return read_input(spark, data_dir, "invoice_export").agg(
-        watermark.alias("watermark"),
-        F.count_if(is_new).alias("rows_to_extract"),
-        (F.count("*") - F.count_if(is_new)).alias("rows_skipped"),
-    )
+    export, staged, batch_log = read_inputs(spark, data_dir, "invoice_export", "staged_lines", "batch_log")
+    return staging.incremental_preview(export, staging.watermark(staged, batch_log))
 
 
 def staging_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:

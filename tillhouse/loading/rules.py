@@ -1,7 +1,7 @@
 """The load rules: which export rows are dropped, which are quarantined, and what the rest become.
 
-Everything here is a transformation of frames. A row's fate is one column, ``rule_name``, so a
-load needs one pass and one shuffle however many rules there are.
+Everything here is a transformation of frames. A row's fate is one column, ``rule_name``, so
+further rules add no pass and no shuffle.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import text
+from tillhouse.functions.columns import computed_once
 from tillhouse.functions.money import AMOUNT, PRICE
 from tillhouse.schemas import EXPORT_FIELDS, EXPORT_HEADERS
 
@@ -117,7 +118,7 @@ def parse(export: DataFrame) -> DataFrame:
 def judge(export: DataFrame) -> DataFrame:
     """``parse`` the rows and add ``rule_name``: the first rule that a row breaks, or null if it passes."""
     cases = " ".join(f"WHEN {rule.broken} THEN '{rule.name}'" for rule in RULES if rule.broken)
-    return parse(export).withColumn("rule_name", F.expr(f"CASE {cases} END"))
+    return parse(export).withColumn("rule_name", computed_once(F.expr(f"CASE {cases} END")))
 
 
 def rule_attribute(attribute: str) -> Column:

@@ -6,8 +6,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if, sum_or_zero
 from tillhouse.functions.dates import instant, month_of
-from tillhouse.functions.money import only_if, total_or_zero
+from tillhouse.functions.money import total_or_zero
 from tillhouse.functions.text import read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.metrics import Tally, record_metrics, tally_columns
@@ -27,10 +28,10 @@ class Mode(StrEnum):
     INCREMENTAL = "incremental"
 
 
-def watermark(staged: DataFrame, batch_log: DataFrame) -> DataFrame:
-    """One row: the latest invoice time that a successful load has staged, or null."""
-    loaded = lookup(staged, batches_with_status(batch_log, SUCCESS), "batch_id", "left_semi")
-    return loaded.agg(F.max("invoice_date").alias("watermark"))
+def watermark(staged: DataFrame, batch_log: DataFrame) -> datetime | None:
+    """The latest invoice time that a successful load has staged, if any has."""
+    batches = staged.groupBy("batch_id").agg(F.max("invoice_date").alias("latest"))
+    return batches.join(batches_with_status(batch_log, SUCCESS), "batch_id").agg(F.max("latest")).first()[0]
 
 
 def later_than(export: DataFrame, moment: datetime | None) -> DataFrame:
@@ -38,6 +39,17 @@ def later_than(export: DataFrame, moment: datetime | None) -> DataFrame:
     return export if moment is None else export.where(read_timestamp("invoice_date") > instant(moment))
 
 
+def incremental_preview(export: DataFrame, moment: datetime | None) -> DataFrame:
+    """One row: the ``watermark``, and how many export rows a load from it would take and skip."""
+    is_new = read_timestamp("invoice_date") > instant(moment) if moment else F.lit(True)
+    dates = export.groupBy("invoice_date").count().withColumn("is_new", F.coalesce(is_new, F.lit(False)))
+    return dates.agg(
+        instant(moment).alias("watermark"),
+        sum_or_zero(only_if("is_new", "count")).alias("rows_to_extract"),
+        sum_or_zero(only_if(~F.col("is_new"), "count")).alias("rows_skipped"),
+    )
+
+
 def load_export(warehouse: Warehouse, path: str, mode: Mode = Mode.FULL) -> DataFrame:
     """Load the Parquet export at ``path`` as one logged batch, and return the lines it staged."""
     with logged_run(warehouse) as run:
@@ -52,15 +64,15 @@ def stage(run: Run, export: DataFrame, mode: Mode = Mode.FULL, source_file: str
     """
     warehouse, is_full = run.warehouse, Mode(mode) is Mode.FULL
     rules.require_export_columns(export)
-    if not is_full:
-        export = later_than(export, watermark(warehouse.staging.read(), warehouse.batch_log.read()).first()[0])
+    since = None if is_full else watermark(warehouse.staging.read(), warehouse.batch_log.read())
 
+    # Counted in the writing stage, where Spark takes each task's figures once even if it is run again.
     counts = Observation()
-    judged = rules.judge(rules.collapse_copies(export)).observe(counts, *tally_columns())
+    judged = rules.judge(rules.collapse_copies(later_than(export, since))).observe(counts, *tally_columns())
     lines = rules.passed_lines(judged).withColumns(run.stamps())
     if "source_file" not in export.columns:
         lines = lines.withColumn("source_file", F.lit(source_file))
-    held = rules.held_rows(rules.judge(export)).withColumns(run.stamps("quarantined_at"))
+    held = later_than(rules.held_rows(rules.judge(export)), since).withColumns(run.stamps("quarantined_at"))
     staged, quarantined = together(
         warehouse.spark, lambda: warehouse.staging.draft(lines), lambda: draft_quarantine(warehouse, held)
     )

@@ -1,8 +1,4 @@
-"""What each mart holds, as a function of the fact and its dimensions.
-
-Distinct counts are exact. Spark shuffles them by group and value together, so a month, country
-or customer that holds much of the fact is still spread over all tasks.
-"""
+"""What each mart holds, as a function of the fact and its dimensions. All distinct counts are exact."""
 
 from datetime import date
 
@@ -10,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
-from tillhouse.functions.money import PRICE, divide_to_cents, mean_to_cents, only_if, total, total_or_zero
-from tillhouse.star.views import registered_only, valid_sales, with_customer, with_product
+from tillhouse.functions.columns import only_if
+from tillhouse.functions.money import AMOUNT, PRICE, divide_to_cents, mean_to_cents, total, total_or_zero
+from tillhouse.operators.aggregates import Distinct, summarize
+from tillhouse.star.views import registered_only, valid_sales, with_customer, with_month, with_product
 
 TOP_PRODUCTS = 1000
 
@@ -27,20 +25,26 @@ def customer_tier(lifetime_value: Column) -> Column:
 
 def monthly_summary(fact: DataFrame) -> DataFrame:
     """Orders, units, revenue, cancellations and returns per calendar month, over all fact rows."""
-    months = fact.groupBy(F.year("invoice_timestamp").alias("year"), F.month("invoice_timestamp").alias("month"))
-    return months.agg(
-        dates.month_name(dates.day_of(F.min("invoice_timestamp"))).alias("month_name"),
-        F.count_distinct("invoice_no").alias("total_orders"),
-        F.count("*").alias("total_line_items"),
-        F.sum("quantity").alias("total_units_sold"),
-        total("line_total").alias("total_revenue"),
-        mean_to_cents("line_total").alias("avg_line_value"),
-        mean_to_cents("unit_price", PRICE).alias("avg_unit_price"),
-        F.count_distinct("customer_key").alias("unique_customers"),
-        F.count_distinct("product_key").alias("unique_products"),
-        total_or_zero(only_if("is_valid_sale", "line_total")).alias("valid_sales_revenue"),
-        total_or_zero(only_if("is_cancellation", "line_total")).alias("cancelled_revenue"),
-        F.count_if("is_return").alias("return_count"),
+    months = summarize(
+        with_month(fact),
+        ["sale_month"],
+        total_orders=Distinct("invoice_no"),
+        total_line_items=F.count("*"),
+        total_units_sold=F.sum("quantity"),
+        total_revenue=total("line_total"),
+        avg_line_value=mean_to_cents("line_total"),
+        avg_unit_price=mean_to_cents("unit_price", PRICE),
+        unique_customers=Distinct("customer_key"),
+        unique_products=Distinct("product_key"),
+        valid_sales_revenue=total_or_zero(only_if("is_valid_sale", "line_total")),
+        cancelled_revenue=total_or_zero(only_if("is_cancellation", "line_total")),
+        return_count=F.count_if("is_return"),
+    )
+    return months.select(
+        F.year("sale_month").alias("year"),
+        F.month("sale_month").alias("month"),
+        dates.month_name("sale_month").alias("month_name"),
+        *months.columns[1:],
     )
 
 
@@ -57,43 +61,38 @@ def top_products(fact: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS
         .orderBy(F.desc("total_revenue"), "stock_code", "product_key")
         .limit(count)
     )
-    figures = (
-        sales.join(leaders, "product_key", "left_semi")
-        .groupBy("product_key")
-        .agg(
-            F.count_distinct("invoice_no").alias("order_count"),
-            F.sum("quantity").alias("total_quantity_sold"),
-            total("line_total").alias("total_revenue"),
-            mean_to_cents("unit_price", PRICE).alias("avg_selling_price"),
-            F.min("invoice_timestamp").alias("first_sale_date"),
-            F.max("invoice_timestamp").alias("last_sale_date"),
-            F.count_distinct("customer_key").alias("unique_customers"),
-        )
+    figures = summarize(
+        sales.join(leaders, "product_key", "left_semi"),
+        ["product_key"],
+        order_count=Distinct("invoice_no"),
+        total_quantity_sold=F.sum("quantity"),
+        total_revenue=total("line_total"),
+        avg_selling_price=mean_to_cents("unit_price", PRICE),
+        first_sale_date=F.min("invoice_timestamp"),
+        last_sale_date=F.max("invoice_timestamp"),
+        unique_customers=Distinct("customer_key"),
     )
     return products.select("product_key", "stock_code", "description").join(figures, "product_key")
 
 
 def customer_segments(fact: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Recency as of a date, frequency, lifetime value and tier of every registered customer with a sale."""
-    first, last = F.min("invoice_timestamp"), F.max("invoice_timestamp")
-    orders, value = F.count_distinct("invoice_no"), total("line_total")
-    figures = (
-        valid_sales(fact)
-        .groupBy("customer_key")
-        .agg(
-            orders.alias("total_orders"),
-            F.sum("quantity").alias("total_items_purchased"),
-            value.alias("lifetime_value"),
-            mean_to_cents("line_total").alias("avg_order_line_value"),
-            first.alias("first_purchase_date"),
-            last.alias("last_purchase_date"),
-            F.datediff(last, first).alias("customer_lifespan_days"),
-            F.count_distinct("product_key").alias("unique_products_purchased"),
-            F.datediff(F.lit(as_of), last).alias("recency_days"),
-            orders.alias("frequency"),
-            value.alias("monetary_value"),
-            customer_tier(value).alias("customer_tier"),
-        )
+    first, last, value = F.min("invoice_timestamp"), F.max("invoice_timestamp"), total("line_total")
+    figures = summarize(
+        valid_sales(fact),
+        ["customer_key"],
+        total_orders=Distinct("invoice_no"),
+        total_items_purchased=F.sum("quantity"),
+        lifetime_value=value,
+        avg_order_line_value=mean_to_cents("line_total"),
+        first_purchase_date=first,
+        last_purchase_date=last,
+        customer_lifespan_days=F.datediff(last, first),
+        unique_products_purchased=Distinct("product_key"),
+        recency_days=F.datediff(F.lit(as_of), last),
+        frequency=Distinct("invoice_no"),
+        monetary_value=value,
+        customer_tier=customer_tier(value),
     )
     segments = registered_only(figures, customers, "customer_id", "country")
     return segments.select("customer_key", "customer_id", "country", *figures.columns[1:])
@@ -101,16 +100,14 @@ def customer_segments(fact: DataFrame, customers: DataFrame, as_of: date) -> Dat
 
 def daily_trend(fact: DataFrame) -> DataFrame:
     """Valid sales per day, with the mean revenue of the last 7 and 30 days that had sales."""
-    days = (
-        valid_sales(fact)
-        .groupBy(dates.day_of("invoice_timestamp").alias("date_value"))
-        .agg(
-            F.count_distinct("invoice_no").alias("order_count"),
-            F.sum("quantity").alias("units_sold"),
-            total("line_total").alias("revenue"),
-            F.count_distinct("customer_key").alias("unique_customers"),
-            F.count_distinct("product_key").alias("unique_products"),
-        )
+    days = summarize(
+        valid_sales(fact).withColumn("date_value", dates.day_of("invoice_timestamp")),
+        ["date_value"],
+        order_count=Distinct("invoice_no"),
+        units_sold=F.sum("quantity"),
+        revenue=total("line_total"),
+        unique_customers=Distinct("customer_key"),
+        unique_products=Distinct("product_key"),
     )
 
     def moving_average(length: int) -> Column:
@@ -131,36 +128,46 @@ def daily_trend(fact: DataFrame) -> DataFrame:
 
 
 def country_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Valid sales per customer country. All guests are one customer, under the guest row's country."""
-    customer_count = F.count_distinct("customer_key")
-    return (
-        with_customer(valid_sales(fact), customers.dropna(subset="country"), "country")
-        .groupBy("country")
-        .agg(
-            customer_count.alias("customer_count"),
-            F.count_distinct("invoice_no").alias("order_count"),
-            F.sum("quantity").alias("units_sold"),
-            total("line_total").alias("total_revenue"),
-            mean_to_cents("line_total").alias("avg_line_value"),
-            divide_to_cents(F.sum("line_total"), customer_count).alias("revenue_per_customer"),
-            F.min("invoice_timestamp").alias("first_order_date"),
-            F.max("invoice_timestamp").alias("last_order_date"),
-            F.count_distinct("product_key").alias("unique_products_sold"),
-        )
+    """Valid sales per customer country. All guests are one customer, under the guest row's country.
+
+    What adds up is summed per customer before the join, so only the distinct counts join line by line.
+    """
+    sales, located = valid_sales(fact), customers.dropna(subset="country").select("customer_key", "country")
+    per_customer = sales.groupBy("customer_key").agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("revenue"),
+        F.min("invoice_timestamp").alias("first_order"),
+        F.max("invoice_timestamp").alias("last_order"),
+    )
+    sums = per_customer.join(located, "customer_key").groupBy("country")
+    sums = sums.agg(
+        F.count("*").alias("customer_count"),
+        F.sum("units").alias("units_sold"),
+        total("revenue").alias("total_revenue"),
+        divide_to_cents(F.sum("revenue"), F.sum("lines"), AMOUNT).alias("avg_line_value"),
+        divide_to_cents(F.sum("revenue"), F.count("*")).alias("revenue_per_customer"),
+        F.min("first_order").alias("first_order_date"),
+        F.max("last_order").alias("last_order_date"),
+    )
+    counts = with_customer(sales, located, "country").groupBy("country")
+    counts = counts.agg(
+        F.count_distinct("invoice_no").alias("order_count"),
+        F.count_distinct("product_key").alias("unique_products_sold"),
     )
+    figures = ["customer_count", "order_count", *sums.columns[2:], "unique_products_sold"]
+    return sums.join(counts, "country").select("country", *figures)
 
 
 def category_analysis(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Valid sales per product category. An invoice counts in each category that it touches."""
-    return (
-        with_product(valid_sales(fact), products, "category_code")
-        .groupBy("category_code")
-        .agg(
-            F.count_distinct("product_key").alias("product_count"),
-            F.sum("quantity").alias("total_units_sold"),
-            total("line_total").alias("total_revenue"),
-            mean_to_cents("unit_price", PRICE).alias("avg_price"),
-            F.count_distinct("invoice_no").alias("order_count"),
-            F.count_distinct("customer_key").alias("unique_customers"),
-        )
+    return summarize(
+        with_product(valid_sales(fact), products, "category_code"),
+        ["category_code"],
+        product_count=F.count_distinct("product_key"),
+        total_units_sold=F.sum("quantity"),
+        total_revenue=total("line_total"),
+        avg_price=mean_to_cents("unit_price", PRICE),
+        order_count=Distinct("invoice_no"),
+        unique_customers=Distinct("customer_key"),
     )

@@ -5,13 +5,17 @@ and spread of the logarithms, and in which hours of the week the shop trades. Me
 mistyped lines that are already in the fact from widening what counts as ordinary.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import weekday_number
 from tillhouse.functions.keys import category_of
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.star.views import valid_sales, with_product
 
@@ -21,23 +25,30 @@ MIN_SPREADS = {"unit_price": 0.15, "quantity": 0.8}
 MIN_LINES = 8
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349
+QUARTILES = {"lower": Fraction(1, 4), "median": Fraction(1, 2), "upper": Fraction(3, 4)}
 ANOMALY_SCORE = 4.5
 
 
 def fit_profiles(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``usual`` centre and spread of each measure per product, per category (no code) and overall (neither)."""
+    """The ``usual`` centre and spread of each measure at each ``level``: per product ``code``, per category, shop-wide."""
+    counts = (
+        valid_sales(fact)
+        .where("unit_price > 0 AND quantity > 0")
+        .unpivot("product_key", list(MIN_SPREADS), "measure", "value")
+        .groupBy("product_key", "measure", "value")
+        .count()
+    )
+    codes = F.explode(F.create_map(*(part for level, code in _levels().items() for part in (F.lit(level), code))))
+    at_levels = with_product(counts, products, "stock_code").select("*", codes.alias("level", "code"))
+    quartiles = exact_quantiles(at_levels, ["level", "code", "measure"], "value", QUARTILES, weight="count")
 
     def summary(measure: str) -> Column:
-        quartiles = F.percentile_approx(_log(measure), [0.25, 0.5, 0.75], 200)
-        spread = F.greatest((quartiles[2] - quartiles[0]) / NORMAL_IQR, F.lit(MIN_SPREADS[measure]))
-        return F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(measure)
-
-    return (
-        with_product(valid_sales(fact), products, "category_code", "stock_code")
-        .rollup("category_code", "stock_code")
-        .agg(F.count("*").alias("lines"), F.struct(*map(summary, MIN_SPREADS)).alias("usual"))
-        .where(F.col("lines") >= MIN_LINES)
-    )
+        spread = F.greatest((_log("upper") - _log("lower")) / NORMAL_IQR, F.lit(MIN_SPREADS[measure]))
+        usual = F.struct(_log("median").alias("centre"), spread.alias("spread"))
+        return F.max(only_if(F.col("measure") == measure, usual)).alias(measure)
+
+    profiled = quartiles.where(F.col("value_count") >= MIN_LINES).groupBy("level", "code")
+    return profiled.agg(F.max("value_count").alias("lines"), F.struct(*map(summary, MIN_SPREADS)).alias("usual"))
 
 
 def fit_trading_hours(fact: DataFrame) -> DataFrame:
@@ -52,19 +63,15 @@ def fit_trading_hours(fact: DataFrame) -> DataFrame:
 
 def score_lines(staged: DataFrame, profiles: DataFrame, trading_hours: DataFrame) -> DataFrame:
     """Every staged line with how far its price, quantity and time are from ordinary, and the worst of the three."""
-    products = profiles.dropna(subset="stock_code").select("stock_code", F.col("usual").alias("of_product"))
-    wider = profiles.where(F.isnull("stock_code"))
-    categories = wider.select("category_code", F.col("usual").alias("of_category"))
-    overall = wider.where(F.isnull("category_code")).select("usual").scalar()
-
-    lines = staged.withColumns({"category_code": category_of("stock_code"), "hour_of_week": _hour_of_week("invoice_date")})
-    lines = lookup(lookup(lines, products, "stock_code", "left"), categories, "category_code", "left")
-    lines = lookup(lines, trading_hours, "hour_of_week").withColumn("usual", F.coalesce("of_product", "of_category", overall))
+    lines = lookup(staged.withColumn("hour_of_week", _hour_of_week("invoice_date")), trading_hours, "hour_of_week")
+    for level, code in _levels().items():
+        known = profiles.where(F.col("level") == level).select("code", F.struct("level", "usual.*").alias(level))
+        lines = lookup(lines.withColumn("code", code), known, "code", "left")
+    lines = lines.withColumn("usual", F.coalesce(*_levels()))
 
     def deviation(measure: str) -> Column:
         return (_log(measure) - F.col(f"usual.{measure}.centre")) / F.col(f"usual.{measure}.spread")
 
-    basis = F.when(F.isnotnull("of_product"), "product").when(F.isnotnull("of_category"), "category").otherwise("all")
     scored = lines.select(
         "invoice_no",
         "stock_code",
@@ -72,7 +79,7 @@ def score_lines(staged: DataFrame, profiles: DataFrame, trading_hours: DataFrame
         "quantity",
         "unit_price",
         "batch_id",
-        basis.alias("compared_with"),
+        F.col("usual.level").alias("compared_with"),
         deviation("unit_price").alias("price_score"),
         deviation("quantity").alias("quantity_score"),
         "time_score",
@@ -99,6 +106,12 @@ def detect_anomalies(warehouse: Warehouse) -> DataFrame:
     return score_lines(warehouse.staging.read(), profiles, trading_hours)
 
 
+def _levels() -> dict[str, Column]:
+    """From the narrowest to the widest, each with the part of a stock code that its lines share."""
+    code = F.col("stock_code")
+    return {"product": code, "category": category_of(code), "shop": F.left(code, F.lit(0))}
+
+
 def _log(measure: str) -> Column:
     """The logarithm of the measure's size, so returns compare with sales; null for free goods."""
     return F.log(F.abs(F.col(measure).cast("double")))

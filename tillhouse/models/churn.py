@@ -10,9 +10,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import log_scale, only_if
 from tillhouse.functions.dates import instant
-from tillhouse.functions.money import only_if, total
-from tillhouse.functions.scaling import log_scale
+from tillhouse.functions.money import total
+from tillhouse.operators.aggregates import Distinct, summarize
 from tillhouse.operators.concurrency import together
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
@@ -49,25 +50,27 @@ def churn_features(fact: DataFrame, customers: DataFrame, cutoff: date) -> DataF
     time, sold = F.col("invoice_timestamp"), F.col("is_valid_sale")
     earlier = time < instant(cutoff)
     bought = sold & earlier
-    figures = (
-        fact.where(time < instant(cutoff + HORIZON))
-        .groupBy("customer_key")
-        .agg(
-            F.datediff(F.lit(cutoff), F.max(only_if(bought, "invoice_timestamp"))).alias("recency_days"),
-            F.datediff(F.lit(cutoff), F.min(only_if(bought, "invoice_timestamp"))).alias("tenure_days"),
-            F.count_distinct(only_if(bought, "invoice_no")).alias("order_count"),
-            F.count_distinct(only_if(bought, "product_key")).alias("product_count"),
-            total(only_if(bought, "line_total")).alias("revenue"),
-            F.count_distinct(only_if(bought & (time >= instant(cutoff - HORIZON)), "invoice_no")).alias(
-                "orders_last_90_days"
-            ),
-            F.count_if(F.col("is_return") & earlier).alias("return_lines"),
-            (F.count_if(sold & ~earlier) == 0).alias("churned"),
-        )
+    figures = summarize(
+        fact.where(time < instant(cutoff + HORIZON)),
+        ["customer_key"],
+        recency_days=F.datediff(F.lit(cutoff), F.max(only_if(bought, time))),
+        tenure_days=F.datediff(F.lit(cutoff), F.min(only_if(bought, time))),
+        order_count=Distinct(only_if(bought, "invoice_no")),
+        product_count=Distinct(only_if(bought, "product_key")),
+        revenue=total(only_if(bought, "line_total")),
+        orders_last_90_days=Distinct(only_if(bought & (time >= instant(cutoff - HORIZON)), "invoice_no")),
+        return_lines=F.count_if(F.col("is_return") & earlier),
+        churned=F.count_if(sold & ~earlier) == 0,
     )
     return registered_only(figures.dropna(subset="recency_days"), customers)
 
 
+def store_churn_features(warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """Replace the table ``churn_features`` with the features at the cutoff, and return it."""
+    features = churn_features(warehouse.fact.read(), warehouse.dim_customer.read(), cutoff)
+    return warehouse.table("churn_features").replace(features)
+
+
 def fit_churn(examples: DataFrame) -> DataFrame:
     """The ``weight`` of each ``feature``'s logarithm in a logistic regression, with the intercept.
 
@@ -107,7 +110,7 @@ def predict_churn(warehouse: Warehouse, cutoff: date) -> DataFrame:
         examples = materialize(churn_features(fact, customers, cutoff - HORIZON))
         return warehouse.table("churn_model").replace(fit_churn(examples))
 
-    model, features = together(warehouse.spark, train, lambda: materialize(churn_features(fact, customers, cutoff)))
+    model, features = together(warehouse.spark, train, lambda: store_churn_features(warehouse, cutoff))
     scored = score_churn(features, model)
     quality = (cutoff, *_quality(scored))
     log.info("Churn model quality: %s", dict(zip(_QUALITY_COLUMNS, quality, strict=True)))

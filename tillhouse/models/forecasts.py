@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if, sum_or_zero
 from tillhouse.functions.dates import instant, weekday_number
-from tillhouse.functions.money import TOTAL, only_if, ratio
+from tillhouse.functions.money import TOTAL, ratio
 from tillhouse.sources.inputs import literal_frame
 from tillhouse.sources.scratch import materialize
 from tillhouse.star.views import daily_revenue, valid_sales
@@ -59,9 +60,7 @@ def _revenue_of_every_day(fact: DataFrame, cutoff: date, end: date) -> DataFrame
     """Daily revenue from the first sale, or the cutoff, up to ``end``; closed days are zero."""
     ends = literal_frame(fact.sparkSession, {"date_value": "date", "revenue": TOTAL}, [(cutoff, 0), (end, 0)])
     sold = daily_revenue(fact.where(F.col("invoice_timestamp") < instant(end))).unionByName(ends)
-    spans = sold.select(
-        F.col("date_value").alias("day"), "revenue", F.lead("date_value").over(Window.orderBy("date_value")).alias("next")
-    )
+    spans = sold.withColumnRenamed("date_value", "day").withColumn("next", F.lead("day").over(Window.orderBy("day")))
     return (
         spans.withColumn("date_value", F.explode(F.sequence("day", "next")))
         .where(F.col("date_value") < end)
@@ -88,8 +87,8 @@ def forecast_demand(fact: DataFrame, cutoff: date, horizon_days: int = 28) -> Da
             F.sum(weight).alias("weighted_lines"),
             F.count_if(is_latest).alias("latest_lines"),
             (F.avg(F.when(is_past, F.sqrt(F.greatest("quantity", F.lit(0))))) ** 2).alias("line_size"),
-            F.coalesce(F.sum(only_if(is_latest, "quantity")), F.lit(0)).alias("previous_units"),
-            F.coalesce(F.sum(only_if(~is_past, "quantity")), F.lit(0)).alias("actual_units"),
+            sum_or_zero(only_if(is_latest, "quantity")).alias("previous_units"),
+            sum_or_zero(only_if(~is_past, "quantity")).alias("actual_units"),
         )
         .dropna(subset="line_size")
     )

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.scaling import log_scale
+from tillhouse.functions.columns import log_scale
 from tillhouse.marts.definitions import customer_segments
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame

@@ -1,36 +1,34 @@
-"""As-of matching: the latest event at or before a moment."""
+"""The as-of join: for each row, the latest event at or before its moment."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.reshape import stacked
 from tillhouse.operators.running import highest, range_chunks, running
 
 
-def latest_event(
-    rows: DataFrame, keys: Sequence[str], time: str, identity: str, is_probe: str, is_event: str
-) -> DataFrame:
-    """Each probe row with its ``match``: the latest other event row with the same keys that isn't after it.
+def asof_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, identity: str) -> DataFrame:
+    """Each of the ``rows`` with its ``match``: the latest event with the same keys that isn't after it.
 
-    ``is_probe`` and ``is_event`` name boolean columns, and a row may be both. ``identity`` is
-    unique, and the higher one wins among events of the same time. ``match`` is a struct of the
-    event's columns other than the keys, or null. Probes and events are never paired: they are
-    sorted together, and the latest event is carried forward, so the work is linear in a hot key.
+    ``match`` is a struct of the event's other columns, or null. ``identity`` is unique on either
+    side. The higher one wins among events of the same time, and a row never matches the event with
+    its own identity. Rows and events are not paired: they are sorted together and the latest event
+    is carried forward, so the work is linear in a hot key and spread over all tasks.
     """
-    probed_keys = rows.where(is_probe).select(*keys).distinct()
-    relevant = lookup(rows.where(F.col(is_probe) | F.col(is_event)), probed_keys, keys, "left_semi")
-
-    # A probe sorts after all events of its instant. One that is an event too is entered a second
-    # time in its place among them, from where it sees the runner-up in case it is the latest itself.
-    both = F.col(is_probe) & F.col(is_event)
-    roles = F.when(both, F.array(F.lit(False), F.lit(True))).otherwise(F.array(is_probe))
-    order = [time, "_probing", identity]
-    entries = range_chunks(relevant.withColumn("_probing", F.explode(roles)), [*keys, *order])
-
-    details = [name for name in rows.columns if name not in (*keys, time, identity, is_probe, is_event)]
-    event = F.when(~F.col("_probing"), F.struct(time, identity, *details))
-    seen = running(entries, keys, order, before={"match": highest(event)})
-    other_row = F.when(F.col("match")[identity] != F.col(identity), F.col("match"))
-    return seen.where(is_probe).groupBy(*rows.columns).agg(F.max(other_row).alias("match"))
+    details = [name for name in events.columns if name not in (*keys, time, identity)]
+    relevant = lookup(events, rows.select(*keys).distinct(), keys, "left_semi").select(
+        *keys, time, identity, F.lit(False).alias("_last"), F.struct(time, identity, *details).alias("_event")
+    )
+    # A row is entered after all events of its instant, and once more just before where its own
+    # event would be. From there it sees the runner-up, in case the latest event is the row itself.
+    entries = stacked([relevant, rows.withColumn("_last", F.explode(F.lit([False, True])))])
+    order = [time, "_last", identity, "_is_event"]
+    chunked = range_chunks(entries.withColumn("_is_event", F.isnotnull("_event")), [*keys, *order])
+
+    seen = running(chunked, keys, order, before={"match": highest(F.col("_event"))}).where("NOT _is_event")
+    other_event = only_if(F.col("match")[identity] != F.col(identity), "match")
+    return seen.groupBy(*rows.columns).agg(F.max(other_event).alias("match"))

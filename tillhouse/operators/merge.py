@@ -5,20 +5,21 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.reshape import stacked
 from tillhouse.sources.tables import Table
 
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
 
 
-def best_per_key(
-    frame: DataFrame, keys: Sequence[str], *preference: Column | str, pick: Callable = F.max_by
-) -> DataFrame:
-    """One whole row per key: the greatest by ``preference``, or with ``pick=F.min_by`` the least.
+def best_per_key(frame: DataFrame, keys: Sequence[str], *preference: Column | str, pick: Callable = F.max) -> DataFrame:
+    """One whole row per key: the greatest by ``preference``, or with ``pick=F.min`` the least.
 
-    This is an aggregate, not a window, so the copies of a hot key are reduced before the shuffle.
+    The other columns break ties, so the choice doesn't depend on the order of the rows. This is
+    an aggregate, not a window, so the copies of a hot key are reduced before the shuffle.
     """
     others = F.struct(*(name for name in frame.columns if name not in keys))
-    return frame.groupBy(*keys).agg(pick(others, F.struct(*preference)).alias("_best")).select(*keys, "_best.*")
+    best = pick(F.struct(F.struct(*preference), others.alias("row")))
+    return frame.groupBy(*keys).agg(best["row"].alias("_best")).select(*keys, "_best.*")
 
 
 def upsert(
@@ -45,18 +46,32 @@ def upsert(
         inserted = F.col("new")[name] if name in changes.columns else F.lit(None)
         return F.when(is_inserted, inserted).when(is_updated, update.get(name, stored)).otherwise(stored)
 
-    old = target.select(F.struct(*on).alias("key"), F.struct("*").alias("old"))
-    new = changes.select(F.struct(*on).alias("key"), F.struct("*").alias("new"))
+    old, new = target.select(F.struct("*").alias("old")), changes.select(F.struct("*").alias("new"))
+    same_key = [F.col("old")[key].eqNullSafe(F.col("new")[key]) for key in on]
     action = F.when(is_inserted, INSERTED).when(is_updated, UPDATED).otherwise(KEPT)
-    return old.join(new, "key", "full").select(
+    return old.join(new, same_key, "full").select(
         *(merged(name).alias(name) for name in target.columns), action.alias("merge_action")
     )
 
 
+def upsert_table(table: Table, changes: DataFrame, on: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+    """``upsert`` the changes into any stored table on the conflict columns, and return all its rows.
+
+    Of several changes to one key, the greatest by ``newest_by`` counts; without those columns they are an error.
+    """
+    if newest_by:
+        changes = best_per_key(changes, on, *newest_by)
+    elif not changes.groupBy(*on).agg(F.count("*").alias("_copies")).where("_copies > 1").isEmpty():
+        raise ValueError(f"Several changes have the same {', '.join(on)}")
+    if not table.exists():
+        return table.replace(changes)
+    return table.replace(upsert(table.read().drop("merge_action"), changes, on).select(*table.read().columns))
+
+
 def highest_key(key: str, *tables: Table) -> int:
     """The greatest value of a surrogate key in any of the tables, and at least zero."""
-    found = [table.read().agg(F.max(key)).first()[0] for table in tables if table.exists()]
-    return max([0, *filter(None, found)])
+    keys = [table.read().select(key) for table in tables if table.exists()]
+    return stacked(keys).agg(F.greatest(F.max(key), F.lit(0))).first()[0] if keys else 0
 
 
 def with_new_keys(frame: DataFrame, key: str, above: int, order: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.running import CHUNK, running, summed
+from tillhouse.sources.scratch import materialize
 
 # One task sorts at most a group's distinct values within a range of this width.
 CHUNK_WIDTH = 4096
@@ -21,7 +22,7 @@ def exact_quantiles(
     A row counts ``weight`` times, if that column is named. Keys and values must not be null.
     """
     counts = frame.groupBy(*keys, value).agg((F.sum(weight) if weight else F.count("*")).alias("count"))
-    counts = counts.withColumn(CHUNK, F.floor(F.col(value) / CHUNK_WIDTH))
+    counts = materialize(counts.withColumn(CHUNK, F.floor(F.col(value) / CHUNK_WIDTH)))
     rows = summed(F.col("count"))
     placed = running(counts, keys, [value], before={"below": rows}, overall={"value_count": rows})
 

@@ -56,21 +56,9 @@ def waiting_lines(warehouse: Warehouse) -> DataFrame:
     return stacked(table.read().select(*STAGED_LINES) for table in (warehouse.staging, recovered_lines(warehouse)))
 
 
-def build_star(warehouse: Warehouse) -> DataFrame:
-    """Replace the three dimensions and then the fact with ones built from the waiting lines; return the fact."""
-    lines = waiting_lines(warehouse)
-    together(
-        warehouse.spark,
-        lambda: calendar.build_dates(warehouse, lines),
-        lambda: dimensions.build_products(warehouse, lines),
-        lambda: dimensions.build_customers(warehouse, lines),
-    )
-    return fact.build_fact(warehouse, lines)
-
-
 def rebuild(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Rebuild dimensions, fact and marts from the waiting lines."""
-    build_star(warehouse)
+    fact.build_star(warehouse, waiting_lines(warehouse))
     _publish_marts(warehouse, as_of)
 
 
@@ -84,7 +72,7 @@ def full_build(
     before = Status.of(warehouse)
     log.info("Before the build: %s", before)
     load(warehouse)
-    build_star(warehouse)
+    fact.build_star(warehouse, waiting_lines(warehouse))
     _, checks = together(warehouse.spark, lambda: _publish_marts(warehouse, as_of), lambda: verify(warehouse, period))
     for check in checks:
         if not check.passed:

@@ -5,7 +5,9 @@ would catch. Candidates have the columns of the ``quality_rules`` table, so that
 kinds required, minimum, maximum and max_length can be copied into it as they are.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,9 @@ from tillhouse.schemas import EXPORT_FIELDS
 from tillhouse.sources.scratch import materialize
 
 MEASURES = ("quantity", "unit_price")
-IDENTIFIERS = ("invoice_no", "stock_code", "customer_id")
+IDENTIFIERS = ("invoice_no", "stock_code", "description", "customer_id")
+# Dependencies are sought among the fields that describe the invoice, and among those that describe the product.
+RELATED_FIELDS = [("invoice_no", "invoice_date", "customer_id", "country"), ("stock_code", "description", "unit_price")]
 
 # Bounds leave out this share of the values at their end.
 TAIL = Fraction(1, 1000)
@@ -36,7 +40,8 @@ def suggest_rules(export: DataFrame, min_confidence: float = 0.95) -> DataFrame:
     """
     counts = materialize(value_counts(export, EXPORT_FIELDS))
     filled = counts.where(F.isnotnull("value"))
-    candidates = stacked([_required(counts), _bounds(filled), _formats(filled), _dependencies(export)])
+    dependencies = [_dependencies(export, fields) for fields in RELATED_FIELDS]
+    candidates = stacked([_required(counts), _bounds(filled), _formats(filled), *dependencies])
     determinant = F.when(F.col("check_kind") == "depends_on", F.col("detail"))
     return candidates.select(
         F.concat_ws(":", "column_name", "check_kind", determinant).alias("rule_id"),
@@ -91,12 +96,10 @@ def _formats(filled: DataFrame) -> DataFrame:
     )
 
 
-def _dependencies(export: DataFrame) -> DataFrame:
+def _dependencies(export: DataFrame, fields: Sequence[str]) -> DataFrame:
     """A row breaks "A determines B" if its B isn't the commonest B among the rows with its A."""
-    attributes = [name for name in EXPORT_FIELDS if name not in MEASURES]
-    candidates = [(source, target) for source in IDENTIFIERS for target in attributes if target != source]
-    # Values only need comparing, so 64-bit hashes travel in place of texts.
-    hashed = export.select(*(F.when(F.isnotnull(name), F.xxhash64(text.code(name))).alias(name) for name in attributes))
+    candidates = [(source, target) for source, target in permutations(fields, 2) if source in IDENTIFIERS]
+    combinations = export.groupBy(*fields).count().withColumns({name: text.code(name) for name in fields})
     pairs = F.array(
         *(
             F.struct(F.lit(number).alias("candidate"), F.col(source).alias("source"), F.col(target).alias("target"))
@@ -104,10 +107,10 @@ def _dependencies(export: DataFrame) -> DataFrame:
         )
     )
     per_source = (
-        hashed.select(F.inline(pairs))
+        combinations.select("count", F.inline(pairs))
         .dropna()
         .groupBy("candidate", "source", "target")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .groupBy("candidate", "source")
         .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
     )

@@ -59,6 +59,9 @@ FACT_LINES = {
     "loaded_at": "timestamp_ntz",
 }
 
+# One product key stands for every spelling of a code, so the warehouse also keeps the line's own.
+STORED_FACT = {**FACT_LINES, "stock_code": "string"}
+
 DIM_DATE = {
     "date_key": "int",
     "date_value": "date",

@@ -20,8 +20,9 @@ _COLUMNS = {
     "dim_date": schemas.DIM_DATE,
     "dim_product": {**schemas.DIM_PRODUCT, "product_pk_id": "string", **_AUDIT},
     "dim_customer": {**schemas.DIM_CUSTOMER, "customer_pk_id": "string", **_LAST_EDIT, **_AUDIT},
-    "fact_archive": schemas.FACT_LINES,
-    "fact_rejects": schemas.FACT_LINES,
+    "fact_lines": schemas.STORED_FACT,
+    "fact_archive": schemas.STORED_FACT,
+    "fact_rejects": schemas.STORED_FACT,
 }
 
 _PARTITIONING = {"fact_lines": _SALE_MONTH, "fact_archive": _SALE_MONTH}

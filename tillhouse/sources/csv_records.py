@@ -8,9 +8,11 @@ regular expressions. Each record only needs its file's header, so a large file i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import computed_once
 from tillhouse.functions.inference import inferred_type, stored_name_of, value_kind
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import EXPORT_HEADERS
+from tillhouse.sources.scratch import materialize
 
 ENCODING = "ISO-8859-1"
 
@@ -20,27 +22,33 @@ MISSING_TEXTS = ["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "
 # The classes of data records; each record is in the first that fits.
 RECORD_CLASSES = ["empty", "broken", "long", "short", "good"]
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A field: its text in quotes, or its text without any.
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+# A character that ISO-8859-1 lacks, so that no field can hold it.
+_BOUNDARY = "\N{SYMBOL FOR UNIT SEPARATOR}"
 
 
 def file_headers(records: DataFrame) -> DataFrame:
-    """One row per file: its ``header`` names, their ``positions`` for the export's fields, and what is missing."""
-    first = records.groupBy("file_name").agg(
-        F.min("record_no").alias("header_no"), F.min_by("content", "record_no").alias("content")
-    )
-    names = F.coalesce(F.transform(_split(F.decode("content", ENCODING)), _unquoted), F.array())
+    """One stored row per file: its ``header`` names, the ``positions`` of the export's fields, and what is missing."""
+    starts = records.groupBy("file_name").agg(F.min("record_no").alias("record_no"))
+    first = lookup(records, starts, ["file_name", "record_no"], "left_semi")
+    names = F.coalesce(_split(F.decode("content", ENCODING)), F.array())
     required = F.lit(list(EXPORT_HEADERS.values()))
-    return first.select("file_name", "header_no", names.alias("header")).withColumns(
-        {
-            "width": F.size("header"),
-            "positions": F.transform(required, lambda name: F.array_position("header", name).cast("int") - 1),
-            "missing_columns": F.array_join(F.array_except(required, "header"), ","),
-        }
-    )
+    headers = first.select("file_name", F.col("record_no").alias("header_no"), names.alias("header"))
+    layout = {
+        "width": F.size("header"),
+        "positions": F.transform(required, lambda name: F.array_position("header", name).cast("int") - 1),
+        "missing_columns": F.array_join(F.array_except(required, "header"), ","),
+    }
+    return materialize(headers.withColumns(layout))
+
 
+def classify_records(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Add each record's ``fields`` and its ``record_class``: header, or one of ``RECORD_CLASSES``.
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Add each record's still quoted ``fields`` and its ``record_class``: header, or one of ``RECORD_CLASSES``."""
+    A caller that has the records' ``file_headers`` already can pass them.
+    """
+    headers = file_headers(records) if headers is None else headers
     record_class = (
         F.when(F.col("record_no") == F.col("header_no"), "header")
         .when(F.length("content") == 0, "empty")
@@ -49,22 +57,19 @@ def classify_records(records: DataFrame) -> DataFrame:
         .when(F.size("fields") < F.col("width"), "short")
         .otherwise("good")
     )
-    # As the output of a generator the fields are split once; a filter would repeat it for each use.
-    fields = F.explode(F.array(_split(F.col("text"))))
     return (
-        lookup(records, file_headers(records).drop("header"), "file_name")
+        lookup(records, headers.drop("header"), "file_name")
         .withColumn("text", F.decode("content", ENCODING))
-        .withColumn("fields", fields)
+        .withColumn("fields", computed_once(_split(F.col("text"))))
         .withColumn("record_class", record_class)
     )
 
 
 def export_rows(classified: DataFrame) -> DataFrame:
     """``file_name`` and the export's eight text fields, for the usable records of files with all of them."""
-    return classified.where(_is_usable() & (F.col("missing_columns") == "")).select(
-        "file_name",
-        *(_value(F.get("fields", F.col("positions")[place])).alias(name) for place, name in enumerate(EXPORT_HEADERS)),
-    )
+    values = [_value(F.col("positions")[place]).alias(name) for place, name in enumerate(EXPORT_HEADERS)]
+    usable = classified.where(_is_usable() & (F.col("missing_columns") == ""))
+    return usable.withColumn("row", computed_once(F.struct(*values))).select("file_name", "row.*")
 
 
 def rejected_records(classified: DataFrame) -> DataFrame:
@@ -80,30 +85,32 @@ def rejected_records(classified: DataFrame) -> DataFrame:
 def validate_files(records: DataFrame) -> DataFrame:
     """Per file: the required columns it lacks, its extra ones, and its number of records in each class."""
     counted = [f"{name}_records" for name in RECORD_CLASSES]
+    headers = file_headers(records)
     counts = (
-        classify_records(records)
+        classify_records(records, headers)
         .groupBy("file_name")
         .agg(*(F.count_if(F.col("record_class") == name).alias(f"{name}_records") for name in RECORD_CLASSES))
     )
     extra = F.size(F.filter("header", lambda name: ~name.isin(*EXPORT_HEADERS.values())))
     accepted = F.col("missing_columns") == ""
-    return counts.join(file_headers(records), "file_name").select(
+    return counts.join(headers, "file_name").select(
         "file_name", "missing_columns", extra.alias("extra_columns"), *counted, accepted.alias("accepted")
     )
 
 
 def infer_schemas(records: DataFrame) -> DataFrame:
     """Per file and header field: its stored name, its type judged from every usable record, and its nulls."""
+    headers = file_headers(records)
     values = (
-        classify_records(records)
+        classify_records(records, headers)
         .where(_is_usable())
         .select("file_name", "fields", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("place"))
-        .withColumn("value", _value(F.get("fields", "place")))
+        .withColumn("value", _value(F.col("place")))
     )
     seen = values.groupBy("file_name", "place").agg(
         F.bit_or(value_kind(F.col("value"))).alias("kinds"), F.count_if(F.isnull("value")).alias("null_count")
     )
-    columns = file_headers(records).select("file_name", F.posexplode("header").alias("place", "header"))
+    columns = headers.select("file_name", F.posexplode("header").alias("place", "header"))
     name = stored_name_of(F.col("header"))
     return (
         columns.join(seen, ["file_name", "place"], "left")
@@ -123,17 +130,14 @@ def _is_usable() -> Column:
 
 
 def _split(text: Column) -> Column:
-    """A record's fields with their quotes still on; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+    """A record's fields without their quotes; null if its quoting is broken."""
+    bounded = F.substr(F.regexp_replace(F.concat(F.lit(","), text), f",{_FIELD}", f"{_BOUNDARY}$1$2"), F.lit(2))
+    unquoted = F.split(F.replace(bounded, F.lit('""'), F.lit('"')), _BOUNDARY)
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, quoted_fields)
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, unquoted)
 
 
-def _value(field: Column) -> Column:
-    spellings = [*MISSING_TEXTS, *(f'"{text}"' for text in MISSING_TEXTS)]
-    return F.when(~field.isin(spellings), _unquoted(field))
+def _value(place: Column) -> Column:
+    """The field at a place counted from 0; null if it is absent or stands for a missing value."""
+    field = F.get("fields", place)
+    return F.when(~F.array_contains(F.lit(MISSING_TEXTS), field), field)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, instant, utc_now
 from tillhouse.functions.keys import customer_identity, product_identity
-from tillhouse.functions.money import PRICE, mean_to_cents, total
+from tillhouse.functions.money import PRICE, divide_to_cents, total
 from tillhouse.operators.merge import INSERTED, KEPT, best_per_key, highest_key, upsert, with_new_keys
 from tillhouse.operators.reshape import stacked
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
+from tillhouse.star.views import valid_sales
 
 GUEST_COUNTRY = "MULTIPLE"
 
@@ -33,40 +34,56 @@ CUSTOMERS = Dimension("dim_customer", "customer_key", ["customer_id"], "customer
 
 
 def product_profiles(staged: DataFrame) -> DataFrame:
-    """Description, prices and selling period of every stock code with a valid sale."""
-    return (
-        staged.where("is_valid_sale")
-        .groupBy("stock_code")
+    """Description, prices and selling period of every stock code with a valid sale.
+
+    Spark sorts the rows to take the maximum of a text, so they are first summed up per description.
+    """
+    wordings = (
+        valid_sales(staged)
+        .groupBy("stock_code", "description")
         .agg(
-            F.max("description").alias("description"),
-            mean_to_cents("unit_price", PRICE).alias("avg_unit_price"),
-            F.min("unit_price").alias("min_unit_price"),
-            F.max("unit_price").alias("max_unit_price"),
-            day_of(F.min("invoice_date")).alias("first_seen_date"),
-            day_of(F.max("invoice_date")).alias("last_seen_date"),
-            F.count("*").alias("total_transactions"),
-            F.lit(True).alias("is_active"),
+            F.count("*").alias("lines"),
+            F.sum("unit_price").alias("prices"),
+            F.min("unit_price").alias("lowest"),
+            F.max("unit_price").alias("highest"),
+            *_first_and_last_sale(),
         )
     )
+    return wordings.groupBy("stock_code").agg(
+        F.max("description").alias("description"),
+        divide_to_cents(F.sum("prices"), F.sum("lines"), PRICE).alias("avg_unit_price"),
+        F.min("lowest").alias("min_unit_price"),
+        F.max("highest").alias("max_unit_price"),
+        day_of(F.min("first_sale")).alias("first_seen_date"),
+        day_of(F.max("last_sale")).alias("last_seen_date"),
+        F.sum("lines").alias("total_transactions"),
+        F.lit(True).alias("is_active"),
+    )
 
 
 def customer_profiles(staged: DataFrame) -> DataFrame:
     """Country, buying period, orders and revenue of every customer with a valid sale, and of the guest.
 
     All lines without a customer id make up the guest, whose row exists even if there are none.
+    Lines are first summed up per invoice, which spreads the guest and other hot customers over all tasks.
     """
-    no_sale = literal_frame(staged.sparkSession, {"customer_id": "bigint"}, [[None]])
+    orders = (
+        valid_sales(staged)
+        .groupBy("customer_id", "invoice_no", "country")
+        .agg(F.sum("line_total").alias("revenue"), *_first_and_last_sale())
+    )
+    no_order = literal_frame(staged.sparkSession, {"customer_id": "bigint"}, [[None]])
     is_guest = F.isnull("customer_id")
     return (
-        stacked([staged.where("is_valid_sale"), no_sale])
+        stacked([orders, no_order])
         .groupBy("customer_id")
         .agg(
             F.when(is_guest, GUEST_COUNTRY).otherwise(F.max("country")).alias("country"),
             is_guest.alias("is_guest"),
-            day_of(F.min("invoice_date")).alias("first_purchase_date"),
-            day_of(F.max("invoice_date")).alias("last_purchase_date"),
+            day_of(F.min("first_sale")).alias("first_purchase_date"),
+            day_of(F.max("last_sale")).alias("last_purchase_date"),
             F.count_distinct("invoice_no").alias("total_orders"),
-            total("line_total").alias("total_revenue"),
+            total("revenue").alias("total_revenue"),
             F.lit(True).alias("is_active"),
         )
     )
@@ -127,6 +144,10 @@ def merge_into(
     return _store(warehouse, dimension, merged.withColumn("modified_at", modified_at), above)
 
 
+def _first_and_last_sale() -> list[Column]:
+    return [F.min("invoice_date").alias("first_sale"), F.max("invoice_date").alias("last_sale")]
+
+
 def _rebuild(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
     stamped = rows.withColumns({"modified_at": instant(utc_now()), "merge_action": F.lit(INSERTED)})
     return _store(warehouse, dimension, stamped, above=0)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.concurrency import together
 from tillhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.sources.catalog import scratch_warehouse
 from tillhouse.sources.inputs import read_input
 from tillhouse.star import calendar, dimensions, fact, history, maintenance
+from tillhouse.star.views import with_customer
 
 _SALE_COLUMNS = [
     "date_key",
@@ -69,14 +69,9 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build dimensions and fact from staging, and return the stored sales under their business keys."""
-    warehouse, staged = scratch_warehouse(spark), read_input(spark, data_dir, "staged_lines")
-    _, products, customers = together(
-        spark,
-        lambda: calendar.build_dates(warehouse, staged),
-        lambda: dimensions.build_products(warehouse, staged),
-        lambda: dimensions.build_customers(warehouse, staged),
-    )
-    sales = fact.with_business_keys(fact.build_fact(warehouse, staged), products, customers)
+    warehouse = scratch_warehouse(spark)
+    built = fact.build_star(warehouse, read_input(spark, data_dir, "staged_lines"))
+    sales = with_customer(built, warehouse.dim_customer.read(), "customer_id")
     return sales.select("sales_pk_id", "stock_code", "customer_id", *_SALE_COLUMNS)
 
 

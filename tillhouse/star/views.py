@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, instant, shift_month
+from tillhouse.functions.dates import day_of, instant, month_of, shift_month
 from tillhouse.functions.keys import category_of
 from tillhouse.functions.money import total
 from tillhouse.operators.joins import lookup
@@ -16,6 +16,11 @@ def valid_sales(lines: DataFrame) -> DataFrame:
     return lines.where("is_valid_sale")
 
 
+def with_month(fact: DataFrame) -> DataFrame:
+    """The fact with its ``sale_month``, which a fact stored by month has already."""
+    return fact if "sale_month" in fact.columns else fact.withColumn("sale_month", month_of("invoice_timestamp"))
+
+
 def daily_revenue(fact: DataFrame) -> DataFrame:
     """The ``revenue`` from valid sales on each ``date_value`` that has any."""
     days = valid_sales(fact).groupBy(day_of("invoice_timestamp").alias("date_value"))

@@ -1,11 +1,13 @@
 """Streams that feed the warehouse's own tables, by the same rules as the batch jobs."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
 from tillhouse.functions.dates import instant, utc_now
+from tillhouse.functions.keys import row_digest
+from tillhouse.functions.text import read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.deliveries import csv_rejects
 from tillhouse.loading.quarantine import draft_quarantine
@@ -31,30 +33,28 @@ def feed_staging(warehouse: Warehouse, export: DataFrame, every: str | None = No
         if batch.is_stored_in(warehouse.batch_log):
             return
         run = Run(warehouse, f"stream_{batch.number:010d}", utc_now())
-        judged = rules.judge(batch.rows)
-        extracted = Observation()
-        held = rules.held_rows(judged.observe(extracted, F.count("*").alias("rows")))
+        held = rules.held_rows(rules.judge(batch.rows)).withColumns(run.stamps("quarantined_at"))
         staged, quarantined = together(
             warehouse.spark,
             lambda: warehouse.staging.draft(_new_lines(run, batch.rows).withColumns(run.stamps())),
-            lambda: draft_quarantine(warehouse, held.withColumns(run.stamps("quarantined_at"))),
+            lambda: draft_quarantine(warehouse, held),
         )
-        entry = run.log_entry(extracted.get.get("rows", 0), staged.read().count(), quarantined.read().count())
-        batch.append_once(staged, quarantined, warehouse.batch_log.draft(entry))
+        counts = together(warehouse.spark, batch.rows.count, staged.read().count, quarantined.read().count)
+        batch.append_once(staged, quarantined, warehouse.batch_log.draft(run.log_entry(*counts)))
 
     return start(warehouse, "staging", export.select(*schemas.EXPORT_FIELDS), store, every)
 
 
 def _new_lines(run: Run, export: DataFrame) -> DataFrame:
-    """The export's clean lines that no other run has staged, in invoice order so that later checks can skip pages."""
-    digest = F.unhex(F.sha2(F.to_json(F.array(*schemas.EXPORT_FIELDS)), 256))
-    rows = rules.collapse_copies(export).withColumn("row_digest", digest)
+    """The export's clean lines that no other run has staged. Only stored lines of the same period can be copies."""
+    rows = rules.collapse_copies(export).withColumn("row_digest", row_digest(schemas.EXPORT_FIELDS))
     if run.warehouse.staging.exists():
-        first, last = rules.parse(export).agg(F.min("sold_at"), F.max("sold_at")).first()
-        same_period = F.col("invoice_date").between(instant(first), instant(last)) if first else F.lit(False)
+        dates = export.select("invoice_date").distinct().select(read_timestamp("invoice_date").alias("sold_at"))
+        first, last = dates.agg(F.min("sold_at"), F.max("sold_at")).first()
+        same_period = F.col("invoice_date").between(instant(first), instant(last))
         earlier = run.warehouse.staging.read().where(same_period & (F.col("batch_id") != run.batch_id))
         rows = unseen(rows, earlier, "row_digest")
-    return rules.passed_lines(rules.judge(rows)).sortWithinPartitions("invoice_date")
+    return rules.passed_lines(rules.judge(rows))
 
 
 def csv_landing(warehouse: Warehouse) -> Table:

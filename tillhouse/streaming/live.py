@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.reversals import REVERSAL_KEY, REVERSAL_WINDOW, quick_reversals, reversal_sides
+from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.money import TOTAL, only_if, total, total_or_zero
+from tillhouse.functions.money import TOTAL, total, total_or_zero
 from tillhouse.loading import rules
 from tillhouse.marts.definitions import customer_tier
 from tillhouse.operators.joins import lookup
