@@ -2,7 +2,7 @@
 
 import sys
 
-from tillhouse.cli import main
+from tillhouse.cli.main import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -112,5 +112,4 @@ def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers, stock codes and countries that are on at least 0.5% of the export's rows."""
-    export = read_input(spark, data_dir, "invoice_export")
-    return sketches.frequent_values(export, ["customer_id", "stock_code", "country"])
+    return sketches.frequent_values(read_input(spark, data_dir, "invoice_export"))

@@ -1,7 +1,9 @@
 """Sales by time, country, category and invoice."""
 
+import operator
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +13,7 @@ from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import day_name, day_of, month_of
 from tillhouse.functions.money import ratio, total, total_or_zero
 from tillhouse.operators.aggregates import Distinct, summarize
-from tillhouse.operators.reshape import stacked
-from tillhouse.star.views import sold_between, valid_sales, with_customer, with_product
+from tillhouse.star.views import is_sold_between, valid_sales, with_customer, with_month, with_product
 
 
 class TimeRange(NamedTuple):
@@ -24,18 +25,24 @@ class TimeRange(NamedTuple):
 
 
 def revenue_in_ranges(fact: DataFrame, ranges: Mapping[str, TimeRange]) -> DataFrame:
-    """Rows and revenue in each named time range. Each reads only its own months or row groups."""
-    return stacked(
-        sold_between(fact, *bounds).agg(
-            F.lit(name).alias("range_name"), F.count("*").alias("transactions"), total("line_total").alias("revenue")
+    """Rows and revenue in each named time range, from one scan of the months that any of them covers."""
+    conditions = {name: is_sold_between(fact, *bounds) for name, bounds in ranges.items()}
+    figures = [
+        F.struct(
+            F.lit(name).alias("range_name"),
+            F.count_if(in_range).alias("transactions"),
+            total(only_if(in_range, "line_total")).alias("revenue"),
         )
-        for name, bounds in ranges.items()
-    )
+        for name, in_range in conditions.items()
+    ]
+    covered = fact.where(reduce(operator.or_, conditions.values()))
+    return covered.agg(F.array(*figures).alias("ranges")).select(F.inline("ranges"))
 
 
 def monthly_spread(fact: DataFrame) -> DataFrame:
     """Rows, orders and revenue per month, straight from the fact, with each month's share of the rows."""
-    months = fact.groupBy(month_of("invoice_timestamp").alias("sale_month")).agg(
+    months = with_month(fact).groupBy("sale_month")
+    months = months.agg(
         F.count("*").alias("transactions"),
         F.count_distinct("invoice_no").alias("order_count"),
         total("line_total").alias("total_revenue"),

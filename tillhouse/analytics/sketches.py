@@ -16,6 +16,8 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 1000
 # Tracking this many values keeps a frequent value's count within 0.03% of all rows.
 TRACKED_VALUES = 10_000
+# The export's fields on which later jobs join or group, so that a dominant value makes a hot key.
+JOIN_FIELDS = ("customer_id", "stock_code", "country")
 
 
 def uniques_per_period(fact: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def line_value_quantiles(staged: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
+def frequent_values(table: DataFrame, columns: Sequence[str] = JOIN_FIELDS, min_share: float = 0.005) -> DataFrame:
     """The non-null values that fill at least ``min_share`` of a column, with their estimated number of rows.
 
     One scan fills a frequent-items sketch per column. The cut lies a tenth below ``min_share``,

@@ -1,7 +1,5 @@
 """Exact arithmetic on amounts of money."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +26,9 @@ def divide_to_cents(amount: Column, count: Column, result_type: str = TOTAL) ->
     Decimal division would round once before the rounding to cents, which moves a quotient just
     short of a half cent the wrong way. Whole-number division of the cents rounds only once.
     """
-    cents = F.call_function("div", F.abs(amount.cast("decimal(32,2)")) * 200 + count, count * 2)
-    signed = F.when(amount < 0, -cents).otherwise(cents)
-    return (signed * F.lit(Decimal("0.01"))).cast(result_type)
+    dividend, divisor = F.abs(amount.cast("decimal(32,2)")) * 200 + count, count * 2
+    cents = (dividend - dividend % divisor) / divisor
+    return (F.when(amount < 0, -cents).otherwise(cents) / 100).cast(result_type)
 
 
 def mean_to_cents(amount: str, result_type: str = AMOUNT) -> Column:

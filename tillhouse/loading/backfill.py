@@ -10,12 +10,11 @@ from tillhouse.functions.dates import date_key, day_of, instant, utc_now
 from tillhouse.functions.text import read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.quarantine import draft_quarantine
-from tillhouse.loading.runs import SUCCESS, SUCCESS_NO_DATA, batches_with_status
+from tillhouse.loading.runs import SUCCESS, SUCCESS_NO_DATA, batches_with_status, discard_batches
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import Table
 from tillhouse.star.calendar import every_day
 
 DAILY_RUN_HOUR = 8
@@ -49,7 +48,7 @@ def backfill_daily_loads(
 
     logged = warehouse.batch_log.draft(_log_entries(runs, staged.read(), quarantined.read(), started))
     for draft in (staged, quarantined, logged):
-        _discard_batches(draft.table, runs.select("batch_id"))
+        discard_batches(draft.table, runs.select("batch_id"))
         draft.rebased().append()
     return logged.read()
 
@@ -79,8 +78,3 @@ def _log_entries(runs: DataFrame, staged: DataFrame, quarantined: DataFrame, sta
             "execution_duration_seconds": F.lit(int((ended - started).total_seconds())),
         }
     )
-
-
-def _discard_batches(table: Table, batches: DataFrame) -> None:
-    if table.exists() and not lookup(table.read(), batches, "batch_id", "left_semi").isEmpty():
-        table.replace(lookup(table.read(), batches, "batch_id", "left_anti"))

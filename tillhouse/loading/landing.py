@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if
 from tillhouse.functions.inference import OTHER, as_inferred_type, inferred_type, stored_name, value_kind
 from tillhouse.functions.text import is_blank
 from tillhouse.loading.runs import start_run
@@ -57,15 +58,18 @@ def land_raw(warehouse: Warehouse, source: DataFrame, table: str = "raw_invoice_
 
 
 def infer_column_types(texts: DataFrame) -> dict[str, str]:
-    """The type that all values of each text column allow.
+    """The type that all values of each text column allow; rows without any value don't count.
 
     One value that is neither number nor truth value settles a column, and the search for it ends
     at the first. Only the columns without any are read to their end.
     """
+    has_value = F.coalesce(*texts.columns).isNotNull()
 
     def kinds_in(name: str) -> Column:
         kind = value_kind(F.col(name))
-        return F.coalesce(F.bit_or(kind), F.lit(0)) if texts.where(kind == OTHER).isEmpty() else F.lit(OTHER)
+        if not texts.where(kind == OTHER).isEmpty():
+            return F.lit(OTHER)
+        return F.coalesce(F.bit_or(only_if(has_value, kind)), F.lit(0))
 
     kinds = together(texts.sparkSession, *(partial(kinds_in, name) for name in texts.columns))
     types = texts.agg(*map(inferred_type, map(F.lit, texts.columns), kinds)).first()

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.dates import instant, utc_now
 from tillhouse.loading.metrics import Tally
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
-from tillhouse.sources.tables import Marks
+from tillhouse.sources.tables import Marks, Table
 
 log = logging.getLogger(__name__)
 
@@ -78,3 +79,9 @@ def logged_run(warehouse: Warehouse) -> Iterator[Run]:
 def batches_with_status(batch_log: DataFrame, *statuses: str) -> DataFrame:
     """The ``batch_id`` of every run that ended in one of the statuses."""
     return batch_log.where(F.col("status").isin(*statuses)).select("batch_id")
+
+
+def discard_batches(table: Table, batches: DataFrame) -> None:
+    """Take the rows of some batches, given by distinct ``batch_id``, out of a table that has any."""
+    if table.exists() and not lookup(table.read(), batches, "batch_id", "left_semi").isEmpty():
+        table.replace(lookup(table.read(), batches, "batch_id", "left_anti"))

@@ -13,7 +13,7 @@ from tillhouse.functions.text import read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.metrics import Tally, record_metrics, tally_columns
 from tillhouse.loading.quarantine import draft_quarantine
-from tillhouse.loading.runs import SUCCESS, Run, batches_with_status, logged_run
+from tillhouse.loading.runs import SUCCESS, Run, batches_with_status, discard_batches, logged_run
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
@@ -87,8 +87,9 @@ def stage(run: Run, export: DataFrame, mode: Mode = Mode.FULL, source_file: str
 def remove_leftovers(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """Move the lines of failed and killed batches to ``removed_lines``; return the kept and the removed lines.
 
-    Followed by an incremental load, this resumes after any failure. It can itself be stopped and
-    run again: the side table remembers which version of staging it has taken lines from.
+    Followed by an incremental load, this resumes after any failure. That load records quarantined
+    rows and metrics anew, so those of the removed batches go too. The job can itself be stopped
+    and run again: the side table remembers which version of staging it has taken lines from.
     """
     staged, version = warehouse.staging.read(), warehouse.staging.version().number
     successful = batches_with_status(warehouse.batch_log.read(), SUCCESS)
@@ -100,6 +101,8 @@ def remove_leftovers(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
         )
         if side_table.mark("staging_version") != version:
             set_aside.append({"staging_version": version})
+        for records in (warehouse.quarantine, warehouse.metrics):
+            discard_batches(records, set_aside.read().select("batch_id").distinct())
         repaired.replace()
     return kept, removed
 

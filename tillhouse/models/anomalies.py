@@ -5,13 +5,14 @@ and spread of the logarithms, and in which hours of the week the shop trades. Me
 mistyped lines that are already in the fact from widening what counts as ordinary.
 """
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import only_if
-from tillhouse.functions.dates import weekday_number
+from tillhouse.functions.dates import instant, weekday_number
 from tillhouse.functions.keys import category_of
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup
@@ -30,7 +31,7 @@ ANOMALY_SCORE = 4.5
 
 
 def fit_profiles(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``usual`` centre and spread of each measure at each ``level``: per product ``code``, per category, shop-wide."""
+    """Each measure's ``usual`` centre and spread per ``code`` and ``level``: product, category or shop."""
     counts = (
         valid_sales(fact)
         .where("unit_price > 0 AND quantity > 0")
@@ -95,9 +96,10 @@ def score_lines(staged: DataFrame, profiles: DataFrame, trading_hours: DataFrame
     )
 
 
-def detect_anomalies(warehouse: Warehouse) -> DataFrame:
-    """Fit and store ``line_profiles`` and ``trading_hours`` from the fact, and score all of staging."""
-    fact, products = warehouse.fact.read(), warehouse.dim_product.read()
+def detect_anomalies(warehouse: Warehouse, cutoff: date = date.max) -> DataFrame:
+    """Fit and store ``line_profiles`` and ``trading_hours`` from the fact before the cutoff, and score staging."""
+    fact, products = warehouse.read("fact_lines", "dim_product")
+    fact = fact.where(F.col("invoice_timestamp") < instant(cutoff))
     profiles, trading_hours = together(
         warehouse.spark,
         lambda: warehouse.table("line_profiles").replace(fit_profiles(fact, products)),

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import only_if, sum_or_zero
 from tillhouse.functions.dates import instant, weekday_number
 from tillhouse.functions.money import TOTAL, ratio
+from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
 from tillhouse.sources.scratch import materialize
 from tillhouse.star.views import daily_revenue, valid_sales
 
+REVENUE_HORIZON_DAYS = 30
 # The days whose revenue sets the current level of trade.
 LEVEL_DAYS = 28
 # A product's older lines count half as much toward its share for every this many days.
@@ -20,7 +22,18 @@ HALF_LIFE_DAYS = 120
 CREDIBILITY_LINES = 30
 
 
-def forecast_daily_revenue(fact: DataFrame, cutoff: date, horizon_days: int = 30) -> DataFrame:
+def store_revenue_forecast(warehouse: Warehouse, cutoff: date, horizon_days: int = REVENUE_HORIZON_DAYS) -> DataFrame:
+    """Replace the table ``revenue_forecast`` with a forecast of daily revenue from the cutoff on, and return it."""
+    forecast = forecast_daily_revenue(warehouse.fact.read(), cutoff, horizon_days)
+    return warehouse.table("revenue_forecast").replace(forecast)
+
+
+def store_demand_forecast(warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """Replace the table ``demand_forecast`` with each product's units in the next four weeks, and return it."""
+    return warehouse.table("demand_forecast").replace(forecast_demand(warehouse.fact.read(), cutoff))
+
+
+def forecast_daily_revenue(fact: DataFrame, cutoff: date, horizon_days: int = REVENUE_HORIZON_DAYS) -> DataFrame:
     """Revenue for each day from the cutoff on, with an 80% interval, beside what the fact says happened.
 
     The forecast is the level of trade times the weekday's factor. Both are medians, so that

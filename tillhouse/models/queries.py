@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import anomalies, churn, forecasts, recommendations, segments
 from tillhouse.sources.catalog import scratch_warehouse
-from tillhouse.sources.inputs import read_input, read_inputs
 
 SEGMENTS_AS_OF = date(2011, 3, 1)
 CUSTOMER_CUTOFF = date(2010, 12, 1)
@@ -21,8 +20,7 @@ def customer_kmeans_segments(spark: SparkSession, data_dir: str, as_of: date = S
 
 def churn_feature_table(spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """Store each customer's purchase history up to a cutoff, and whether they then stopped buying."""
-    features = churn.churn_features(*read_inputs(spark, data_dir, "fact_lines", "dim_customer"), cutoff)
-    return scratch_warehouse(spark).table("churn_features").replace(features)
+    return churn.store_churn_features(scratch_warehouse(spark).adopt(data_dir, "fact_lines", "dim_customer"), cutoff)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
@@ -35,20 +33,19 @@ def daily_revenue_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = REVENUE_CUTOFF, horizon_days: int = 30
 ) -> DataFrame:
     """Store a forecast of daily revenue from a cutoff on, beside what happened."""
-    forecast = forecasts.forecast_daily_revenue(read_input(spark, data_dir, "fact_lines"), cutoff, horizon_days)
-    return scratch_warehouse(spark).table("revenue_forecast").replace(forecast)
+    warehouse = scratch_warehouse(spark).adopt(data_dir, "fact_lines")
+    return forecasts.store_revenue_forecast(warehouse, cutoff, horizon_days)
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEMAND_CUTOFF) -> DataFrame:
     """Store a forecast of every product's units in the four weeks from a cutoff, beside what happened."""
-    forecast = forecasts.forecast_demand(read_input(spark, data_dir, "fact_lines"), cutoff)
-    return scratch_warehouse(spark).table("demand_forecast").replace(forecast)
+    return forecasts.store_demand_forecast(scratch_warehouse(spark).adopt(data_dir, "fact_lines"), cutoff)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUSTOMER_CUTOFF) -> DataFrame:
     """Store, for each registered customer, ten products that they hadn't bought by a cutoff."""
-    lists = recommendations.recommend(*read_inputs(spark, data_dir, "fact_lines", "dim_customer"), cutoff)
-    return scratch_warehouse(spark).table("recommendations").replace(lists)
+    warehouse = scratch_warehouse(spark).adopt(data_dir, "fact_lines", "dim_customer")
+    return recommendations.store_recommendations(warehouse, cutoff)
 
 
 def line_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,14 @@ from tillhouse.operators.concurrency import together
 from tillhouse.operators.itemsets import frequent_pairs, gather_baskets
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
+from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.scratch import materialize
 from tillhouse.star.views import valid_sales, with_customer
 
 # What makes "who buys A also buys B" a rule.
 MIN_BASKETS = 3
 MIN_LIFT = 5
-MIN_CONFIDENCE = 0.02
+MIN_CONFIDENCE = 0.05
 # Baskets added to a rule's denominator, so that rules of rarely sold products stay weak.
 SHRINKAGE = 10
 # The weight of a rule's confidence against the share of customers who buy a product anyway.
@@ -69,9 +70,8 @@ def recommend(fact: DataFrame, customers: DataFrame, cutoff: date, count: int =
     # Whoever owns n products lacks at least ``count`` of the n + ``count`` most popular.
     places = owners.select("customer_key", F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("place"))
     by_popularity = lookup(places, popularity.select("place", "product_key"), "place").drop("place")
-    evidence = stacked(
-        [by_rule.withColumnRenamed("suggested", "product_key"), by_popularity, bought.withColumn("is_owned", F.lit(True))]
-    )
+    owned = bought.withColumn("is_owned", F.lit(True))
+    evidence = stacked([by_rule.withColumnRenamed("suggested", "product_key"), by_popularity, owned])
     candidates = (
         evidence.groupBy("customer_key", "product_key")
         .agg(F.sum("confidence").cast("double").alias("confidence"), F.count("is_owned").alias("owned"))
@@ -85,3 +85,8 @@ def recommend(fact: DataFrame, customers: DataFrame, cutoff: date, count: int =
         .select("customer_key", F.row_number().over(best_first).alias("list_rank"), "product_key", "score")
         .where(F.col("list_rank") <= count)
     )
+
+
+def store_recommendations(warehouse: Warehouse, cutoff: date) -> DataFrame:
+    """Replace the table ``recommendations`` with ten products for each registered customer, and return it."""
+    return warehouse.table("recommendations").replace(recommend(*warehouse.read("fact_lines", "dim_customer"), cutoff))

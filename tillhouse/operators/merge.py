@@ -68,10 +68,15 @@ def upsert_table(table: Table, changes: DataFrame, on: Sequence[str], newest_by:
     return table.replace(upsert(table.read().drop("merge_action"), changes, on).select(*table.read().columns))
 
 
-def highest_key(key: str, *tables: Table) -> int:
-    """The greatest value of a surrogate key in any of the tables, and at least zero."""
-    keys = [table.read().select(key) for table in tables if table.exists()]
-    return stacked(keys).agg(F.greatest(F.max(key), F.lit(0))).first()[0] if keys else 0
+def highest_key(key: str, table: Table, *others: Table) -> int:
+    """A number that no value of a surrogate key in the tables exceeds; at least zero.
+
+    Callers publish the answer as the table's mark of the key's name. The next search then starts
+    from it, so Parquet's statistics skip all older rows.
+    """
+    known = table.mark(key) or 0
+    keys = [each.read().where(F.col(key) > known).select(key) for each in (table, *others) if each.exists()]
+    return stacked(keys).agg(F.greatest(F.max(key), F.lit(known))).first()[0] if keys else known
 
 
 def with_new_keys(frame: DataFrame, key: str, above: int, order: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,11 @@
 """Reports that show where a warehouse's rows are repeated, orphaned or unaccounted for."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import day_of, month_of, to_the_second
 from tillhouse.functions.keys import folded
 from tillhouse.functions.money import TOTAL, ratio, total
@@ -14,6 +17,13 @@ from tillhouse.star.views import valid_sales
 STAGED_SALE = ["invoice_no", "stock_code", "invoice_date", "quantity", "unit_price"]
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows in each named table, all counted in one job."""
+    return stacked(
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, table in tables.items()
+    )
+
+
 def duplicate_summary(staged: DataFrame, fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Each table's rows against its distinct business keys. The guest has no key, so it shows as a duplicate."""
     keyed = {
@@ -101,6 +111,35 @@ def placeholder_exposure(fact: DataFrame, customers: DataFrame) -> DataFrame:
     return placeholders.join(usage, "customer_key", "left").fillna(0, ["fact_rows", "non_guest_rows", "revenue"])
 
 
+def statistics_drift(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customers whose stored orders, revenue or last purchase disagree with the fact's valid sales.
+
+    An upsert overwrites these figures with those of the staged lines alone, so they drift.
+    """
+    actual = valid_sales(fact).groupBy("customer_key")
+    actual = actual.agg(
+        F.count_distinct("invoice_no").alias("actual_orders"),
+        total("line_total").alias("actual_revenue"),
+        day_of(F.max("invoice_timestamp")).alias("actual_last_purchase"),
+    )
+    compared = customers.join(actual, "customer_key", "left").fillna(0, ["actual_orders", "actual_revenue"])
+    agrees = (
+        (F.zeroifnull("total_orders") == F.col("actual_orders"))
+        & (F.zeroifnull("total_revenue") == F.col("actual_revenue"))
+        & F.col("last_purchase_date").eqNullSafe(F.col("actual_last_purchase"))
+    )
+    return compared.where(~agrees).select(
+        "customer_key",
+        "customer_id",
+        F.col("total_orders").alias("stored_orders"),
+        "actual_orders",
+        F.col("total_revenue").alias("stored_revenue"),
+        "actual_revenue",
+        F.col("last_purchase_date").alias("stored_last_purchase"),
+        "actual_last_purchase",
+    )
+
+
 def health_check(staged: DataFrame, fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Table sizes, months stored, date range and dimension summaries in one row."""
     first, last = (day_of(pick("invoice_timestamp")).cast("string") for pick in (F.min, F.max))
@@ -149,7 +188,7 @@ def staging_to_fact(staged: DataFrame) -> DataFrame:
     marked = lookup(lookup(lines, sold_codes, "code", "left"), buyers, "customer_id", "left")
 
     is_sold = F.isnotnull("is_sold")
-    sale = (F.when(is_sold, F.col("code")), folded("invoice_no"), to_the_second("invoice_date"), "quantity", "unit_price")
+    sale = (only_if(is_sold, "code"), folded("invoice_no"), to_the_second("invoice_date"), "quantity", "unit_price")
     sales = F.count_distinct(*sale)
     return marked.groupBy(month_of("invoice_date").alias("invoice_month")).agg(
         F.count("*").alias("staged_rows"),

@@ -39,7 +39,8 @@ def column_profile(export: DataFrame) -> DataFrame:
     """Per column: its gaps, unreadable values, variety, lengths and commonest value."""
     name, value = F.col("column_name"), F.col("value")
     counts = value_counts(export, EXPORT_FIELDS)
-    every_column = literal_frame(export.sparkSession, dict(counts.dtypes), [(field, None, 0) for field in EXPORT_FIELDS])
+    no_rows = [(field, None, 0) for field in EXPORT_FIELDS]
+    every_column = literal_frame(export.sparkSession, dict(counts.dtypes), no_rows)
     unreadable = F.coalesce(*(F.when(name == field, read(value).isNull()) for field, read in READERS.items()))
     commonest = F.min(F.when(value.isNotNull(), F.struct(-F.col("rows"), value, "rows")))
     return (

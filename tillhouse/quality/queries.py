@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.concurrency import together
 from tillhouse.quality import configured, integrity, monitoring, outliers, profiling, suggestion, verification
 from tillhouse.sources.catalog import scratch_warehouse
 from tillhouse.sources.inputs import literal_frame, read_input, read_inputs
@@ -45,24 +44,31 @@ def table_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.constraint_report({name: read_input(spark, data_dir, name) for name in verification.NOT_NULL})
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of staging, the star schema and the load records, to see at a glance that all are populated."""
+    names = ("staged_lines", *_STAR, "batch_log", "dq_metrics", "dq_quarantine")
+    return integrity.row_counts({name: read_input(spark, data_dir, name) for name in names})
+
+
 def duplicate_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each table's rows with its distinct business keys.
 
     The five largest duplicate groups in staging and the placeholder customers are stored as side reports.
     """
-    staged, fact, products, customers = read_inputs(spark, data_dir, "staged_lines", *_STAR)
-    warehouse = scratch_warehouse(spark)
-    summary, _, _ = together(
-        spark,
-        lambda: warehouse.table("report_duplicates").replace(
-            integrity.duplicate_summary(staged, fact, products, customers)
-        ),
-        lambda: warehouse.table("report_duplicate_groups").replace(integrity.largest_duplicate_groups(staged)),
-        lambda: warehouse.table("report_placeholders").replace(integrity.placeholder_rows(customers)),
-    )
+    summary, *_ = verification.store_duplicate_report(scratch_warehouse(spark).adopt(data_dir, "staged_lines", *_STAR))
     return summary
 
 
+def largest_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five sales with the most copies in staging, as a first lead on where repeats come from."""
+    return integrity.largest_duplicate_groups(read_input(spark, data_dir, "staged_lines"))
+
+
+def customer_statistics_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whose stored orders, revenue or last purchase no longer agree with the fact."""
+    return integrity.statistics_drift(*read_inputs(spark, data_dir, "fact_lines", "dim_customer"))
+
+
 def staging_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sales that staging holds more than once, and how their copies differ."""
     return integrity.duplicate_groups(read_input(spark, data_dir, "staged_lines"))

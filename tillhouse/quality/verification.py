@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
+from tillhouse.quality.integrity import duplicate_summary, largest_duplicate_groups, placeholder_rows
 from tillhouse.schemas import CLEAN_LINE, FACT_LINES
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.star.calendar import DECLARED_PERIOD, Period
@@ -81,6 +82,17 @@ def verify(warehouse: Warehouse, period: Period = DECLARED_PERIOD) -> list[Check
     return [Check(name, violations, violations == 0) for name, violations in found.items()]
 
 
+def store_duplicate_report(warehouse: Warehouse) -> list[DataFrame]:
+    """Store and return three tables: duplicates per table, staging's largest groups, and placeholder customers."""
+    staged, fact, products, customers = warehouse.read("staged_lines", "fact_lines", "dim_product", "dim_customer")
+    parts = {
+        "report_duplicates": duplicate_summary(staged, fact, products, customers),
+        "report_duplicate_groups": largest_duplicate_groups(staged),
+        "report_placeholders": placeholder_rows(customers),
+    }
+    return together(warehouse.spark, *(partial(warehouse.table(name).replace, rows) for name, rows in parts.items()))
+
+
 def constraint_report(
     tables: Mapping[str, DataFrame],
     not_null: Mapping[str, Sequence[str]] = NOT_NULL,
@@ -89,9 +101,8 @@ def constraint_report(
     """The violations of every declared not-null and unique constraint. As in SQL, nulls are never repeats."""
 
     def finding(constraint: str, column: str, violations: Column) -> Column:
-        return F.struct(
-            F.lit(constraint).alias("constraint_kind"), F.lit(column).alias("column_name"), violations.alias("violations")
-        )
+        names = F.lit(constraint).alias("constraint_kind"), F.lit(column).alias("column_name")
+        return F.struct(*names, violations.alias("violations"))
 
     def report(name: str) -> DataFrame:
         findings = [finding("not_null", column, F.count_if(F.isnull(column))) for column in not_null.get(name, ())]

@@ -1,6 +1,6 @@
 """The warehouse: a folder of named tables."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.sources.files import Location
@@ -52,6 +52,10 @@ class Warehouse:
             self.spark, f"{self.root}/{name}", columns or _COLUMNS.get(name), partitioning or _PARTITIONING.get(name)
         )
 
+    def read(self, *names: str) -> list[DataFrame]:
+        """The current rows of several tables, in the order named."""
+        return [self.table(name).read() for name in names]
+
     def table_names(self) -> list[str]:
         """The sorted names of all published tables."""
         return [name for name in Location(self.spark, self.root).names("[a-z]*") if self.table(name).exists()]

@@ -8,6 +8,7 @@ field are joined to their record afterwards.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if
 from tillhouse.operators.running import CHUNK, highest, running, summed
 from tillhouse.sources.csv_records import ENCODING
 from tillhouse.sources.scratch import materialize
@@ -35,11 +36,11 @@ def join_lines(lines: DataFrame) -> DataFrame:
     """Turn lines from ``with_origin`` into records, each numbered by the line on which it starts."""
     marked = materialize(_mark_continuations(lines))
     is_whole = ~F.col("starts_open") & ~F.col("ends_open")
-    first_line = highest(F.when(~F.col("starts_open"), F.col("line_no")))
+    first_line = only_if(~F.col("starts_open"), "line_no")
     in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
     joined = (
-        running(marked.where(~is_whole), ["file_name"], ["line_no"], before={"record_no": first_line})
-        .groupBy("file_name", "record_no")
+        running(marked.where(~is_whole), ["file_name"], ["line_no"], before={"started": highest(first_line)})
+        .groupBy("file_name", F.coalesce(first_line, "started").alias("record_no"))
         .agg(F.array_join(in_order, "\n").alias("line"))
     )
     whole = marked.where(is_whole).select("file_name", F.col("line_no").alias("record_no"), "line")

@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -22,8 +23,12 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries in this folder that match a glob; none if it doesn't exist."""
-        matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
-        return sorted(status.getPath().getName() for status in matches or [])
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -49,3 +54,6 @@ class Location:
         self._system.mkdirs(folder._path)
         self._system.deleteOnExit(folder._path)
         return folder.path
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []

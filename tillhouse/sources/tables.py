@@ -79,10 +79,10 @@ class Table:
 
     def version(self) -> Version:
         """The current version; its number is 0 if the table was never written."""
-        names = Location(self.spark, f"{self.path}/versions").names("*.json")
-        if not names:
+        latest = Location(self.spark, f"{self.path}/versions").last_name("*.json")
+        if not latest:
             return Version()
-        return Version(**json.loads(Location(self.spark, f"{self.path}/versions/{names[-1]}").read_text()))
+        return Version(**json.loads(Location(self.spark, f"{self.path}/versions/{latest}").read_text()))
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -94,6 +94,12 @@ class Table:
         """The sorted values of the stored partitions, as their folders spell them."""
         return sorted({_partition_value(folder) for folder in self.version().folders})
 
+    def unused_folders(self) -> list[str]:
+        """The paths of the data folders that only earlier versions, stopped jobs or running ones refer to."""
+        writes = Location(self.spark, f"{self.path}/data").names("write_id=*")
+        written = {folder for write in writes for folder in self._folders_of(write)}
+        return [f"{self.path}/data/{folder}" for folder in sorted(written - set(self.version().folders))]
+
     def read(self) -> DataFrame:
         """The current rows. A filter on the partition column skips the other partitions' files."""
         version = self.version()
@@ -126,16 +132,15 @@ class Table:
             rows = _conformed(rows, self.columns)
         elif self.partitioning:
             rows = rows.drop(self.partitioning.name)
-        folder = f"write_id=w{uuid.uuid4().hex}"
-        target = f"{self.path}/data/{folder}"
-        if not self.partitioning:
+        write = f"write_id=w{uuid.uuid4().hex}"
+        target = f"{self.path}/data/{write}"
+        if self.partitioning:
+            # Rebalancing gives each partition few, full-sized files, and splits a large one among many tasks.
+            name = self.partitioning.name
+            self._with_partition(rows).hint("rebalance", name).write.partitionBy(name).parquet(target)
+        else:
             rows.write.parquet(target)
-            return Draft(self, base, dict(rows.dtypes), [folder])
-        # Rebalancing gives each partition few, full-sized files, and splits a large one among many tasks.
-        name = self.partitioning.name
-        self._with_partition(rows).hint("rebalance", name).write.partitionBy(name).parquet(target)
-        written = Location(self.spark, target).names(f"{name}=*")
-        return Draft(self, base, dict(rows.dtypes), [f"{folder}/{partition}" for partition in written])
+        return Draft(self, base, dict(rows.dtypes), self._folders_of(write))
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
@@ -175,6 +180,12 @@ class Table:
         location = Location(self.spark, f"{self.path}/versions/{version.number:012d}.json")
         location.create_text(json.dumps(dataclasses.asdict(version)))
 
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.partitioning:
+            return [write]
+        partitions = Location(self.spark, f"{self.path}/data/{write}").names(f"{self.partitioning.name}=*")
+        return [f"{write}/{partition}" for partition in partitions]
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partitioning.name, self.partitioning.derive()) if self.partitioning else rows
 

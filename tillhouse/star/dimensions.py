@@ -133,15 +133,11 @@ def merge_into(
     update: Sequence[str] | Mapping[str, Column] | None = None,
     update_if: Column | None = None,
 ) -> DataFrame:
-    """``upsert`` the changes into a dimension on its business key, store it, and return all its rows.
-
-    New keys lie above those in the facts as well, so that no orphaned fact row gains a wrong parent.
-    """
-    table = warehouse.table(dimension.table)
-    merged = upsert(table.read().drop("merge_action"), changes, dimension.business_key, update, update_if)
+    """``upsert`` the changes into a dimension on its business key, store it, and return all its rows."""
+    stored = warehouse.table(dimension.table).read().drop("merge_action")
+    merged = upsert(stored, changes, dimension.business_key, update, update_if)
     modified_at = F.when(F.col("merge_action") == KEPT, F.col("modified_at")).otherwise(instant(utc_now()))
-    above = highest_key(dimension.key, table, warehouse.fact, warehouse.fact_archive)
-    return _store(warehouse, dimension, merged.withColumn("modified_at", modified_at), above)
+    return _store(warehouse, dimension, merged.withColumn("modified_at", modified_at))
 
 
 def _first_and_last_sale() -> list[Column]:
@@ -149,10 +145,19 @@ def _first_and_last_sale() -> list[Column]:
 
 
 def _rebuild(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
-    stamped = rows.withColumns({"modified_at": instant(utc_now()), "merge_action": F.lit(INSERTED)})
-    return _store(warehouse, dimension, stamped, above=0)
+    """Replace all rows. Those that were there before keep their keys, on which the old fact still relies."""
+    table = warehouse.table(dimension.table)
+    rows = rows.withColumns({"modified_at": instant(utc_now()), "merge_action": F.lit(INSERTED)})
+    if table.exists():
+        old_keys = table.read().groupBy(F.struct(*dimension.business_key).alias("business_key"))
+        old_keys = old_keys.agg(F.min(dimension.key).alias(dimension.key))
+        rows = rows.join(old_keys, F.struct(*dimension.business_key) == F.col("business_key"), "left")
+    return _store(warehouse, dimension, rows)
 
 
-def _store(warehouse: Warehouse, dimension: Dimension, rows: DataFrame, above: int) -> DataFrame:
+def _store(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """New keys lie above those in the facts as well, so that no orphaned fact row gains a wrong parent."""
+    table = warehouse.table(dimension.table)
+    above = highest_key(dimension.key, table, warehouse.fact, warehouse.fact_archive)
     keyed = with_new_keys(rows, dimension.key, above, dimension.business_key)
-    return warehouse.table(dimension.table).replace(keyed.withColumn(dimension.identity_column, dimension.identity()))
+    return table.replace(keyed.withColumn(dimension.identity_column, dimension.identity()), {dimension.key: above})

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_of, shift_month
+from tillhouse.functions.dates import shift_month
 from tillhouse.functions.money import total
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup, unseen
@@ -15,10 +15,12 @@ from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
 from tillhouse.star.calendar import DECLARED_PERIOD, Period
 from tillhouse.star.fact import guest_key
+from tillhouse.star.views import with_month
 
 log = logging.getLogger(__name__)
 
 OUT_OF_RANGE = "out_of_range"
+LIVE_MONTHS = 12
 
 _MIGRATION_REPORT = {
     "partition_name": "string",
@@ -63,7 +65,7 @@ def migrate_to_months(warehouse: Warehouse, period: Period = DECLARED_PERIOD) ->
     return literal_frame(warehouse.spark, _MIGRATION_REPORT, report)
 
 
-def archive_old_months(warehouse: Warehouse, live_months: int = 12) -> DataFrame:
+def archive_old_months(warehouse: Warehouse, live_months: int = LIVE_MONTHS) -> DataFrame:
     """Move all but the latest ``live_months`` calendar months to the archive, and list where each month is.
 
     A month leaves the live fact only once the archive's new files hold the expected number of its
@@ -132,11 +134,11 @@ def erase_closed_accounts(warehouse: Warehouse) -> DataFrame:
 
 def partition_inventory(fact: DataFrame) -> DataFrame:
     """Rows, files and bytes of each month of a stored fact, to see which months need compacting."""
-    files = fact.groupBy(
-        month_of("invoice_timestamp").alias("sale_month"), "_metadata.file_path", "_metadata.file_size"
-    ).count()
+    file = F.input_file_name().alias("file")
+    sizes = fact.sparkSession.read.load(fact.inputFiles(), "binaryFile").select(file, "length")
+    files = with_month(fact).select("sale_month", file).groupBy("sale_month", "file").count().join(sizes, "file")
     return files.groupBy("sale_month").agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.sum("file_size").alias("stored_bytes")
+        F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.sum("length").alias("stored_bytes")
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, instant, month_of, shift_month
@@ -46,10 +46,10 @@ def registered_only(per_customer: DataFrame, customers: DataFrame, *attributes:
     return per_customer.join(customers.where(~F.col("is_guest")).select("customer_key", *attributes), "customer_key")
 
 
-def sold_between(fact: DataFrame, start: datetime, end: datetime, include_end: bool = False) -> DataFrame:
-    """The fact rows from ``start`` to ``end``. On a fact stored by month, only those months are read."""
+def is_sold_between(fact: DataFrame, start: datetime, end: datetime, include_end: bool = False) -> Column:
+    """Whether a row is from ``start`` to ``end``. As a filter on a fact stored by month, it skips the other months."""
     last = end if include_end else end - timedelta(microseconds=1)
-    rows = fact.where(F.col("invoice_timestamp").between(instant(start), instant(last)))
+    in_range = F.col("invoice_timestamp").between(instant(start), instant(last))
     if "sale_month" in fact.columns:
-        return rows.where(F.col("sale_month").between(shift_month(start, 0), shift_month(last, 0)))
-    return rows
+        return in_range & F.col("sale_month").between(shift_month(start, 0), shift_month(last, 0))
+    return in_range

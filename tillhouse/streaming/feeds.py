@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
-from tillhouse.functions.dates import instant, utc_now
+from tillhouse.functions.dates import utc_now
 from tillhouse.functions.keys import row_digest
 from tillhouse.functions.text import read_timestamp
 from tillhouse.loading import rules
@@ -13,7 +13,7 @@ from tillhouse.loading.deliveries import csv_rejects
 from tillhouse.loading.quarantine import draft_quarantine
 from tillhouse.loading.runs import Run
 from tillhouse.operators.concurrency import together
-from tillhouse.operators.joins import unseen
+from tillhouse.operators.joins import lookup, unseen
 from tillhouse.sources import csv_files, csv_records
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.tables import Table
@@ -46,14 +46,15 @@ def feed_staging(warehouse: Warehouse, export: DataFrame, every: str | None = No
 
 
 def _new_lines(run: Run, export: DataFrame) -> DataFrame:
-    """The export's clean lines that no other run has staged. Only stored lines of the same period can be copies."""
+    """The export's clean lines that no other run has staged.
+
+    A copy has the same invoice time, so only the stored lines of the batch's own times are compared.
+    """
     rows = rules.collapse_copies(export).withColumn("row_digest", row_digest(schemas.EXPORT_FIELDS))
     if run.warehouse.staging.exists():
-        dates = export.select("invoice_date").distinct().select(read_timestamp("invoice_date").alias("sold_at"))
-        first, last = dates.agg(F.min("sold_at"), F.max("sold_at")).first()
-        same_period = F.col("invoice_date").between(instant(first), instant(last))
-        earlier = run.warehouse.staging.read().where(same_period & (F.col("batch_id") != run.batch_id))
-        rows = unseen(rows, earlier, "row_digest")
+        times = export.select("invoice_date").distinct().withColumn("invoice_date", read_timestamp("invoice_date"))
+        earlier = run.warehouse.staging.read().where(F.col("batch_id") != run.batch_id)
+        rows = unseen(rows, lookup(earlier, times.distinct(), "invoice_date", "left_semi"), "row_digest")
     return rules.passed_lines(rules.judge(rows))
 
 

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.analytics.reversals import REVERSAL_KEY, REVERSAL_WINDOW, quick_reversals, reversal_sides
-from tillhouse.functions.columns import only_if
+from tillhouse.functions.columns import only_if, sum_or_zero
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import TOTAL, total, total_or_zero
 from tillhouse.loading import rules
 from tillhouse.marts.definitions import customer_tier
 from tillhouse.operators.joins import lookup
+from tillhouse.session import overridden
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.tables import Table, by_hash, by_month
 from tillhouse.star.views import registered_only, valid_sales, with_product
-from tillhouse.streaming.runtime import MicroBatch, added_up, overwritten, start
+from tillhouse.streaming.runtime import STATE_ON_DISK, MicroBatch, added_up, overwritten, start
 
 TIER_BUCKETS = 16
 
@@ -52,7 +53,7 @@ def track_hourly_revenue(warehouse: Warehouse, staged: DataFrame, every: str | N
         .groupBy(F.window("invoice_date", "1 hour"), "country")
         .agg(
             F.count_if("is_valid_sale").alias("line_count"),
-            F.coalesce(F.sum(only_if("is_valid_sale", "quantity")), F.lit(0)).alias("units"),
+            sum_or_zero(only_if("is_valid_sale", "quantity")).alias("units"),
             total_or_zero(only_if("is_valid_sale", "line_total")).alias("revenue"),
             total_or_zero(only_if("is_cancellation", "line_total")).alias("cancelled_revenue"),
         )
@@ -74,10 +75,9 @@ def track_category_weeks(warehouse: Warehouse, fact: DataFrame, every: str | Non
     """
 
     def store(batch: MicroBatch) -> None:
-        days = (
-            with_product(batch.rows, warehouse.dim_product.read(), "category_code")
-            .groupBy("day", "category_code")
-            .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"), total("line_total").alias("revenue"))
+        lines = with_product(batch.rows, warehouse.dim_product.read(), "category_code")
+        days = lines.groupBy("day", "category_code").agg(
+            F.count("*").alias("line_count"), F.sum("quantity").alias("units"), total("line_total").alias("revenue")
         )
         windows = days.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", 6), "day")))
         keys = ["window_start", "category_code"]
@@ -134,7 +134,8 @@ def track_customer_tiers(warehouse: Warehouse, fact: DataFrame, every: str | Non
             customer_tier(overwritten("lifetime_value")).alias("customer_tier"),
         )
 
-    return start(warehouse, "customer_tiers", state, store, every, is_aggregate=True)
+    with overridden(warehouse.spark, STATE_ON_DISK):
+        return start(warehouse, "customer_tiers", state, store, every, is_aggregate=True)
 
 
 def reversal_alerts(warehouse: Warehouse) -> Table:

@@ -14,7 +14,7 @@ from tillhouse.streaming import feeds, live
 from tillhouse.streaming.runtime import watch_parquet
 
 # A large backlog is worked off in micro-batches of at most this many bytes of input.
-MICRO_BATCH_BYTES = 64 * 1024**3
+MICRO_BATCH_BYTES = 1024**4
 
 
 def stream_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,14 @@ from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.files import Location
 from tillhouse.sources.tables import Draft, Marks, Table
 
+# For streams whose state grows with the data: keep it on the executors' disks instead of their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_parquet(spark: SparkSession, path: str, columns: Columns, **options) -> DataFrame:
     """A stream of the Parquet files that appear in a folder, or of a single file.
