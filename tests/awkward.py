@@ -15,22 +15,30 @@ from tillhouse.schemas import EXPORT_HEADERS, INPUT_TABLES
 EXPORT_TEXTS = {
     "invoice_no": (["1001", "1002", "C1003"], [None, "", " ", "c1003", "\xa01001\t", "　c9\n", "é1"]),
     "stock_code": (["AB01", "AB02", "CD01"], [None, "", "ab01 ", "M", " CD01", "ZZ99"]),
-    "description": (["TEA TRAY", "CAFÉ SIGN"], [None, "", " tea tray ", 'A 12" RULE, BOXED', "TWO\nLINES", "\x1cX\x1f"]),
+    "description": (
+        ["TEA TRAY", "CAFÉ SIGN"],
+        [None, "", " tea tray ", 'A 12" RULE, BOXED', "TWO\nLINES", "\x1cX\x1f"],
+    ),
     "quantity": (
         ["1", "2", "-2", "12"],
-        [None, "0", "0.9", "-0.9", "-1.9", "+3", "99", "100", "-99", "-100", "1e3", "12345678", "1.", ".5", " 4\n", "٣"],
+        [None, "0", "0.9", "-0.9", "-1.9", "+3", "99", "100", "-99", "-100"]
+        + ["1e3", "12345678", "1.", ".5", " 4\n", "٣"],
     ),
     "invoice_date": (
         ["3/13/2011 2:30", "7/1/2011 8:00", "7/1/2011 7:59", "12/31/2011 23:59", "07/04/2011 00:00"],
-        [None, "", "2/29/2011 9:00", "2/29/2012 9:00", "1/1/2011 24:00", "1/1/2011 9:60", "1/1/2011 9:5", "13/1/2011 9:00"]
-        + ["0/1/2011 9:00", "1/1/0000 9:00", "1/1/11 9:00", "2011-07-01 09:00", "\xa07/2/2011 9:00\n", "7/2/2011  9:00"],
+        [None, "", "2/29/2011 9:00", "2/29/2012 9:00", "1/1/2011 24:00", "1/1/2011 9:60", "1/1/2011 9:5"]
+        + ["13/1/2011 9:00", "0/1/2011 9:00", "1/1/0000 9:00", "1/1/11 9:00", "2011-07-01 09:00"]
+        + ["\xa07/2/2011 9:00\n", "7/2/2011  9:00"],
     ),
     "unit_price": (
         ["1.50", "2", "0"],
         [None, "0.004", "0.005", "2.675", "-0.001", "-0", "10000", "10000.000000001", "9999999.999999999", "£2", "1,5"],
     ),
     "customer_id": (["7", "8", None], ["7.0", "7.00", "007", "0", "-7", " 8 ", "9" * 18, "9" * 19, "", "walk-in"]),
-    "country": (["Norland", "Côte D'Or"], [None, "", "NORLAND", "côte d'or", "st. éloi-sur-mer (2nd)", " a  b ", "x\ty"]),
+    "country": (
+        ["Norland", "Côte D'Or"],
+        [None, "", "NORLAND", "côte d'or", "st. éloi-sur-mer (2nd)", " a  b ", "x\ty"],
+    ),
 }
 CODES = ["AB01", "AB02", "AB03", "CD01", "CD02", "M", "01X", "É1", "\U0001f600Z9", "ＡB"]
 DESCRIPTIONS = ["TEA TRAY", " tea tray", "CAFÉ SIGN", "café sign", "", "unknown product", "\U0001f600", "Ａ"]
@@ -90,7 +98,13 @@ def _export_row(draw):
 def _csv_records(draw):
     names = list(EXPORT_HEADERS.values())
     fields = dict(zip(names, EXPORT_HEADERS, strict=True))
-    extras = {"Paid": ["true", " FALSE "], "Box No": ["1", "+2"], "Ship-Date": ["x"], "Validated": ["1", "NA"], "": [""]}
+    extras = {
+        "Paid": ["true", " FALSE "],
+        "Box No": ["1", "+2"],
+        "Ship-Date": ["x"],
+        "Validated": ["1", "NA"],
+        "": [""],
+    }
     headers = [names, names[::-1], [*names, *extras, "Country"], names[:5], [name.lower() for name in names]]
 
     def cell(text):
@@ -105,10 +119,17 @@ def _csv_records(draw):
         return ",".join(draw.choice(spoilt) if draw.random() < 0.15 and len(header) < 9 else cells)
 
     shared = [_export_row(draw) for _ in range(60)]
-    files = [[",".join(map(cell, header)), *(record(header, row) for row in draw.choices(shared, k=50))] for header in headers]
+    files = [
+        [",".join(map(cell, header)), *(record(header, row) for row in draw.choices(shared, k=50))]
+        for header in headers
+    ]
     files += [[",".join(names)], ['"InvoiceNo,StockCode', "1,2", ""], ["", "1", "1,2"]]
     return [
-        {"file_name": f"drop_{number}.csv", "record_no": 3 * place + number, "content": text.encode("latin-1", "replace")}
+        {
+            "file_name": f"drop_{number}.csv",
+            "record_no": 3 * place + number,
+            "content": text.encode("latin-1", "replace"),
+        }
         for number, records in enumerate(files)
         for place, text in enumerate(records)
     ]
@@ -214,6 +235,7 @@ def _log_entry(draw, batch_id, status):
 
 
 def _metric(draw, number):
+    day = datetime(2011, 6, 24) + timedelta(days=draw.choice([-57, -29, -28, -1, 0, 1, 40]))
     return {
         "metric_id": number,
         "batch_id": "b1",
@@ -223,7 +245,7 @@ def _metric(draw, number):
         "rows_passed": 0,
         "rows_quarantined": draw.choice([0, 1, 3, 10**14]),
         "rows_dropped": draw.choice([0, 0, 9]),
-        "execution_timestamp": datetime(2011, 6, 24) + timedelta(days=draw.choice([-57, -29, -28, -1, 0, 1, 40])) + draw.choice(OFFSETS),
+        "execution_timestamp": day + draw.choice(OFFSETS),
     }
 
 

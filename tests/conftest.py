@@ -6,31 +6,38 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.helpers import settings
-from tillhouse import Warehouse, build_session
-from tillhouse.session import local_settings
+from tillhouse.session import build_session, local_settings
+from tillhouse.sources.catalog import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving, to show that no result depends on the session's.
-    own = {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session(local_settings(4) | own)
+def spark(tmp_path_factory):
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "8g",
+        # A zone with daylight saving, to show that no result depends on the session's.
+        "spark.sql.session.timeZone": "America/New_York",
+        # The jobs are many and tiny, so compiling costs more than running.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    session = build_session(local_settings(8) | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session that plans as on a cluster: nothing is small enough to broadcast, and shuffles stay split."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Treat every table as too large to broadcast, and keep small shuffles in several partitions."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
-        yield
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -12,8 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse import schemas
+from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import input_path
-from tillhouse.sources.tables import Table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -72,6 +73,30 @@ def fact_row(key, when, quantity=1, price="1.00", **fields):
     } | fields
 
 
+def staged_row(invoice_no, when, quantity=1, price="1.00", **fields):
+    """A made-up staged line: a sale, or with a negative quantity a cancellation."""
+    sale = fact_row(0, when, quantity, price)
+    texts = {"invoice_no": invoice_no, "stock_code": "AB01", "description": "TEA TRAY", "country": "Norland"}
+    return sale | texts | {"invoice_date": sale["invoice_timestamp"], "customer_id": 7, "is_adjustment": False} | fields
+
+
+def customer_row(key, customer_id, **fields):
+    """A made-up row of the customer dimension; without an id, the guest."""
+    flags = {"is_guest": customer_id is None, "is_active": True}
+    return {"customer_key": key, "customer_id": customer_id} | flags | fields
+
+
+def fill(warehouse, **tables):
+    """Replace core tables of a warehouse with the rows given for each."""
+    for name, rows in tables.items():
+        warehouse.table(name).replace(frame(warehouse.spark, schemas.INPUT_TABLES[name], rows))
+
+
+def values(rows, name):
+    """The sorted values of a column, nulls first."""
+    return sorted((row[0] for row in rows.select(name).collect()), key=lambda value: (value is not None, value))
+
+
 def bag(rows, *columns):
     """The rows of a frame as a multiset of tuples."""
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
@@ -85,6 +110,11 @@ def duckdb_over(folder):
     return connection
 
 
+def sql_rows(folder, sql):
+    with duckdb_over(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result, folder, sql):
     """The frame has the columns, types and rows of the SQL's result; doubles may differ by rounding."""
     with duckdb_over(folder) as connection:
@@ -115,39 +145,43 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands for the job being killed."""
 
 
-@contextmanager
-def stopping_at(table_name):
-    """Kill the job just before it publishes to that table: from then on nothing is published at all."""
-    publish, stopped = Table.publish, []
+class Doomed(Warehouse):
+    """The same warehouse, for a job that is killed just before it publishes to ``fatal_table``.
+
+    The first ``spared`` versions of that table still get through. After the kill nothing is published at all.
+    """
 
-    def guarded(table, *args, **kwargs):
-        if stopped or table.path.endswith(f"/{table_name}"):
-            stopped.append(table.path)
-            raise Stopped(table_name)
-        publish(table, *args, **kwargs)
+    def __init__(self, warehouse, fatal_table, spared=0):
+        self.fatal_table, self.lives = fatal_table, spared + 1
+        super().__init__(warehouse.spark, warehouse.root)
+
+    def table(self, name, *args, **kwargs):
+        table = super().table(name, *args, **kwargs)
+        publish = table.publish
+
+        def unless_killed(*version, **changes):
+            self.lives -= name == self.fatal_table
+            if self.lives <= 0:
+                raise Stopped(f"killed before {self.fatal_table}")
+            publish(*version, **changes)
+
+        table.publish = unless_killed
+        return table
+
+
+@contextmanager
+def running_cases(request, case):
+    """Start ``case(**parameters)`` for each selected test that uses the requesting fixture.
 
-    Table.publish = guarded
+    Tiny jobs mostly wait for their planning, so they overlap well. Gives the futures by test id.
+    """
+    pool = ThreadPoolExecutor(6)
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
     try:
-        yield
-    except Exception:
-        if not stopped:
-            raise
+        yield {item.nodeid: pool.submit(case, **item.callspec.params) for item in tests}
     finally:
-        Table.publish = publish
-    assert stopped, f"the job never reached {table_name}"
+        pool.shutdown(cancel_futures=True)

@@ -1,21 +1,14 @@
 """Every query against its SQL statement: on the sample tables, on odd rows with cluster plans, and on no rows."""
 
-import importlib
-import inspect
+import re
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of, running_cases, values
+from tillhouse.queries import all_queries
 from tillhouse.statements import statement, statement_files
 
-PACKAGES = ["loading", "star", "marts", "plans", "quality", "analytics", "models", "streaming"]
-MODULES = [importlib.import_module(f"tillhouse.{package}.queries") for package in PACKAGES]
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 # Queries with columns that SQL can't state, and the statement of their other columns.
 PARTLY_STATED = {
@@ -31,35 +24,44 @@ PARTLY_STATED = {
 }
 STATED = {name: (name, []) for name in QUERIES if name in statement_files()} | PARTLY_STATED
 
+UNWANTED_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, cluster, sample_tables, awkward_tables, empty_tables):
+    settings = {"sample": (spark, sample_tables), "awkward": (cluster, awkward_tables), "empty": (spark, empty_tables)}
+    with running_cases(request, lambda tables, name: compare(*settings[tables], name)) as started:
+        yield started
+
 
-def check(spark, folder, name):
+def compare(spark, folder, name):
     stated_as, open_columns = STATED[name]
     result = QUERIES[name](spark, folder)
+    assert not UNWANTED_STEPS.search(plan_of(result))
     assert_matches_sql(result.drop(*open_columns), folder, statement(stated_as))
     for key in (column for column in open_columns if column.endswith("_key")):
-        values = [row[0] for row in result.select(key).collect()]
-        assert len(set(values)) == len(values) and all(value > 0 for value in values)
+        keys = values(result, key)
+        assert len(set(keys)) == len(keys) and all(value > 0 for value in keys)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    check(spark, sample_tables, name)
+def test_query_matches_its_statement(request, comparisons, tables, name):
+    comparisons[request.node.nodeid].result()
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_tables, name):
-    check(spark, awkward_tables, name)
-
+@pytest.fixture(scope="module")
+def trial_runs(request, cluster, awkward_tables, empty_tables):
+    def run(name):
+        return [QUERIES[name](cluster, folder).toArrow() for folder in (awkward_tables, empty_tables)]
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, empty_tables, name)
+    with running_cases(request, run) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED.keys()))
-def test_estimates_and_models_cope_with_awkward_and_empty_tables(spark, awkward_tables, empty_tables, name):
-    filled, empty = (QUERIES[name](spark, folder) for folder in (awkward_tables, empty_tables))
-    assert filled.collect()
-    assert empty.dtypes == filled.dtypes
-    assert len(empty.collect()) == (30 if name == "daily_revenue_forecast" else 0)
+def test_estimates_and_models_cope_with_awkward_and_empty_tables(request, trial_runs, name):
+    filled, empty = trial_runs[request.node.nodeid].result()
+    assert filled.num_rows
+    assert empty.schema.types == filled.schema.types
+    assert empty.num_rows == (30 if name == "daily_revenue_forecast" else 0)
