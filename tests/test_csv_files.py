@@ -58,6 +58,12 @@ def test_a_load_keeps_each_refused_record_with_its_reason(warehouse, tmp_path):
     assert bag(warehouse.batch_log.read(), "status", "rows_extracted") == Counter([("SUCCESS", 3)])
 
 
+def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path):
+    folder = deliver(tmp_path / "drop", only="\r\n".join([HEADER, '1,"never closed', GOOD, GOOD, ""]))
+    classes = bag(classify_records(read_csv_records(spark, folder)), "record_no", "record_class")
+    assert classes == Counter([(1, "header"), (2, "broken"), (3, "good"), (4, "good")])
+
+
 def test_a_missing_path_fails_the_run_and_is_logged(warehouse, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         load_delivery(warehouse, str(tmp_path / "nothing.csv"))

@@ -52,6 +52,7 @@ def top_products(fact: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS
     """The ``count`` products with the highest revenue from valid sales; ties go to the lower stock code.
 
     The leaders are chosen from plain sums first, so that only their lines pay for distinct counts.
+    There are at most ``count`` of them, so they are broadcast.
     """
     sales = valid_sales(fact)
     leaders = (
@@ -62,7 +63,7 @@ def top_products(fact: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS
         .limit(count)
     )
     figures = summarize(
-        sales.join(leaders, "product_key", "left_semi"),
+        sales.join(F.broadcast(leaders), "product_key", "left_semi"),
         ["product_key"],
         order_count=Distinct("invoice_no"),
         total_quantity_sold=F.sum("quantity"),

@@ -1,15 +1,17 @@
 """Cutting CSV files on storage into records, in parallel even within one large file.
 
 A quoted field may hold line breaks, which makes Spark's multi-line reader give a whole file to
-one task. Here files are read as lines, split by split, and the few lines that continue a quoted
-field are joined to their record afterwards.
+one task. Here files are read as lines, split by split. Which lines continue a quoted field is
+worked out from line numbers and flags alone, and only those lines are shuffled to their record.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import only_if
-from tillhouse.operators.running import CHUNK, highest, running, summed
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.reshape import stacked
+from tillhouse.operators.running import CHUNK, highest, lowest, running, summed
 from tillhouse.sources.csv_records import ENCODING
 from tillhouse.sources.scratch import materialize
 
@@ -17,6 +19,8 @@ from tillhouse.sources.scratch import materialize
 # stray quote spoils its own record and no other.
 _ENDS_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
+_FILE, _LINE = ["file_name"], ["line_no"]
+
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the CSV files at ``path``, a file, folder or glob. Fails if nothing is there."""
@@ -24,53 +28,74 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_origin(text_source: DataFrame) -> DataFrame:
-    """The decoded lines of a text source, batch or streaming, with the file and split they came from."""
+    """The bytes of each line of a text source, batch or streaming, with the file and split they came from."""
     return text_source.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias(CHUNK),
-        F.decode(F.col("value").cast("binary"), ENCODING).alias("line"),
+        F.col("value").cast("binary").alias("line"),
     )
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
     """Turn lines from ``with_origin`` into records, each numbered by the line on which it starts."""
-    marked = materialize(_mark_continuations(lines))
-    is_whole = ~F.col("starts_open") & ~F.col("ends_open")
-    first_line = only_if(~F.col("starts_open"), "line_no")
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"]
+    numbered = _numbered(lines)
+    quoted = _lines_that_open_or_close(numbered)
+    if quoted.where("opens").isEmpty():
+        return _as_records(numbered)
+
+    marked = lookup(numbered, _parts_of_records(quoted), _FILE + _LINE, "left")
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", F.decode("line", ENCODING).alias("text"))))["text"]
     joined = (
-        running(marked.where(~is_whole), ["file_name"], ["line_no"], before={"started": highest(first_line)})
-        .groupBy("file_name", F.coalesce(first_line, "started").alias("record_no"))
-        .agg(F.array_join(in_order, "\n").alias("line"))
+        marked.dropna(subset="first_line")
+        .groupBy("file_name", F.col("first_line").alias("line_no"))
+        .agg(F.encode(F.array_join(in_order, "\n"), ENCODING).alias("line"))
     )
-    whole = marked.where(is_whole).select("file_name", F.col("line_no").alias("record_no"), "line")
-    content = F.encode(F.regexp_replace("line", r"\r\z", ""), ENCODING)
-    return whole.unionByName(joined).select("file_name", "record_no", content.alias("content"))
+    return materialize(_as_records(stacked([marked.where(F.isnull("first_line")), joined])))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``: a line's place in its split, plus the lines in the file's earlier splits."""
+    stored = materialize(lines.withColumn("arrival", F.monotonically_increasing_id()))
+    splits = stored.groupBy("file_name", CHUNK).agg(F.count("*").alias("lines"), F.max("arrival").alias("last"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy(CHUNK))
+    offsets = splits.select("file_name", CHUNK, (last_line_no - F.col("last")).alias("offset"))
+    return lookup(stored, materialize(offsets), ["file_name", CHUNK]).withColumn("line_no", F.expr("arrival + offset"))
+
 
+def _lines_that_open_or_close(numbered: DataFrame) -> DataFrame:
+    """Whether a line ``opens`` a quoted field if it starts outside one, and ``closes`` one if it starts inside."""
+    text = F.decode("line", ENCODING)
+    flags = {"opens": text.rlike(_ENDS_OPEN), "closes": ~F.concat(F.lit('"'), text).rlike(_ENDS_OPEN)}
+    quoted = numbered.where(F.contains("line", F.lit(b'"'))).withColumns(flags)
+    return materialize(quoted.select("file_name", CHUNK, "line_no", *flags)).where("opens OR closes")
 
-def _mark_continuations(lines: DataFrame) -> DataFrame:
-    """Say for each line whether it starts and ends inside a quoted field.
 
-    Each line is judged for both ways it could start. If they agree, it settles the state; if not,
-    it keeps or flips it. So a line starts in the last settled state, flipped once per flip since.
+def _parts_of_records(quoted: DataFrame) -> DataFrame:
+    """The ``line_no`` of each line that is only part of a record, with the record's ``first_line``.
+
+    A line that only opens or only closes settles the state, and one that would do either flips it.
+    So a line starts in the last settled state, flipped once per flip since. A quote that is never
+    closed takes no further line with it.
     """
-    line = F.col("line")
-    judged = lines.withColumns(
-        {
-            "arrival": F.monotonically_increasing_id(),
-            "opens": line.contains('"') & line.rlike(_ENDS_OPEN),
-            "stays_open": ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN),
-        }
-    )
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    tallies = {"lines_before": summed(F.lit(1)), "flips": summed((opens & ~stays_open).cast("int"))}
-    counted = running(judged, ["file_name"], ["arrival"], before=tallies)
-    numbered = counted.withColumn("line_no", F.col("lines_before") + 1)
+    opens, closes, line_no = F.col("opens"), F.col("closes"), F.col("line_no")
+    flips = summed((opens & closes).cast("int"))
+    counted = materialize(running(quoted, _FILE, _LINE, before={"flips": flips}, after={"next_no": lowest(line_no)}))
 
-    settling = F.when(opens == stays_open, F.struct("line_no", (opens.cast("int") - F.col("flips")).alias("offset")))
-    settled = running(numbered, ["file_name"], ["arrival"], before={"settled": highest(settling)})
+    settling = only_if(opens != closes, F.struct(line_no, (opens.cast("int") - F.col("flips")).alias("offset")))
+    settled = running(counted, _FILE, _LINE, before={"settled": highest(settling)})
     starts_open = (F.coalesce("settled.offset", F.lit(0)) + F.col("flips")) % 2 == 1
-    ends_open = F.when(starts_open, stays_open).otherwise(opens)
-    return settled.select(
-        "file_name", CHUNK, "line_no", "line", starts_open.alias("starts_open"), ends_open.alias("ends_open")
+    left_open = settled.where(F.when(starts_open, ~closes).otherwise(opens))
+    left_open = materialize(left_open.withColumn("own_start", only_if(~starts_open, line_no)))
+
+    started = running(left_open, _FILE, _LINE, before={"earlier_start": highest(F.col("own_start"))})
+    return started.select(
+        "file_name",
+        F.explode(F.sequence(F.coalesce("own_start", line_no + 1), "next_no")).alias("line_no"),
+        F.coalesce("own_start", "earlier_start").alias("first_line"),
     )
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    without_return = F.substring("line", 1, F.length("line") - 1)
+    content = F.when(F.endswith("line", F.lit(b"\r")), without_return).otherwise(F.col("line"))
+    return lines.select("file_name", F.col("line_no").alias("record_no"), content.alias("content"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import computed_once
 from tillhouse.functions.inference import inferred_type, stored_name_of, value_kind
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.merge import best_per_key
 from tillhouse.schemas import EXPORT_HEADERS
 from tillhouse.sources.scratch import materialize
 
@@ -30,8 +31,9 @@ _BOUNDARY = "\N{SYMBOL FOR UNIT SEPARATOR}"
 
 def file_headers(records: DataFrame) -> DataFrame:
     """One stored row per file: its ``header`` names, the ``positions`` of the export's fields, and what is missing."""
-    starts = records.groupBy("file_name").agg(F.min("record_no").alias("record_no"))
-    first = lookup(records, starts, ["file_name", "record_no"], "left_semi")
+    # Files usually all start at the same number, so one tiny lookup leaves just the headers.
+    starts = records.groupBy("file_name").agg(F.min("record_no").alias("record_no")).select("record_no").distinct()
+    first = best_per_key(lookup(records, starts, "record_no", "left_semi"), ["file_name"], "record_no", pick=F.min)
     names = F.coalesce(_split(F.decode("content", ENCODING)), F.array())
     required = F.lit(list(EXPORT_HEADERS.values()))
     headers = first.select("file_name", F.col("record_no").alias("header_no"), names.alias("header"))
