@@ -64,6 +64,12 @@ def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path):
     assert classes == Counter([(1, "header"), (2, "broken"), (3, "good"), (4, "good")])
 
 
+def test_a_delivery_in_utf_8_keeps_its_characters(warehouse, tmp_path):
+    (tmp_path / "drop.csv").write_text(f"{HEADER}\n" + GOOD.replace("TEA TRAY", '"茶\n5 €"'), encoding="utf-8-sig")
+    staged = load_delivery(warehouse, str(tmp_path / "drop.csv"), encoding="UTF-8")
+    assert values(staged, "description") == ["茶\n5 €"]
+
+
 def test_a_missing_path_fails_the_run_and_is_logged(warehouse, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         load_delivery(warehouse, str(tmp_path / "nothing.csv"))

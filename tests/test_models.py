@@ -6,9 +6,11 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, duckdb_over, frame, sql_rows, staged_row, values
 from tillhouse.models import anomalies, churn, queries, segments
+from tillhouse.models.forecasts import forecast_demand
 from tillhouse.quality import configured, suggestion
 from tillhouse.schemas import STAGED_LINES
 from tillhouse.sources.inputs import input_path, read_input
@@ -63,11 +65,16 @@ def test_the_revenue_forecast_beats_the_recent_mean(spark, large_tables):
     assert ((lower <= actual) & (actual <= upper)).mean() >= 0.65
 
 
-def test_the_demand_forecast_beats_repeating_the_last_period(spark, large_tables):
-    forecast = queries.product_demand_forecast(spark, large_tables)
+@pytest.mark.parametrize(("products", "relative_error"), [(None, 1.0), (500, 1.0), (50, 1.05), (5, 1.05)])
+def test_the_demand_forecast_holds_up_against_repeating_the_last_period(spark, large_tables, products, relative_error):
+    fact = read_input(spark, large_tables, "fact_lines")
+    if products:
+        # Merged into a few, the products are as busy as those of a far larger shop.
+        fact = fact.withColumn("product_key", F.pmod(F.hash("product_key"), F.lit(products)))
+    forecast = forecast_demand(fact, queries.DEMAND_CUTOFF)
     previous, expected, actual = columns_of(forecast, "previous_units", "forecast_units", "actual_units")
     assert np.all(expected >= 0)
-    assert np.abs(expected - actual).sum() < np.abs(previous - actual).sum()
+    assert np.abs(expected - actual).sum() < relative_error * np.abs(previous - actual).sum()
 
 
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark, large_tables):

@@ -1,7 +1,9 @@
 """Publishing tables, reusing results, and working space."""
 
+import os
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, fact_row, fill, frame, values, write_table
 from tillhouse.analytics.sales import TimeRange, revenue_in_ranges
+from tillhouse.operators.concurrency import together
 from tillhouse.schemas import FACT_LINES
 from tillhouse.sources.cache import cached
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
 SALES = [fact_row(1, "2010-01-05"), fact_row(2, "2010-02-05"), fact_row(3, "2010-03-05")]
 
@@ -106,6 +109,14 @@ def test_working_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_scope_removes_only_the_working_tables_made_in_it(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = [scratch_folder(spark), *together(spark, partial(scratch_folder, spark))]
+        assert all(map(os.path.isdir, inside))
+    assert os.path.isdir(outside) and not any(map(os.path.exists, inside))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

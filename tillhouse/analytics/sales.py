@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import day_name, day_of, month_of
 from tillhouse.functions.money import ratio, total, total_or_zero
-from tillhouse.operators.aggregates import Distinct, summarize
 from tillhouse.star.views import is_sold_between, valid_sales, with_customer, with_month, with_product
 
 
@@ -72,18 +71,19 @@ def latest_lines(fact: DataFrame, products: DataFrame, customers: DataFrame, cou
 
 
 def invoices(fact: DataFrame) -> DataFrame:
-    """One row per invoice. Its time and customer are those of its earliest line."""
-    return summarize(
-        fact,
-        ["invoice_no"],
-        invoice_timestamp=F.min("invoice_timestamp"),
-        customer_key=F.min_by("customer_key", F.struct("invoice_timestamp", "sales_key")),
-        line_count=F.count("*"),
-        product_count=Distinct("product_key"),
-        units=F.sum("quantity"),
-        invoice_total=total("line_total"),
-        valid_total=total_or_zero(only_if("is_valid_sale", "line_total")),
-        is_cancellation=F.bool_or("is_cancellation"),
+    """One row per invoice. Its time and customer are those of its earliest line.
+
+    Products are counted from their set, which the catalogue bounds, so each task shuffles one row per invoice.
+    """
+    return fact.groupBy("invoice_no").agg(
+        F.min("invoice_timestamp").alias("invoice_timestamp"),
+        F.min_by("customer_key", F.struct("invoice_timestamp", "sales_key")).alias("customer_key"),
+        F.count("*").alias("line_count"),
+        F.size(F.collect_set("product_key")).cast("bigint").alias("product_count"),
+        F.sum("quantity").alias("units"),
+        total("line_total").alias("invoice_total"),
+        total_or_zero(only_if("is_valid_sale", "line_total")).alias("valid_total"),
+        F.bool_or("is_cancellation").alias("is_cancellation"),
     )
 
 

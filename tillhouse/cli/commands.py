@@ -49,7 +49,7 @@ def adopt(warehouse: Warehouse, args: Namespace) -> None:
 
 def validate(warehouse: Warehouse, args: Namespace) -> None:
     """Check delivered CSV files without loading them, and fail if any lacks a required column."""
-    files = materialize(csv_records.validate_files(read_csv_records(warehouse.spark, args.source)))
+    files = materialize(csv_records.validate_files(read_csv_records(warehouse.spark, args.source), args.encoding))
     files.orderBy("accepted", "file_name").show(args.rows, truncate=False)
     if refused := files.where("NOT accepted").count():
         raise CommandFailed(f"Files that lack required columns: {refused}")
@@ -60,7 +60,7 @@ def load(warehouse: Warehouse, args: Namespace) -> None:
     if args.format == "parquet":
         staging.load_export(warehouse, args.source, args.mode)
     else:
-        deliveries.load_delivery(warehouse, args.source, args.mode, as_records=args.format == "records")
+        deliveries.load_delivery(warehouse, args.source, args.mode, args.format == "records", args.encoding)
 
 
 def restart(warehouse: Warehouse, args: Namespace) -> None:
@@ -203,7 +203,7 @@ def _export(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if args.format == "parquet":
         return warehouse.spark.read.parquet(args.source)
     records = deliveries.read_delivery(warehouse.spark, args.source, as_records=args.format == "records")
-    return deliveries.accept_delivery(warehouse, records).drop("file_name")
+    return deliveries.accept_delivery(warehouse, records, args.encoding).drop("file_name")
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

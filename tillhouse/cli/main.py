@@ -15,6 +15,7 @@ from tillhouse.plans.reports import MODELS, REPORTS
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.session import build_session, local_settings
 from tillhouse.sources.catalog import Warehouse
+from tillhouse.sources.csv_records import ENCODING
 from tillhouse.star.calendar import DECLARED_PERIOD, Period
 from tillhouse.star.maintenance import LIVE_MONTHS
 
@@ -56,7 +57,7 @@ def _parser() -> ArgumentParser:
     adopt = command(commands.adopt)
     adopt.add_argument("folder", help="holds TABLE.parquet for each table")
     adopt.add_argument("tables", nargs="+", choices=list(INPUT_TABLES), metavar="TABLE")
-    command(commands.validate, _rows).add_argument("source", help="a file, folder or glob")
+    command(commands.validate, _csv_source, _rows)
     command(commands.load, _source).add_argument("--mode", choices=list(Mode), default=Mode.FULL)
     command(commands.restart, _source, mode=Mode.INCREMENTAL)
     backfill = command(commands.backfill, _source)
@@ -102,8 +103,13 @@ def _choice_of_job(parser: ArgumentParser, jobs: Mapping[str, Callable]) -> None
     parser.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
 
 
-def _source(parser: ArgumentParser) -> None:
+def _csv_source(parser: ArgumentParser) -> None:
     parser.add_argument("source", help="a file, folder or glob")
+    parser.add_argument("--encoding", choices=[ENCODING, "UTF-8"], default=ENCODING, help="default: %(default)s")
+
+
+def _source(parser: ArgumentParser) -> None:
+    _csv_source(parser)
     parser.add_argument("--format", choices=["csv", "parquet", "records"], default="csv", help="default: csv")
 
 

@@ -8,7 +8,7 @@ from tillhouse.operators.concurrency import together
 from tillhouse.schemas import CSV_RECORDS, ddl
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.csv_files import read_csv_records
-from tillhouse.sources.csv_records import classify_records, export_rows, rejected_records
+from tillhouse.sources.csv_records import ENCODING, classify_records, export_rows, rejected_records
 from tillhouse.sources.tables import Table
 
 
@@ -28,17 +28,19 @@ def keep_rejects(run: Run, classified: DataFrame) -> DataFrame:
     return csv_rejects(run.warehouse).append(rejected_records(classified).withColumns(run.stamps()))
 
 
-def accept_delivery(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+def accept_delivery(warehouse: Warehouse, records: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Keep a delivery's refused records aside, and return the others as export rows with their ``file_name``."""
-    classified = classify_records(records)
+    classified = classify_records(records, encoding)
     keep_rejects(start_run(warehouse), classified)
     return export_rows(classified)
 
 
-def load_delivery(warehouse: Warehouse, path: str, mode: Mode = Mode.FULL, as_records: bool = False) -> DataFrame:
+def load_delivery(
+    warehouse: Warehouse, path: str, mode: Mode = Mode.FULL, as_records: bool = False, encoding: str = ENCODING
+) -> DataFrame:
     """Load all CSV files at ``path`` as one export and one logged batch, and return the lines it staged."""
     with logged_run(warehouse) as run:
-        classified = classify_records(read_delivery(warehouse.spark, path, as_records))
+        classified = classify_records(read_delivery(warehouse.spark, path, as_records), encoding)
         export = export_rows(classified).withColumnRenamed("file_name", "source_file")
         staged, _ = together(warehouse.spark, lambda: stage(run, export, mode), lambda: keep_rejects(run, classified))
         return staged

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import only_if, sum_or_zero
@@ -18,8 +18,10 @@ REVENUE_HORIZON_DAYS = 30
 LEVEL_DAYS = 28
 # A product's older lines count half as much toward its share for every this many days.
 HALF_LIFE_DAYS = 120
-# The number of expected lines at which a product's latest period and its long-run share weigh alike.
-CREDIBILITY_LINES = 30
+# The number of expected lines at which a product's typical line size and its mean weigh alike.
+AVERAGING_LINES = 10
+# The number of expected lines at which a product's long-run demand and its latest period weigh alike.
+CREDIBILITY_LINES = 50
 
 
 def store_revenue_forecast(warehouse: Warehouse, cutoff: date, horizon_days: int = REVENUE_HORIZON_DAYS) -> DataFrame:
@@ -85,9 +87,10 @@ def _revenue_of_every_day(fact: DataFrame, cutoff: date, end: date) -> DataFrame
 def forecast_demand(fact: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """Units of each product in the period from the cutoff, beside those of the period before and the actual ones.
 
-    Demand is intermittent, so the number of lines and their size are estimated apart. A product's
-    long-run share of lines gives a prior for its number, which its latest period corrects the more
-    the busier it is. The size is a mean of square roots, so that one bulk order doesn't set it.
+    Demand is intermittent, so long-run demand is the product's share of all lines times their size.
+    A few lines will hardly include a bulk order, so they get the typical size, a mean of square
+    roots; many lines get the plain mean. And the busier a product is, the less of its latest period
+    is chance, so the more the forecast follows that period.
     """
     age = F.datediff(F.lit(cutoff), "invoice_timestamp")
     is_past, is_latest = age > 0, age.between(1, horizon_days)
@@ -99,14 +102,19 @@ def forecast_demand(fact: DataFrame, cutoff: date, horizon_days: int = 28) -> Da
         .agg(
             F.sum(weight).alias("weighted_lines"),
             F.count_if(is_latest).alias("latest_lines"),
-            (F.avg(F.when(is_past, F.sqrt(F.greatest("quantity", F.lit(0))))) ** 2).alias("line_size"),
+            (F.avg(F.when(is_past, F.sqrt(F.greatest("quantity", F.lit(0))))) ** 2).alias("typical_size"),
+            F.avg(only_if(is_past, "quantity")).alias("mean_size"),
             sum_or_zero(only_if(is_latest, "quantity")).alias("previous_units"),
             sum_or_zero(only_if(~is_past, "quantity")).alias("actual_units"),
         )
-        .dropna(subset="line_size")
+        .dropna(subset="mean_size")
     )
     pace = products.agg(ratio(F.sum("latest_lines"), F.sum("weighted_lines"))).first()[0] or 0.0
-    prior = F.col("weighted_lines") * pace
-    lines = prior * (F.col("latest_lines") + CREDIBILITY_LINES) / (prior + CREDIBILITY_LINES)
-    forecast = (lines * F.col("line_size")).alias("forecast_units")
+    lines = F.col("weighted_lines") * pace
+
+    def blend(when_rare: Column, when_busy: str, halfway: int) -> Column:
+        return (when_rare * halfway + F.col(when_busy) * lines) / (halfway + lines)
+
+    long_run = lines * blend(F.col("typical_size"), "mean_size", AVERAGING_LINES)
+    forecast = F.greatest(blend(long_run, "previous_units", CREDIBILITY_LINES), F.lit(0.0)).alias("forecast_units")
     return products.select("product_key", "previous_units", forecast, "actual_units")

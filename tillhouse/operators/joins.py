@@ -14,15 +14,16 @@ from tillhouse.sources.scratch import materialize
 # the rows, and is left to adaptive skew handling. The sample decides speed only, never the result.
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
+# The room that one digest or id takes in a broadcast.
+KEY_BYTES = 48
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether both the frame's estimated size and the size of the files it reads are within the limit."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     plan = frame._jdf.queryExecution().optimizedPlan()
     sources = plan.collectLeaves()
     source_bytes = sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-    return max(source_bytes, int(plan.stats().sizeInBytes())) <= limit
+    return max(source_bytes, int(plan.stats().sizeInBytes())) <= _broadcast_limit(frame)
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -51,17 +52,22 @@ def unseen(rows: DataFrame, history: DataFrame, key: str, batch: DataFrame | Non
 
     A small batch against a long history is the usual case. The history is then only scanned for
     the batch's keys, and never shuffled. ``batch`` may offer those keys more cheaply than ``rows``.
+    It is measured in rows, since computed keys can be far larger than the files they come from.
     """
     known, wanted = history.select(key), (rows if batch is None else batch).select(key)
     if fits_broadcast(known):
         known = F.broadcast(known)
-    elif fits_broadcast(wanted):
+    elif wanted.count() * KEY_BYTES <= _broadcast_limit(rows):
         known = known.join(F.broadcast(wanted), key, "left_semi")
     else:
         known = known.hint("merge")
     return rows.join(known, key, "left_anti")
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     fingerprint = F.xxhash64(*keys)
     sample = rows.select(fingerprint.alias("fingerprint")).sample(HOT_KEY_SAMPLE, seed=0)

@@ -12,13 +12,15 @@ from tillhouse.functions.columns import only_if
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
 from tillhouse.operators.running import CHUNK, highest, lowest, running, summed
-from tillhouse.sources.csv_records import ENCODING
 from tillhouse.sources.scratch import materialize
 
 # A line that ends inside a quoted field. A quote opens one only at the start of a field, so a
 # stray quote spoils its own record and no other.
 _ENDS_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
+# One character per byte, which leaves the bytes of any encoding as they are.
+_BYTEWISE = "ISO-8859-1"
+
 _FILE, _LINE = ["file_name"], ["line_no"]
 
 
@@ -44,11 +46,11 @@ def join_lines(lines: DataFrame) -> DataFrame:
         return _as_records(numbered)
 
     marked = lookup(numbered, _parts_of_records(quoted), _FILE + _LINE, "left")
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", F.decode("line", ENCODING).alias("text"))))["text"]
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", F.decode("line", _BYTEWISE).alias("text"))))["text"]
     joined = (
         marked.dropna(subset="first_line")
         .groupBy("file_name", F.col("first_line").alias("line_no"))
-        .agg(F.encode(F.array_join(in_order, "\n"), ENCODING).alias("line"))
+        .agg(F.encode(F.array_join(in_order, "\n"), _BYTEWISE).alias("line"))
     )
     return materialize(_as_records(stacked([marked.where(F.isnull("first_line")), joined])))
 
@@ -64,7 +66,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 def _lines_that_open_or_close(numbered: DataFrame) -> DataFrame:
     """Whether a line ``opens`` a quoted field if it starts outside one, and ``closes`` one if it starts inside."""
-    text = F.decode("line", ENCODING)
+    text = F.decode("line", _BYTEWISE)
     flags = {"opens": text.rlike(_ENDS_OPEN), "closes": ~F.concat(F.lit('"'), text).rlike(_ENDS_OPEN)}
     quoted = numbered.where(F.contains("line", F.lit(b'"'))).withColumns(flags)
     return materialize(quoted.select("file_name", CHUNK, "line_no", *flags)).where("opens OR closes")

@@ -15,6 +15,7 @@ from tillhouse.operators.merge import best_per_key
 from tillhouse.schemas import EXPORT_HEADERS
 from tillhouse.sources.scratch import materialize
 
+# The shop's encoding. UTF-8 deliveries can be read too.
 ENCODING = "ISO-8859-1"
 
 # Field texts that stand for a missing value.
@@ -25,16 +26,17 @@ RECORD_CLASSES = ["empty", "broken", "long", "short", "good"]
 
 # A field: its text in quotes, or its text without any.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
-# A character that ISO-8859-1 lacks, so that no field can hold it.
-_BOUNDARY = "\N{SYMBOL FOR UNIT SEPARATOR}"
+# A code point that Unicode reserves for internal use, so that no field holds it.
+_BOUNDARY = chr(0xFDD0)
+_BYTE_ORDER_MARK = chr(0xFEFF)
 
 
-def file_headers(records: DataFrame) -> DataFrame:
+def file_headers(records: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """One stored row per file: its ``header`` names, the ``positions`` of the export's fields, and what is missing."""
     # Files usually all start at the same number, so one tiny lookup leaves just the headers.
     starts = records.groupBy("file_name").agg(F.min("record_no").alias("record_no")).select("record_no").distinct()
     first = best_per_key(lookup(records, starts, "record_no", "left_semi"), ["file_name"], "record_no", pick=F.min)
-    names = F.coalesce(_split(F.decode("content", ENCODING)), F.array())
+    names = F.coalesce(_split(F.ltrim(F.decode("content", encoding), F.lit(_BYTE_ORDER_MARK))), F.array())
     required = F.lit(list(EXPORT_HEADERS.values()))
     headers = first.select("file_name", F.col("record_no").alias("header_no"), names.alias("header"))
     layout = {
@@ -45,12 +47,12 @@ def file_headers(records: DataFrame) -> DataFrame:
     return materialize(headers.withColumns(layout))
 
 
-def classify_records(records: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def classify_records(records: DataFrame, encoding: str = ENCODING, headers: DataFrame | None = None) -> DataFrame:
     """Add each record's ``fields`` and its ``record_class``: header, or one of ``RECORD_CLASSES``.
 
     A caller that has the records' ``file_headers`` already can pass them.
     """
-    headers = file_headers(records) if headers is None else headers
+    headers = file_headers(records, encoding) if headers is None else headers
     record_class = (
         F.when(F.col("record_no") == F.col("header_no"), "header")
         .when(F.length("content") == 0, "empty")
@@ -61,7 +63,7 @@ def classify_records(records: DataFrame, headers: DataFrame | None = None) -> Da
     )
     return (
         lookup(records, headers.drop("header"), "file_name")
-        .withColumn("text", F.decode("content", ENCODING))
+        .withColumn("text", F.decode("content", encoding))
         .withColumn("fields", computed_once(_split(F.col("text"))))
         .withColumn("record_class", record_class)
     )
@@ -84,12 +86,12 @@ def rejected_records(classified: DataFrame) -> DataFrame:
     return classified.select("file_name", "record_no", reason.alias("reason"), "content").dropna(subset="reason")
 
 
-def validate_files(records: DataFrame) -> DataFrame:
+def validate_files(records: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Per file: the required columns it lacks, its extra ones, and its number of records in each class."""
     counted = [f"{name}_records" for name in RECORD_CLASSES]
-    headers = file_headers(records)
+    headers = file_headers(records, encoding)
     counts = (
-        classify_records(records, headers)
+        classify_records(records, encoding, headers)
         .groupBy("file_name")
         .agg(*(F.count_if(F.col("record_class") == name).alias(f"{name}_records") for name in RECORD_CLASSES))
     )
@@ -100,11 +102,11 @@ def validate_files(records: DataFrame) -> DataFrame:
     )
 
 
-def infer_schemas(records: DataFrame) -> DataFrame:
+def infer_schemas(records: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Per file and header field: its stored name, its type judged from every usable record, and its nulls."""
-    headers = file_headers(records)
+    headers = file_headers(records, encoding)
     values = (
-        classify_records(records, headers)
+        classify_records(records, encoding, headers)
         .where(_is_usable())
         .select("file_name", "fields", F.explode(F.sequence(F.lit(0), F.col("width") - 1)).alias("place"))
         .withColumn("value", _value(F.col("place")))

@@ -10,7 +10,6 @@ class Location:
     """A path on the cluster's shared storage."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = path
@@ -48,12 +47,18 @@ class Location:
         if self.exists() or not self._system.rename(unfinished, self._path):
             raise FileExistsError(self.path)
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a fresh folder inside this one, which is removed when the application ends."""
-        folder = Location(self._spark, f"{self.path.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder.path
-
     def _matches(self, pattern: str) -> Sequence:
         return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+
+
+class TemporaryFolder(Location):
+    """A fresh folder inside ``parent``, which lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/tillhouse-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

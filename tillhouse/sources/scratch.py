@@ -1,15 +1,35 @@
 """Working space on shared storage, for results that must outlive the loss of an executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).new_temporary_folder("tillhouse")
+    """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application or ``scratch_scope``."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block has made when it ends, so that a stream doesn't pile them up."""
+    made = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -50,11 +50,13 @@ def _new_lines(run: Run, export: DataFrame) -> DataFrame:
 
     A copy has the same invoice time, so only the stored lines of the batch's own times are compared.
     """
-    rows = rules.collapse_copies(export).withColumn("row_digest", row_digest(schemas.EXPORT_FIELDS))
+    digest = row_digest(schemas.EXPORT_FIELDS).alias("row_digest")
+    rows = rules.collapse_copies(export).select("*", digest)
     if run.warehouse.staging.exists():
         times = export.select("invoice_date").distinct().withColumn("invoice_date", read_timestamp("invoice_date"))
         earlier = run.warehouse.staging.read().where(F.col("batch_id") != run.batch_id)
-        rows = unseen(rows, lookup(earlier, times.distinct(), "invoice_date", "left_semi"), "row_digest")
+        same_times = lookup(earlier, times.distinct(), "invoice_date", "left_semi")
+        rows = unseen(rows, same_times, "row_digest", batch=export.select(digest))
     return rules.passed_lines(rules.judge(rows))
 
 

@@ -15,6 +15,7 @@ from tillhouse.operators.reshape import stacked
 from tillhouse.schemas import Columns, ddl
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.tables import Draft, Marks, Table
 
 # For streams whose state grows with the data: keep it on the executors' disks instead of their heaps.
@@ -102,6 +103,7 @@ def start(
     An aggregate hands over the groups that the batch changed.
     """
 
+    @scratch_scope()
     def handle(rows: DataFrame, number: int) -> None:
         if not is_aggregate:
             store(MicroBatch(name, number, rows))
