@@ -14,16 +14,13 @@ from tillhouse.sources.catalog import Warehouse
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "8g",
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
         # The jobs are many and tiny, so compiling costs more than running.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
     }
-    session = build_session(local_settings(8) | settings)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return build_session(local_settings(8) | settings)
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +34,8 @@ def cluster(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    # With a space, which Spark escapes in some paths and not in others.
+    return Warehouse(spark, str(tmp_path / "the warehouse"))
 
 
 @pytest.fixture(scope="session")

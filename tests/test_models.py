@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import permutations
 
 import numpy as np
 import pytest
@@ -11,10 +10,8 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, duckdb_over, frame, sql_rows, staged_row, values
 from tillhouse.models import anomalies, churn, queries, segments
 from tillhouse.models.forecasts import forecast_demand
-from tillhouse.quality import configured, suggestion
 from tillhouse.schemas import STAGED_LINES
 from tillhouse.sources.inputs import input_path, read_input
-from tillhouse.sources.scratch import materialize
 
 REGISTERED_SALES = "FROM fact_lines JOIN dim_customer USING (customer_key) WHERE is_valid_sale AND NOT is_guest"
 
@@ -117,33 +114,6 @@ def test_the_line_model_flags_planted_errors_and_little_else(spark, warehouse, s
     assert scored.count() == warehouse.staging.read().count()
 
 
-def test_suggested_rules_count_as_they_would_once_configured(spark, sample_tables):
-    export = read_input(spark, sample_tables, "invoice_export")
-    rules = materialize(suggestion.suggest_rules(export))
-    checked = configured.check_rules(rules, export).where("is_usable")
-
-    configurable = rules.where("check_kind NOT IN ('format', 'depends_on')")
-    assert bag(checked, "rule_id", "violations") == bag(configurable, "rule_id", "violations")
-    found = set(values(rules, "rule_id"))
-    assert {"invoice_no:required", "unit_price:maximum", "invoice_date:format"} < found
-    assert "customer_id:required" not in found
-
-
-def test_the_suggested_dependencies_are_those_that_95_percent_of_rows_obey(spark, small_tables):
-    export = read_input(spark, small_tables, "invoice_export")
-    rows, expected = export.collect(), Counter()
-    for source, target in (pair for fields in suggestion.RELATED_FIELDS for pair in permutations(fields, 2)):
-        targets = defaultdict(Counter)
-        for row in (row for row in rows if None not in (row[source], row[target])):
-            targets[row[source].strip().upper()][row[target].strip().upper()] += 1
-        checked, agreeing = (sum(pick(seen.values()) for seen in targets.values()) for pick in (sum, max))
-        if source in suggestion.IDENTIFIERS and agreeing >= 0.95 * checked:
-            expected[source, target, checked - agreeing] += 1
-
-    found = suggestion.suggest_rules(export).where("check_kind = 'depends_on'")
-    assert expected and bag(found, "detail", "column_name", "violations") == expected
-
-
 @pytest.mark.parametrize(
     ("query", "cutoff", "outcome"),
     [

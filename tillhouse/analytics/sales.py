@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import day_name, day_of, month_of
 from tillhouse.functions.money import ratio, total, total_or_zero
+from tillhouse.sources.scratch import materialize
 from tillhouse.star.views import is_sold_between, valid_sales, with_customer, with_month, with_product
 
 
@@ -53,9 +54,18 @@ def monthly_spread(fact: DataFrame) -> DataFrame:
 
 
 def latest_lines(fact: DataFrame, products: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
-    """The latest fact rows whose product and customer are known, with their attributes."""
-    lines = with_customer(with_product(fact, products, "description"), customers, "country")
-    latest = lines.orderBy(F.desc("invoice_timestamp"), F.desc("sales_key")).limit(count)
+    """The latest fact rows whose product and customer are known, with their attributes.
+
+    Orphans are rare, so the answer is nearly always among the few latest rows, and only those are
+    joined. If too many of them are orphans, the whole fact is joined instead.
+    """
+    newest_first = (F.desc("invoice_timestamp"), F.desc("sales_key"))
+    few = fact.drop("sales_pk_id", "batch_id", "loaded_at").orderBy(*newest_first).limit(3 * count)
+    few = few.join(products.select("product_key", "description"), "product_key")
+    lines = materialize(few.join(customers.select("customer_key", "country"), "customer_key"))
+    if lines.count() < count:
+        lines = with_customer(with_product(fact, products, "description"), customers, "country")
+    latest = lines.orderBy(*newest_first).limit(count)
     return latest.select(
         "sales_key",
         "invoice_no",

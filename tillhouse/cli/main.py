@@ -5,6 +5,7 @@ from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tillhouse.cli import commands
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(local_settings(args.local) if args.local else None)
     try:
         args.command(Warehouse(spark, args.warehouse), args)
-    except commands.CommandFailed as failure:
+    except (commands.CommandFailed, PySparkException) as failure:
         log.error("%s", failure)
         return 1
     except Exception:

@@ -40,7 +40,7 @@ def trimmed(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or only white space; null for null."""
-    return ~_starts_visibly(column(text)) & (F.ltrim(text, F.lit(WHITE_SPACE)) == "")
+    return ~_starts_visibly(column(text)) & (F.btrim(text, F.lit(WHITE_SPACE)) == "")
 
 
 def code(text: Column | str) -> Column:

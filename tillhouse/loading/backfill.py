@@ -29,16 +29,17 @@ def backfill_daily_loads(
     runs is replaced, so the job can simply be started again.
     """
     rules.require_export_columns(export)
-    started = utc_now()
-    finished = batches_with_status(warehouse.batch_log.read(), SUCCESS, SUCCESS_NO_DATA)
+    started, run_time = utc_now(), f"_{hour:02d}0000"
+    daily_runs = warehouse.batch_log.read().where(F.col("batch_id").endswith(run_time))
+    finished = batches_with_status(daily_runs, SUCCESS, SUCCESS_NO_DATA)
 
     def pending(rows: DataFrame, run_day: Column) -> DataFrame:
-        batch_id = F.concat(F.lpad(date_key(run_day), 8, "0"), F.lit(f"_{hour:02d}0000"))
+        batch_id = F.concat(F.lpad(date_key(run_day), 8, "0"), F.lit(run_time))
         return lookup(rows.withColumn("batch_id", computed_once(batch_id)), finished, "batch_id", "left_anti")
 
-    lines = pending(rules.passed_lines(rules.judge(rules.collapse_copies(export))), _run_day(hour))
+    lines = pending(rules.passed_lines(rules.assess(rules.collapse_copies(export))), _run_day(hour))
     lines = lines.withColumns({"loaded_at": instant(started), "source_file": F.lit(source_file)})
-    held = pending(rules.held_rows(rules.judge(export)), _run_day(hour)).withColumn("quarantined_at", instant(started))
+    held = pending(rules.held_rows(rules.assess(export)), _run_day(hour)).withColumn("quarantined_at", instant(started))
     staged, quarantined, runs = together(
         warehouse.spark,
         lambda: warehouse.staging.draft(lines),

@@ -38,7 +38,7 @@ class Tally:
 
 
 def tally_columns() -> list[Column]:
-    """Aggregates over collapsed, judged rows that count as if the rules had run one after another.
+    """Aggregates over collapsed, assessed rows that count as if the rules had run one after another.
 
     Rules before the removal of duplicates see every copy of a row; rules after it see one.
     """
@@ -55,7 +55,7 @@ def tally_columns() -> list[Column]:
 
 def tally_export(export: DataFrame) -> Tally:
     """Count what a load of the export would do, without loading it."""
-    return Tally.from_counts(rules.judge(rules.collapse_copies(export)).agg(*tally_columns()).first().asDict())
+    return Tally.from_counts(rules.assess(rules.collapse_copies(export)).agg(*tally_columns()).first().asDict())
 
 
 def record_metrics(warehouse: Warehouse, batch_id: str, tally: Tally) -> DataFrame:
@@ -81,7 +81,7 @@ def run_summary(export: DataFrame) -> DataFrame:
         "guest_purchases": "is_guest_purchase",
         "return_lines": "is_return",
     }
-    counts = rules.standardize(rules.judge(rules.collapse_copies(export))).agg(
+    counts = rules.standardize(rules.assess(rules.collapse_copies(export))).agg(
         sum_or_zero("copies").alias("rows_extracted"),
         F.count_if(loaded).alias("rows_loaded"),
         sum_or_zero(only_if(rules.is_quarantined(), "copies")).alias("rows_quarantined"),

@@ -25,7 +25,7 @@ def draft_quarantine(warehouse: Warehouse, held: DataFrame) -> Draft:
 def capture_anomalies(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """Append the export's anomalous rows to the quarantine without loading the rest, and return them."""
     run = start_run(warehouse)
-    held = rules.held_rows(rules.judge(export)).withColumns(run.stamps("quarantined_at"))
+    held = rules.held_rows(rules.assess(export)).withColumns(run.stamps("quarantined_at"))
     return draft_quarantine(warehouse, held).append(run.marks())
 
 

@@ -20,7 +20,7 @@ UNKNOWN_COUNTRY = "Unknown"
 
 @dataclass(frozen=True)
 class Rule:
-    """A reason to keep a row out of staging. ``broken`` is SQL over the columns that ``judge`` adds."""
+    """A reason to keep a row out of staging. ``broken`` is SQL over the columns that ``assess`` adds."""
 
     code: str
     name: str
@@ -115,7 +115,7 @@ def parse(export: DataFrame) -> DataFrame:
     )
 
 
-def judge(export: DataFrame) -> DataFrame:
+def assess(export: DataFrame) -> DataFrame:
     """``parse`` the rows and add ``rule_name``: the first rule that a row breaks, or null if it passes."""
     cases = " ".join(f"WHEN {rule.broken} THEN '{rule.name}'" for rule in RULES if rule.broken)
     return parse(export).withColumn("rule_name", computed_once(F.expr(f"CASE {cases} END")))
@@ -127,7 +127,7 @@ def rule_attribute(attribute: str) -> Column:
 
 
 def is_quarantined() -> Column:
-    """Whether a judged row is held back for inspection rather than dropped or staged."""
+    """Whether an assessed row is held back for inspection rather than dropped or staged."""
     return F.col("rule_name").isin([rule.name for rule in QUARANTINE_RULES])
 
 
@@ -163,17 +163,17 @@ def standardize(parsed: DataFrame) -> DataFrame:
     )
 
 
-def passed_lines(judged: DataFrame) -> DataFrame:
-    """The judged rows that break no rule, standardized for staging."""
-    return standardize(judged.where(F.isnull("rule_name")))
+def passed_lines(assessed: DataFrame) -> DataFrame:
+    """The assessed rows that break no rule, standardized for staging."""
+    return standardize(assessed.where(F.isnull("rule_name")))
 
 
-def held_rows(judged: DataFrame) -> DataFrame:
-    """The judged rows for the quarantine, with the reason and their raw texts, singly and as JSON."""
+def held_rows(assessed: DataFrame) -> DataFrame:
+    """The assessed rows for the quarantine, with the reason and their raw texts, singly and as JSON."""
     as_delivered = F.struct(*(F.col(name).alias(header) for name, header in EXPORT_HEADERS.items()))
     # This test needs no date, the dearest field to read, and already rules out nearly every row.
     is_anomalous = " OR ".join(f"({rule.broken})" for rule in QUARANTINE_RULES)
-    return judged.where(F.expr(is_anomalous) & is_quarantined()).withColumns(
+    return assessed.where(F.expr(is_anomalous) & is_quarantined()).withColumns(
         {
             "dq_reason": rule_attribute("reason"),
             **{f"original_{name}": F.col(name) for name in EXPORT_FIELDS},

@@ -19,6 +19,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
 from tillhouse.schemas import STAGED_LINES
 from tillhouse.sources.catalog import Warehouse
+from tillhouse.sources.scratch import materialize
 
 
 class Mode(StrEnum):
@@ -68,11 +69,11 @@ def stage(run: Run, export: DataFrame, mode: Mode = Mode.FULL, source_file: str
 
     # Counted in the writing stage, where Spark takes each task's figures once even if it is run again.
     counts = Observation()
-    judged = rules.judge(rules.collapse_copies(later_than(export, since))).observe(counts, *tally_columns())
-    lines = rules.passed_lines(judged).withColumns(run.stamps())
+    assessed = rules.assess(rules.collapse_copies(later_than(export, since))).observe(counts, *tally_columns())
+    lines = rules.passed_lines(assessed).withColumns(run.stamps())
     if "source_file" not in export.columns:
         lines = lines.withColumn("source_file", F.lit(source_file))
-    held = later_than(rules.held_rows(rules.judge(export)), since).withColumns(run.stamps("quarantined_at"))
+    held = later_than(rules.held_rows(rules.assess(export)), since).withColumns(run.stamps("quarantined_at"))
     staged, quarantined = together(
         warehouse.spark, lambda: warehouse.staging.draft(lines), lambda: draft_quarantine(warehouse, held)
     )
@@ -92,9 +93,11 @@ def remove_leftovers(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     and run again: the side table remembers which version of staging it has taken lines from.
     """
     staged, version = warehouse.staging.read(), warehouse.staging.version().number
-    successful = batches_with_status(warehouse.batch_log.read(), SUCCESS)
-    kept, removed = (lookup(staged, successful, "batch_id", how) for how in ("left_semi", "left_anti"))
-    if not removed.isEmpty():
+    successful = batches_with_status(warehouse.batch_log.read(), SUCCESS).withColumn("succeeded", F.lit(True))
+    batches = staged.select("batch_id").distinct().join(successful, "batch_id", "left")
+    unfinished = materialize(batches.where(F.isnull("succeeded")).select("batch_id"))
+    kept, removed = (lookup(staged, unfinished, "batch_id", how) for how in ("left_anti", "left_semi"))
+    if not unfinished.isEmpty():
         side_table = warehouse.table("removed_lines", STAGED_LINES)
         set_aside, repaired = together(
             warehouse.spark, lambda: side_table.draft(removed), lambda: warehouse.staging.draft(kept)
@@ -102,7 +105,7 @@ def remove_leftovers(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
         if side_table.mark("staging_version") != version:
             set_aside.append({"staging_version": version})
         for records in (warehouse.quarantine, warehouse.metrics):
-            discard_batches(records, set_aside.read().select("batch_id").distinct())
+            discard_batches(records, unfinished)
         repaired.replace()
     return kept, removed
 

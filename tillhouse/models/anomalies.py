@@ -22,7 +22,7 @@ from tillhouse.star.views import valid_sales, with_product
 
 # Each measure with the least spread assumed for its logarithm, for products that hardly varied.
 MIN_SPREADS = {"unit_price": 0.15, "quantity": 0.8}
-# A product with fewer lines is judged by its category, and a category with fewer by all lines.
+# A product with fewer lines is assessed by its category, and a category with fewer by all lines.
 MIN_LINES = 8
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_IQR = 1.349

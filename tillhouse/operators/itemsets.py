@@ -7,7 +7,7 @@ many lines it came from. No basket is left out or cut short.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, shuffle_partitions
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
 from tillhouse.sources.scratch import materialize
 
@@ -86,7 +86,7 @@ def _count_pairs(baskets: DataFrame, keys: list[str]) -> DataFrame:
         baskets.where(F.size("items") > 1)
         .select(*keys, "items", F.explode(starts).alias("start"))
         .select(*keys, F.slice("items", F.col("start") + 1, F.size("items")).alias("items"))
-        .repartition(shuffle_partitions(baskets))
+        .hint("rebalance")
     )
     leading = strips.select(*keys, "items", F.posexplode(F.slice("items", 1, STRIP)).alias("place", "item_a"))
     partners = leading.select(*keys, "item_a", F.explode(_items_after("place")).alias("item_b"))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import only_if
@@ -182,18 +182,26 @@ def control_totals(fact: DataFrame) -> DataFrame:
 
 def staging_to_fact(staged: DataFrame) -> DataFrame:
     """Per month, why a fact built from staging has fewer rows: products never sold, and repeated sales."""
-    lines = staged.withColumn("code", folded("stock_code"))
+    lines = staged.withColumns({"code": folded("stock_code"), "invoice_month": month_of("invoice_date")})
     sold_codes = valid_sales(lines).select("code", F.lit(True).alias("is_sold")).distinct()
-    buyers = valid_sales(lines).select("customer_id", F.lit(True).alias("is_buyer")).distinct()
-    marked = lookup(lookup(lines, sold_codes, "code", "left"), buyers, "customer_id", "left")
-
-    is_sold = F.isnotnull("is_sold")
-    sale = (only_if(is_sold, "code"), folded("invoice_no"), to_the_second("invoice_date"), "quantity", "unit_price")
-    sales = F.count_distinct(*sale)
-    return marked.groupBy(month_of("invoice_date").alias("invoice_month")).agg(
-        F.count("*").alias("staged_rows"),
-        F.count_if(~is_sold).alias("unsold_product_rows"),
-        (F.count_if(is_sold) - sales).alias("repeated_rows"),
-        sales.alias("fact_rows"),
-        F.count_if(is_sold & F.isnotnull("customer_id") & F.isnull("is_buyer")).alias("guest_fallback_rows"),
+    lines = lookup(lines, sold_codes, "code", "left")
+
+    sale = ("code", folded("invoice_no"), to_the_second("invoice_date"), "quantity", "unit_price")
+    sales = lines.where("is_sold").groupBy("invoice_month").agg(F.count_distinct(*sale).alias("fact_rows"))
+    is_buyer = F.bool_or("bought").over(Window.partitionBy("customer_id"))
+    months = (
+        lines.groupBy("invoice_month", "customer_id")
+        .agg(F.count("*").alias("rows"), F.count("is_sold").alias("sold"), F.bool_or("is_valid_sale").alias("bought"))
+        .withColumn("falling_back", only_if(F.isnotnull("customer_id") & ~is_buyer, "sold"))
+        .groupBy("invoice_month")
+        .agg(*(F.sum(name).alias(name) for name in ("rows", "sold", "falling_back")))
+    )
+    figures = months.join(sales, "invoice_month", "left").fillna(0)
+    return figures.select(
+        "invoice_month",
+        F.col("rows").alias("staged_rows"),
+        (F.col("rows") - F.col("sold")).alias("unsold_product_rows"),
+        (F.col("sold") - F.col("fact_rows")).alias("repeated_rows"),
+        "fact_rows",
+        F.col("falling_back").alias("guest_fallback_rows"),
     )

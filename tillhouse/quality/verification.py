@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import only_if, sum_or_zero
 from tillhouse.operators.concurrency import together
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
-from tillhouse.quality.integrity import duplicate_summary, largest_duplicate_groups, placeholder_rows
+from tillhouse.quality.integrity import duplicate_summary, largest_duplicate_groups, orphan_keys, placeholder_rows
 from tillhouse.schemas import CLEAN_LINE, FACT_LINES
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.star.calendar import DECLARED_PERIOD, Period
@@ -51,7 +51,7 @@ CHECK_COLUMNS = {"check_name": "string", "violations": "bigint", "passed": "bool
 def verify(warehouse: Warehouse, period: Period = DECLARED_PERIOD) -> list[Check]:
     """Check that tables are populated, keys resolve and are unique, and staged values are present and fit.
 
-    Each table is scanned once, all at the same time. A table that can't be read fails its own checks only.
+    All scans run at the same time. A table that can't be read fails only the checks that need it.
     """
     overlong = (F.greatest(F.length("invoice_no"), F.length("stock_code")) > MAX_CODE_LENGTH) | (
         F.length("country") > MAX_COUNTRY_LENGTH
@@ -63,21 +63,24 @@ def verify(warehouse: Warehouse, period: Period = DECLARED_PERIOD) -> list[Check
         "null_price": F.count_if(F.isnull("unit_price")),
         "overlong_values": F.count_if(overlong),
     }
-    fact_checks = {
-        "orphaned_products": F.count_if(F.isnull("has_product")),
-        "orphaned_customers": F.count_if(F.isnull("has_customer")),
-        "orphaned_dates": F.count_if(~period.has_date_key(F.col("date_key"))),
-        "repeated_sales_ids": _repeats("sales_pk_id"),
+    orphan_checks = {
+        f"orphaned_{dimension}s": sum_or_zero(only_if(F.col("dimension") == dimension, "fact_rows"))
+        for dimension in ("product", "customer", "date")
     }
-    scans = together(
+
+    def orphans() -> DataFrame:
+        return orphan_keys(*warehouse.read("fact_lines", "dim_product", "dim_customer"), period)
+
+    (_, orphan_counts), *tables = together(
         warehouse.spark,
+        partial(_scan, orphans, orphan_checks),
         partial(_scan, warehouse.staging.read, staging_checks),
-        partial(_scan, partial(_fact_with_parents, warehouse), fact_checks),
+        partial(_scan, warehouse.fact.read, {"repeated_sales_ids": _repeats("sales_pk_id")}),
         partial(_scan, warehouse.dim_product.read, {"repeated_stock_codes": _repeats("stock_code")}),
         partial(_scan, warehouse.dim_customer.read, {"repeated_customer_ids": _repeats("customer_id")}),
     )
-    found = {"empty_tables": sum(not rows for rows, _ in scans)}
-    for _, counts in scans:
+    found = {"empty_tables": sum(not rows for rows, _ in tables), **orphan_counts}
+    for _, counts in tables:
         found |= counts
     return [Check(name, violations, violations == 0) for name, violations in found.items()]
 
@@ -118,12 +121,6 @@ def _repeats(key: str) -> Column:
     return F.count("*") - F.count_distinct(key) - (F.count_if(F.isnull(key)) > 0).cast("bigint")
 
 
-def _fact_with_parents(warehouse: Warehouse) -> DataFrame:
-    products = warehouse.dim_product.read().select("product_key", F.lit(True).alias("has_product"))
-    customers = warehouse.dim_customer.read().select("customer_key", F.lit(True).alias("has_customer"))
-    return lookup(lookup(warehouse.fact.read(), products, "product_key", "left"), customers, "customer_key", "left")
-
-
 def _scan(read: Callable[[], DataFrame], checks: Mapping[str, Column]) -> tuple[int | None, dict[str, int | None]]:
     try:
         rows, *counts = read().agg(F.count("*"), *checks.values()).first()

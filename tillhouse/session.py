@@ -19,12 +19,14 @@ DEFAULT_SETTINGS = {
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for one machine: a shuffle partition per core, and small files split among all cores."""
+    """Settings for one machine: a shuffle partition and a gigabyte per core, and small files split among all."""
     return {
         "spark.master": f"local[{cores}]",
+        "spark.driver.memory": f"{cores}g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(512 * 1024),
         "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
     }
 
 

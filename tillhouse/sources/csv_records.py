@@ -36,7 +36,7 @@ def file_headers(records: DataFrame, encoding: str = ENCODING) -> DataFrame:
     # Files usually all start at the same number, so one tiny lookup leaves just the headers.
     starts = records.groupBy("file_name").agg(F.min("record_no").alias("record_no")).select("record_no").distinct()
     first = best_per_key(lookup(records, starts, "record_no", "left_semi"), ["file_name"], "record_no", pick=F.min)
-    names = F.coalesce(_split(F.ltrim(F.decode("content", encoding), F.lit(_BYTE_ORDER_MARK))), F.array())
+    names = F.coalesce(_split(F.btrim(F.decode("content", encoding), F.lit(_BYTE_ORDER_MARK))), F.array())
     required = F.lit(list(EXPORT_HEADERS.values()))
     headers = first.select("file_name", F.col("record_no").alias("header_no"), names.alias("header"))
     layout = {
@@ -103,7 +103,7 @@ def validate_files(records: DataFrame, encoding: str = ENCODING) -> DataFrame:
 
 
 def infer_schemas(records: DataFrame, encoding: str = ENCODING) -> DataFrame:
-    """Per file and header field: its stored name, its type judged from every usable record, and its nulls."""
+    """Per file and header field: its stored name, its type assessed from every usable record, and its nulls."""
     headers = file_headers(records, encoding)
     values = (
         classify_records(records, encoding, headers)

@@ -10,7 +10,7 @@ writer at a time.
 import dataclasses
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
@@ -150,14 +150,12 @@ class Table:
         """Add the rows to the table, and return them as stored."""
         return self.draft(rows).append(marks)
 
-    def rewrite(self, rows: DataFrame, changed: Column) -> None:
-        """Store an edited copy of all the table's rows, writing only partitions with a ``changed`` row."""
-        if not self.partitioning or self.version().adopted:
-            self.replace(rows)
-            return
-        touched = rows.where(changed).agg(F.collect_set(self.partitioning.name)).first()[0]
-        if touched:
-            self.draft(rows.where(F.col(self.partitioning.name).isin(touched))).replace_partitions()
+    def rewrite(self, partitions: list, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Apply an edit that only affects the given partitions. Adopted data has none, and is written whole."""
+        if self.version().adopted:
+            self.replace(edit(self.read()))
+        elif partitions:
+            self.draft(edit(self.read().where(F.col(self.partitioning.name).isin(partitions)))).replace_partitions()
 
     def compact(self) -> DataFrame:
         """Rewrite the table in one piece, which merges small appends and lays out adopted data."""

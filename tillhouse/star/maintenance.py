@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillhouse.operators.joins import lookup, unseen
 from tillhouse.operators.reshape import stacked
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
+from tillhouse.sources.tables import Table
 from tillhouse.star.calendar import DECLARED_PERIOD, Period
 from tillhouse.star.fact import guest_key
 from tillhouse.star.views import with_month
@@ -103,39 +105,28 @@ def erase_closed_accounts(warehouse: Warehouse) -> DataFrame:
     """
     customers = warehouse.dim_customer.read()
     is_closed = F.col("is_active").eqNullSafe(False) & ~F.col("is_guest")
-    closed = customers.where(is_closed).select("customer_key", F.lit(True).alias("is_closed"))
-    as_guest = {
-        "customer_key": F.when(F.col("is_closed"), guest_key(customers)).otherwise(F.col("customer_key")),
-        "is_guest_purchase": F.coalesce("is_closed", "is_guest_purchase"),
-    }
-
-    changed = lookup(warehouse.fact.read(), closed, "customer_key", "left_semi")
-    for table in (warehouse.fact, warehouse.fact_archive, warehouse.table("fact_rejects")):
-        if table.exists():
-            rows = lookup(table.read(), closed, "customer_key", "left")
-            table.rewrite(rows.withColumns(as_guest), changed=F.col("is_closed"))
+    closed, guest = customers.where(is_closed).select("customer_key"), guest_key(customers)
+    changed = _give_to_guest(warehouse.fact, closed, guest)
+    for table in (warehouse.fact_archive, warehouse.table("fact_rejects")):
+        _give_to_guest(table, closed, guest)
     warehouse.dim_customer.replace(customers.where(~is_closed))
 
-    after = warehouse.fact.read().groupBy("sale_month").agg(
+    months = warehouse.fact.read().groupBy("sale_month")
+    after = months.agg(
         F.count("*").alias("row_count"),
         F.count_if("is_guest_purchase").alias("guest_rows"),
         F.count_distinct("customer_key").alias("unique_customers"),
         total("line_total").alias("revenue"),
     )
-    return after.join(changed.groupBy("sale_month").count(), "sale_month", "left").select(
-        "sale_month",
-        "row_count",
-        F.coalesce("count", F.lit(0)).alias("rows_changed"),
-        "guest_rows",
-        "unique_customers",
-        "revenue",
-    )
+    changes = literal_frame(warehouse.spark, {"sale_month": "date", "rows_changed": "bigint"}, changed.items())
+    report = after.join(changes, "sale_month", "left").fillna({"rows_changed": 0})
+    return report.select("sale_month", "row_count", "rows_changed", "guest_rows", "unique_customers", "revenue")
 
 
 def partition_inventory(fact: DataFrame) -> DataFrame:
     """Rows, files and bytes of each month of a stored fact, to see which months need compacting."""
     file = F.input_file_name().alias("file")
-    sizes = fact.sparkSession.read.load(fact.inputFiles(), "binaryFile").select(file, "length")
+    sizes = fact.sparkSession.read.load(list(map(unquote, fact.inputFiles())), "binaryFile").select(file, "length")
     files = with_month(fact).select("sale_month", file).groupBy("sale_month", "file").count().join(sizes, "file")
     return files.groupBy("sale_month").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("file_count"), F.sum("length").alias("stored_bytes")
@@ -144,3 +135,23 @@ def partition_inventory(fact: DataFrame) -> DataFrame:
 
 def _rows_per_month(fact: DataFrame) -> dict[date, int]:
     return dict(fact.groupBy("sale_month").count().collect())
+
+
+def _give_to_guest(table: Table, accounts: DataFrame, guest: int | None) -> dict[date, int]:
+    """Turn the accounts' rows in a fact table into guest purchases, and return how many each month had."""
+    if not table.exists():
+        return {}
+    per_customer = table.read().groupBy("sale_month", "customer_key").count()
+    changed = dict(per_customer.join(accounts, "customer_key").groupBy("sale_month").sum("count").collect())
+
+    def as_guest(rows: DataFrame) -> DataFrame:
+        marked = lookup(rows, accounts.withColumn("is_erased", F.lit(True)), "customer_key", "left")
+        return marked.withColumns(
+            {
+                "customer_key": F.when(F.col("is_erased"), guest).otherwise(F.col("customer_key")),
+                "is_guest_purchase": F.coalesce("is_erased", "is_guest_purchase"),
+            }
+        )
+
+    table.rewrite(list(changed), as_guest)
+    return changed

@@ -33,7 +33,7 @@ def feed_staging(warehouse: Warehouse, export: DataFrame, every: str | None = No
         if batch.is_stored_in(warehouse.batch_log):
             return
         run = Run(warehouse, f"stream_{batch.number:010d}", utc_now())
-        held = rules.held_rows(rules.judge(batch.rows)).withColumns(run.stamps("quarantined_at"))
+        held = rules.held_rows(rules.assess(batch.rows)).withColumns(run.stamps("quarantined_at"))
         staged, quarantined = together(
             warehouse.spark,
             lambda: warehouse.staging.draft(_new_lines(run, batch.rows).withColumns(run.stamps())),
@@ -57,7 +57,7 @@ def _new_lines(run: Run, export: DataFrame) -> DataFrame:
         earlier = run.warehouse.staging.read().where(F.col("batch_id") != run.batch_id)
         same_times = lookup(earlier, times.distinct(), "invoice_date", "left_semi")
         rows = unseen(rows, same_times, "row_digest", batch=export.select(digest))
-    return rules.passed_lines(rules.judge(rows))
+    return rules.passed_lines(rules.assess(rows))
 
 
 def csv_landing(warehouse: Warehouse) -> Table:

@@ -12,7 +12,7 @@ from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.money import TOTAL, total, total_or_zero
 from tillhouse.loading import rules
 from tillhouse.marts.definitions import customer_tier
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffle_partitions
 from tillhouse.session import overridden
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.tables import Table, by_hash, by_month
@@ -33,7 +33,7 @@ def count_verdicts(warehouse: Warehouse, export: DataFrame, every: str | None =
     """Keep ``verdict_counts`` current from a stream of export rows. The state is one count per day and verdict."""
     verdict = F.coalesce(rules.rule_attribute("verdict"), F.lit("passed"))
     counts = (
-        rules.judge(export)
+        rules.assess(export)
         .groupBy(day_of("sold_at").alias("invoice_day"), "rule_name")
         .agg(verdict.alias("verdict"), F.count("*").alias("row_count"))
     )
@@ -180,10 +180,15 @@ def _sides_around(seen: Table, arrived: DataFrame) -> DataFrame:
 def _mirror(
     warehouse: Warehouse, name: str, aggregate: DataFrame, table: Table, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
-    """Upsert the groups that each micro-batch changes in a streaming aggregate."""
+    """Upsert the groups that each micro-batch changes in a streaming aggregate whose state the calendar bounds.
+
+    Every state partition costs each micro-batch a task and a checkpoint file, so there is at most one per core.
+    """
     values = [overwritten(column) for column in table.columns if column not in keys]
 
     def store(batch: MicroBatch) -> None:
         batch.merge_once(table, batch.rows, keys, *values)
 
-    return start(warehouse, name, aggregate, store, every, is_aggregate=True)
+    partitions = min(shuffle_partitions(aggregate), warehouse.spark.sparkContext.defaultParallelism)
+    with overridden(warehouse.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return start(warehouse, name, aggregate, store, every, is_aggregate=True)
