@@ -1,11 +1,12 @@
 """Sales by month, country and category with every subtotal, for drill-down dashboards."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.loading.rules import UNKNOWN_COUNTRY
-from tillhouse.operators.reshape import stacked
 from tillhouse.star.views import valid_sales, with_customer, with_month, with_product
 
 ATTRIBUTES = ["sale_month", "country", "category_code"]
@@ -15,43 +16,30 @@ def revenue_cube(fact: DataFrame, products: DataFrame, customers: DataFrame) ->
     """Orders, customers, units and revenue of valid sales in every cell; null marks what a cell sums over."""
     sales = with_customer(with_product(with_month(valid_sales(fact)), products, "category_code"), customers, "country")
     sales = sales.fillna({"country": UNKNOWN_COUNTRY})
-    sums = [F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total")]
-    parts = [
-        sales.groupBy(*ATTRIBUTES).agg(*sums).cube(*ATTRIBUTES).agg(*sums),
-        _distinct_per_cell(sales, "invoice_no", "order_count"),
-        _distinct_per_cell(sales, "customer_key", "customer_count"),
-    ]
-    cells = stacked(parts).groupBy(*ATTRIBUTES)
-    return cells.agg(
-        F.sum("order_count").alias("order_count"),
-        F.sum("customer_count").alias("customer_count"),
-        F.sum("quantity").alias("units"),
-        total("line_total").alias("revenue"),
+    finest = sales.groupBy(*ATTRIBUTES).agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+    cells = finest.cube(*ATTRIBUTES).agg(
+        F.grouping_id().alias("level"), F.sum("units").alias("units"), total("revenue").alias("revenue")
+    )
+    return (
+        cells.withColumn("cell", F.xxhash64("level", *ATTRIBUTES))
+        .join(_distinct_per_cell(sales, "invoice_no", "order_count"), "cell")
+        .join(_distinct_per_cell(sales, "customer_key", "customer_count"), "cell")
+        .select(*ATTRIBUTES, "order_count", "customer_count", "units", "revenue")
     )
 
 
 def _distinct_per_cell(sales: DataFrame, value: str, name: str) -> DataFrame:
-    """Partial counts that add up, per cell, to its exact number of distinct values.
+    """The number of distinct values in each ``cell``, which is named by a hash of its level and attributes.
 
-    Distinct counts don't roll up, and ``cube`` would shuffle every line eight times. Instead values
-    are counted by their footprint: the months and countries they occur in, usually just one of
-    each. Only the footprints are then spread over the cells that they touch.
+    Distinct counts don't roll up, and ``cube`` would shuffle every line eight times. Instead each
+    value is shuffled once, with the set of finest cells it is in, which the cube's size bounds.
+    It then counts once in every cell that holds any of those.
     """
-    footprints = (
-        sales.withColumn("category_code", F.explode(F.array("category_code", F.lit(None))))
-        .groupBy(value, "category_code")
-        .agg(F.sort_array(F.collect_set(F.struct("sale_month", "country"))).alias("footprint"))
-        .groupBy("category_code", "footprint")
-        .agg(F.count("*").alias(name))
-    )
-    in_country = F.filter("footprint", lambda place: F.isnull("country") | (place["country"] == F.col("country")))
-    return (
-        footprints.withColumn("country", _each_and_all(F.col("footprint.country")))
-        .withColumn("sale_month", _each_and_all(in_country["sale_month"]))
-        .drop("footprint")
-    )
 
+    def holding(finest: Column) -> Column:
+        levels = product(*((finest[attribute], F.lit(None)) for attribute in ATTRIBUTES))
+        return F.array(*(F.xxhash64(F.lit(level).cast("bigint"), *kept) for level, kept in enumerate(levels)))
 
-def _each_and_all(values: Column) -> Column:
-    """A row for each distinct value of the array, and one with null for their subtotal."""
-    return F.explode(F.array_append(F.array_distinct(values), None))
+    values = sales.groupBy(value).agg(F.collect_set(F.struct(*ATTRIBUTES)).alias("finest"))
+    cell = F.explode(F.array_distinct(F.flatten(F.transform("finest", holding))))
+    return values.select(cell.alias("cell")).groupBy("cell").agg(F.count("*").alias(name))

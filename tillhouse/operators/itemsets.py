@@ -31,11 +31,13 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     ``min_baskets - 1`` longest baskets propose no pairs, since a frequent pair also occurs in some
     other basket; they are counted afterwards, from a bit mask per item.
     """
-    by_length = baskets.where(F.size("items") > STRIP).orderBy(F.size("items").desc(), "basket")
+    is_long = F.size("items") > STRIP
+    by_length = baskets.where(is_long).orderBy(F.size("items").desc(), "basket")
     longest = [row.basket for row in by_length.select("basket").take(min(min_baskets - 1, MASK_BITS))]
     bit = F.coalesce(*(F.when(F.col("basket") == name, 1 << place) for place, name in enumerate(longest)), F.lit(0))
 
-    members = baskets.select("basket", bit.cast("bigint").alias("bit"), F.explode("items").alias("item"))
+    marked = baskets.withColumn("bit", F.when(is_long, bit).otherwise(0).cast("bigint"))
+    members = marked.select("basket", "bit", F.explode("items").alias("item"))
     items = materialize(
         members.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))

@@ -1,12 +1,13 @@
 """Reports that show where a warehouse's rows are repeated, orphaned or unaccounted for."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import only_if
-from tillhouse.functions.dates import day_of, month_of, to_the_second
+from tillhouse.functions.columns import computed_once, only_if
+from tillhouse.functions.dates import day_of, instant, month_of, seconds_between
 from tillhouse.functions.keys import folded
 from tillhouse.functions.money import TOTAL, ratio, total
 from tillhouse.operators.joins import lookup
@@ -70,24 +71,25 @@ def largest_duplicate_groups(staged: DataFrame, count: int = 5) -> DataFrame:
 def orphan_keys(
     fact: DataFrame, products: DataFrame, customers: DataFrame, period: Period = DECLARED_PERIOD
 ) -> DataFrame:
-    """The fact's keys that have no dimension row, with the rows and revenue at stake, from one scan."""
-    keys = {"product": F.col("product_key"), "customer": F.col("customer_key"), "date": F.col("date_key")}
-    used = (
-        fact.withColumns(keys)
-        .unpivot(["line_total", "invoice_timestamp"], list(keys), "dimension", "missing_key")
-        .where(F.when(F.col("dimension") == "date", ~period.has_date_key(F.col("missing_key"))).otherwise(True))
-        .groupBy("dimension", "missing_key")
-        .agg(
+    """The fact's keys that have no dimension row, with the rows and revenue at stake."""
+
+    def usage(dimension: str) -> DataFrame:
+        keys = fact.groupBy(F.lit(dimension).alias("dimension"), F.col(f"{dimension}_key").alias("missing_key"))
+        return keys.agg(
             F.count("*").alias("fact_rows"),
             total("line_total").alias("revenue"),
             F.min("invoice_timestamp").alias("first_seen"),
         )
+
+    key = F.col("missing_key")
+    days = usage("date").withColumn("is_known", computed_once(period.has_date_key(key)))
+    return stacked(
+        [
+            usage("product").join(products, key == F.col("product_key"), "left_anti"),
+            usage("customer").join(customers, key == F.col("customer_key"), "left_anti"),
+            days.where("NOT is_known").drop("is_known"),
+        ]
     )
-    known = stacked(
-        table.select(F.lit(name).alias("dimension"), keys[name].alias("missing_key"))
-        for name, table in {"product": products, "customer": customers}.items()
-    )
-    return used.join(known, ["dimension", "missing_key"], "left_anti")
 
 
 def placeholder_rows(customers: DataFrame) -> DataFrame:
@@ -186,7 +188,8 @@ def staging_to_fact(staged: DataFrame) -> DataFrame:
     sold_codes = valid_sales(lines).select("code", F.lit(True).alias("is_sold")).distinct()
     lines = lookup(lines, sold_codes, "code", "left")
 
-    sale = ("code", folded("invoice_no"), to_the_second("invoice_date"), "quantity", "unit_price")
+    second = seconds_between(instant(date.min), F.col("invoice_date"))
+    sale = ("code", folded("invoice_no"), second, "quantity", "unit_price")
     sales = lines.where("is_sold").groupBy("invoice_month").agg(F.count_distinct(*sale).alias("fact_rows"))
     is_buyer = F.bool_or("bought").over(Window.partitionBy("customer_id"))
     months = (
