@@ -45,10 +45,12 @@ DESCRIPTIONS = ["TEA TRAY", " tea tray", "CAFÉ SIGN", "café sign", "", "unknow
 COUNTRIES = ["Norland", "norland", "Ålstad", "Unknown", "N" * 101]
 PRICES = [Decimal(text) for text in ("1.00", "1.00", "1.00", "1.01", "2.50", "0.00")]
 QUANTITIES = [1, 1, 2, 2, -1, -2, 3, 500]
+EXTREME_QUANTITIES = [-(2**31), 0, 2**31 - 1]
+EXTREME_PRICES = [Decimal("99.99"), Decimal("-0.01")]
 BATCHES = {"b1": "SUCCESS", "b2": "SUCCESS", "b3": "FAILED", "b4": "SUCCESS_NO_DATA", "b5": "success", "b6": "SUCCESS"}
-# Cutoffs, month ends, and an hour that daylight saving skips in the tests' time zone.
+# Cutoffs, month ends, the epoch, and an hour that daylight saving skips in the tests' time zone.
 LANDMARKS = ["2009-12-01", "2010-01-01", "2010-03-14 02:30", "2010-03-31", "2010-04-01", "2010-09-02", "2010-12-01"]
-LANDMARKS += ["2011-01-01", "2011-02-01", "2011-03-01"]
+LANDMARKS += ["2011-01-01", "2011-02-01", "2011-03-01", "1970-01-01"]
 OFFSETS = [timedelta(microseconds=step) for step in (0, 0, 0, -1, 1, 59_999_999)]
 OFFSETS += [timedelta(hours=72), timedelta(hours=72, microseconds=1), timedelta(days=7), timedelta(days=14)]
 
@@ -68,7 +70,7 @@ def write_awkward_tables(folder, seed=0):
         "csv_records": _csv_records(draw),
         "staged_lines": staged,
         "fact_lines": _fact_lines(draw, staged),
-        "dim_product": [_product(draw, key, code) for key, code in enumerate([*CODES[1:], " ab02"], start=1)],
+        "dim_product": [_product(draw, key, code) for key, code in enumerate([*CODES[1:], " ab02", "AB03"], start=1)],
         "dim_customer": _customers(draw),
         "customer_edits": _with_repeats(draw, [_edit(draw, number) for number in range(120)]),
         "batch_log": [_log_entry(draw, batch_id, status) for batch_id, status in BATCHES.items()],
@@ -137,7 +139,8 @@ def _csv_records(draw):
 
 def _line_figures(draw):
     """Amounts and flags, which nothing promises to agree with one another."""
-    quantity, price = draw.choice(QUANTITIES), Decimal("99.99") if draw.random() < 0.02 else draw.choice(PRICES)
+    quantity = draw.choice(EXTREME_QUANTITIES if draw.random() < 0.01 else QUANTITIES)
+    price = draw.choice(EXTREME_PRICES if draw.random() < 0.03 else PRICES)
     return {
         "quantity": quantity,
         "unit_price": price,
@@ -204,13 +207,13 @@ def _product(draw, key, code):
 
 
 def _customers(draw):
-    ids = [None, 0, 7, None, *range(8, 32)]
+    ids = [None, 0, 7, None, None, 7, *range(8, 30)]
     return [
         {
             "customer_key": key,
             "customer_id": customer_id,
             "country": "MULTIPLE" if key == 1 else draw.choice([None, *COUNTRIES]),
-            "is_guest": key == 1,
+            "is_guest": key in (1, 5),
             "first_purchase_date": draw.choice([None, date(2009, 1, 1)]),
             "total_revenue": draw.choice([None, *PRICES]),
             "is_active": draw.random() < 0.7,

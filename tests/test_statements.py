@@ -1,6 +1,8 @@
 """Every query against its SQL statement: on the sample tables, on odd rows with cluster plans, and on no rows."""
 
+import math
 import re
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,10 @@ PARTLY_STATED = {
     "fact_incremental_append": ("appended_sales", ["sales_key"]),
     "fact_partition_inventory": ("fact_rows_per_month", ["file_count", "stored_bytes"]),
     "marts_refresh_all": ("refresh_outcomes", ["duration_seconds"]),
+    "customer_kmeans_segments": ("segment_features", ["cluster"]),
+    "churn_prediction": ("churn_outcomes", ["churn_probability"]),
+    "daily_revenue_forecast": ("revenue_after_cutoff", ["forecast_revenue", "lower_bound", "upper_bound"]),
+    "product_demand_forecast": ("units_around_cutoff", ["forecast_units"]),
 }
 STATED = {name: (name, []) for name in QUERIES if name in statement_files()} | PARTLY_STATED
 
@@ -39,9 +45,11 @@ def compare(spark, folder, name):
     result = QUERIES[name](spark, folder)
     assert not UNWANTED_STEPS.search(plan_of(result))
     assert_matches_sql(result.drop(*open_columns), folder, statement(stated_as))
-    for key in (column for column in open_columns if column.endswith("_key")):
-        keys = values(result, key)
-        assert len(set(keys)) == len(keys) and all(value > 0 for value in keys)
+    for column in open_columns:
+        found = values(result, column)
+        assert all(isinstance(value, str) or 0 <= value < math.inf for value in found)
+        if column.endswith("_key"):
+            assert len(set(found) - {0}) == len(found)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
@@ -64,4 +72,9 @@ def test_estimates_and_models_cope_with_awkward_and_empty_tables(request, trial_
     filled, empty = trial_runs[request.node.nodeid].result()
     assert filled.num_rows
     assert empty.schema.types == filled.schema.types
-    assert empty.num_rows == (30 if name == "daily_revenue_forecast" else 0)
+    assert empty.num_rows == 0
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(QUERIES)

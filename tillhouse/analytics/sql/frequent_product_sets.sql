@@ -15,6 +15,7 @@ ones AS (
     FROM threes AS smaller JOIN items ON items.invoice_no = smaller.invoice_no AND items.code > smaller.code
     QUALIFY count(*) OVER (PARTITION BY smaller.codes, items.code) >= greatest(3, items.baskets * 0.002)
 )
-SELECT array_to_string(codes, '|') AS product_set, len(codes)::INT AS set_size, count(*) AS basket_count, count(*) / baskets AS support
+SELECT array_to_string(codes, '|') AS product_set, len(codes)::INT AS set_size, count(*) AS basket_count,
+       count(*) / baskets AS support
 FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours)
 GROUP BY codes, baskets

@@ -1,6 +1,7 @@
 -- The families of stock codes, from the transitive closure of shared descriptions.
 WITH RECURSIVE uses AS (
-    SELECT stock_code, translate(trim(description, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS wording,
+    SELECT stock_code,
+           translate(trim(description, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS wording,
            sum(line_total) AS revenue
     FROM staged_lines
     WHERE is_valid_sale

@@ -7,7 +7,8 @@ SELECT upper(t_invoice_no) AS invoice_no,
        round(price, 2)::DECIMAL(10, 2) AS unit_price,
        customer AS customer_id,
        coalesce(array_to_string(
-           [upper(part[1]) || lower(part[2:]) FOR part IN regexp_extract_all(coalesce(t_country, 'Unknown'), '\pL+|\PL+')],
+           [upper(part[1]) || lower(part[2:])
+            FOR part IN regexp_extract_all(coalesce(t_country, 'Unknown'), '\pL+|\PL+')],
            ''), '') AS country,
        round(units * price, 2)::DECIMAL(18, 2) AS line_total,
        upper(t_invoice_no) LIKE 'C%' AS is_cancellation,

@@ -10,7 +10,8 @@ WITH places AS (
            count(*) FILTER (regexp_full_match(value, '[+-]?\d+(\.\d+)?')) AS numbers,
            count(*) FILTER (lower(value) IN ('true', 'false')) AS booleans
     FROM (
-        SELECT *, regexp_replace(if(is_used, field_values[place], NULL), '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '', 'g') AS value
+        SELECT *, regexp_replace(if(is_used, field_values[place], NULL), '^[\s\v\x{85}\p{Z}]+|[\s\v\x{85}\p{Z}]+$', '',
+                                 'g') AS value
         FROM places
     )
     GROUP BY ALL

@@ -7,7 +7,8 @@ steps(step, rule_name, removed) AS (
            (2, 'quarantine_suspicious_unit_price', (SELECT count(*) FROM judged WHERE verdict = 'suspicious_price')),
            (3, 'quarantine_zero_quantity', (SELECT count(*) FROM judged WHERE verdict = 'zero_quantity')),
            (4, 'quarantine_negative_unit_price', (SELECT count(*) FROM judged WHERE verdict = 'negative_price')),
-           (5, 'remove_exact_duplicates', (SELECT count(*) FROM dated_and_plausible) - (SELECT count(*) FROM distinct_rows)),
+           (5, 'remove_exact_duplicates',
+            (SELECT count(*) FROM dated_and_plausible) - (SELECT count(*) FROM distinct_rows)),
            (6, 'remove_missing_critical', (SELECT count(*) FROM distinct_rows WHERE verdict = 'missing_critical'))
 ), cascaded AS (
     SELECT *, rule_name LIKE 'quarantine%' AS holds,

@@ -8,7 +8,8 @@ SELECT customer_key,
        sum(line_total) AS revenue,
        count(DISTINCT invoice_no) FILTER (invoice_timestamp >= '2010-09-02') AS orders_last_90_days,
        (SELECT count(*) FROM fact_lines AS line
-        WHERE line.customer_key = sales.customer_key AND line.is_return AND line.invoice_timestamp < '2010-12-01') AS return_lines,
+        WHERE line.customer_key = sales.customer_key AND line.is_return AND line.invoice_timestamp < '2010-12-01')
+            AS return_lines,
        customer_key NOT IN (SELECT customer_key FROM sales
                             WHERE invoice_timestamp >= '2010-12-01' AND invoice_timestamp < '2011-03-01') AS churned
 FROM sales

@@ -11,6 +11,7 @@ SELECT batch_id,
             WHEN status <> 'SUCCESS' AND (found_loaded > 0 OR found_quarantined > 0) THEN 'leftover_rows'
             WHEN coalesce(rows_loaded_staging, 0) <> found_loaded OR coalesce(rows_quarantined, 0) <> found_quarantined
                  THEN 'count_mismatch' END AS problem,
-       status, rows_loaded_staging AS logged_loaded, found_loaded, rows_quarantined AS logged_quarantined, found_quarantined
+       status, rows_loaded_staging AS logged_loaded, found_loaded, rows_quarantined AS logged_quarantined,
+       found_quarantined
 FROM batches LEFT JOIN batch_log USING (batch_id)
 WHERE problem IS NOT NULL

@@ -1,10 +1,12 @@
 -- The violations of each configured rule.
 WITH cells AS (
-    SELECT *, CASE WHEN regexp_full_match(trimmed, '[+-]?\d{1,7}(\.\d{1,9})?') THEN trimmed::DECIMAL(16, 9) END AS number
+    SELECT *, CASE WHEN regexp_full_match(trimmed, '[+-]?\d{1,7}(\.\d{1,9})?') THEN trimmed::DECIMAL(16, 9) END
+        AS number
     FROM {{export_cells}}
 ), rules AS (
     SELECT *, column_name IN {{export_columns}}
-              AND (check_kind = 'required' OR check_kind IN ('minimum', 'maximum', 'max_length') AND threshold IS NOT NULL) AS is_usable
+              AND (check_kind = 'required'
+                   OR check_kind IN ('minimum', 'maximum', 'max_length') AND threshold IS NOT NULL) AS is_usable
     FROM quality_rules
 ), broken AS (
     SELECT rule_id, count(*) AS violations

@@ -1,6 +1,7 @@
 -- The customers whose stored orders, revenue or last purchase differ from the fact's valid sales.
 WITH actual AS (
-    SELECT customer_key, count(DISTINCT invoice_no) AS orders, sum(line_total) AS revenue, max(invoice_timestamp) AS latest
+    SELECT customer_key, count(DISTINCT invoice_no) AS orders, sum(line_total) AS revenue,
+           max(invoice_timestamp) AS latest
     FROM fact_lines WHERE is_valid_sale GROUP BY 1
 )
 SELECT customer_key, customer_id,

@@ -1,7 +1,9 @@
 -- Each day's revenue against the last eight of the same weekday.
-WITH days AS (SELECT invoice_timestamp::DATE AS date_value, sum(line_total) AS revenue FROM fact_lines WHERE is_valid_sale GROUP BY 1),
+WITH days AS (SELECT invoice_timestamp::DATE AS date_value, sum(line_total) AS revenue
+              FROM fact_lines WHERE is_valid_sale GROUP BY 1),
 histories AS (
-    SELECT *, list(revenue) OVER (PARTITION BY dayofweek(date_value) ORDER BY date_value ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS history
+    SELECT *, list(revenue) OVER (PARTITION BY dayofweek(date_value) ORDER BY date_value
+                                  ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS history
     FROM days
 )
 SELECT date_value, revenue,

@@ -13,7 +13,8 @@ SELECT column_name,
        count(value) - CASE column_name WHEN 'quantity' THEN (SELECT count(exact_quantity) FROM parsed)
                                        WHEN 'invoice_date' THEN (SELECT count(sold_at) FROM parsed)
                                        WHEN 'unit_price' THEN (SELECT count(exact_price) FROM parsed)
-                                       WHEN 'customer_id' THEN (SELECT count(customer) FROM parsed) END AS unreadable_count,
+                                       WHEN 'customer_id' THEN (SELECT count(customer) FROM parsed) END
+                                           AS unreadable_count,
        count(DISTINCT value) AS distinct_count,
        min(length(value))::INT AS min_length,
        max(length(value))::INT AS max_length,

@@ -9,7 +9,8 @@ SELECT date_trunc('month', invoice_date)::DATE AS invoice_month,
        count(*) AS staged_rows,
        count(*) FILTER (NOT is_sold) AS unsold_product_rows,
        count(*) FILTER (is_sold)
-           - count(DISTINCT (lower(trim(invoice_no, ' ')), code, date_trunc('second', invoice_date), quantity, unit_price))
+           - count(DISTINCT (lower(trim(invoice_no, ' ')), code, date_trunc('second', invoice_date), quantity,
+                             unit_price))
              FILTER (is_sold) AS repeated_rows,
        staged_rows - unsold_product_rows - repeated_rows AS fact_rows,
        count(customer_id) FILTER (is_sold AND NOT is_buyer) AS guest_fallback_rows

@@ -6,5 +6,5 @@ SELECT sales_pk_id,
 FROM {{staged_sales}} AS sale
 JOIN (SELECT lower(trim(stock_code, ' ')) AS code, min(product_key) AS product_key FROM dim_product GROUP BY 1)
      ON code = lower(trim(sale.stock_code, ' '))
-LEFT JOIN dim_customer USING (customer_id)
+LEFT JOIN (SELECT customer_id, min(customer_key) AS customer_key FROM dim_customer GROUP BY 1) USING (customer_id)
 WHERE sales_pk_id NOT IN (SELECT sales_pk_id FROM fact_lines)

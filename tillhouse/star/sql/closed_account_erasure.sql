@@ -7,7 +7,8 @@ SELECT date_trunc('month', invoice_timestamp)::DATE AS sale_month,
        count(*) AS row_count,
        count(*) FILTER (is_closed) AS rows_changed,
        count(*) FILTER (is_closed OR is_guest_purchase) AS guest_rows,
-       count(DISTINCT if(is_closed, (SELECT min(customer_key) FROM dim_customer WHERE is_guest), customer_key)) AS unique_customers,
+       count(DISTINCT if(is_closed, (SELECT min(customer_key) FROM dim_customer WHERE is_guest), customer_key))
+           AS unique_customers,
        sum(line_total) AS revenue
 FROM marked
 GROUP BY 1

@@ -10,4 +10,5 @@ SELECT strftime(day, '%Y%m%d')::INT AS date_key,
        dayname(day) AS day_name,
        week(day)::INT AS week_of_year,
        isodow(day) >= 6 AS is_weekend
-FROM (SELECT unnest(generate_series(min(invoice_date)::DATE, max(invoice_date)::DATE, INTERVAL 1 DAY)) AS day FROM staged_lines)
+FROM (SELECT unnest(generate_series(min(invoice_date)::DATE, max(invoice_date)::DATE, INTERVAL 1 DAY)) AS day
+      FROM staged_lines)

@@ -5,7 +5,8 @@ SELECT stored.customer_id, if(fresh.is_guest, stored.country, fresh.country) AS
        'updated' AS merge_action
 FROM fresh JOIN dim_customer AS stored ON fresh.customer_id IS NOT DISTINCT FROM stored.customer_id
 UNION ALL
-SELECT *, 'inserted' FROM fresh ANTI JOIN dim_customer AS stored ON fresh.customer_id IS NOT DISTINCT FROM stored.customer_id
+SELECT *, 'inserted'
+FROM fresh ANTI JOIN dim_customer AS stored ON fresh.customer_id IS NOT DISTINCT FROM stored.customer_id
 UNION ALL
 SELECT * EXCLUDE (customer_key), 'kept'
 FROM dim_customer AS stored ANTI JOIN fresh ON fresh.customer_id IS NOT DISTINCT FROM stored.customer_id
