@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import bag, running_cases, values
+from tests.helpers import bag, running_cases, sql_rows, values
 from tillhouse.cli.main import main
 from tillhouse.marts.refresh import refresh_marts
 from tillhouse.plans.reports import REPORTS, run_report
 from tillhouse.schemas import EXPORT_HEADERS, INPUT_TABLES
 from tillhouse.sources.catalog import Warehouse
+from tillhouse.sources.inputs import input_path
 
 MONDAY = ["1001,AB01,CAFÉ SIGN,2,3/7/2011 9:30,1.50,7,norland", "1002,AB01,CAFÉ SIGN,1,3/7/2011 9:00,-1,,Norland"]
 TUESDAY = ["1003,CD01,TEA TRAY,4,3/8/2011 9:30,2.00,8.0,Norland"]
@@ -43,6 +44,35 @@ def test_two_days_of_running_a_warehouse(run, warehouse, tmp_path, capsys):
     assert all(Path(line).is_dir() for line in capsys.readouterr().out.splitlines())
 
 
+def test_taking_over_and_maintaining_existing_tables(run, warehouse, small_tables):
+    edits = input_path(small_tables, "customer_edits")
+    steps = [
+        ["adopt", small_tables, "fact_lines", "dim_product", "dim_customer"],
+        ["migrate", "--period", "2010-01:2011-12"],
+        ["edit", edits],
+        ["stream", "customer-edits", edits, "--batch-bytes", 1000],
+        ["upsert", "accounts", edits, "--on", "customer_id", "--newest-by", "edited_at", "edit_id"],
+        ["erase"],
+        ["model", "demand", "--as-of", "2011-02-01"],
+        ["archive", "--live-months", 2],
+        ["compact", "fact_archive"],
+        ["refresh"],
+        ["refresh", "--touched-months"],
+    ]
+    assert [step for step in steps if run(*step) != 0] == []
+    assert values(warehouse.table("mart_monthly_summary").read(), "month") == [1, 2]
+    stored = sum(rows.count() for rows in warehouse.read("fact_lines", "fact_archive", "fact_rejects"))
+    assert [(stored,)] == sql_rows(small_tables, "SELECT count(*) FROM fact_lines")
+
+
+def test_the_other_ways_to_take_in_a_delivery(run, warehouse, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    delivered(folder / "monday.csv", MONDAY)
+    assert [name for name in ("validate", "infer", "land", "watch", "backfill", "restart") if run(name, folder)] == []
+    assert [rows.count() for rows in warehouse.read("raw_invoice_lines", "csv_landing", "staged_lines")] == [2, 2, 1]
+
+
 def test_failures_show_in_the_exit_status(run, tmp_path):
     assert run("status") == 1
     assert run("verify") == 1

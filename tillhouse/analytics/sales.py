@@ -41,8 +41,8 @@ def revenue_in_ranges(fact: DataFrame, ranges: Mapping[str, TimeRange]) -> DataF
 
 def monthly_spread(fact: DataFrame) -> DataFrame:
     """Rows, orders and revenue per month, straight from the fact, with each month's share of the rows."""
-    months = with_month(fact).groupBy("sale_month")
-    months = months.agg(
+    by_month = with_month(fact).groupBy("sale_month")
+    months = by_month.agg(
         F.count("*").alias("transactions"),
         F.count_distinct("invoice_no").alias("order_count"),
         total("line_total").alias("total_revenue"),

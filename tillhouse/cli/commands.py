@@ -55,6 +55,12 @@ def validate(warehouse: Warehouse, args: Namespace) -> None:
         raise CommandFailed(f"Files that lack required columns: {refused}")
 
 
+def infer(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the column names and types that each delivered CSV file would have as a raw table."""
+    columns = csv_records.infer_schemas(read_csv_records(warehouse.spark, args.source), args.encoding)
+    _deliver(columns.orderBy("file_name", "position"), args)
+
+
 def load(warehouse: Warehouse, args: Namespace) -> None:
     """Clean an export into staging as one logged batch."""
     if args.format == "parquet":

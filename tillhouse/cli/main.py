@@ -59,6 +59,7 @@ def _parser() -> ArgumentParser:
     adopt.add_argument("folder", help="holds TABLE.parquet for each table")
     adopt.add_argument("tables", nargs="+", choices=list(INPUT_TABLES), metavar="TABLE")
     command(commands.validate, _csv_source, _rows)
+    command(commands.infer, _csv_source, _rows, _output)
     command(commands.load, _source).add_argument("--mode", choices=list(Mode), default=Mode.FULL)
     command(commands.restart, _source, mode=Mode.INCREMENTAL)
     backfill = command(commands.backfill, _source)

@@ -134,27 +134,34 @@ def country_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
     What adds up is summed per customer before the join, so only the distinct counts join line by line.
     """
     sales, located = valid_sales(fact), customers.dropna(subset="country").select("customer_key", "country")
-    per_customer = sales.groupBy("customer_key").agg(
-        F.count("*").alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("revenue"),
-        F.min("invoice_timestamp").alias("first_order"),
-        F.max("invoice_timestamp").alias("last_order"),
+    sums = (
+        sales.groupBy("customer_key")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("quantity").alias("units"),
+            F.sum("line_total").alias("revenue"),
+            F.min("invoice_timestamp").alias("first_order"),
+            F.max("invoice_timestamp").alias("last_order"),
+        )
+        .join(located, "customer_key")
+        .groupBy("country")
+        .agg(
+            F.count("*").alias("customer_count"),
+            F.sum("units").alias("units_sold"),
+            total("revenue").alias("total_revenue"),
+            divide_to_cents(F.sum("revenue"), F.sum("lines"), AMOUNT).alias("avg_line_value"),
+            divide_to_cents(F.sum("revenue"), F.count("*")).alias("revenue_per_customer"),
+            F.min("first_order").alias("first_order_date"),
+            F.max("last_order").alias("last_order_date"),
+        )
     )
-    sums = per_customer.join(located, "customer_key").groupBy("country")
-    sums = sums.agg(
-        F.count("*").alias("customer_count"),
-        F.sum("units").alias("units_sold"),
-        total("revenue").alias("total_revenue"),
-        divide_to_cents(F.sum("revenue"), F.sum("lines"), AMOUNT).alias("avg_line_value"),
-        divide_to_cents(F.sum("revenue"), F.count("*")).alias("revenue_per_customer"),
-        F.min("first_order").alias("first_order_date"),
-        F.max("last_order").alias("last_order_date"),
-    )
-    counts = with_customer(sales, located, "country").groupBy("country")
-    counts = counts.agg(
-        F.count_distinct("invoice_no").alias("order_count"),
-        F.count_distinct("product_key").alias("unique_products_sold"),
+    counts = (
+        with_customer(sales, located, "country")
+        .groupBy("country")
+        .agg(
+            F.count_distinct("invoice_no").alias("order_count"),
+            F.count_distinct("product_key").alias("unique_products_sold"),
+        )
     )
     figures = ["customer_count", "order_count", *sums.columns[2:], "unique_products_sold"]
     return sums.join(counts, "country").select("country", *figures)
@@ -165,6 +172,7 @@ def category_analysis(fact: DataFrame, products: DataFrame) -> DataFrame:
     return summarize(
         with_product(valid_sales(fact), products, "category_code"),
         ["category_code"],
+        # Products are few, so they are counted along with the sums rather than from another copy of each row.
         product_count=F.count_distinct("product_key"),
         total_units_sold=F.sum("quantity"),
         total_revenue=total("line_total"),

@@ -36,7 +36,7 @@ class Mart:
     def compute(self, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
         """The mart's rows from the warehouse's current tables. ``as_of`` defaults to today."""
         dated = [as_of or utc_now().date()] if self.is_dated else []
-        return self.definition(*(warehouse.table(name).read() for name in self.inputs), *dated)
+        return self.definition(*warehouse.read(*self.inputs), *dated)
 
     def publish(self, warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
         """Replace the stored mart, and return it."""

@@ -118,8 +118,8 @@ def statistics_drift(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
     An upsert overwrites these figures with those of the staged lines alone, so they drift.
     """
-    actual = valid_sales(fact).groupBy("customer_key")
-    actual = actual.agg(
+    by_customer = valid_sales(fact).groupBy("customer_key")
+    actual = by_customer.agg(
         F.count_distinct("invoice_no").alias("actual_orders"),
         total("line_total").alias("actual_revenue"),
         day_of(F.max("invoice_timestamp")).alias("actual_last_purchase"),
@@ -191,6 +191,7 @@ def staging_to_fact(staged: DataFrame) -> DataFrame:
     second = seconds_between(instant(date.min), F.col("invoice_date"))
     sale = ("code", folded("invoice_no"), second, "quantity", "unit_price")
     sales = lines.where("is_sold").groupBy("invoice_month").agg(F.count_distinct(*sale).alias("fact_rows"))
+    # One row per customer and month, so the calendar bounds this window.
     is_buyer = F.bool_or("bought").over(Window.partitionBy("customer_id"))
     months = (
         lines.groupBy("invoice_month", "customer_id")

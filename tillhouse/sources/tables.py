@@ -151,8 +151,8 @@ class Table:
         return self.draft(rows).append(marks)
 
     def rewrite(self, partitions: list, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply an edit that only affects the given partitions. Adopted data has none, and is written whole."""
-        if self.version().adopted:
+        """Apply an edit that only affects the given partitions. Data that has none is written whole."""
+        if self.version().adopted or not self.partitioning:
             self.replace(edit(self.read()))
         elif partitions:
             self.draft(edit(self.read().where(F.col(self.partitioning.name).isin(partitions)))).replace_partitions()

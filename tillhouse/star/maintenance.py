@@ -141,7 +141,7 @@ def _give_to_guest(table: Table, accounts: DataFrame, guest: int | None) -> dict
     """Turn the accounts' rows in a fact table into guest purchases, and return how many each month had."""
     if not table.exists():
         return {}
-    per_customer = table.read().groupBy("sale_month", "customer_key").count()
+    per_customer = with_month(table.read()).groupBy("sale_month", "customer_key").count()
     changed = dict(per_customer.join(accounts, "customer_key").groupBy("sale_month").sum("count").collect())
 
     def as_guest(rows: DataFrame) -> DataFrame:
