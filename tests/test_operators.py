@@ -52,6 +52,15 @@ def test_only_a_table_within_the_size_limit_is_broadcast(spark):
         assert "Broadcast" not in plan_of(lookup(rows, spark.range(100_000).toDF("key"), "key"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_fetch_only_their_part_of_a_large_table(spark, how):
+    rows, table = spark.range(-5, 5).toDF("key"), spark.range(100_000).select(F.col("id").alias("key"), "id")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        found = lookup(rows, table, "key", how)
+        assert "BroadcastHashJoin" in plan_of(found) and "hashpartitioning" not in plan_of(found)
+    assert bag(found) == bag(rows.join(table, "key", how))
+
+
 @pytest.mark.parametrize(("new", "old"), [(50, 40), (50, 50_000), (50_000, 50_000)])
 def test_unseen_rows_are_the_same_whichever_side_is_small(spark, new, old):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def test_replacing_a_month_keeps_the_files_of_the_others(spark, warehouse):
 
     assert values(warehouse.fact.read(), "sales_key") == [1, 3, 9]
     (replaced,), (unused,) = before - set(warehouse.fact.read().inputFiles()), warehouse.fact.unused_folders()
-    assert unused.endswith("sale_month=2010-02-01") and unused in replaced
+    assert unused.endswith("sale_month=2010-02-01") and unused in unquote(replaced)
 
 
 def test_adopted_data_is_added_to_without_being_touched(spark, warehouse, tmp_path):

@@ -36,11 +36,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     A small table is broadcast, so that ``rows`` isn't shuffled at all. The size estimated for a
     filtered or aggregated table is that of its input, so one that looks too large is first
-    computed and measured. If it really is large, the join is a shuffle with the hot keys salted.
-    ``how`` is inner, left, left_semi or left_anti.
+    computed and measured; for few ``rows``, such as a micro-batch, only the part that they need.
+    If it really is large, the join is a shuffle with the hot keys salted. ``how`` is inner, left,
+    left_semi or left_anti.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not fits_broadcast(table):
+        if fits_broadcast(rows):
+            table = table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
         table = materialize(table)
         if not fits_broadcast(table):
             return _salted_join(rows, table, keys, how)

@@ -71,7 +71,7 @@ def upsert_table(table: Table, changes: DataFrame, on: Sequence[str], newest_by:
 def highest_key(key: str, table: Table, *others: Table) -> int:
     """A number that no value of a surrogate key in the tables exceeds; at least zero.
 
-    Callers publish the answer as the table's mark of the key's name. The next search then starts
+    A caller may publish the answer as the table's mark of the key's name. The next search then starts
     from it, so Parquet's statistics skip all older rows.
     """
     known = table.mark(key) or 0
