@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, to show that no result depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",
-        # The jobs are many and tiny, so compiling costs more than running.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
     }
     return build_session(local_settings(8) | settings)

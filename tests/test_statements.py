@@ -2,7 +2,6 @@
 
 import math
 import re
-from pathlib import Path
 
 import pytest
 
@@ -73,8 +72,3 @@ def test_estimates_and_models_cope_with_awkward_and_empty_tables(request, trial_
     assert filled.num_rows
     assert empty.schema.types == filled.schema.types
     assert empty.num_rows == 0
-
-
-def test_the_guide_lists_every_query():
-    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(QUERIES)

@@ -9,7 +9,7 @@ from tillhouse.schemas import CSV_RECORDS, ddl
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.csv_files import read_csv_records
 from tillhouse.sources.csv_records import ENCODING, classify_records, export_rows, rejected_records
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Draft, Table
 
 
 def read_delivery(spark: SparkSession, path: str, as_records: bool = False) -> DataFrame:
@@ -23,15 +23,15 @@ def csv_rejects(warehouse: Warehouse) -> Table:
     return warehouse.table("csv_rejects", columns)
 
 
-def keep_rejects(run: Run, classified: DataFrame) -> DataFrame:
-    """Append the refused ones among classified records to ``csv_rejects``, and return them."""
-    return csv_rejects(run.warehouse).append(rejected_records(classified).withColumns(run.stamps()))
+def draft_rejects(run: Run, classified: DataFrame) -> Draft:
+    """Write the refused ones among classified records for ``csv_rejects``, in few files."""
+    return csv_rejects(run.warehouse).draft(rejected_records(classified).withColumns(run.stamps()).hint("rebalance"))
 
 
 def accept_delivery(warehouse: Warehouse, records: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Keep a delivery's refused records aside, and return the others as export rows with their ``file_name``."""
     classified = classify_records(records, encoding)
-    keep_rejects(start_run(warehouse), classified)
+    draft_rejects(start_run(warehouse), classified).append()
     return export_rows(classified)
 
 
@@ -42,5 +42,8 @@ def load_delivery(
     with logged_run(warehouse) as run:
         classified = classify_records(read_delivery(warehouse.spark, path, as_records), encoding)
         export = export_rows(classified).withColumnRenamed("file_name", "source_file")
-        staged, _ = together(warehouse.spark, lambda: stage(run, export, mode), lambda: keep_rejects(run, classified))
+        staged, rejected = together(
+            warehouse.spark, lambda: stage(run, export, mode), lambda: draft_rejects(run, classified)
+        )
+        rejected.append()
         return staged

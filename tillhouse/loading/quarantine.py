@@ -17,9 +17,12 @@ RECOVERED_FIELDS = ["invoice_no", "stock_code", "invoice_date", "quantity", "cus
 
 
 def draft_quarantine(warehouse: Warehouse, held: DataFrame) -> Draft:
-    """Write stamped ``held_rows`` under ids that the quarantine has not used."""
+    """Write stamped ``held_rows`` under ids that the quarantine has not used.
+
+    They are a thin slice of the export, so they are rebalanced rather than left in a tiny file per scan task.
+    """
     above = highest_key("quarantine_id", warehouse.quarantine)
-    return warehouse.quarantine.draft(with_new_keys(held, "quarantine_id", above))
+    return warehouse.quarantine.draft(with_new_keys(held.hint("rebalance"), "quarantine_id", above))
 
 
 def capture_anomalies(warehouse: Warehouse, export: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ def local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": f"{cores}g",
+        # Batch jobs want throughput rather than short pauses, and generate much code.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": str(512 * 1024),
         "spark.ui.showConsoleProgress": "false",

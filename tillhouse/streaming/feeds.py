@@ -9,7 +9,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.functions.keys import row_digest
 from tillhouse.functions.text import read_timestamp
 from tillhouse.loading import rules
-from tillhouse.loading.deliveries import csv_rejects
+from tillhouse.loading.deliveries import draft_rejects
 from tillhouse.loading.quarantine import draft_quarantine
 from tillhouse.loading.runs import Run
 from tillhouse.operators.concurrency import together
@@ -81,11 +81,11 @@ def watch_drop_folder(
 
     def store(batch: MicroBatch) -> None:
         classified = csv_records.classify_records(batch.rows if as_records else csv_files.join_lines(batch.rows))
-        stamps = Run(warehouse, f"drop_{batch.number:010d}", utc_now()).stamps()
+        run = Run(warehouse, f"drop_{batch.number:010d}", utc_now())
         drafts = together(
             spark,
             lambda: csv_landing(warehouse).draft(csv_records.export_rows(classified)),
-            lambda: csv_rejects(warehouse).draft(csv_records.rejected_records(classified).withColumns(stamps)),
+            lambda: draft_rejects(run, classified),
         )
         batch.append_once(*drafts)
 
