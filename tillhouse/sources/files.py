@@ -36,12 +36,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         unfinished = self._path.suffix(f".{uuid.uuid4().hex}.tmp")
         stream = self._system.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(unfinished, self._path):

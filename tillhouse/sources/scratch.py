@@ -1,7 +1,7 @@
 """Working space on shared storage, for results that must outlive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,7 +14,7 @@ _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application or ``scratch_scope``."""
-    folder = TemporaryFolder(spark, _shared_folder(spark))
+    folder = TemporaryFolder(spark, shared_folder(spark))
     _made_in_scope.get([]).append(folder)
     return folder.path
 
@@ -37,13 +37,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     That cuts its lineage, fixes anything it left to chance, and tells the optimizer its real size.
     """
-    spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, scratch_folder(frame.sparkSession))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the frame that ``compute`` returns, and remove the scratch tables that it made on the way."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        return _stored(compute(), folder)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session without one is given a temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
@@ -52,3 +57,8 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
+
+
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")

@@ -176,7 +176,7 @@ class Table:
         changes |= {"number": base.number + 1, "partitioning": self.partitioning, "marks": base.marks | (marks or {})}
         version = dataclasses.replace(base, **changes)
         location = Location(self.spark, f"{self.path}/versions/{version.number:012d}.json")
-        location.create_text(json.dumps(dataclasses.asdict(version)))
+        location.create(json.dumps(dataclasses.asdict(version)).encode())
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.partitioning:
