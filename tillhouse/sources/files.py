@@ -14,6 +14,11 @@ class Location:
         self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path = path
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out, as libraries other than Hadoop need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
