@@ -1,18 +1,45 @@
 """The corpus operators as ``query(spark, data_dir)``, each over a whole table with its usual parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm import stages, warc
 from tillhouse.llm.corpus import or_empty, read_corpus
 from tillhouse.llm.exact_dedup import comparable, mark_exact_copies
 from tillhouse.llm.mixing import cycling_weights, plan_mixture
+from tillhouse.llm.near_dedup import near_duplicate_classes
+from tillhouse.llm.pii import find_personal_data, train_on_corpus
+from tillhouse.llm.pii_patterns import KINDS
 from tillhouse.llm.quality import assess_quality
 from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.toxicity import score_toxicity
+from tillhouse.sources.scratch import materialize_only, scratch_folder, scratch_scope
 
 SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of the ids found there."""
+    return stages.packed(spark, read_corpus(spark, data_dir, "documents"), data_dir).drop("ids")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with the counts and a digest of those that the patterns found."""
+    docs = read_corpus(spark, data_dir, "documents")
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])))
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    found = find_personal_data(docs, train_on_corpus(docs))
+    return found.select("doc_id", *map(count, KINDS), digest, listed(F.col("spans")).alias("spans"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the rules' weighted vote keeps it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -20,6 +47,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *counts, "base_failed", "kept", "p_good")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out of the fit."""
+    scored = score_toxicity(read_corpus(spark, data_dir, "documents"), stages.toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", stages.held_out().alias("held_out"), "score", predicted)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts whose five-word shingles align with a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_corpus(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts equal but for white space, with a digest by which to audit the grouping."""
     digest = F.sha2(comparable(), 256).alias("text_sha256")
@@ -33,6 +72,22 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mixture(docs, cycling_weights(docs)).usage()
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, make the archives seekable, and describe each page as read back through their indexes."""
+
+    def round_trip() -> DataFrame:
+        seekable = scratch_folder(spark)
+        with scratch_scope():
+            whole_files = f"{scratch_folder(spark)}/archives"
+            warc.write_archives(read_corpus(spark, data_dir, "pages"), whole_files)
+            damaged = warc.normalise_archives(spark, whole_files, seekable).dropna(subset="damage").first()
+        if damaged:
+            raise OSError(f"{damaged.source} is damaged: {damaged.damage}")
+        return warc.resolve_revisits(warc.fetch_records(warc.read_index(spark, seekable)))
+
+    return materialize_only(spark, round_trip)
+
+
 def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of 40 shards with equal numbers of rows, each with the corpus's mixture of sources."""
     content = or_empty().cast("binary")
