@@ -3,11 +3,11 @@
 from collections import Counter, defaultdict
 from itertools import permutations
 
-from tests.helpers import bag, customer_row, fact_row, frame, values
+from tests.helpers import bag, customer_row, export_row, fact_row, frame, values
 from tillhouse.analytics.sales import latest_lines
 from tillhouse.quality import configured, suggestion
 from tillhouse.quality.outliers import price_outliers
-from tillhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_LINES
+from tillhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT, FACT_LINES, INVOICE_EXPORT
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.scratch import materialize
 
@@ -41,13 +41,24 @@ def test_suggested_rules_count_as_they_would_once_configured(spark, sample_table
 def test_the_suggested_dependencies_are_those_that_95_percent_of_rows_obey(spark, small_tables):
     export = read_input(spark, small_tables, "invoice_export")
     rows, expected = export.collect(), Counter()
-    for source, target in (pair for fields in suggestion.RELATED_FIELDS for pair in permutations(fields, 2)):
-        targets = defaultdict(Counter)
+    for source, target in permutations(export.columns, 2):
+        targets, overall = defaultdict(Counter), Counter()
         for row in (row for row in rows if None not in (row[source], row[target])):
             targets[row[source].strip().upper()][row[target].strip().upper()] += 1
+            overall[row[target].strip().upper()] += 1
         checked, agreeing = (sum(pick(seen.values()) for seen in targets.values()) for pick in (sum, max))
-        if source in suggestion.IDENTIFIERS and agreeing >= 0.95 * checked:
+        beats_guessing = 2 * (checked - agreeing) / (checked - len(targets)) < 1 - max(overall.values()) / checked
+        if beats_guessing and agreeing >= 0.95 * checked:
             expected[source, target, checked - agreeing] += 1
 
     found = suggestion.suggest_rules(export).where("check_kind = 'depends_on'")
     assert expected and bag(found, "detail", "column_name", "violations") == expected
+
+
+def test_a_dependency_is_found_between_any_columns_but_not_for_unique_or_constant_ones(spark):
+    rows = [
+        export_row(invoice_no=str(n), stock_code=f"AB{n % 35}", country=f"Land {n % 5}", quantity=str(n % 7))
+        for n in range(2000)
+    ]
+    found = suggestion.suggest_rules(frame(spark, INVOICE_EXPORT, rows)).where("check_kind = 'depends_on'")
+    assert bag(found, "detail", "column_name") == Counter([("stock_code", "country"), ("stock_code", "quantity")])

@@ -7,6 +7,7 @@ make a list if it is among the most popular ones that the customer lacks.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,17 +22,21 @@ from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.scratch import materialize
 from tillhouse.star.views import valid_sales, with_customer
 
-# What makes "who buys A also buys B" a rule.
-MIN_BASKETS = 3
-MIN_LIFT = 5
-MIN_CONFIDENCE = 0.05
 # Baskets added to a rule's denominator, so that rules of rarely sold products stay weak.
 SHRINKAGE = 10
 # The weight of a rule's confidence against the share of customers who buy a product anyway.
 RULE_WEIGHT = 0.3
 
 
-def association_rules(history: DataFrame) -> DataFrame:
+class RuleThresholds(NamedTuple):
+    """The least that makes "who buys A also buys B" a rule."""
+
+    baskets: int = 3
+    lift: float = 5
+    confidence: float = 0.02
+
+
+def association_rules(history: DataFrame, least: RuleThresholds = RuleThresholds()) -> DataFrame:
     """Rules from a ``product_key`` to a ``suggested`` one that shares its invoices, with their ``confidence``."""
     baskets = gather_baskets(history, "invoice_no", "product_key")
     lift = ratio("baskets", "baskets_a") * baskets.count() / F.col("baskets_b")
@@ -44,11 +49,13 @@ def association_rules(history: DataFrame) -> DataFrame:
         )
         for source, target in ("ab", "ba")
     ]
-    rules = frequent_pairs(baskets, MIN_BASKETS).where(lift >= MIN_LIFT).select(F.inline(F.array(*directions)))
-    return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
+    rules = frequent_pairs(baskets, least.baskets).where(lift >= least.lift).select(F.inline(F.array(*directions)))
+    return rules.where(F.col("confidence") >= least.confidence)
 
 
-def recommend(fact: DataFrame, customers: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend(
+    fact: DataFrame, customers: DataFrame, cutoff: date, count: int = 10, least: RuleThresholds = RuleThresholds()
+) -> DataFrame:
     """For each registered customer with sales before the cutoff, the best ``count`` products they didn't buy."""
     earlier = valid_sales(fact).where(F.col("invoice_timestamp") < instant(cutoff))
     history = with_customer(earlier, customers.where(~F.col("is_guest")))
@@ -56,7 +63,7 @@ def recommend(fact: DataFrame, customers: DataFrame, cutoff: date, count: int =
     bought, rules = together(
         fact.sparkSession,
         lambda: materialize(history.select("customer_key", "product_key").distinct()),
-        lambda: materialize(association_rules(history).groupBy("product_key").agg(per_product)),
+        lambda: materialize(association_rules(history, least).groupBy("product_key").agg(per_product)),
     )
     owners = bought.groupBy("customer_key").agg(F.count("*").alias("owned"))
     # One row per product, so the catalogue bounds this window.

@@ -7,9 +7,9 @@ kinds required, minimum, maximum and max_length can be copied into it as they ar
 
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import permutations
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import text
@@ -21,9 +21,6 @@ from tillhouse.schemas import EXPORT_FIELDS
 from tillhouse.sources.scratch import materialize
 
 MEASURES = ("quantity", "unit_price")
-IDENTIFIERS = ("invoice_no", "stock_code", "description", "customer_id")
-# Dependencies are sought among the fields that describe the invoice, and among those that describe the product.
-RELATED_FIELDS = [("invoice_no", "invoice_date", "customer_id", "country"), ("stock_code", "description", "unit_price")]
 
 # Bounds leave out this share of the values at their end.
 TAIL = Fraction(1, 1000)
@@ -40,8 +37,7 @@ def suggest_rules(export: DataFrame, min_confidence: float = 0.95) -> DataFrame:
     """
     counts = materialize(value_counts(export, EXPORT_FIELDS))
     filled = counts.where(F.isnotnull("value"))
-    dependencies = [_dependencies(export, fields) for fields in RELATED_FIELDS]
-    candidates = stacked([_required(counts), _bounds(filled), _formats(filled), *dependencies])
+    candidates = stacked([_required(counts), _bounds(filled), _formats(filled), _dependencies(export, EXPORT_FIELDS)])
     determinant = F.when(F.col("check_kind") == "depends_on", F.col("detail"))
     return candidates.select(
         F.concat_ws(":", "column_name", "check_kind", determinant).alias("rule_id"),
@@ -97,28 +93,37 @@ def _formats(filled: DataFrame) -> DataFrame:
 
 
 def _dependencies(export: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """A row breaks "A determines B" if its B isn't the commonest B among the rows with its A."""
-    candidates = [(source, target) for source, target in permutations(fields, 2) if source in IDENTIFIERS]
-    combinations = export.groupBy(*fields).count().withColumns({name: text.code(name) for name in fields})
-    pairs = F.array(
-        *(
-            F.struct(F.lit(number).alias("candidate"), F.col(source).alias("source"), F.col(target).alias("target"))
-            for number, (source, target) in enumerate(candidates)
-        )
+    """Test "A determines B" for every ordered pair: a row breaks it if its B isn't the commonest for its A.
+
+    A nearly unique A determines everything, and a nearly constant B is determined by everything. So a
+    dependency counts only if rows that repeat an A miss under half as often as guessing the commonest B does.
+    """
+    pairs = list(combinations(fields, 2))
+    rows = export.groupBy(*fields).count().withColumns({name: text.code(name) for name in fields})
+    values = (
+        F.struct(F.lit(number).alias("pair"), F.col(one).alias("one"), F.col(other).alias("other"))
+        for number, (one, other) in enumerate(pairs)
     )
+    # Two values are counted together once, and that count serves both directions.
     per_source = (
-        combinations.select("count", F.inline(pairs))
+        rows.select("count", F.inline(F.array(*values)))
         .dropna()
-        .groupBy("candidate", "source", "target")
+        .groupBy("pair", "one", "other")
         .agg(F.sum("count").alias("count"))
-        .groupBy("candidate", "source")
+        .select("pair", "count", F.posexplode(F.array("one", "other")).alias("side", "source"))
+        .groupBy("pair", "side", "source")
         .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
     )
-    sources, targets = (F.lit(list(names))[F.col("candidate")] for names in zip(*candidates, strict=True))
-    return per_source.groupBy("candidate").agg(
-        targets.alias("column_name"),
+    names = F.lit(list(map(list, pairs)))[F.col("pair")]
+    candidates = per_source.groupBy("pair", "side").agg(
+        names[1 - F.col("side")].alias("column_name"),
         F.lit("depends_on").alias("check_kind"),
-        sources.alias("detail"),
+        names[F.col("side")].alias("detail"),
         F.sum("rows").alias("rows_checked"),
         F.sum(F.col("rows") - F.col("agreeing")).alias("violations"),
+        F.sum(F.col("rows") - 1).alias("repeats"),
+        F.max("rows").alias("commonest_source"),
     )
+    commonest_target = F.sum("commonest_source").over(Window.partitionBy("pair")) - F.col("commonest_source")
+    guessed = candidates.withColumn("guessing_misses", 1 - ratio(commonest_target, "rows_checked"))
+    return guessed.where(2 * ratio("violations", "repeats") < F.col("guessing_misses"))
