@@ -7,10 +7,12 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from tillhouse import schemas
 from tillhouse.sources.catalog import Warehouse
@@ -145,6 +147,24 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect):
+    """Show ``inspect`` the plan of every frame that is written as Parquet during a block."""
+    write = DataFrameWriter.parquet
+
+    def inspected(writer, *arguments, **options):
+        inspect(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", inspected):
+        yield
+
+
+def damage(files):
+    """Made-up damage to some files, so that reading any of them would fail."""
+    assert [path.write_bytes(b"not parquet") for path in files]
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 

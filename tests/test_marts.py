@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, fact_row, fill, frame
+from tests.helpers import bag, fact_row, fill, frame, watching_writes
 from tillhouse.marts import definitions, refresh
 from tillhouse.schemas import FACT_LINES
 
@@ -18,6 +18,14 @@ def test_tiers_include_their_lower_bounds(spark):
     assert list(found.first()) == list(tiers.values())
 
 
+def test_the_six_marts_scan_the_fact_seven_times(warehouse, small_tables):
+    plans = []
+    with watching_writes(plans.append):
+        refresh.publish_marts(warehouse.adopt(small_tables, "fact_lines", "dim_product", "dim_customer"))
+    scans = [step for plan in plans for step in plan.splitlines() if "FileScan" in step]
+    assert sum("is_valid_sale" in scan for scan in scans) == 7
+
+
 def test_a_mart_that_fails_keeps_its_old_version_and_stops_no_other(warehouse):
     fill(warehouse, fact_lines=[fact_row(1, "2010-01-05")])
     old = bag(refresh.MONTHLY.publish(warehouse))

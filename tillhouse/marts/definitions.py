@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
 from tillhouse.functions.columns import only_if
-from tillhouse.functions.money import AMOUNT, PRICE, divide_to_cents, mean_to_cents, total, total_or_zero
+from tillhouse.functions.money import PRICE, divide_to_cents, mean_to_cents, total, total_or_zero
 from tillhouse.operators.aggregates import Distinct, summarize
 from tillhouse.star.views import registered_only, valid_sales, with_customer, with_month, with_product
 
@@ -129,42 +129,20 @@ def daily_trend(fact: DataFrame) -> DataFrame:
 
 
 def country_performance(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Valid sales per customer country. All guests are one customer, under the guest row's country.
-
-    What adds up is summed per customer before the join, so only the distinct counts join line by line.
-    """
-    sales, located = valid_sales(fact), customers.dropna(subset="country").select("customer_key", "country")
-    sums = (
-        sales.groupBy("customer_key")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("units"),
-            F.sum("line_total").alias("revenue"),
-            F.min("invoice_timestamp").alias("first_order"),
-            F.max("invoice_timestamp").alias("last_order"),
-        )
-        .join(located, "customer_key")
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("customer_count"),
-            F.sum("units").alias("units_sold"),
-            total("revenue").alias("total_revenue"),
-            divide_to_cents(F.sum("revenue"), F.sum("lines"), AMOUNT).alias("avg_line_value"),
-            divide_to_cents(F.sum("revenue"), F.count("*")).alias("revenue_per_customer"),
-            F.min("first_order").alias("first_order_date"),
-            F.max("last_order").alias("last_order_date"),
-        )
-    )
-    counts = (
-        with_customer(sales, located, "country")
-        .groupBy("country")
-        .agg(
-            F.count_distinct("invoice_no").alias("order_count"),
-            F.count_distinct("product_key").alias("unique_products_sold"),
-        )
+    """Valid sales per customer country. All guests are one customer, under the guest row's country."""
+    return summarize(
+        with_customer(valid_sales(fact), customers.dropna(subset="country"), "country"),
+        ["country"],
+        customer_count=Distinct("customer_key"),
+        order_count=Distinct("invoice_no"),
+        units_sold=F.sum("quantity"),
+        total_revenue=total("line_total"),
+        avg_line_value=mean_to_cents("line_total"),
+        revenue_per_customer=divide_to_cents(F.sum("line_total"), F.count_distinct("customer_key")),
+        first_order_date=F.min("invoice_timestamp"),
+        last_order_date=F.max("invoice_timestamp"),
+        unique_products_sold=Distinct("product_key"),
     )
-    figures = ["customer_count", "order_count", *sums.columns[2:], "unique_products_sold"]
-    return sums.join(counts, "country").select("country", *figures)
 
 
 def category_analysis(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -172,8 +150,7 @@ def category_analysis(fact: DataFrame, products: DataFrame) -> DataFrame:
     return summarize(
         with_product(valid_sales(fact), products, "category_code"),
         ["category_code"],
-        # Products are few, so they are counted along with the sums rather than from another copy of each row.
-        product_count=F.count_distinct("product_key"),
+        product_count=Distinct("product_key"),
         total_units_sold=F.sum("quantity"),
         total_revenue=total("line_total"),
         avg_price=mean_to_cents("unit_price", PRICE),

@@ -83,6 +83,13 @@ def refresh_marts(warehouse: Warehouse, as_of: date | None = None, marts: Sequen
     return together(warehouse.spark, *(partial(_refresh, warehouse, mart, as_of) for mart in marts))
 
 
+def publish_marts(warehouse: Warehouse, as_of: date | None = None, marts: Sequence[Mart] = MARTS) -> None:
+    """Refresh the marts as a step of a larger job, which must fail if any of them does."""
+    failures = [outcome for outcome in refresh_marts(warehouse, as_of, marts) if outcome.failed]
+    if failures:
+        raise RuntimeError("; ".join(f"{outcome.view_name} {outcome.status}" for outcome in failures))
+
+
 def _refresh(warehouse: Warehouse, mart: Mart, as_of: date | None) -> Outcome:
     started = time.monotonic()
     try:

@@ -17,13 +17,8 @@ class Distinct:
 def summarize(rows: DataFrame, keys: Sequence[str], **figures: Column | Distinct) -> DataFrame:
     """One row per group of the non-null ``keys``, with the figures in the order given.
 
-    To count several distinct columns, Spark copies every row once per column. In a single
-    aggregate each copy would carry a buffer for every sum through the shuffle, so the sums are
-    taken on their own and joined per group. The copies are shuffled by group and value together,
-    which spreads even a group that holds most of the rows over all tasks.
+    The rows are scanned once. Spark copies each once per distinct column and shuffles the copies by
+    group and value together, which spreads even a group that holds most of the rows over all tasks.
     """
-    counted = {name: figure.value for name, figure in figures.items() if isinstance(figure, Distinct)}
-    groups = rows.groupBy(*keys)
-    sums = groups.agg(*(figure.alias(name) for name, figure in figures.items() if name not in counted))
-    counts = groups.agg(*(F.count_distinct(value).alias(name) for name, value in counted.items()))
-    return sums.join(counts, list(keys)).select(*keys, *figures)
+    columns = (F.count_distinct(each.value) if isinstance(each, Distinct) else each for each in figures.values())
+    return rows.groupBy(*keys).agg(*(column.alias(name) for name, column in zip(figures, columns, strict=True)))
