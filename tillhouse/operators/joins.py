@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
 
-# The commonest keys of a sample are spread out. Any other key holds at most about 1/HOT_KEYS of
-# the rows, and is left to adaptive skew handling. The sample decides speed only, never the result.
+# Keys with more than 1/HOT_KEYS of a sample are spread out, so there are fewer than HOT_KEYS of them.
+# Any other is left to adaptive skew handling. The sample decides speed only, never the result.
 HOT_KEYS = 256
 HOT_KEY_SAMPLE = 0.01
 # The room that one digest or id takes in a broadcast.
@@ -74,8 +74,9 @@ def _broadcast_limit(frame: DataFrame) -> int:
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     fingerprint = F.xxhash64(*keys)
     sample = rows.select(fingerprint.alias("fingerprint")).sample(HOT_KEY_SAMPLE, seed=0)
-    commonest = sample.groupBy("fingerprint").count().orderBy(F.desc("count")).take(HOT_KEYS)
-    is_hot = fingerprint.isin([row.fingerprint for row in commonest])
+    # The roll-up's total comes first.
+    counts = sample.rollup("fingerprint").count().orderBy(F.desc("count"), "fingerprint").take(HOT_KEYS)
+    is_hot = fingerprint.isin([key for key, count in counts[1:] if count * HOT_KEYS > counts[0]["count"]])
     salts = F.when(is_hot, shuffle_partitions(rows)).otherwise(1)
     # The input partition as salt also separates identical rows, and is the same when a task is retried.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
