@@ -5,8 +5,9 @@ import re
 
 import pytest
 
-from tests.helpers import assert_matches_sql, plan_of, running_cases, values
+from tests.helpers import assert_matches_sql, plan_of, running_cases, values, watching_writes
 from tillhouse.queries import all_queries
+from tillhouse.sources.scratch import materialize
 from tillhouse.statements import statement, statement_files
 
 QUERIES = all_queries()
@@ -32,6 +33,21 @@ STATED = {name: (name, []) for name in QUERIES if name in statement_files()} | P
 UNWANTED_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
+def refuse_unwanted_steps(plan):
+    assert not UNWANTED_STEPS.search(plan)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_are_checked():
+    with watching_writes(refuse_unwanted_steps):
+        yield
+
+
+def test_the_plan_check_sees_a_cross_join_that_is_only_written(spark):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(2).join(spark.range(3).toDF("other")))
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, cluster, sample_tables, awkward_tables, empty_tables):
     settings = {"sample": (spark, sample_tables), "awkward": (cluster, awkward_tables), "empty": (spark, empty_tables)}
@@ -42,7 +58,7 @@ def comparisons(request, spark, cluster, sample_tables, awkward_tables, empty_ta
 def compare(spark, folder, name):
     stated_as, open_columns = STATED[name]
     result = QUERIES[name](spark, folder)
-    assert not UNWANTED_STEPS.search(plan_of(result))
+    refuse_unwanted_steps(plan_of(result))
     assert_matches_sql(result.drop(*open_columns), folder, statement(stated_as))
     for column in open_columns:
         found = values(result, column)
