@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import bag, running_cases, sql_rows, values
+from tests.helpers import bag, damage, running_cases, sql_rows, values
 from tillhouse.cli.main import main
 from tillhouse.marts.refresh import refresh_marts
 from tillhouse.plans.reports import REPORTS, run_report
@@ -52,6 +52,7 @@ def test_taking_over_and_maintaining_existing_tables(run, warehouse, small_table
         ["edit", edits],
         ["stream", "customer-edits", edits, "--batch-bytes", 1000],
         ["upsert", "accounts", edits, "--on", "customer_id", "--newest-by", "edited_at", "edit_id"],
+        ["upsert", "dim_customer", edits, "--on", "customer_id", "--newest-by", "edited_at", "edit_id"],
         ["erase"],
         ["model", "demand", "--as-of", "2011-02-01"],
         ["archive", "--live-months", 2],
@@ -73,6 +74,23 @@ def test_the_other_ways_to_take_in_a_delivery(run, warehouse, tmp_path):
     assert [rows.count() for rows in warehouse.read("raw_invoice_lines", "csv_landing", "staged_lines")] == [2, 2, 1]
 
 
+def test_iso_dates_load_on_request_and_a_range_reads_only_its_months(run, warehouse, tmp_path, capsys):
+    lines = [f"{month},AB01,TEA TRAY,{month},2011-0{month}-01 09:00,1.25,7,Norland" for month in (5, 6, 7)]
+    assert run("daily", delivered(tmp_path / "summer.csv", lines[1:]), "--date-forms", "shop", "iso") == 0
+    assert run("late", delivered(tmp_path / "again.csv", lines), "--date-forms", "iso") == 0
+    assert run("redate", delivered(tmp_path / "days.csv", ["8,AB01,TEA TRAY,1,8/1/2011,1,7,Norland"])) == 0
+    assert values(warehouse.staging.read(), "invoice_no") == ["5", "6", "7", "8"]
+    assert run("verify") == 0
+    warehouse.dim_date.replace(warehouse.dim_date.read().where("day <> 15"))
+    assert run("verify") == 1
+
+    damage(Path(warehouse.fact.path).glob("data/*/sale_month=2011-06-01/*.parquet"))
+    capsys.readouterr()
+    assert run("revenue", "2011-07-01", "2011-08-01") == 0
+    assert run("sql", "SELECT sum(line_total) FROM fact_lines", "--months", "2011-07:2011-07") == 0
+    assert capsys.readouterr().out.count("8.75") == 2
+
+
 def test_failures_show_in_the_exit_status(run, tmp_path):
     assert run("status") == 1
     assert run("verify") == 1

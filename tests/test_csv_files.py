@@ -7,12 +7,12 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import Doomed, bag, values
+from tests.helpers import Doomed, bag, values, watching_writes
 from tillhouse.loading.deliveries import csv_rejects, load_delivery
 from tillhouse.schemas import EXPORT_HEADERS
 from tillhouse.session import overridden
 from tillhouse.sources.csv_files import read_csv_records
-from tillhouse.sources.csv_records import classify_records, export_rows
+from tillhouse.sources.csv_records import classify_records, export_rows, sift_records
 from tillhouse.streaming.feeds import csv_landing, watch_drop_folder
 
 HEADER = ",".join(EXPORT_HEADERS.values())
@@ -37,7 +37,7 @@ def test_a_file_cut_into_many_splits_survives_a_round_trip(cluster, tmp_path, en
 
     with overridden(cluster, {"spark.sql.files.maxPartitionBytes": "700"}):
         records = read_csv_records(cluster, deliver(tmp_path / "drop", only=content.getvalue()))
-    assert bag(export_rows(classify_records(records)).drop("file_name")) == Counter(map(tuple, rows))
+    assert bag(export_rows(sift_records(records)).drop("file_name")) == Counter(map(tuple, rows))
 
 
 def test_a_load_keeps_each_refused_record_with_its_reason(warehouse, tmp_path):
@@ -64,6 +64,20 @@ def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, tmp_path):
     assert classes == Counter([(1, "header"), (2, "broken"), (3, "good"), (4, "good")])
 
 
+def test_a_stray_quote_costs_one_line_however_far_the_next_quote_is(warehouse, tmp_path):
+    good = [GOOD.replace("1001", str(number)) for number in range(50_000)]
+    quoted = [GOOD.replace("TEA TRAY", text) for text in ('"A, B"', '"TWO\nLINES"')]
+    lines = [HEADER, '1,AB01,"STRAY,2', *good, quoted[0], '2,AB01,"STRAY,2', quoted[1]]
+    plans, many_splits = [], {"spark.sql.files.maxPartitionBytes": "100k"}
+    with overridden(warehouse.spark, many_splits), watching_writes(plans.append):
+        staged = load_delivery(warehouse, deliver(tmp_path / "drop", only="\n".join(lines)))
+
+    assert bag(staged, "description") == {("TEA TRAY",): 50_000, ("A, B",): 1, ("TWO\nLINES",): 1}
+    assert values(csv_rejects(warehouse).read(), "content") == [b'1,AB01,"STRAY,2', b'2,AB01,"STRAY,2']
+    assert bag(warehouse.batch_log.read(), "rows_extracted", "records_rejected") == {(50_002, 2): 1}
+    assert sum("FileScan text" in plan for plan in plans) == 1
+
+
 def test_a_delivery_in_utf_8_keeps_its_characters(warehouse, tmp_path):
     (tmp_path / "drop.csv").write_text(f"{HEADER}\n" + GOOD.replace("TEA TRAY", '"茶\n5 €"'), encoding="utf-8-sig")
     staged = load_delivery(warehouse, str(tmp_path / "drop.csv"), encoding="UTF-8")

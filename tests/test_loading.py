@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import Doomed, Stopped, bag, export_row, fill, frame, staged_row, values, write_table
 from tillhouse.functions.dates import utc_now
-from tillhouse.loading import staging
+from tillhouse.loading import catch_up, staging
 from tillhouse.loading.backfill import backfill_daily_loads
 from tillhouse.loading.landing import land_raw
 from tillhouse.loading.quarantine import capture_anomalies, recover_quarantined
@@ -105,6 +105,46 @@ def test_a_killed_restart_can_be_restarted(warehouse, export_path, tmp_path, fat
     assert values(warehouse.quarantine.read(), "original_invoice_no") == ["1003"]
 
 
+def test_a_killed_load_that_staged_nothing_leaves_one_copy_of_its_records(spark, warehouse, tmp_path):
+    capture_anomalies(warehouse, frame(spark, INVOICE_EXPORT, [export_row(invoice_no="CAPTURED", quantity="0")]))
+    path = write_table(tmp_path, "invoice_export", [export_row(quantity="0")])
+    with pytest.raises(Stopped):
+        staging.load_export(Doomed(warehouse, "batch_log"), path, staging.Mode.INCREMENTAL)
+    staging.remove_leftovers(warehouse)
+    staging.load_export(warehouse, path, staging.Mode.INCREMENTAL)
+
+    assert values(warehouse.quarantine.read(), "original_invoice_no") == ["1001", "CAPTURED"]
+    assert values(warehouse.metrics.read(), "rule_name") == ["quarantine_zero_quantity"]
+
+
+def test_late_lines_are_staged_once_and_leave_the_watermark(spark, warehouse, export_path):
+    staging.load_export(warehouse, export_path)
+    reworded = export_row(invoice_no=" 1001", stock_code="ab01", description="OTHER", customer_id="9")
+    late = [export_row(invoice_no="LATE"), export_row(invoice_no="LATE", description="OTHER")]
+    export = frame(spark, INVOICE_EXPORT, [reworded, *late, export_row(invoice_date="3/3/2011 8:01")])
+
+    assert values(catch_up.stage_late_lines(warehouse, export), "invoice_no") == ["LATE", "LATE"]
+    assert catch_up.stage_late_lines(warehouse, export).count() == 0
+    assert log_entries(warehouse)[1:] == [("SUCCESS", 3, 2, 0), ("SUCCESS", 3, 0, 0)]
+    assert staging.watermark(warehouse.staging.read(), warehouse.batch_log.read()) == datetime(2011, 3, 3, 8)
+
+
+def test_other_date_forms_are_recovered_and_the_rest_is_counted(spark, warehouse):
+    readable = {
+        "2011-07-01": (datetime(2011, 7, 1), "iso"),
+        " 2011-03-13T02:30\n": (datetime(2011, 3, 13, 2, 30), "iso"),
+        "2012-02-29 23:59:59": (datetime(2012, 2, 29, 23, 59, 59), "iso"),
+        "7/02/2011": (datetime(2011, 7, 2), "day_only"),
+    }
+    times = ["T24:00", " 9:00", "t09:00", "T09:00Z", " 09:00:60", " 09:00:00.5", "T", "  09:00"]
+    unreadable = ["2011-02-29", "0000-01-01", "2011-7-1", "13/1/2011", None, *(f"2011-07-01{time}" for time in times)]
+    rows = [export_row(invoice_date=written) for written in ["3/1/2011 9:30", *readable, *unreadable]]
+    export = frame(spark, INVOICE_EXPORT, rows)
+
+    assert bag(catch_up.stage_other_dates(warehouse, export), "invoice_date", "date_form") == Counter(readable.values())
+    assert values(warehouse.metrics.read(), "rows_dropped") == [len(unreadable)]
+
+
 @pytest.mark.parametrize("fatal_table", ["dq_quarantine", "batch_log"])
 def test_a_backfill_loads_each_run_once_however_often_it_starts(spark, warehouse, fatal_table):
     export = frame(spark, INVOICE_EXPORT, EXPORT)

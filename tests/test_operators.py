@@ -144,19 +144,30 @@ def test_new_keys_are_distinct_and_above_the_old_ones(cluster):
     assert found[:10] == list(range(10)) and found[10] > 50 and len(set(found)) == 100
 
 
+def test_new_keys_grow_with_the_rows_and_not_with_the_tasks(cluster):
+    found = values(with_new_keys(cluster.range(3000, numPartitions=300), "key", above=0), "key")
+    assert len(set(found)) == 3000 and 0 < found[0] and found[-1] < 64 * 3000
+
+
 class TestUpsertTable:
     COLUMNS = {"shop": "string", "till": "int", "state": "string", "day": "int"}
 
     def rows(self, spark, *rows):
         return frame(spark, self.COLUMNS, [dict(zip(self.COLUMNS, row, strict=True)) for row in rows])
 
-    def test_nulls_match_in_keys_and_overwrite_values(self, spark, warehouse):
+    def test_nulls_overwrite_values_and_on_request_match_in_keys(self, spark, warehouse):
         table = warehouse.table("tills")
         upsert_table(table, self.rows(spark, ("a", 1, "open", 1), ("a", None, "open", 2)), ["shop", "till"])
         changes = self.rows(spark, ("a", None, None, 0), ("b", 1, "new", 0)).drop("day")
-        merged = upsert_table(table, changes, ["shop", "till"])
+        merged = upsert_table(table, changes, ["shop", "till"], match_nulls=True)
         assert bag(merged) == Counter([("a", 1, "open", 1), ("a", None, None, 2), ("b", 1, "new", None)])
 
+    def test_a_null_key_conflicts_with_nothing(self, spark, warehouse):
+        table = warehouse.table("tills")
+        table.replace(self.rows(spark, ("a", None, "old", 1)))
+        changes = self.rows(spark, ("a", None, "new", 2), ("a", None, "newer", 3))
+        assert values(upsert_table(table, changes, ["shop", "till"]), "state") == ["new", "newer", "old"]
+
     def test_competing_changes_need_an_order(self, spark, warehouse):
         changes = self.rows(spark, ("a", 1, "later", 2), ("a", 1, "sooner", 1))
         with pytest.raises(ValueError, match="same shop"):

@@ -7,8 +7,9 @@ import pytest
 
 from tests.helpers import Doomed, Stopped, bag, customer_row, fact_row, fill, frame, staged_row, values, write_table
 from tillhouse.schemas import CUSTOMER_EDITS, DIM_CUSTOMER, DIM_PRODUCT, FACT_LINES, STAGED_LINES
+from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import read_input
-from tillhouse.star import dimensions, maintenance
+from tillhouse.star import dimensions, erasure, maintenance
 from tillhouse.star.fact import append_new_sales, build_star
 
 GUEST, OPEN, CLOSED = customer_row(1, None), customer_row(2, 7), customer_row(3, 8, is_active=False)
@@ -35,6 +36,25 @@ def test_upserting_customers_again_changes_no_value(spark, warehouse, small_tabl
     assert bag(second, *DIM_CUSTOMER) == bag(first, *DIM_CUSTOMER)
 
 
+def test_a_general_upsert_into_a_dimension_equals_applying_the_edits(spark, warehouse, awkward_tables, tmp_path):
+    edits, newest = read_input(spark, awkward_tables, "customer_edits"), ["edited_at", "edit_id"]
+    other = Warehouse(spark, str(tmp_path / "other")).adopt(awkward_tables, "dim_customer")
+    nameless = bag(other.dim_customer.read().where("customer_id IS NULL"), *DIM_CUSTOMER)
+    warehouse.adopt(awkward_tables, "dim_customer")
+    merged = dimensions.upsert_dimension(warehouse, dimensions.CUSTOMERS, edits, ["customer_id"], newest)
+
+    columns = [*list(DIM_CUSTOMER)[1:], "merge_action"]
+    assert bag(merged, *columns) == bag(dimensions.apply_edits(other, edits), *columns)
+    assert len(set(values(merged, "customer_key")) - {None}) == merged.count()
+    assert nameless and bag(merged.where("customer_id IS NULL"), *DIM_CUSTOMER) == nameless
+
+
+def test_the_guest_matches_no_other_row_without_an_id(spark, warehouse):
+    fill(warehouse, dim_customer=[customer_row(5, None, is_guest=False)])
+    merged = dimensions.upsert_customers(warehouse, frame(spark, STAGED_LINES, []))
+    assert bag(merged, "is_guest", "merge_action") == Counter([(False, "kept"), (True, "inserted")])
+
+
 def test_an_older_edit_that_arrives_later_changes_nothing(spark, warehouse):
     fill(warehouse, dim_customer=[OPEN | {"country": "Norland"}])
     for edit_id, day, country in [(5, 20, None), (9, 10, "Older"), (4, 20, "Lower id")]:
@@ -90,10 +110,10 @@ def test_erasure_reaches_the_archive_and_never_leaves_an_orphan(warehouse):
     maintenance.archive_old_months(warehouse)
     june = [name for name in warehouse.fact.read().inputFiles() if "2011-06" in name]
     with pytest.raises(Stopped):
-        maintenance.erase_closed_accounts(Doomed(warehouse, "fact_archive"))
+        erasure.erase_closed_accounts(Doomed(warehouse, "fact_archive"))
     assert values(warehouse.dim_customer.read(), "customer_key") == [1, 2, 3]
 
-    maintenance.erase_closed_accounts(warehouse)
+    erasure.erase_closed_accounts(warehouse)
     stored = warehouse.fact.read().unionByName(warehouse.fact_archive.read())
     assert bag(stored, "customer_key", "is_guest_purchase") == {(1, True): 2, (2, False): 1}
     assert values(warehouse.dim_customer.read(), "customer_key") == [1, 2]

@@ -2,12 +2,29 @@
 
 from collections import Counter
 from collections.abc import Callable
+from datetime import datetime
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import Doomed, assert_matches_sql, bag, running_cases, sql_rows, values
+from tests.helpers import (
+    Doomed,
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    customer_row,
+    damage,
+    export_row,
+    fact_row,
+    fill,
+    running_cases,
+    sql_rows,
+    staged_row,
+    values,
+    write_table,
+)
 from tillhouse.plans.reports import run_report
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.sources.catalog import Warehouse
@@ -118,3 +135,47 @@ def test_streamed_edits_keep_the_customer_keys(finished, awkward_tables, name):
     old_keys = Counter(sql_rows(awkward_tables, "SELECT customer_key, customer_id FROM dim_customer"))
     assert old_keys < bag(customers, "customer_key", "customer_id")
     assert max(bag(customers, "customer_key").values()) == 1
+
+
+def feed(job, warehouse, folder, source, rows):
+    """Deliver the rows as one more file, and let the stream work it off."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(INPUT_TABLES[source], rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    job(warehouse, watch_parquet(warehouse.spark, str(folder), INPUT_TABLES[source])).awaitTermination()
+
+
+def rows_ever_written(table):
+    return sum(pq.read_metadata(path).num_rows for path in Path(table.path).rglob("*.parquet"))
+
+
+def test_a_staging_batch_reads_no_staged_line_and_only_its_own_months(warehouse, tmp_path):
+    january, march, late = (export_row(invoice_date=f"{month}/1/2011 9:00") for month in (1, 3, 2))
+    feed(feeds.feed_staging, warehouse, tmp_path / "arrivals", "invoice_export", [january, march])
+    damage(Path(warehouse.staging.path).rglob("*.parquet"))
+    damage(Path(warehouse.root).rglob("month_start=2011-01-01/*.parquet"))
+    feed(feeds.feed_staging, warehouse, tmp_path / "arrivals", "invoice_export", [march, late, late])
+    assert bag(warehouse.batch_log.read(), "rows_extracted", "rows_loaded_staging") == Counter([(2, 2), (3, 1)])
+
+
+def test_a_fact_batch_reads_only_its_own_months_of_an_adopted_fact(warehouse, tmp_path):
+    write_table(tmp_path, "fact_lines", [fact_row(1, "2010-01-05")])
+    fill(warehouse.adopt(tmp_path, "fact_lines"), dim_product=[{"product_key": 1, "stock_code": "AB01"}])
+    sale, late = staged_row("A", "2011-03-01"), staged_row("LATE", "2010-02-01")
+    feed(feeds.feed_fact, warehouse, tmp_path / "arrivals", "staged_lines", [sale])
+    damage(Path(warehouse.fact.path).rglob("sale_month=2010-01-01/*.parquet"))
+    feed(feeds.feed_fact, warehouse, tmp_path / "arrivals", "staged_lines", [sale, late, late])
+    assert values(warehouse.fact.read().where("sale_month > '2010-01-01'"), "invoice_no") == ["A", "LATE"]
+
+
+def test_a_batch_of_a_hundred_customers_writes_a_hundred_rows(warehouse, tmp_path):
+    fill(warehouse, dim_customer=[customer_row(key, key) for key in range(2000)])
+    for month, customers in ((1, 2000), (2, 100)):
+        sales = [fact_row(month * 10_000 + key, datetime(2011, month, 1), customer_key=key) for key in range(customers)]
+        feed(live.track_customer_tiers, warehouse, tmp_path / "sales", "fact_lines", sales)
+    edit = {"country": "Norland", "is_active": True, "edited_at": datetime(2011, 3, 1)}
+    edits = [edit | {"edit_id": key, "customer_id": key} for key in range(1950, 2050)]
+    feed(feeds.feed_customer_edits, warehouse, tmp_path / "edits", "customer_edits", edits)
+
+    assert rows_ever_written(live.customer_tiers(warehouse)) == rows_ever_written(warehouse.dim_customer) == 2100
+    assert bag(live.customer_tiers(warehouse).read(), "total_orders") == {(1,): 1900, (2,): 100}
+    assert bag(warehouse.dim_customer.read(), "country") == {(None,): 1950, ("Norland",): 100}

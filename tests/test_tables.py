@@ -15,6 +15,7 @@ from tests.helpers import bag, fact_row, fill, frame, values, write_table
 from tillhouse.analytics.sales import TimeRange, revenue_in_ranges
 from tillhouse.operators.concurrency import together
 from tillhouse.schemas import FACT_LINES
+from tillhouse.sources import keyed
 from tillhouse.sources.cache import cached
 from tillhouse.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -75,6 +76,22 @@ def test_adopted_data_is_added_to_without_being_touched(spark, warehouse, tmp_pa
     assert source.read_bytes() == original
 
 
+@pytest.mark.parametrize(("size", "patches_left"), [(4, 1), (100, 2)])
+def test_patches_are_merged_with_each_other_or_into_a_small_table(spark, warehouse, monkeypatch, size, patches_left):
+    def customers(first, end, orders):
+        return spark.range(first, end).toDF("customer_key").withColumn("total_orders", F.lit(orders))
+
+    monkeypatch.setattr(keyed, "MAX_PATCHES", 2)
+    table = warehouse.dim_customer
+    table.replace(customers(0, size, 0))
+    for orders, first in ((9, -1), (8, 0), (7, 1)):
+        table.patch(customers(first, first + 2, orders))
+
+    assert bag(table.read(), "total_orders") == {(9,): 1, (8,): 1, (7,): 2, (0,): size - 3}
+    assert len(table.version().patches) == patches_left
+    assert not any(folder in unquote(name) for folder in table.unused_folders() for name in table.read().inputFiles())
+
+
 def test_time_ranges_read_only_their_months(warehouse):
     fill(warehouse, fact_lines=SALES)
     # Made-up damage to February's file, so that reading it would fail.

@@ -6,20 +6,22 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.loading import deliveries, landing, quarantine, staging
+from tillhouse.analytics.sales import TimeRange, revenue_in_ranges
 from tillhouse.loading import backfill as daily_runs
+from tillhouse.loading import catch_up, deliveries, landing, quarantine, staging
 from tillhouse.marts.refresh import refresh_marts, refresh_touched_months
 from tillhouse.operators.merge import upsert_table
 from tillhouse.plans import build as builds
 from tillhouse.plans.reports import MODELS, run_report
-from tillhouse.quality import integrity, verification
+from tillhouse.quality import audit, integrity, verification
 from tillhouse.schemas import INPUT_TABLES
 from tillhouse.sources import csv_records
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.csv_files import read_csv_records
 from tillhouse.sources.scratch import materialize
-from tillhouse.star import dimensions, maintenance
+from tillhouse.star import dimensions, erasure, maintenance
 from tillhouse.streaming import feeds, live
 from tillhouse.streaming.runtime import watch_parquet
 
@@ -64,9 +66,10 @@ def infer(warehouse: Warehouse, args: Namespace) -> None:
 def load(warehouse: Warehouse, args: Namespace) -> None:
     """Clean an export into staging as one logged batch."""
     if args.format == "parquet":
-        staging.load_export(warehouse, args.source, args.mode)
+        staging.load_export(warehouse, args.source, args.mode, args.date_forms)
     else:
-        deliveries.load_delivery(warehouse, args.source, args.mode, args.format == "records", args.encoding)
+        as_records = args.format == "records"
+        deliveries.load_delivery(warehouse, args.source, args.mode, as_records, args.encoding, args.date_forms)
 
 
 def restart(warehouse: Warehouse, args: Namespace) -> None:
@@ -77,7 +80,17 @@ def restart(warehouse: Warehouse, args: Namespace) -> None:
 
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Load an export as one logged batch per daily run."""
-    daily_runs.backfill_daily_loads(warehouse, _export(warehouse, args), args.source, args.hour)
+    daily_runs.backfill_daily_loads(warehouse, _export(warehouse, args), args.source, args.hour, args.date_forms)
+
+
+def late(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage an export's back-dated lines that the warehouse has never held."""
+    catch_up.stage_late_lines(warehouse, _export(warehouse, args), args.source, args.date_forms)
+
+
+def redate(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage the rows that a load of this export dropped only for the form of their dates."""
+    catch_up.stage_other_dates(warehouse, _export(warehouse, args), args.source, args.date_forms)
 
 
 def land(warehouse: Warehouse, args: Namespace) -> None:
@@ -106,6 +119,11 @@ def update(warehouse: Warehouse, args: Namespace) -> None:
     log.info("Appended %d sales", builds.update(warehouse, args.as_of).count())
 
 
+def daily(warehouse: Warehouse, args: Namespace) -> None:
+    """Load an export's new rows, merge them into the star schema, and refresh the marts."""
+    log.info("Appended %d sales", builds.daily_run(warehouse, partial(load, args=args), args.as_of).count())
+
+
 def edit(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a Parquet table of account edits into the customer dimension."""
     dimensions.apply_edits(warehouse, warehouse.spark.read.parquet(args.edits)).groupBy("merge_action").count().show()
@@ -113,7 +131,13 @@ def edit(warehouse: Warehouse, args: Namespace) -> None:
 
 def upsert(warehouse: Warehouse, args: Namespace) -> None:
     """Merge a Parquet table of changes into any table, on the given conflict columns."""
-    upsert_table(warehouse.table(args.table), warehouse.spark.read.parquet(args.changes), args.on, args.newest_by)
+    changes = warehouse.spark.read.parquet(args.changes)
+    if args.table not in dimensions.DIMENSIONS:
+        upsert_table(warehouse.table(args.table), changes, args.on, args.newest_by, args.match_nulls)
+    elif args.match_nulls:
+        raise CommandFailed("A null names no row of a dimension, so --match-nulls doesn't apply")
+    else:
+        dimensions.upsert_dimension(warehouse, dimensions.DIMENSIONS[args.table], changes, args.on, args.newest_by)
 
 
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
@@ -128,11 +152,14 @@ def refresh(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def verify(warehouse: Warehouse, args: Namespace) -> None:
-    """Run all integrity checks, and fail unless every one passes."""
+    """Run all integrity checks and audit the stored dimensions, and fail unless every one passes."""
     checks = verification.verify(warehouse, args.period)
     for check in checks:
         log.info("%s: %s violations", check.check_name, check.violations)
-    _fail_on("Checks failed", [check.check_name for check in checks if not check.passed])
+    audits = audit.audit_dimensions(*warehouse.read(*builds.STAR_TABLES)).collect()
+    for row in audits:
+        log.info("%s", row.asDict())
+    _fail_on("Checks failed", [outcome[0] for outcome in (*checks, *audits) if not outcome.passed])
 
 
 def duplicates(warehouse: Warehouse, args: Namespace) -> None:
@@ -155,6 +182,12 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(run_report(warehouse, args.name, args.as_of, args.reuse), args)
 
 
+def revenue(warehouse: Warehouse, args: Namespace) -> None:
+    """Count the lines and revenue from one time up to another, reading only those months of the fact."""
+    name = f"{args.start} to {args.end}"
+    _deliver(revenue_in_ranges(warehouse.fact.read(), {name: TimeRange(args.start, args.end, args.include_end)}), args)
+
+
 def model(warehouse: Warehouse, args: Namespace) -> None:
     """Fit and store a model, and show what it says."""
     _deliver(MODELS[args.name](warehouse, args.as_of), args)
@@ -163,6 +196,9 @@ def model(warehouse: Warehouse, args: Namespace) -> None:
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run a Spark SQL query over the published tables."""
     warehouse.register_views()
+    if args.months:
+        for name in ("fact_lines", "fact_archive"):
+            warehouse.table(name).read().where(args.months.has_day(F.col("sale_month"))).createOrReplaceTempView(name)
     _deliver(warehouse.spark.sql(args.query), args)
 
 
@@ -177,8 +213,13 @@ def archive(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def erase(warehouse: Warehouse, args: Namespace) -> None:
-    """Erase closed accounts from the star schema, keeping their sales as guest sales."""
-    maintenance.erase_closed_accounts(warehouse).groupBy().sum("rows_changed").show()
+    """Erase closed accounts from the warehouse, keeping their sales as guest sales."""
+    erasure.erase_closed_accounts(warehouse, args.as_of).groupBy().sum("rows_changed").show()
+
+
+def upkeep(warehouse: Warehouse, args: Namespace) -> None:
+    """Migrate, archive, erase, update and archive again, and show where each month's sales are."""
+    _deliver(builds.upkeep(warehouse, args.as_of, args.period, args.live_months).orderBy("sale_month"), args)
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
@@ -188,7 +229,7 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 
 def unused(warehouse: Warehouse, args: Namespace) -> None:
     """List the data folders that no table's current version uses."""
-    for name in warehouse.table_names():
+    for name in warehouse.table_names(with_bookkeeping=True):
         for folder in warehouse.table(name).unused_folders():
             print(folder)
 

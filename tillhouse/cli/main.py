@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from tillhouse.cli import commands
 from tillhouse.functions.dates import utc_now
+from tillhouse.functions.text import DATE_FORMS, SHOP_DATES
 from tillhouse.loading.backfill import DAILY_RUN_HOUR
+from tillhouse.loading.catch_up import OTHER_DATES
 from tillhouse.loading.staging import Mode
 from tillhouse.plans.reports import MODELS, REPORTS
 from tillhouse.schemas import INPUT_TABLES
@@ -64,18 +66,22 @@ def _parser() -> ArgumentParser:
     command(commands.restart, _source, mode=Mode.INCREMENTAL)
     backfill = command(commands.backfill, _source)
     backfill.add_argument("--hour", type=int, choices=range(24), default=DAILY_RUN_HOUR, metavar="HOUR")
+    command(commands.late, _source)
+    command(commands.redate, _source).set_defaults(date_forms=OTHER_DATES)
     command(commands.land, _source)
     command(commands.recover)
 
     command(commands.build, _source, _as_of, _period, mode=Mode.FULL)
     command(commands.rebuild, _as_of)
     command(commands.update, _as_of)
+    command(commands.daily, _source, _as_of, mode=Mode.INCREMENTAL)
     command(commands.edit).add_argument("edits")
     upsert = command(commands.upsert)
     upsert.add_argument("table")
     upsert.add_argument("changes")
     upsert.add_argument("--on", nargs="+", required=True, metavar="COLUMN", help="the conflict columns")
     upsert.add_argument("--newest-by", nargs="+", default=(), metavar="COLUMN", help="orders the changes to one key")
+    upsert.add_argument("--match-nulls", action="store_true", help="let a null conflict column match another null")
     command(commands.refresh, _as_of).add_argument("--touched-months", action="store_true")
 
     command(commands.verify, _period)
@@ -85,11 +91,18 @@ def _parser() -> ArgumentParser:
     _choice_of_job(report, {name: found.compute for name, found in REPORTS.items()})
     report.add_argument("--reuse", action="store_true", help="store the result, and reuse it until its tables change")
     _choice_of_job(command(commands.model, _as_of, _rows, _output), MODELS)
-    command(commands.sql, _rows, _output).add_argument("query")
+    revenue = command(commands.revenue, _rows, _output)
+    revenue.add_argument("start", type=datetime.fromisoformat, help="a day or time such as 2011-01-01")
+    revenue.add_argument("end", type=datetime.fromisoformat)
+    revenue.add_argument("--include-end", action="store_true")
+    sql = command(commands.sql, _rows, _output)
+    sql.add_argument("query")
+    sql.add_argument("--months", type=Period.parse, help="read only these months of the fact, as YYYY-MM:YYYY-MM")
 
     command(commands.migrate, _period)
-    command(commands.archive).add_argument("--live-months", type=int, default=LIVE_MONTHS)
-    command(commands.erase)
+    command(commands.archive, _live_months)
+    command(commands.erase, _as_of)
+    command(commands.upkeep, _as_of, _period, _live_months, _rows, _output)
     command(commands.compact).add_argument("table")
     command(commands.unused)
 
@@ -113,6 +126,8 @@ def _csv_source(parser: ArgumentParser) -> None:
 def _source(parser: ArgumentParser) -> None:
     _csv_source(parser)
     parser.add_argument("--format", choices=["csv", "parquet", "records"], default="csv", help="default: csv")
+    forms = "shop is M/D/YYYY H:MM, iso YYYY-MM-DD with or without a time, day_only M/D/YYYY"
+    parser.add_argument("--date-forms", nargs="+", choices=list(DATE_FORMS), default=SHOP_DATES, help=forms)
 
 
 def _as_of(parser: ArgumentParser) -> None:
@@ -121,11 +136,11 @@ def _as_of(parser: ArgumentParser) -> None:
 
 
 def _period(parser: ArgumentParser) -> None:
-    def months(text: str) -> Period:
-        first, last = (datetime.strptime(month, "%Y-%m").date() for month in text.split(":"))
-        return Period(first, last)
+    parser.add_argument("--period", type=Period.parse, default=DECLARED_PERIOD, help="declared months, YYYY-MM:YYYY-MM")
 
-    parser.add_argument("--period", type=months, default=DECLARED_PERIOD, help="declared months, as YYYY-MM:YYYY-MM")
+
+def _live_months(parser: ArgumentParser) -> None:
+    parser.add_argument("--live-months", type=int, default=LIVE_MONTHS)
 
 
 def _rows(parser: ArgumentParser) -> None:

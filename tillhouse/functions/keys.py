@@ -25,9 +25,14 @@ def product_identity() -> Column:
     return _digest(folded("stock_code"), F.lit(SOURCE_SYSTEM))
 
 
+def account_name() -> Column:
+    """A customer row's id as text, or GUEST for the guest. Null for any other row without an id."""
+    return F.coalesce(F.col("customer_id").cast("string"), F.when(F.col("is_guest"), "GUEST"))
+
+
 def customer_identity() -> Column:
-    """The ``customer_pk_id`` of a row with a ``customer_id``, which is null for the guest."""
-    return _digest(F.coalesce(F.col("customer_id").cast("string"), F.lit("GUEST")), F.lit(SOURCE_SYSTEM))
+    """The ``customer_pk_id`` of a row with ``customer_id`` and ``is_guest``."""
+    return _digest(F.coalesce(account_name(), F.lit("NULL")), F.lit(SOURCE_SYSTEM))
 
 
 def sale_identity() -> Column:

@@ -6,6 +6,7 @@ Nearly all values are already tidy, so each function tests for that first and sk
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ NUMBER_FORM = r"[+-]?[0-9]{1,7}(?:\.[0-9]{1,9})?"
 CUSTOMER_FORM = r"[0-9]{1,18}(?:\.0)?"
 DATE_FORM = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}:[0-9]{2})"
 
+# The forms in which a load can be told to read dates, each with the order that makes its fields ISO.
+DATE_FORMS = {
+    "shop": (DATE_FORM, "$3-$1-$2 $4"),
+    "iso": (r"((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?)", "$1"),
+    "day_only": (r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})", "$3-$1-$2"),
+}
+SHOP_DATES = ("shop",)
+
 
 def padded(form: str) -> str:
     """A regular expression for a whole text that is ``form`` with optional white space around it."""
@@ -78,14 +87,20 @@ def read_customer_id(text: Column | str) -> Column:
     return F.substring_index(_in_form(text, CUSTOMER_FORM), ".", 1).cast("bigint")
 
 
-def read_timestamp(text: Column | str) -> Column:
-    """A ``M/D/YYYY H:MM`` text as a timestamp without zone; null unless it names a real day and time.
+def read_timestamp(text: Column | str, forms: Sequence[str] = SHOP_DATES) -> Column:
+    """A text in one of the ``DATE_FORMS`` as a timestamp without zone; null unless it names a real day and time.
 
-    The fields are put in ISO order and cast, which no session time zone can shift. Any other
-    text matches the second alternative, leaves the fields empty and so fails the cast.
+    The shop's own form is ``M/D/YYYY H:MM``. The fields are put in ISO order and cast, which no session
+    time zone can shift. Any other text matches the second alternative, leaves them empty and so fails the cast.
     """
-    iso = F.regexp_replace(text, rf"{padded(DATE_FORM)}|\A(?s:.*)", "$3-$1-$2 $4")
-    return iso.try_cast("timestamp_ntz")
+    as_iso = (F.regexp_replace(text, rf"{padded(form)}|\A(?s:.*)", order) for form, order in map(DATE_FORMS.get, forms))
+    return F.coalesce(*(iso.try_cast("timestamp_ntz") for iso in as_iso))
+
+
+def date_form_of(text: Column | str, forms: Sequence[str]) -> Column:
+    """Which of the forms a readable date is written in."""
+    *tested, last = forms
+    return F.coalesce(*(F.when(read_timestamp(text, [form]).isNotNull(), form) for form in tested), F.lit(last))
 
 
 def _in_form(text: Column | str, form: str) -> Column:

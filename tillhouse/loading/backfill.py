@@ -1,5 +1,6 @@
 """Catching up on a daily load: every missed run is its own batch, but all are loaded in one pass."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import computed_once
 from tillhouse.functions.dates import date_key, day_of, instant, utc_now
-from tillhouse.functions.text import read_timestamp
+from tillhouse.functions.text import SHOP_DATES, read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.quarantine import draft_quarantine
 from tillhouse.loading.runs import SUCCESS, SUCCESS_NO_DATA, batches_with_status, discard_batches
@@ -21,7 +22,11 @@ DAILY_RUN_HOUR = 8
 
 
 def backfill_daily_loads(
-    warehouse: Warehouse, export: DataFrame, source_file: str | None = None, hour: int = DAILY_RUN_HOUR
+    warehouse: Warehouse,
+    export: DataFrame,
+    source_file: str | None = None,
+    hour: int = DAILY_RUN_HOUR,
+    date_forms: Sequence[str] = SHOP_DATES,
 ) -> DataFrame:
     """Stage each export row under the first daily run after its invoice time, and return the new log rows.
 
@@ -37,14 +42,15 @@ def backfill_daily_loads(
         batch_id = F.concat(F.lpad(date_key(run_day), 8, "0"), F.lit(run_time))
         return lookup(rows.withColumn("batch_id", computed_once(batch_id)), finished, "batch_id", "left_anti")
 
-    lines = pending(rules.passed_lines(rules.assess(rules.collapse_copies(export))), _run_day(hour))
+    lines = pending(rules.passed_lines(rules.assess(rules.collapse_copies(export), date_forms)), _run_day(hour))
     lines = lines.withColumns({"loaded_at": instant(started), "source_file": F.lit(source_file)})
-    held = pending(rules.held_rows(rules.assess(export)), _run_day(hour)).withColumn("quarantined_at", instant(started))
+    held = pending(rules.held_rows(rules.assess(export, date_forms)), _run_day(hour))
+    held = held.withColumn("quarantined_at", instant(started))
     staged, quarantined, runs = together(
         warehouse.spark,
         lambda: warehouse.staging.draft(lines),
         lambda: draft_quarantine(warehouse, held),
-        lambda: pending(_rows_per_run(export, hour), F.col("date_value")),
+        lambda: pending(_rows_per_run(export, hour, date_forms), F.col("date_value")),
     )
 
     logged = warehouse.batch_log.draft(_log_entries(runs, staged.read(), quarantined.read(), started))
@@ -59,9 +65,9 @@ def _run_day(hour: int) -> Column:
     return F.date_add(day_of(F.col("sold_at") - timedelta(hours=hour)), 1)
 
 
-def _rows_per_run(export: DataFrame, hour: int) -> DataFrame:
+def _rows_per_run(export: DataFrame, hour: int, date_forms: Sequence[str]) -> DataFrame:
     """The ``rows_extracted`` on every day from the first run that has rows to the last."""
-    dates = export.groupBy("invoice_date").count().withColumn("sold_at", read_timestamp("invoice_date"))
+    dates = export.groupBy("invoice_date").count().withColumn("sold_at", read_timestamp("invoice_date", date_forms))
     days = materialize(dates.groupBy(_run_day(hour).alias("date_value")).agg(F.sum("count").alias("rows_extracted")))
     return every_day(days, F.col("date_value")).join(days, "date_value", "left")
 

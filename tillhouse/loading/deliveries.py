@@ -1,16 +1,22 @@
 """Loading delivered CSV files, and keeping what can't be read."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.text import SHOP_DATES
 from tillhouse.loading.runs import Run, logged_run, start_run
 from tillhouse.loading.staging import Mode, stage
-from tillhouse.operators.concurrency import together
 from tillhouse.schemas import CSV_RECORDS, ddl
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.csv_files import read_csv_records
-from tillhouse.sources.csv_records import ENCODING, classify_records, export_rows, rejected_records
+from tillhouse.sources.csv_records import ENCODING, export_rows, rejected_records, sift_records
+from tillhouse.sources.scratch import persisted
 from tillhouse.sources.tables import Draft, Table
 
+log = logging.getLogger(__name__)
+
 
 def read_delivery(spark: SparkSession, path: str, as_records: bool = False) -> DataFrame:
     """The records of the CSV files at ``path`` or, with ``as_records``, of a Parquet table of records."""
@@ -19,31 +25,36 @@ def read_delivery(spark: SparkSession, path: str, as_records: bool = False) -> D
 
 def csv_rejects(warehouse: Warehouse) -> Table:
     """Refused files and records, byte for byte, with the reason."""
-    columns = {**CSV_RECORDS, "reason": "string", "batch_id": "string", "loaded_at": "timestamp_ntz"}
-    return warehouse.table("csv_rejects", columns)
+    return warehouse.table("csv_rejects")
 
 
-def draft_rejects(run: Run, classified: DataFrame) -> Draft:
-    """Write the refused ones among classified records for ``csv_rejects``, in few files."""
-    return csv_rejects(run.warehouse).draft(rejected_records(classified).withColumns(run.stamps()).hint("rebalance"))
+def draft_rejects(run: Run, sifted: DataFrame) -> Draft:
+    """Write the refused ones among sifted records for ``csv_rejects``, in few files."""
+    return csv_rejects(run.warehouse).draft(rejected_records(sifted).withColumns(run.stamps()).hint("rebalance"))
 
 
 def accept_delivery(warehouse: Warehouse, records: DataFrame, encoding: str = ENCODING) -> DataFrame:
     """Keep a delivery's refused records aside, and return the others as export rows with their ``file_name``."""
-    classified = classify_records(records, encoding)
-    draft_rejects(start_run(warehouse), classified).append()
-    return export_rows(classified)
+    sifted = sift_records(records, encoding)
+    draft_rejects(start_run(warehouse), sifted).append()
+    return export_rows(sifted)
 
 
 def load_delivery(
-    warehouse: Warehouse, path: str, mode: Mode = Mode.FULL, as_records: bool = False, encoding: str = ENCODING
+    warehouse: Warehouse,
+    path: str,
+    mode: Mode = Mode.FULL,
+    as_records: bool = False,
+    encoding: str = ENCODING,
+    date_forms: Sequence[str] = SHOP_DATES,
 ) -> DataFrame:
     """Load all CSV files at ``path`` as one export and one logged batch, and return the lines it staged."""
     with logged_run(warehouse) as run:
-        classified = classify_records(read_delivery(warehouse.spark, path, as_records), encoding)
-        export = export_rows(classified).withColumnRenamed("file_name", "source_file")
-        staged, rejected = together(
-            warehouse.spark, lambda: stage(run, export, mode), lambda: draft_rejects(run, classified)
-        )
-        rejected.append()
+        with persisted(sift_records(read_delivery(warehouse.spark, path, as_records), encoding)) as sifted:
+            rejected = draft_rejects(run, sifted)
+            export = export_rows(sifted).withColumnRenamed("file_name", "source_file")
+            staged = stage(run, export, mode, date_forms=date_forms)
+        run.rejected = rejected.append().count()
+        if run.rejected:
+            log.warning("Batch %s refused %d records; see csv_rejects", run.batch_id, run.rejected)
         return staged

@@ -1,6 +1,6 @@
 """Counting what the load rules did to an export."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from tillhouse import schemas
 from tillhouse.functions.columns import only_if, sum_or_zero
 from tillhouse.functions.dates import utc_now
 from tillhouse.functions.money import divide_to_cents, total_or_zero
+from tillhouse.functions.text import SHOP_DATES
 from tillhouse.loading import rules
 from tillhouse.operators.merge import highest_key
 from tillhouse.sources.catalog import Warehouse
@@ -53,9 +54,10 @@ def tally_columns() -> list[Column]:
     return [F.sum(copies).alias("extracted"), *(F.sum(removed(rule)).alias(rule.name) for rule in rules.RULES)]
 
 
-def tally_export(export: DataFrame) -> Tally:
+def tally_export(export: DataFrame, date_forms: Sequence[str] = SHOP_DATES) -> Tally:
     """Count what a load of the export would do, without loading it."""
-    return Tally.from_counts(rules.assess(rules.collapse_copies(export)).agg(*tally_columns()).first().asDict())
+    assessed = rules.assess(rules.collapse_copies(export), date_forms)
+    return Tally.from_counts(assessed.agg(*tally_columns()).first().asDict())
 
 
 def record_metrics(warehouse: Warehouse, batch_id: str, tally: Tally) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.loading import backfill, deliveries, landing, metrics, quarantine, staging
+from tillhouse.functions.keys import sale_identity
+from tillhouse.loading import backfill, catch_up, deliveries, landing, metrics, quarantine, staging
 from tillhouse.loading.runs import start_run
 from tillhouse.schemas import CLEAN_LINE, HELD_ROW
 from tillhouse.sources import csv_records
@@ -37,6 +38,21 @@ def staging_restart_after_failure(spark: SparkSession, data_dir: str) -> DataFra
     return staging.restart_report(kept, removed, added)
 
 
+def late_invoice_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the back-dated lines that incremental loads skip and the warehouse has never held, and return them."""
+    warehouse = scratch_warehouse(spark).adopt(data_dir, "staged_lines", "batch_log", "fact_lines")
+    export = read_input(spark, data_dir, "invoice_export")
+    appended = catch_up.stage_late_lines(warehouse, export, "invoice_export.parquet")
+    return appended.select(*CLEAN_LINE, sale_identity().alias("sales_pk_id"))
+
+
+def export_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the export rows whose dates are ISO or name only a day, and return them with the form of each."""
+    export = read_input(spark, data_dir, "invoice_export")
+    recovered = catch_up.stage_other_dates(scratch_warehouse(spark), export, "invoice_export.parquet")
+    return recovered.select(*CLEAN_LINE, "date_form")
+
+
 def scheduled_load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export as the daily 08:00 runs would have, and return their log entries."""
     export = read_input(spark, data_dir, "invoice_export")
@@ -62,7 +78,7 @@ def csv_file_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the delivered records that a load refuses, with the reason and their text, to send back to the shop."""
-    rejected = csv_records.rejected_records(csv_records.classify_records(read_input(spark, data_dir, "csv_records")))
+    rejected = csv_records.rejected_records(csv_records.sift_records(read_input(spark, data_dir, "csv_records")))
     return rejected.withColumn("content", F.decode("content", csv_records.ENCODING))
 
 

@@ -4,6 +4,7 @@ Everything here is a transformation of frames. A row's fate is one column, ``rul
 further rules add no pass and no shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -104,21 +105,22 @@ def collapse_copies(export: DataFrame) -> DataFrame:
     return export.groupBy(*EXPORT_FIELDS).agg(F.count("*").alias("copies"), *origin)
 
 
-def parse(export: DataFrame) -> DataFrame:
-    """Add ``sold_at``, ``units`` and the unrounded ``price``. Unreadable numbers count as zero."""
+def parse(export: DataFrame, date_forms: Sequence[str] = text.SHOP_DATES) -> DataFrame:
+    """Add ``sold_at`` with its ``date_form``, ``units`` and the unrounded ``price``. Unreadable numbers count as zero."""
     return export.withColumns(
         {
-            "sold_at": text.read_timestamp("invoice_date"),
+            "sold_at": text.read_timestamp("invoice_date", date_forms),
+            "date_form": text.date_form_of("invoice_date", date_forms),
             "units": F.coalesce(text.read_whole_number("quantity"), F.lit(0)),
             "price": F.coalesce(text.read_number("unit_price"), F.lit(0).cast("decimal(16,9)")),
         }
     )
 
 
-def assess(export: DataFrame) -> DataFrame:
+def assess(export: DataFrame, date_forms: Sequence[str] = text.SHOP_DATES) -> DataFrame:
     """``parse`` the rows and add ``rule_name``: the first rule that a row breaks, or null if it passes."""
     cases = " ".join(f"WHEN {rule.broken} THEN '{rule.name}'" for rule in RULES if rule.broken)
-    return parse(export).withColumn("rule_name", computed_once(F.expr(f"CASE {cases} END")))
+    return parse(export, date_forms).withColumn("rule_name", computed_once(F.expr(f"CASE {cases} END")))
 
 
 def rule_attribute(attribute: str) -> Column:
@@ -168,15 +170,20 @@ def passed_lines(assessed: DataFrame) -> DataFrame:
     return standardize(assessed.where(F.isnull("rule_name")))
 
 
+def raw_row_json(prefix: str = "") -> Column:
+    """The raw texts, from columns with this prefix, as a JSON object under the CSV header's names."""
+    as_delivered = F.struct(*(F.col(prefix + name).alias(header) for name, header in EXPORT_HEADERS.items()))
+    return F.to_json(as_delivered, {"ignoreNullFields": "false"})
+
+
 def held_rows(assessed: DataFrame) -> DataFrame:
     """The assessed rows for the quarantine, with the reason and their raw texts, singly and as JSON."""
-    as_delivered = F.struct(*(F.col(name).alias(header) for name, header in EXPORT_HEADERS.items()))
     # This test needs no date, the dearest field to read, and already rules out nearly every row.
     is_anomalous = " OR ".join(f"({rule.broken})" for rule in QUARANTINE_RULES)
     return assessed.where(F.expr(is_anomalous) & is_quarantined()).withColumns(
         {
             "dq_reason": rule_attribute("reason"),
             **{f"original_{name}": F.col(name) for name in EXPORT_FIELDS},
-            "raw_row_json": F.to_json(as_delivered, {"ignoreNullFields": "false"}),
+            "raw_row_json": raw_row_json(),
         }
     )

@@ -13,7 +13,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse import schemas
 from tillhouse.functions.dates import instant, utc_now
 from tillhouse.loading.metrics import Tally
 from tillhouse.operators.joins import lookup
@@ -37,6 +36,9 @@ class Run:
     batch_id: str
     started: datetime
     tally: Tally = Tally.from_counts({})
+    # Delivered records that never became rows, and clean lines left out because the warehouse had them.
+    rejected: int = 0
+    already_loaded: int = 0
 
     def stamps(self, time_column: str = "loaded_at") -> dict[str, Column]:
         """The columns that tie a stored row to this run."""
@@ -52,28 +54,37 @@ class Run:
         status = FAILED if error else SUCCESS if extracted else SUCCESS_NO_DATA
         log.info("Batch %s %s: %d rows extracted, %d staged, %d quarantined", self.batch_id, status, *counts)
         seconds = int((ended - self.started).total_seconds())
-        entry = (self.batch_id, self.started, ended, status, *counts, error, seconds)
-        return literal_frame(self.warehouse.spark, schemas.BATCH_LOG, [entry])
+        entry = (self.batch_id, self.started, ended, status, *counts, error, seconds, self.rejected)
+        return literal_frame(self.warehouse.spark, self.warehouse.batch_log.columns, [entry])
 
 
 def start_run(warehouse: Warehouse) -> Run:
     """Begin a run whose id is its UTC start, or the next free second if an earlier run has that id."""
     started = utc_now()
-    used = (table.mark(_LAST_BATCH) for table in (warehouse.staging, warehouse.quarantine, warehouse.batch_log))
+    tables = (warehouse.staging, warehouse.quarantine, warehouse.batch_log, _load_starts(warehouse))
+    used = (table.mark(_LAST_BATCH) for table in tables)
     free = (datetime.strptime(batch_id, BATCH_ID_FORMAT) + timedelta(seconds=1) for batch_id in used if batch_id)
     return Run(warehouse, max([started, *free]).strftime(BATCH_ID_FORMAT), started)
 
 
 @contextmanager
 def logged_run(warehouse: Warehouse) -> Iterator[Run]:
-    """Run a block as one batch and log how it ended. An error is logged as FAILED and raised again."""
-    run = start_run(warehouse)
+    """Run a block as one batch, noting its start and logging its end. An error is logged as FAILED and raised again."""
+    run, starts = start_run(warehouse), _load_starts(warehouse)
+    starts.append(literal_frame(warehouse.spark, starts.columns, [[run.batch_id]]), run.marks())
     try:
         yield run
     except Exception as error:
         warehouse.batch_log.append(run.log_entry(0, 0, 0, f"{type(error).__name__}: {error}"), run.marks())
         raise
-    warehouse.batch_log.append(run.log_entry(run.tally.extracted, run.tally.loaded, run.tally.quarantined), run.marks())
+    loaded = run.tally.loaded - run.already_loaded
+    warehouse.batch_log.append(run.log_entry(run.tally.extracted, loaded, run.tally.quarantined), run.marks())
+
+
+def unfinished_loads(warehouse: Warehouse) -> DataFrame:
+    """The ``batch_id`` of every load that started in this warehouse and then failed or was killed."""
+    finished = batches_with_status(warehouse.batch_log.read(), SUCCESS, SUCCESS_NO_DATA)
+    return _load_starts(warehouse).read().join(finished, "batch_id", "left_anti")
 
 
 def batches_with_status(batch_log: DataFrame, *statuses: str) -> DataFrame:
@@ -85,3 +96,7 @@ def discard_batches(table: Table, batches: DataFrame) -> None:
     """Take the rows of some batches, given by distinct ``batch_id``, out of a table that has any."""
     if table.exists() and not lookup(table.read(), batches, "batch_id", "left_semi").isEmpty():
         table.replace(lookup(table.read(), batches, "batch_id", "left_anti"))
+
+
+def _load_starts(warehouse: Warehouse) -> Table:
+    return warehouse.table("_load_starts", {"batch_id": "string"})

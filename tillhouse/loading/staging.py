@@ -1,5 +1,7 @@
 """Loading the staging table: in full, past a watermark, or after a failure."""
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 from enum import StrEnum
 
@@ -9,11 +11,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import only_if, sum_or_zero
 from tillhouse.functions.dates import instant, month_of
 from tillhouse.functions.money import total_or_zero
-from tillhouse.functions.text import read_timestamp
+from tillhouse.functions.text import SHOP_DATES, read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.metrics import Tally, record_metrics, tally_columns
 from tillhouse.loading.quarantine import draft_quarantine
-from tillhouse.loading.runs import SUCCESS, Run, batches_with_status, discard_batches, logged_run
+from tillhouse.loading.runs import SUCCESS, Run, batches_with_status, discard_batches, logged_run, unfinished_loads
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
@@ -21,12 +23,15 @@ from tillhouse.schemas import STAGED_LINES
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 class Mode(StrEnum):
-    """A full load replaces staging. An incremental load appends what is later than the watermark."""
+    """A load replaces staging in full, appends what is later than the watermark, or appends everything."""
 
     FULL = "full"
     INCREMENTAL = "incremental"
+    APPEND = "append"
 
 
 def watermark(staged: DataFrame, batch_log: DataFrame) -> datetime | None:
@@ -35,9 +40,9 @@ def watermark(staged: DataFrame, batch_log: DataFrame) -> datetime | None:
     return batches.join(batches_with_status(batch_log, SUCCESS), "batch_id").agg(F.max("latest")).first()[0]
 
 
-def later_than(export: DataFrame, moment: datetime | None) -> DataFrame:
+def later_than(export: DataFrame, moment: datetime | None, date_forms: Sequence[str] = SHOP_DATES) -> DataFrame:
     """The export rows dated strictly after ``moment``; all rows if there is none."""
-    return export if moment is None else export.where(read_timestamp("invoice_date") > instant(moment))
+    return export if moment is None else export.where(read_timestamp("invoice_date", date_forms) > instant(moment))
 
 
 def incremental_preview(export: DataFrame, moment: datetime | None) -> DataFrame:
@@ -51,61 +56,78 @@ def incremental_preview(export: DataFrame, moment: datetime | None) -> DataFrame
     )
 
 
-def load_export(warehouse: Warehouse, path: str, mode: Mode = Mode.FULL) -> DataFrame:
+def load_export(
+    warehouse: Warehouse, path: str, mode: Mode = Mode.FULL, date_forms: Sequence[str] = SHOP_DATES
+) -> DataFrame:
     """Load the Parquet export at ``path`` as one logged batch, and return the lines it staged."""
     with logged_run(warehouse) as run:
-        return stage(run, warehouse.spark.read.parquet(path), mode, source_file=path.rstrip("/").rpartition("/")[2])
+        return stage(run, warehouse.spark.read.parquet(path), mode, path.rstrip("/").rpartition("/")[2], date_forms)
 
 
-def stage(run: Run, export: DataFrame, mode: Mode = Mode.FULL, source_file: str | None = None) -> DataFrame:
+def stage(
+    run: Run,
+    export: DataFrame,
+    mode: Mode = Mode.FULL,
+    source_file: str | None = None,
+    date_forms: Sequence[str] = SHOP_DATES,
+) -> DataFrame:
     """Store an export's clean lines, quarantined rows and rule metrics, and return the lines.
 
     ``source_file`` stands in where the export has no column of that name. The rules are counted
     while the lines are written, so the metrics cost no pass of their own.
     """
-    warehouse, is_full = run.warehouse, Mode(mode) is Mode.FULL
+    warehouse, mode = run.warehouse, Mode(mode)
     rules.require_export_columns(export)
-    since = None if is_full else watermark(warehouse.staging.read(), warehouse.batch_log.read())
+    since = watermark(warehouse.staging.read(), warehouse.batch_log.read()) if mode is Mode.INCREMENTAL else None
 
     # Counted in the writing stage, where Spark takes each task's figures once even if it is run again.
     counts = Observation()
-    assessed = rules.assess(rules.collapse_copies(later_than(export, since))).observe(counts, *tally_columns())
-    lines = rules.passed_lines(assessed).withColumns(run.stamps())
+    assessed = rules.assess(rules.collapse_copies(later_than(export, since, date_forms)), date_forms)
+    lines = rules.passed_lines(assessed.observe(counts, *tally_columns())).withColumns(run.stamps())
     if "source_file" not in export.columns:
         lines = lines.withColumn("source_file", F.lit(source_file))
-    held = later_than(rules.held_rows(rules.assess(export)), since).withColumns(run.stamps("quarantined_at"))
+    held = later_than(rules.held_rows(rules.assess(export, date_forms)), since, date_forms)
+    held = held.withColumns(run.stamps("quarantined_at"))
     staged, quarantined = together(
         warehouse.spark, lambda: warehouse.staging.draft(lines), lambda: draft_quarantine(warehouse, held)
     )
 
-    stored = staged.replace(run.marks()) if is_full else staged.append(run.marks())
+    stored = staged.replace(run.marks()) if mode is Mode.FULL else staged.append(run.marks())
     quarantined.append(run.marks())
     run.tally = Tally.from_counts(counts.get)
     record_metrics(warehouse, run.batch_id, run.tally)
+    if undated := run.tally.removed[rules.UNREADABLE_DATE]:
+        log.warning("Batch %s dropped %d rows with no date in the forms %s", run.batch_id, undated, list(date_forms))
     return stored
 
 
-def remove_leftovers(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def remove_leftovers(warehouse: Warehouse, own_only: bool = False) -> tuple[DataFrame, DataFrame]:
     """Move the lines of failed and killed batches to ``removed_lines``; return the kept and the removed lines.
 
     Followed by an incremental load, this resumes after any failure. That load records quarantined
-    rows and metrics anew, so those of the removed batches go too. The job can itself be stopped
-    and run again: the side table remembers which version of staging it has taken lines from.
+    rows, rejects and metrics anew, so those of the batches go too, even if they staged no line.
+    ``own_only`` spares batches that didn't start as loads of this warehouse. The job can itself be
+    stopped and run again: the side table remembers which version of staging it has taken lines from.
     """
     staged, version = warehouse.staging.read(), warehouse.staging.version().number
-    successful = batches_with_status(warehouse.batch_log.read(), SUCCESS).withColumn("succeeded", F.lit(True))
-    batches = staged.select("batch_id").distinct().join(successful, "batch_id", "left")
-    unfinished = materialize(batches.where(F.isnull("succeeded")).select("batch_id"))
+    unfinished = unfinished_loads(warehouse)
+    if not own_only:
+        successful = batches_with_status(warehouse.batch_log.read(), SUCCESS).withColumn("succeeded", F.lit(True))
+        batches = staged.select("batch_id").union(unfinished).distinct().join(successful, "batch_id", "left")
+        unfinished = batches.where(F.isnull("succeeded")).select("batch_id")
+    unfinished = materialize(unfinished)
     kept, removed = (lookup(staged, unfinished, "batch_id", how) for how in ("left_anti", "left_semi"))
-    if not unfinished.isEmpty():
+    if unfinished.isEmpty():
+        return kept, removed
+    for records in (warehouse.quarantine, warehouse.metrics, warehouse.table("csv_rejects")):
+        discard_batches(records, unfinished)
+    if not removed.isEmpty():
         side_table = warehouse.table("removed_lines", STAGED_LINES)
         set_aside, repaired = together(
             warehouse.spark, lambda: side_table.draft(removed), lambda: warehouse.staging.draft(kept)
         )
         if side_table.mark("staging_version") != version:
             set_aside.append({"staging_version": version})
-        for records in (warehouse.quarantine, warehouse.metrics):
-            discard_batches(records, unfinished)
         repaired.replace()
     return kept, removed
 

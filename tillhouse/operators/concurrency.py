@@ -13,6 +13,6 @@ def together(spark: SparkSession, *steps: Callable) -> list:
 
     Returns their results in order. If any fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]

@@ -1,5 +1,6 @@
 """Choosing among versions of a row, upserting, and handing out surrogate keys."""
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,9 @@ def upsert(
     on: Sequence[str],
     update: Sequence[str] | Mapping[str, Column] | None = None,
     update_if: Column | None = None,
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Merge ``changes``, one row per key, into ``target``; null keys match each other.
+    """Merge ``changes``, one row per key, into ``target``. As in SQL, a null key matches only with ``match_nulls``.
 
     Matched rows take the ``update`` columns (by default all that ``changes`` has), nulls included.
     ``update`` may instead give each column's new value, and ``update_if`` may hold an update back;
@@ -47,25 +49,37 @@ def upsert(
         return F.when(is_inserted, inserted).when(is_updated, update.get(name, stored)).otherwise(stored)
 
     old, new = target.select(F.struct("*").alias("old")), changes.select(F.struct("*").alias("new"))
-    same_key = [F.col("old")[key].eqNullSafe(F.col("new")[key]) for key in on]
+    equal = F.equal_null if match_nulls else operator.eq
+    same_key = [equal(F.col("old")[key], F.col("new")[key]) for key in on]
     action = F.when(is_inserted, INSERTED).when(is_updated, UPDATED).otherwise(KEPT)
     return old.join(new, same_key, "full").select(
         *(merged(name).alias(name) for name in target.columns), action.alias("merge_action")
     )
 
 
-def upsert_table(table: Table, changes: DataFrame, on: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
-    """``upsert`` the changes into any stored table on the conflict columns, and return all its rows.
-
-    Of several changes to one key, the greatest by ``newest_by`` counts; without those columns they are an error.
-    """
+def one_change_per_key(changes: DataFrame, on: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+    """Of several changes to one key, the greatest by ``newest_by``; without those columns they are an error."""
     if newest_by:
-        changes = best_per_key(changes, on, *newest_by)
-    elif not changes.groupBy(*on).agg(F.count("*").alias("_copies")).where("_copies > 1").isEmpty():
+        return best_per_key(changes, on, *newest_by)
+    if not changes.groupBy(*on).agg(F.count("*").alias("_copies")).where("_copies > 1").isEmpty():
         raise ValueError(f"Several changes have the same {', '.join(on)}")
+    return changes
+
+
+def upsert_table(
+    table: Table, changes: DataFrame, on: Sequence[str], newest_by: Sequence[str] = (), match_nulls: bool = False
+) -> DataFrame:
+    """``upsert`` the changes into a stored table without surrogate keys, and return all its rows.
+
+    Unless ``match_nulls``, a change with a null conflict column conflicts with nothing and is inserted.
+    """
+    can_conflict = F.lit(match_nulls) | ~F.array_contains(F.array(*map(F.isnull, on)), True)
+    changes = stacked([changes.where(~can_conflict), one_change_per_key(changes.where(can_conflict), on, newest_by)])
     if not table.exists():
         return table.replace(changes)
-    return table.replace(upsert(table.read().drop("merge_action"), changes, on).select(*table.read().columns))
+    stored = table.read()
+    merged = upsert(stored.drop("merge_action"), changes, on, match_nulls=match_nulls)
+    return table.replace(merged.select(*stored.columns))
 
 
 def highest_key(key: str, table: Table, *others: Table) -> int:
@@ -79,12 +93,15 @@ def highest_key(key: str, table: Table, *others: Table) -> int:
     return stacked(keys).agg(F.greatest(F.max(key), F.lit(known))).first()[0] if keys else known
 
 
-def with_new_keys(frame: DataFrame, key: str, above: int, order: Sequence[str] = ()) -> DataFrame:
+def with_new_keys(frame: DataFrame, key: str, above: int, order: Sequence[Column | str] = ()) -> DataFrame:
     """Give every row without a ``key`` a distinct one greater than ``above``.
 
-    Each task numbers its own rows in its own range, so keys have gaps and cost no shuffle. Rows
-    that come out of a shuffle need a unique ``order``, so that a retried task repeats its numbers.
+    A key holds the row's place in its task, then the task's number in as few bits as that needs, then how
+    many those are. So keys cost no shuffle and no counting pass, and evenly filled tasks use up fewer than
+    64 per row. Rows that come out of a shuffle need a unique ``order``, so that a retried task repeats them.
     """
-    fresh = F.monotonically_increasing_id() + (above + 1)
+    task, place = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+    task_bits = F.length(F.bin(task))
+    fresh = (F.call_function("shiftleft", place, task_bits) + task) * 32 + task_bits + above
     ordered = frame.sortWithinPartitions(*order) if order else frame
     return ordered.withColumn(key, F.coalesce(key, fresh) if key in frame.columns else fresh)

@@ -5,7 +5,7 @@ stopped job is resumed by starting it again.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.loading.quarantine import recovered_lines
-from tillhouse.marts.refresh import MARTS, refresh_marts
+from tillhouse.loading.staging import remove_leftovers
+from tillhouse.marts.refresh import MARTS, publish_marts
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.reshape import stacked
 from tillhouse.quality.verification import Check, verify
 from tillhouse.schemas import STAGED_LINES
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
-from tillhouse.star import calendar, dimensions, fact
+from tillhouse.star import calendar, dimensions, erasure, fact, maintenance
 
 log = logging.getLogger(__name__)
 
+STAR_TABLES = ("dim_date", "dim_product", "dim_customer", "fact_lines")
+
+_REVENUES = {"staged_lines": "line_total", "dim_customer": "total_revenue", "fact_lines": "line_total"}
+
 
 @dataclass(frozen=True)
 class Status:
@@ -59,7 +64,7 @@ def waiting_lines(warehouse: Warehouse) -> DataFrame:
 def rebuild(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Rebuild dimensions, fact and marts from the waiting lines."""
     fact.build_star(warehouse, waiting_lines(warehouse))
-    _publish_marts(warehouse, as_of)
+    publish_marts(warehouse, as_of)
 
 
 def full_build(
@@ -73,7 +78,7 @@ def full_build(
     log.info("Before the build: %s", before)
     load(warehouse)
     fact.build_star(warehouse, waiting_lines(warehouse))
-    _, checks = together(warehouse.spark, lambda: _publish_marts(warehouse, as_of), lambda: verify(warehouse, period))
+    _, checks = together(warehouse.spark, lambda: publish_marts(warehouse, as_of), lambda: verify(warehouse, period))
     for check in checks:
         if not check.passed:
             log.warning("Check %s failed with %s violations", check.check_name, check.violations)
@@ -83,32 +88,64 @@ def full_build(
 
 
 def update(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
-    """Merge the waiting lines into the existing star schema, refresh the marts, and return the new fact rows.
+    """Merge the waiting lines into the existing star schema, refresh the marts, and return the new fact rows."""
+    added = _merge_waiting_lines(warehouse)
+    publish_marts(warehouse, as_of)
+    return added
+
 
-    Dimensions are published first, so that the fact never points at a row that isn't there yet.
+def append_waiting_sales(warehouse: Warehouse) -> DataFrame:
+    """Append the waiting lines' new sales to the fact, and return them.
+
+    Only two kinds of line are resolved: those that have arrived since the last call, and those whose
+    product was still unknown then. If older lines have changed meanwhile, all are gone through again.
     """
-    lines = waiting_lines(warehouse)
-    together(
+    unresolved = warehouse.table("_unresolved_lines", STAGED_LINES)
+    sources = {"staged_lines": warehouse.staging, "recovered_lines": recovered_lines(warehouse)}
+    versions = {name: table.version().number for name, table in sources.items()}
+    arrivals = [table.appended_since(unresolved.mark(name)) for name, table in sources.items()]
+    if any(rows is None for rows in arrivals):
+        lines = waiting_lines(warehouse)
+    else:
+        lines = stacked(rows.select(*STAGED_LINES) for rows in (unresolved.read(), *arrivals))
+    added, left_over = together(
         warehouse.spark,
-        warehouse.fact.ensure_partitioned,
-        lambda: calendar.extend_dates(warehouse, lines),
-        lambda: dimensions.upsert_products(warehouse, lines),
-        lambda: dimensions.upsert_customers(warehouse, lines),
+        lambda: fact.append_new_sales(warehouse, lines),
+        lambda: unresolved.draft(fact.of_unknown_products(lines, warehouse.dim_product.read()).hint("rebalance")),
     )
-    added = fact.append_new_sales(warehouse, lines)
-    _publish_marts(warehouse, as_of)
+    left_over.replace(versions)
     return added
 
 
-def table_totals(warehouse: Warehouse) -> DataFrame:
-    """Rows and revenue of each dimension, the fact and each mart, read from what is stored."""
-    revenues = {
-        "dim_date": None,
-        "dim_product": None,
-        "dim_customer": "total_revenue",
-        "fact_lines": "line_total",
-        **{mart.name: mart.revenue for mart in MARTS},
-    }
+def daily_run(warehouse: Warehouse, load: Callable[[Warehouse], object], as_of: date | None = None) -> DataFrame:
+    """Run an incremental ``load`` and then an update, and return the new fact rows.
+
+    What an earlier load of this warehouse left half done is cleared first, so a stopped run is just started again.
+    """
+    remove_leftovers(warehouse, own_only=True)
+    load(warehouse)
+    return update(warehouse, as_of)
+
+
+def upkeep(
+    warehouse: Warehouse,
+    as_of: date | None = None,
+    period: calendar.Period = calendar.DECLARED_PERIOD,
+    live_months: int = maintenance.LIVE_MONTHS,
+) -> DataFrame:
+    """Migrate, archive, erase closed accounts, update and archive again; return where each month's sales are."""
+    maintenance.migrate_to_months(warehouse, period)
+    maintenance.archive_old_months(warehouse, live_months)
+    erasure.erase_closed_accounts(warehouse, as_of)
+    _merge_waiting_lines(warehouse)
+    maintenance.archive_old_months(warehouse, live_months)
+    publish_marts(warehouse, as_of)
+    return maintenance.sales_by_location(warehouse)
+
+
+def table_totals(warehouse: Warehouse, tables: Sequence[str] = STAR_TABLES) -> DataFrame:
+    """Rows and revenue of the tables and of each mart, read from what is stored."""
+    revenues = {name: _REVENUES.get(name) for name in tables} | {mart.name: mart.revenue for mart in MARTS}
     rows = [
         warehouse.table(name)
         .read()
@@ -141,7 +178,14 @@ def growth_by_month(updated_fact: DataFrame, added: DataFrame) -> DataFrame:
     )
 
 
-def _publish_marts(warehouse: Warehouse, as_of: date | None) -> None:
-    failures = [outcome for outcome in refresh_marts(warehouse, as_of) if outcome.failed]
-    if failures:
-        raise RuntimeError("; ".join(f"{outcome.view_name} {outcome.status}" for outcome in failures))
+def _merge_waiting_lines(warehouse: Warehouse) -> DataFrame:
+    """Dimensions are published first, so that the fact never points at a row that isn't there yet."""
+    lines = waiting_lines(warehouse)
+    together(
+        warehouse.spark,
+        warehouse.fact.ensure_partitioned,
+        lambda: calendar.extend_dates(warehouse, lines),
+        lambda: dimensions.upsert_products(warehouse, lines),
+        lambda: dimensions.upsert_customers(warehouse, lines),
+    )
+    return append_waiting_sales(warehouse)

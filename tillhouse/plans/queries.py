@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.loading.staging import load_export
+from tillhouse.loading.staging import Mode, load_export
 from tillhouse.marts.queries import AS_OF
 from tillhouse.marts.refresh import MONTHLY
 from tillhouse.plans import build
@@ -32,3 +32,18 @@ def warehouse_incremental_update(spark: SparkSession, data_dir: str, as_of: date
     warehouse = scratch_warehouse(spark).adopt(data_dir, "staged_lines", "fact_lines", "dim_product", "dim_customer")
     added = build.update(warehouse, as_of)
     return build.growth_by_month(warehouse.fact.read(), added)
+
+
+def warehouse_daily_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Load the export's new rows, merge staging into the warehouse, and return each table's rows and revenue."""
+    tables = ("staged_lines", "dim_product", "dim_customer", "fact_lines")
+    warehouse = scratch_warehouse(spark).adopt(data_dir, "batch_log", *tables)
+    load = partial(load_export, path=input_path(data_dir, "invoice_export"), mode=Mode.INCREMENTAL)
+    build.daily_run(warehouse, load, as_of)
+    return build.table_totals(warehouse, tables)
+
+
+def warehouse_upkeep_cycle(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Migrate, archive, erase, update and archive one warehouse in turn, and show where each month's sales end up."""
+    warehouse = scratch_warehouse(spark).adopt(data_dir, "staged_lines", "fact_lines", "dim_product", "dim_customer")
+    return build.upkeep(warehouse, as_of)

@@ -11,7 +11,7 @@ from tillhouse.functions.dates import utc_now
 from tillhouse.loading import metrics
 from tillhouse.marts import dashboards, refresh
 from tillhouse.models import anomalies, churn, forecasts, recommendations, segments
-from tillhouse.quality import configured, integrity, monitoring, outliers, profiling, suggestion
+from tillhouse.quality import audit, configured, integrity, monitoring, outliers, profiling, suggestion
 from tillhouse.sources.cache import cached
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.star import history, maintenance
@@ -57,6 +57,7 @@ REPORTS = {
     "staging_duplicate_groups": Report(integrity.duplicate_groups, _STAGING),
     "largest_duplicate_groups": Report(integrity.largest_duplicate_groups, _STAGING),
     "fact_load_reconciliation": Report(integrity.staging_to_fact, _STAGING),
+    "dimension_audit": Report(audit.audit_dimensions, ["dim_date", "dim_product", "dim_customer", *_FACT]),
     "fact_orphan_keys": Report(integrity.orphan_keys, _STAR),
     "fact_sanity_totals": Report(integrity.control_totals, _FACT),
     "fact_partition_inventory": Report(maintenance.partition_inventory, _FACT),

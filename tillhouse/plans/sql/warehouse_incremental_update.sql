@@ -1,18 +1,8 @@
--- The fact per month after merging staging. New rows get keys of their own from far below the real ones.
-WITH new_products AS (SELECT stock_code FROM {{built_products}} ANTI JOIN dim_product USING (stock_code)),
-     new_customers AS (SELECT customer_id, is_guest FROM {{merged_customers}} WHERE merge_action = 'inserted'),
-     products AS (SELECT product_key, stock_code FROM dim_product UNION ALL SELECT 0, stock_code FROM new_products),
-     customers AS (
-         SELECT customer_key, customer_id, is_guest FROM dim_customer
-         UNION ALL SELECT -1e15::BIGINT - row_number() OVER (), customer_id, is_guest FROM new_customers
-     ),
-     added AS (
-         WITH dim_product AS (FROM products), dim_customer AS (FROM customers) SELECT * FROM {{appended_sales}}
-     )
+-- The fact per month after merging staging.
 SELECT date_trunc('month', invoice_timestamp)::DATE AS sale_month,
        count(sales_key) AS rows_before,
        count(*) - rows_before AS rows_added,
        sum(line_total) AS total_revenue,
        count(DISTINCT customer_key) AS unique_customers
-FROM (FROM fact_lines UNION ALL BY NAME FROM added)
+FROM {{updated_fact}}
 GROUP BY 1

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import configured, integrity, monitoring, outliers, profiling, suggestion, verification
+from tillhouse.quality import audit, configured, integrity, monitoring, outliers, profiling, suggestion, verification
 from tillhouse.sources.catalog import scratch_warehouse
 from tillhouse.sources.inputs import literal_frame, read_input, read_inputs
 
@@ -39,6 +39,11 @@ def warehouse_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_frame(spark, verification.CHECK_COLUMNS, verification.verify(warehouse))
 
 
+def dimension_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the stored dimensions' keys and ids are unique, and that the calendar is whole and covers the fact."""
+    return audit.audit_warehouse(scratch_warehouse(spark).adopt(data_dir, "staged_lines", *_STAR))
+
+
 def table_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of every not-null and unique constraint that the core tables declare."""
     return verification.constraint_report({name: read_input(spark, data_dir, name) for name in verification.NOT_NULL})

@@ -24,3 +24,5 @@ FROM dim_customer
 UNION ALL SELECT 'dim_customer', 'unique', 'customer_id', count(customer_id) - count(DISTINCT customer_id)
 FROM dim_customer
 UNION ALL SELECT 'batch_log', 'unique', 'batch_id', count(batch_id) - count(DISTINCT batch_id) FROM batch_log
+UNION ALL SELECT table_name, 'unique', replace(table_name, 'dim_', '') || '_pk_id', repeated_ids
+FROM {{dimension_audit}} WHERE table_name <> 'dim_date'

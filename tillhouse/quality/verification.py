@@ -15,6 +15,7 @@ from tillhouse.quality.integrity import duplicate_summary, largest_duplicate_gro
 from tillhouse.schemas import CLEAN_LINE, FACT_LINES
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.star.calendar import DECLARED_PERIOD, Period
+from tillhouse.star.dimensions import DIMENSIONS, with_identity
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,8 @@ NOT_NULL = {
 }
 UNIQUE = {
     "fact_lines": ["sales_key", "sales_pk_id"],
-    "dim_product": ["product_key", "stock_code"],
-    "dim_customer": ["customer_key", "customer_id"],
+    "dim_product": ["product_key", "stock_code", "product_pk_id"],
+    "dim_customer": ["customer_key", "customer_id", "customer_pk_id"],
     "batch_log": ["batch_id"],
 }
 
@@ -110,7 +111,8 @@ def constraint_report(
     def report(name: str) -> DataFrame:
         findings = [finding("not_null", column, F.count_if(F.isnull(column))) for column in not_null.get(name, ())]
         findings += [finding("unique", key, F.count(key) - F.count_distinct(key)) for key in unique.get(name, ())]
-        counted = tables[name].agg(F.array(*findings).alias("findings"))
+        rows = with_identity(DIMENSIONS[name], tables[name]) if name in DIMENSIONS else tables[name]
+        counted = rows.agg(F.array(*findings).alias("findings"))
         return counted.select(F.lit(name).alias("table_name"), F.inline("findings"))
 
     return stacked(map(report, tables))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.sources.files import Location
 from tillhouse.sources.inputs import input_path
+from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Partitioning, Table, by_month
 
@@ -16,7 +17,9 @@ _LAST_EDIT = {"last_edited_at": "timestamp_ntz", "last_edit_id": "bigint"}
 
 _COLUMNS = {
     **schemas.INPUT_TABLES,
-    "staged_lines": {**schemas.STAGED_LINES, "row_digest": "binary"},
+    "staged_lines": {**schemas.STAGED_LINES, "date_form": "string"},
+    "batch_log": {**schemas.BATCH_LOG, "records_rejected": "bigint"},
+    "csv_rejects": {**schemas.CSV_RECORDS, "reason": "string", "batch_id": "string", "loaded_at": "timestamp_ntz"},
     "dim_date": schemas.DIM_DATE,
     "dim_product": {**schemas.DIM_PRODUCT, "product_pk_id": "string", **_AUDIT},
     "dim_customer": {**schemas.DIM_CUSTOMER, "customer_pk_id": "string", **_LAST_EDIT, **_AUDIT},
@@ -27,6 +30,9 @@ _COLUMNS = {
 
 _PARTITIONING = {"fact_lines": _SALE_MONTH, "fact_archive": _SALE_MONTH}
 
+# Tables that streams change a few rows at a time, with the column that names a row.
+_ROW_KEYS = {"dim_customer": "customer_key", "live_customer_tiers": "customer_key"}
+
 
 class Warehouse:
     """The tables under ``root``, a folder on storage that all executors share."""
@@ -43,22 +49,27 @@ class Warehouse:
         self.dim_customer = self.table("dim_customer")
         self.fact = self.table("fact_lines")
         self.fact_archive = self.table("fact_archive")
+        self.fact_rejects = self.table("fact_rejects")
+        # Every sale is in exactly one of these.
+        self.fact_tables = (self.fact, self.fact_archive, self.fact_rejects)
 
     def table(
         self, name: str, columns: schemas.Columns | None = None, partitioning: Partitioning | None = None
     ) -> Table:
         """The table of that name. The core tables come with their own columns and layout."""
-        return Table(
-            self.spark, f"{self.root}/{name}", columns or _COLUMNS.get(name), partitioning or _PARTITIONING.get(name)
-        )
+        path, columns = f"{self.root}/{name}", columns or _COLUMNS.get(name)
+        if name in _ROW_KEYS:
+            return KeyedTable(self.spark, path, columns, _ROW_KEYS[name])
+        return Table(self.spark, path, columns, partitioning or _PARTITIONING.get(name))
 
     def read(self, *names: str) -> list[DataFrame]:
         """The current rows of several tables, in the order named."""
         return [self.table(name).read() for name in names]
 
-    def table_names(self) -> list[str]:
-        """The sorted names of all published tables."""
-        return [name for name in Location(self.spark, self.root).names("[a-z]*") if self.table(name).exists()]
+    def table_names(self, with_bookkeeping: bool = False) -> list[str]:
+        """The sorted names of all published tables. Those that jobs keep for themselves start with an underscore."""
+        names = Location(self.spark, self.root).names("*" if with_bookkeeping else "[a-z]*")
+        return [name for name in names if self.table(name).exists()]
 
     def adopt(self, data_dir: str, *names: str) -> "Warehouse":
         """Start the named tables from the input tables of a data folder, which stay as they are."""

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import only_if
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
-from tillhouse.operators.running import CHUNK, highest, lowest, running, summed
+from tillhouse.operators.running import CHUNK, highest, running, summed
+from tillhouse.sources.csv_records import FIELD, IN_QUOTES
 from tillhouse.sources.scratch import materialize
 
-# A line that ends inside a quoted field. A quote opens one only at the start of a field, so a
-# stray quote spoils its own record and no other.
-_ENDS_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# Well-formed text that ends inside a quoted field, and that ends a record.
+_LEFT_OPEN = rf'\A(?:{FIELD},)*+"{IN_QUOTES}\z'
+_COMPLETE = rf"\A{FIELD}(?:,{FIELD})*+\r?\z"
 
 # One character per byte, which leaves the bytes of any encoding as they are.
 _BYTEWISE = "ISO-8859-1"
@@ -39,20 +40,23 @@ def with_origin(text_source: DataFrame) -> DataFrame:
 
 
 def join_lines(lines: DataFrame) -> DataFrame:
-    """Turn lines from ``with_origin`` into records, each numbered by the line on which it starts."""
+    """Turn lines from ``with_origin`` into records, each numbered by the line on which it starts.
+
+    Lines are joined only if together they are a well-formed record, so a stray quote spoils one line.
+    """
     numbered = _numbered(lines)
-    quoted = _lines_that_open_or_close(numbered)
-    if quoted.where("opens").isEmpty():
+    notable = _notable_lines(numbered)
+    if notable.where("opens").isEmpty():
         return _as_records(numbered)
 
-    marked = lookup(numbered, _parts_of_records(quoted), _FILE + _LINE, "left")
+    parts = materialize(_parts_of_records(notable))
     in_order = F.array_sort(F.collect_list(F.struct("line_no", F.decode("line", _BYTEWISE).alias("text"))))["text"]
     joined = (
-        marked.dropna(subset="first_line")
+        lookup(numbered, parts, _FILE + _LINE)
         .groupBy("file_name", F.col("first_line").alias("line_no"))
         .agg(F.encode(F.array_join(in_order, "\n"), _BYTEWISE).alias("line"))
     )
-    return materialize(_as_records(stacked([marked.where(F.isnull("first_line")), joined])))
+    return _as_records(stacked([lookup(numbered, parts, _FILE + _LINE, "left_anti"), joined]))
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
@@ -64,36 +68,29 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return lookup(stored, materialize(offsets), ["file_name", CHUNK]).withColumn("line_no", F.expr("arrival + offset"))
 
 
-def _lines_that_open_or_close(numbered: DataFrame) -> DataFrame:
-    """Whether a line ``opens`` a quoted field if it starts outside one, and ``closes`` one if it starts inside."""
+def _notable_lines(numbered: DataFrame) -> DataFrame:
+    """The lines that can't be the middle of a record, and whether each ``opens`` one or properly ``closes`` one."""
     text = F.decode("line", _BYTEWISE)
-    flags = {"opens": text.rlike(_ENDS_OPEN), "closes": ~F.concat(F.lit('"'), text).rlike(_ENDS_OPEN)}
-    quoted = numbered.where(F.contains("line", F.lit(b'"'))).withColumns(flags)
-    return materialize(quoted.select("file_name", CHUNK, "line_no", *flags)).where("opens OR closes")
+    continued = F.concat(F.lit('"'), text)
+    notable = numbered.where(F.contains("line", F.lit(b'"')) & ~continued.rlike(_LEFT_OPEN))
+    flags = text.rlike(_LEFT_OPEN).alias("opens"), continued.rlike(_COMPLETE).alias("closes")
+    return materialize(notable.select("file_name", CHUNK, "line_no", *flags))
 
 
-def _parts_of_records(quoted: DataFrame) -> DataFrame:
+def _parts_of_records(notable: DataFrame) -> DataFrame:
     """The ``line_no`` of each line that is only part of a record, with the record's ``first_line``.
 
-    A line that only opens or only closes settles the state, and one that would do either flips it.
-    So a line starts in the last settled state, flipped once per flip since. A quote that is never
-    closed takes no further line with it.
+    A record runs from a line that opens to the next notable one, if that closes. A line that has
+    closed one record opens no other, so of several such pairs in a row every second one counts.
     """
-    opens, closes, line_no = F.col("opens"), F.col("closes"), F.col("line_no")
-    flips = summed((opens & closes).cast("int"))
-    counted = materialize(running(quoted, _FILE, _LINE, before={"flips": flips}, after={"next_no": lowest(line_no)}))
-
-    settling = only_if(opens != closes, F.struct(line_no, (opens.cast("int") - F.col("flips")).alias("offset")))
-    settled = running(counted, _FILE, _LINE, before={"settled": highest(settling)})
-    starts_open = (F.coalesce("settled.offset", F.lit(0)) + F.col("flips")) % 2 == 1
-    left_open = settled.where(F.when(starts_open, ~closes).otherwise(opens))
-    left_open = materialize(left_open.withColumn("own_start", only_if(~starts_open, line_no)))
-
-    started = running(left_open, _FILE, _LINE, before={"earlier_start": highest(F.col("own_start"))})
-    return started.select(
-        "file_name",
-        F.explode(F.sequence(F.coalesce("own_start", line_no + 1), "next_no")).alias("line_no"),
-        F.coalesce("own_start", "earlier_start").alias("first_line"),
+    before = {"rank": summed(F.lit(1)), "previous": highest(F.struct("line_no", "opens"))}
+    ranked = materialize(running(notable, _FILE, _LINE, before))
+    is_paired = F.col("closes") & F.col("previous.opens").eqNullSafe(True)
+    chained = running(ranked, _FILE, _LINE, before={"unpaired": highest(only_if(~is_paired, "rank"))})
+    ends = chained.where(is_paired & ((F.col("rank") - F.col("unpaired")) % 2 == 1))
+    first_line = F.col("previous.line_no")
+    return ends.select(
+        "file_name", first_line.alias("first_line"), F.explode(F.sequence(first_line, "line_no")).alias("line_no")
     )
 
 

@@ -25,7 +25,8 @@ MISSING_TEXTS = ["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "
 RECORD_CLASSES = ["empty", "broken", "long", "short", "good"]
 
 # A field: its text in quotes, or its text without any.
-_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
+IN_QUOTES = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"({IN_QUOTES})"|([^",]*+))'
 # A code point that Unicode reserves for internal use, so that no field holds it.
 _BOUNDARY = chr(0xFDD0)
 _BYTE_ORDER_MARK = chr(0xFEFF)
@@ -69,21 +70,28 @@ def classify_records(records: DataFrame, encoding: str = ENCODING, headers: Data
     )
 
 
-def export_rows(classified: DataFrame) -> DataFrame:
-    """``file_name`` and the export's eight text fields, for the usable records of files with all of them."""
-    values = [_value(F.col("positions")[place]).alias(name) for place, name in enumerate(EXPORT_HEADERS)]
-    usable = classified.where(_is_usable() & (F.col("missing_columns") == ""))
-    return usable.withColumn("row", computed_once(F.struct(*values))).select("file_name", "row.*")
-
-
-def rejected_records(classified: DataFrame) -> DataFrame:
-    """Malformed records and all records of refused files, with their bytes and the ``reason``."""
+def sift_records(records: DataFrame, encoding: str = ENCODING) -> DataFrame:
+    """Split each record once, into an export ``row`` if it is usable, or else its ``content`` and a ``reason``."""
     reason = (
         F.when(F.col("missing_columns") != "", F.concat(F.lit("file lacks "), "missing_columns"))
         .when(F.col("record_class") == "broken", "broken quoting")
         .when(F.col("record_class") == "long", "more fields than the header")
     )
-    return classified.select("file_name", "record_no", reason.alias("reason"), "content").dropna(subset="reason")
+    values = [_value(F.col("positions")[place]).alias(name) for place, name in enumerate(EXPORT_HEADERS)]
+    row = F.when(_is_usable() & (F.col("missing_columns") == ""), F.struct(*values))
+    outcome = reason.alias("reason"), F.when(reason.isNotNull(), F.col("content")).alias("content")
+    classified = classify_records(records, encoding)
+    return classified.select("file_name", "record_no", *outcome, computed_once(row).alias("row"))
+
+
+def export_rows(sifted: DataFrame) -> DataFrame:
+    """``file_name`` and the export's eight text fields, for the usable records of files with all of them."""
+    return sifted.where(F.isnotnull("row")).select("file_name", "row.*")
+
+
+def rejected_records(sifted: DataFrame) -> DataFrame:
+    """Malformed records and all records of refused files, with their bytes and the ``reason``."""
+    return sifted.where(F.isnotnull("reason")).drop("row")
 
 
 def validate_files(records: DataFrame, encoding: str = ENCODING) -> DataFrame:
@@ -135,9 +143,9 @@ def _is_usable() -> Column:
 
 def _split(text: Column) -> Column:
     """A record's fields without their quotes; null if its quoting is broken."""
-    bounded = F.substr(F.regexp_replace(F.concat(F.lit(","), text), f",{_FIELD}", f"{_BOUNDARY}$1$2"), F.lit(2))
+    bounded = F.substr(F.regexp_replace(F.concat(F.lit(","), text), f",{FIELD}", f"{_BOUNDARY}$1$2"), F.lit(2))
     unquoted = F.split(F.replace(bounded, F.lit('""'), F.lit('"')), _BOUNDARY)
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    well_formed = text.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
     return F.when(~text.contains('"'), F.split(text, ",")).when(well_formed, unquoted)
 
 

@@ -1,7 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -27,12 +26,8 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of the entries in this folder that match a glob; none if it doesn't exist."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others from the JVM."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
+        return [status.getPath().getName() for status in matches]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -52,9 +47,6 @@ class Location:
         if self.exists() or not self._system.rename(unfinished, self._path):
             raise FileExistsError(self.path)
 
-    def _matches(self, pattern: str) -> Sequence:
-        return self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
-
 
 class TemporaryFolder(Location):
     """A fresh folder inside ``parent``, which lasts until it is removed or the application ends."""

@@ -47,6 +47,16 @@ def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> D
         return _stored(compute(), folder)
 
 
+@contextmanager
+def persisted(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep the frame on the executors while a block reads it several times. What is lost is computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session without one is given a temporary folder."""
     context = spark.sparkContext

@@ -41,11 +41,6 @@ def by_month(column: str, name: str = "month_start") -> Partitioning:
     return Partitioning(name, "date", f"trunc(to_date({column}), 'month')")
 
 
-def by_hash(column: str, buckets: int) -> Partitioning:
-    """A fixed number of partitions of even size."""
-    return Partitioning("bucket", "int", f"pmod(hash({column}), {buckets})")
-
-
 @dataclass(frozen=True)
 class Version:
     """What a table consists of. ``marks`` record a job's progress in the same step as its rows."""
@@ -55,6 +50,7 @@ class Version:
     partitioning: list[str] | None = None
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
+    patches: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
 
 
@@ -68,6 +64,7 @@ class Table:
         self.path = path
         self.columns = columns
         self._declared_partitioning = partitioning
+        self._newest = Version()
 
     @cached_property
     def partitioning(self) -> Partitioning | None:
@@ -78,11 +75,28 @@ class Table:
         return Partitioning(*version.partitioning) if version.partitioning else None
 
     def version(self) -> Version:
-        """The current version; its number is 0 if the table was never written."""
-        latest = Location(self.spark, f"{self.path}/versions").last_name("*.json")
-        if not latest:
-            return Version()
-        return Version(**json.loads(Location(self.spark, f"{self.path}/versions/{latest}").read_text()))
+        """The current version; its number is 0 if the table was never written.
+
+        Versions are numbered without gaps, so the newest is found in a few probes, however many there are.
+        """
+        known, step = self._newest, 1
+        number = known.number
+        while step:
+            if self._version_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._newest = known = known if number == known.number else self._numbered(number)
+        return known
+
+    def appended_since(self, number: int | None) -> DataFrame | None:
+        """The rows added after that version; None if there is none to start from, or other rows have changed too."""
+        if number is None:
+            return None
+        then, now = self._numbered(number), self.version()
+        if (then.adopted, then.patches, then.folders) != (now.adopted, now.patches, now.folders[: len(then.folders)]):
+            return None
+        return self.read_folders(self.columns or now.columns, now.folders[len(then.folders) :])
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -98,11 +112,15 @@ class Table:
         """The paths of the data folders that only earlier versions, stopped jobs or running ones refer to."""
         writes = Location(self.spark, f"{self.path}/data").names("write_id=*")
         written = {folder for write in writes for folder in self._folders_of(write)}
-        return [f"{self.path}/data/{folder}" for folder in sorted(written - set(self.version().folders))]
+        version = self.version()
+        return [f"{self.path}/data/{folder}" for folder in sorted(written - {*version.folders, *version.patches})]
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the partition column skips the other partitions' files."""
-        version = self.version()
+        return self.read_version(self.version())
+
+    def read_version(self, version: Version) -> DataFrame:
+        """The rows of one version."""
         if not (self.columns or version.number):
             raise FileNotFoundError(f"No table has been published at {self.path}")
         columns = self.columns or version.columns
@@ -175,8 +193,13 @@ class Table:
         """Write the version after ``base``. Raises FileExistsError if another writer got there first."""
         changes |= {"number": base.number + 1, "partitioning": self.partitioning, "marks": base.marks | (marks or {})}
         version = dataclasses.replace(base, **changes)
-        location = Location(self.spark, f"{self.path}/versions/{version.number:012d}.json")
-        location.create(json.dumps(dataclasses.asdict(version)).encode())
+        self._version_file(version.number).create(json.dumps(dataclasses.asdict(version)).encode())
+
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/versions/{number:012d}.json")
+
+    def _numbered(self, number: int) -> Version:
+        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.partitioning:
@@ -203,13 +226,18 @@ class Draft:
     def partitions(self) -> list[str]:
         return sorted(map(_partition_value, self.folders))
 
+    def only(self, partitions: Iterable[str]) -> "Draft":
+        """The part of these rows that lies in the given partitions."""
+        wanted = set(partitions)
+        return dataclasses.replace(self, folders=[name for name in self.folders if _partition_value(name) in wanted])
+
     def rebased(self) -> "Draft":
         """The same rows as a change to the current version, for a job that has itself changed the table since."""
         return dataclasses.replace(self, base=self.table.version())
 
     def replace(self, marks: Marks | None = None) -> DataFrame:
         """Publish these rows in place of all others."""
-        return self._publish([], marks, adopted=None)
+        return self._publish([], marks, adopted=None, patches=[])
 
     def append(self, marks: Marks | None = None) -> DataFrame:
         """Publish these rows beside the others."""

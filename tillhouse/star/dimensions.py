@@ -7,30 +7,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, instant, utc_now
-from tillhouse.functions.keys import customer_identity, product_identity
+from tillhouse.functions.keys import account_name, customer_identity, product_identity
 from tillhouse.functions.money import PRICE, divide_to_cents, total
-from tillhouse.operators.merge import INSERTED, KEPT, best_per_key, highest_key, upsert, with_new_keys
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.merge import (
+    INSERTED,
+    KEPT,
+    best_per_key,
+    highest_key,
+    one_change_per_key,
+    upsert,
+    with_new_keys,
+)
 from tillhouse.operators.reshape import stacked
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
+from tillhouse.sources.tables import Marks
 from tillhouse.star.views import valid_sales
 
 GUEST_COUNTRY = "MULTIPLE"
 
+_BUSINESS_KEY = "business_key"
+
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension's table, surrogate key, business key, and the column that holds its durable identity."""
+    """A dimension's table, surrogate key, business key, durable identity, and what a new row has unless it says."""
 
     table: str
     key: str
-    business_key: Sequence[str]
+    business_key: Callable[[], Column]
     identity_column: str
     identity: Callable[[], Column]
+    defaults: Mapping[str, object]
 
 
-PRODUCTS = Dimension("dim_product", "product_key", ["stock_code"], "product_pk_id", product_identity)
-CUSTOMERS = Dimension("dim_customer", "customer_key", ["customer_id"], "customer_pk_id", customer_identity)
+PRODUCTS = Dimension(
+    "dim_product", "product_key", lambda: F.col("stock_code"), "product_pk_id", product_identity, {"is_active": True}
+)
+CUSTOMERS = Dimension(
+    "dim_customer",
+    "customer_key",
+    account_name,
+    "customer_pk_id",
+    customer_identity,
+    {"is_active": True, "is_guest": False},
+)
+DIMENSIONS = {dimension.table: dimension for dimension in (PRODUCTS, CUSTOMERS)}
 
 
 def product_profiles(staged: DataFrame) -> DataFrame:
@@ -113,17 +136,34 @@ def upsert_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return merge_into(warehouse, CUSTOMERS, customer_profiles(staged), update)
 
 
-def apply_edits(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
+def apply_edits(warehouse: Warehouse, edits: DataFrame, as_patch: bool = False) -> DataFrame:
     """Give every edited customer the country and status of their newest edit, adding unknown customers.
 
     Newest means the latest time, then the highest id. The dimension remembers that edit, so the
-    order in which edits arrive, in one call or in many, doesn't matter.
+    order in which edits arrive, in one call or in many, doesn't matter. Returns the rows written:
+    the whole dimension, or with ``as_patch`` only those that changed.
     """
     newest = best_per_key(edits.dropna(subset="customer_id"), ["customer_id"], "edited_at", "edit_id")
     changes = newest.withColumnsRenamed({"edited_at": "last_edited_at", "edit_id": "last_edit_id"})
     old, new = (F.struct(f"{side}.last_edited_at", f"{side}.last_edit_id") for side in ("old", "new"))
     update = ["country", "is_active", "last_edited_at", "last_edit_id"]
-    return merge_into(warehouse, CUSTOMERS, changes.withColumn("is_guest", F.lit(False)), update, new >= old)
+    if not as_patch:
+        return merge_into(warehouse, CUSTOMERS, changes, update, new >= old)
+    edited = lookup(warehouse.dim_customer.read(), changes.select("customer_id"), "customer_id", "left_semi")
+    changed = _merged(CUSTOMERS, edited, changes, update, new > old).where(F.col("merge_action") != KEPT)
+    return warehouse.dim_customer.patch(*_keyed(warehouse, CUSTOMERS, changed))
+
+
+def upsert_dimension(
+    warehouse: Warehouse, dimension: Dimension, changes: DataFrame, on: Sequence[str], newest_by: Sequence[str] = ()
+) -> DataFrame:
+    """Merge any table of changes into a dimension on the conflict columns, and return all its rows.
+
+    Surrogate keys stay, and new rows get unused ones. A change with a null conflict column names
+    no member of the dimension and is ignored.
+    """
+    changes = one_change_per_key(changes.dropna(subset=list(on)), on, newest_by)
+    return merge_into(warehouse, dimension, changes if dimension.key in on else changes.drop(dimension.key), on=on)
 
 
 def merge_into(
@@ -132,32 +172,54 @@ def merge_into(
     changes: DataFrame,
     update: Sequence[str] | Mapping[str, Column] | None = None,
     update_if: Column | None = None,
+    on: Sequence[str] = (),
 ) -> DataFrame:
-    """``upsert`` the changes into a dimension on its business key, store it, and return all its rows."""
-    stored = warehouse.table(dimension.table).read().drop("merge_action")
-    merged = upsert(stored, changes, dimension.business_key, update, update_if)
-    modified_at = F.when(F.col("merge_action") == KEPT, F.col("modified_at")).otherwise(instant(utc_now()))
-    return _store(warehouse, dimension, merged.withColumn("modified_at", modified_at))
+    """``upsert`` the changes into a dimension, by default on its business key, store it, and return all its rows."""
+    table = warehouse.table(dimension.table)
+    merged = _merged(dimension, table.read(), changes, update, update_if, on)
+    return table.replace(*_keyed(warehouse, dimension, merged))
+
+
+def with_identity(dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """The dimension's rows with their durable identity, which is derived where none is stored."""
+    stored = [dimension.identity_column] if dimension.identity_column in rows.columns else []
+    return rows.withColumn(dimension.identity_column, F.coalesce(*stored, dimension.identity()))
 
 
 def _first_and_last_sale() -> list[Column]:
     return [F.min("invoice_date").alias("first_sale"), F.max("invoice_date").alias("last_sale")]
 
 
+def _merged(
+    dimension: Dimension,
+    stored: DataFrame,
+    changes: DataFrame,
+    update: Sequence[str] | Mapping[str, Column] | None,
+    update_if: Column | None,
+    on: Sequence[str] = (),
+) -> DataFrame:
+    update = changes.columns if update is None else update
+    defaults = {name: F.lit(value) for name, value in dimension.defaults.items() if name not in changes.columns}
+    sides = [stored.drop("merge_action"), changes.withColumns(defaults)]
+    if not on:
+        sides, on = [side.withColumn(_BUSINESS_KEY, dimension.business_key()) for side in sides], [_BUSINESS_KEY]
+    modified_at = F.when(F.col("merge_action") == KEPT, F.col("modified_at")).otherwise(instant(utc_now()))
+    return upsert(*sides, on, update, update_if).withColumn("modified_at", modified_at)
+
+
 def _rebuild(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
     """Replace all rows. Those that were there before keep their keys, on which the old fact still relies."""
     table = warehouse.table(dimension.table)
     rows = rows.withColumns({"modified_at": instant(utc_now()), "merge_action": F.lit(INSERTED)})
     if table.exists():
-        old_keys = table.read().groupBy(F.struct(*dimension.business_key).alias("business_key"))
+        old_keys = table.read().groupBy(dimension.business_key().alias(_BUSINESS_KEY))
         old_keys = old_keys.agg(F.min(dimension.key).alias(dimension.key))
-        rows = rows.join(old_keys, F.struct(*dimension.business_key) == F.col("business_key"), "left")
-    return _store(warehouse, dimension, rows)
+        rows = rows.withColumn(_BUSINESS_KEY, dimension.business_key()).join(old_keys, _BUSINESS_KEY, "left")
+    return table.replace(*_keyed(warehouse, dimension, rows))
 
 
-def _store(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> DataFrame:
+def _keyed(warehouse: Warehouse, dimension: Dimension, rows: DataFrame) -> tuple[DataFrame, Marks]:
     """New keys lie above those in the facts as well, so that no orphaned fact row gains a wrong parent."""
-    table = warehouse.table(dimension.table)
-    above = highest_key(dimension.key, table, warehouse.fact, warehouse.fact_archive)
-    keyed = with_new_keys(rows, dimension.key, above, dimension.business_key)
-    return table.replace(keyed.withColumn(dimension.identity_column, dimension.identity()), {dimension.key: above})
+    above = highest_key(dimension.key, warehouse.table(dimension.table), *warehouse.fact_tables)
+    keyed = with_new_keys(rows, dimension.key, above, [dimension.business_key()])
+    return keyed.withColumn(dimension.identity_column, dimension.identity()), {dimension.key: above}

@@ -1,4 +1,4 @@
-"""Housekeeping on the stored fact: migrating it to months, archiving old months, erasing closed accounts."""
+"""Housekeeping on the stored fact: migrating it to months, and archiving old months."""
 
 import logging
 from datetime import date
@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import shift_month
 from tillhouse.functions.money import total
 from tillhouse.operators.concurrency import together
-from tillhouse.operators.joins import lookup, unseen
+from tillhouse.operators.joins import unseen
 from tillhouse.operators.reshape import stacked
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
-from tillhouse.sources.tables import Table
 from tillhouse.star.calendar import DECLARED_PERIOD, Period
-from tillhouse.star.fact import guest_key
+from tillhouse.star.fact import DECLARED_MONTHS
 from tillhouse.star.views import with_month
 
 log = logging.getLogger(__name__)
@@ -37,8 +36,9 @@ def migrate_to_months(warehouse: Warehouse, period: Period = DECLARED_PERIOD) ->
 
     Returns a row per declared month and one for the rows set aside, counted from the new files.
     Readers switch to the new layout in one step after the counting; the old files are kept.
+    The fact remembers the period, and later sales outside it are set aside too.
     """
-    old, rejects = warehouse.fact.read(), warehouse.table("fact_rejects")
+    old, rejects = warehouse.fact.read(), warehouse.fact_rejects
     is_declared = period.has_day(F.col("sale_month"))
     outside = stacked([rejects.read(), unseen(old.where(~is_declared), rejects.read(), "sales_key")])
     by_month, set_aside, rows_before = together(
@@ -63,7 +63,7 @@ def migrate_to_months(warehouse: Warehouse, period: Period = DECLARED_PERIOD) ->
         log.warning("The migration read %d rows but wrote %d", rows_before, rows_after)
 
     set_aside.replace()
-    by_month.replace()
+    by_month.replace({DECLARED_MONTHS: str(period)})
     return literal_frame(warehouse.spark, _MIGRATION_REPORT, report)
 
 
@@ -89,38 +89,19 @@ def archive_old_months(warehouse: Warehouse, live_months: int = LIVE_MONTHS) ->
         copy.replace_partitions()
         live.drop_partitions(copy.partitions())
 
-    places = {"live": live, "archive": archive}
-    rows = stacked(table.read().withColumn("location", F.lit(name)) for name, table in places.items())
-    return rows.groupBy("sale_month", "location").agg(
-        F.count("*").alias("row_count"), total("line_total").alias("revenue")
-    )
-
+    return sales_by_location(warehouse).where("location != 'rejected'").drop("guest_rows", "unique_customers")
 
-def erase_closed_accounts(warehouse: Warehouse) -> DataFrame:
-    """Remove closed accounts from the dimension and turn their sales into guest sales.
 
-    Returns the live fact's figures per month afterwards. Only months with such sales are
-    rewritten, in the archive too. The facts change before the dimension does, so a stop in between
-    leaves no key without its row.
-    """
-    customers = warehouse.dim_customer.read()
-    is_closed = F.col("is_active").eqNullSafe(False) & ~F.col("is_guest")
-    closed, guest = customers.where(is_closed).select("customer_key"), guest_key(customers)
-    changed = _give_to_guest(warehouse.fact, closed, guest)
-    for table in (warehouse.fact_archive, warehouse.table("fact_rejects")):
-        _give_to_guest(table, closed, guest)
-    warehouse.dim_customer.replace(customers.where(~is_closed))
-
-    months = warehouse.fact.read().groupBy("sale_month")
-    after = months.agg(
+def sales_by_location(warehouse: Warehouse) -> DataFrame:
+    """Rows, guest rows, customers and revenue per month in the live fact, the archive and the rejects."""
+    places = zip(("live", "archive", "rejected"), warehouse.fact_tables, strict=True)
+    rows = stacked(with_month(table.read()).withColumn("location", F.lit(name)) for name, table in places)
+    return rows.groupBy("sale_month", "location").agg(
         F.count("*").alias("row_count"),
         F.count_if("is_guest_purchase").alias("guest_rows"),
         F.count_distinct("customer_key").alias("unique_customers"),
         total("line_total").alias("revenue"),
     )
-    changes = literal_frame(warehouse.spark, {"sale_month": "date", "rows_changed": "bigint"}, changed.items())
-    report = after.join(changes, "sale_month", "left").fillna({"rows_changed": 0})
-    return report.select("sale_month", "row_count", "rows_changed", "guest_rows", "unique_customers", "revenue")
 
 
 def partition_inventory(fact: DataFrame) -> DataFrame:
@@ -135,23 +116,3 @@ def partition_inventory(fact: DataFrame) -> DataFrame:
 
 def _rows_per_month(fact: DataFrame) -> dict[date, int]:
     return dict(fact.groupBy("sale_month").count().collect())
-
-
-def _give_to_guest(table: Table, accounts: DataFrame, guest: int | None) -> dict[date, int]:
-    """Turn the accounts' rows in a fact table into guest purchases, and return how many each month had."""
-    if not table.exists():
-        return {}
-    per_customer = with_month(table.read()).groupBy("sale_month", "customer_key").count()
-    changed = dict(per_customer.join(accounts, "customer_key").groupBy("sale_month").sum("count").collect())
-
-    def as_guest(rows: DataFrame) -> DataFrame:
-        marked = lookup(rows, accounts.withColumn("is_erased", F.lit(True)), "customer_key", "left")
-        return marked.withColumns(
-            {
-                "customer_key": F.when(F.col("is_erased"), guest).otherwise(F.col("customer_key")),
-                "is_guest_purchase": F.coalesce("is_erased", "is_guest_purchase"),
-            }
-        )
-
-    table.rewrite(list(changed), as_guest)
-    return changed

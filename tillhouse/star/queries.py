@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.sources.catalog import scratch_warehouse
 from tillhouse.sources.inputs import read_input
-from tillhouse.star import calendar, dimensions, fact, history, maintenance
+from tillhouse.star import calendar, dimensions, erasure, fact, history, maintenance
 from tillhouse.star.views import with_customer
 
 _SALE_COLUMNS = [
@@ -99,4 +99,4 @@ def fact_partition_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase closed accounts while their sales stay in the totals as guest sales; report per month."""
-    return maintenance.erase_closed_accounts(scratch_warehouse(spark).adopt(data_dir, "fact_lines", "dim_customer"))
+    return erasure.erase_closed_accounts(scratch_warehouse(spark).adopt(data_dir, "fact_lines", "dim_customer"))

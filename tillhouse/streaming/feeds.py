@@ -1,5 +1,7 @@
 """Streams that feed the warehouse's own tables, by the same rules as the batch jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import schemas
 from tillhouse.functions.dates import utc_now
 from tillhouse.functions.keys import row_digest
-from tillhouse.functions.text import read_timestamp
+from tillhouse.functions.text import SHOP_DATES, read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.deliveries import draft_rejects
 from tillhouse.loading.quarantine import draft_quarantine
@@ -16,48 +18,56 @@ from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup, unseen
 from tillhouse.sources import csv_files, csv_records
 from tillhouse.sources.catalog import Warehouse
-from tillhouse.sources.tables import Table
+from tillhouse.sources.scratch import materialize, persisted
+from tillhouse.sources.tables import Table, by_month
 from tillhouse.star.dimensions import apply_edits
 from tillhouse.star.fact import append_new_sales
 from tillhouse.streaming.runtime import MicroBatch, start, watch_parquet
 
 
-def feed_staging(warehouse: Warehouse, export: DataFrame, every: str | None = None) -> StreamingQuery:
+def feed_staging(
+    warehouse: Warehouse, export: DataFrame, every: str | None = None, date_forms: Sequence[str] = SHOP_DATES
+) -> StreamingQuery:
     """Clean and stage a stream of export rows, quarantining anomalies and logging each micro-batch as a run.
 
-    A repeat is dropped however long ago its first copy came. That memory is not executor state:
-    each streamed line is stored with a digest of its raw texts, and new rows are checked against those.
+    A repeat is dropped however long ago its first copy came. That memory is not executor state: the
+    digests of the rows' raw texts are stored by invoice month, and a batch reads only its own months.
     """
+    columns = {"row_digest": "binary", "sold_at": "timestamp_ntz", "batch_id": "string"}
+    digests = warehouse.table("_streamed_digests", columns, by_month("sold_at"))
 
     def store(batch: MicroBatch) -> None:
         if batch.is_stored_in(warehouse.batch_log):
             return
         run = Run(warehouse, f"stream_{batch.number:010d}", utc_now())
-        held = rules.held_rows(rules.assess(batch.rows)).withColumns(run.stamps("quarantined_at"))
-        staged, quarantined = together(
-            warehouse.spark,
-            lambda: warehouse.staging.draft(_new_lines(run, batch.rows).withColumns(run.stamps())),
-            lambda: draft_quarantine(warehouse, held),
-        )
+        held = rules.held_rows(rules.assess(batch.rows, date_forms)).withColumns(run.stamps("quarantined_at"))
+        with persisted(_new_lines(run, batch.rows, digests, date_forms).withColumns(run.stamps())) as lines:
+            staged, remembered, quarantined = together(
+                warehouse.spark,
+                lambda: warehouse.staging.draft(lines),
+                lambda: digests.draft(lines),
+                lambda: draft_quarantine(warehouse, held),
+            )
         counts = together(warehouse.spark, batch.rows.count, staged.read().count, quarantined.read().count)
-        batch.append_once(staged, quarantined, warehouse.batch_log.draft(run.log_entry(*counts)))
+        batch.append_once(staged, remembered, quarantined, warehouse.batch_log.draft(run.log_entry(*counts)))
 
     return start(warehouse, "staging", export.select(*schemas.EXPORT_FIELDS), store, every)
 
 
-def _new_lines(run: Run, export: DataFrame) -> DataFrame:
+def _new_lines(run: Run, export: DataFrame, digests: Table, date_forms: Sequence[str]) -> DataFrame:
     """The export's clean lines that no other run has staged.
 
-    A copy has the same invoice time, so only the stored lines of the batch's own times are compared.
+    A copy has the same invoice time, so only the digests of the batch's own times are compared.
     """
     digest = row_digest(schemas.EXPORT_FIELDS).alias("row_digest")
     rows = rules.collapse_copies(export).select("*", digest)
-    if run.warehouse.staging.exists():
-        times = export.select("invoice_date").distinct().withColumn("invoice_date", read_timestamp("invoice_date"))
-        earlier = run.warehouse.staging.read().where(F.col("batch_id") != run.batch_id)
-        same_times = lookup(earlier, times.distinct(), "invoice_date", "left_semi")
-        rows = unseen(rows, same_times, "row_digest", batch=export.select(digest))
-    return rules.passed_lines(rules.assess(rows))
+    if digests.exists():
+        texts = export.select("invoice_date").distinct()
+        times = materialize(texts.select(read_timestamp("invoice_date", date_forms).alias("sold_at")).distinct())
+        months = times.agg(F.collect_set(digests.partitioning.derive())).first()[0]
+        earlier = digests.read().where(F.col("month_start").isin(months) & (F.col("batch_id") != run.batch_id))
+        rows = unseen(rows, lookup(earlier, times, "sold_at", "left_semi"), "row_digest", batch=export.select(digest))
+    return rules.passed_lines(rules.assess(rows, date_forms))
 
 
 def csv_landing(warehouse: Warehouse) -> Table:
@@ -80,14 +90,10 @@ def watch_drop_folder(
         arrivals = csv_files.with_origin(spark.readStream.options(**options).text(folder, lineSep="\n"))
 
     def store(batch: MicroBatch) -> None:
-        classified = csv_records.classify_records(batch.rows if as_records else csv_files.join_lines(batch.rows))
+        records = batch.rows if as_records else csv_files.join_lines(batch.rows)
         run = Run(warehouse, f"drop_{batch.number:010d}", utc_now())
-        drafts = together(
-            spark,
-            lambda: csv_landing(warehouse).draft(csv_records.export_rows(classified)),
-            lambda: draft_rejects(run, classified),
-        )
-        batch.append_once(*drafts)
+        with persisted(csv_records.sift_records(records)) as sifted:
+            batch.append_once(csv_landing(warehouse).draft(csv_records.export_rows(sifted)), draft_rejects(run, sifted))
 
     return start(warehouse, "csv_drop", arrivals, store, every)
 
@@ -104,5 +110,12 @@ def feed_fact(warehouse: Warehouse, staged: DataFrame, every: str | None = None)
 
 
 def feed_customer_edits(warehouse: Warehouse, edits: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of account edits into the customer dimension. The newest edit wins, so a replay is harmless."""
-    return start(warehouse, "customer_edits", edits, lambda batch: apply_edits(warehouse, batch.rows), every)
+    """Merge a stream of account edits into the customer dimension, writing only the rows that change.
+
+    The newest edit wins, so a replay is harmless.
+    """
+
+    def store(batch: MicroBatch) -> None:
+        apply_edits(warehouse, batch.rows, as_patch=True)
+
+    return start(warehouse, "customer_edits", edits, store, every)

@@ -15,12 +15,10 @@ from tillhouse.marts.definitions import customer_tier
 from tillhouse.operators.joins import lookup, shuffle_partitions
 from tillhouse.session import overridden
 from tillhouse.sources.catalog import Warehouse
-from tillhouse.sources.tables import Table, by_hash, by_month
+from tillhouse.sources.tables import Table, by_month
 from tillhouse.star.views import registered_only, valid_sales, with_product
 from tillhouse.streaming.runtime import STATE_ON_DISK, MicroBatch, added_up, overwritten, start
 
-TIER_BUCKETS = 16
-
 _SALES_FIGURES = {"line_count": "bigint", "units": "bigint", "revenue": TOTAL}
 
 
@@ -96,7 +94,7 @@ def customer_tiers(warehouse: Warehouse) -> Table:
         "last_purchase_date": "timestamp_ntz",
         "customer_tier": "string",
     }
-    return warehouse.table("live_customer_tiers", columns, by_hash("customer_key", TIER_BUCKETS))
+    return warehouse.table("live_customer_tiers", columns)
 
 
 def track_customer_tiers(warehouse: Warehouse, fact: DataFrame, every: str | None = None) -> StreamingQuery:

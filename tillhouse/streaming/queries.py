@@ -79,7 +79,7 @@ def stream_customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every registered customer's orders, lifetime value and tier current."""
     warehouse = scratch_warehouse(spark).adopt(data_dir, "dim_customer")
     live.track_customer_tiers(warehouse, _stream(spark, data_dir, "fact_lines")).awaitTermination()
-    return live.customer_tiers(warehouse).read().drop("bucket")
+    return live.customer_tiers(warehouse).read()
 
 
 def stream_quick_reversals(spark: SparkSession, data_dir: str) -> DataFrame:

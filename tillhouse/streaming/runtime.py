@@ -11,11 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import stacked
 from tillhouse.schemas import Columns, ddl
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.files import Location
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.scratch import persisted, scratch_scope
 from tillhouse.sources.tables import Draft, Marks, Table
 
 # For streams whose state grows with the data: keep it on the executors' disks instead of their heaps.
@@ -62,20 +64,24 @@ class MicroBatch:
     def merge_once(self, table: Table, changes: DataFrame, keys: Sequence[str], *merged: Column) -> None:
         """Combine changes with the stored rows of the same keys, by the aggregates ``merged``.
 
-        The aggregates can tell the two apart by ``is_change``. Only partitions that the changes
-        fall in are read and rewritten.
+        The aggregates can tell the two apart by ``is_change``. Only the changed rows of a keyed table
+        are written, and of another only the partitions that the changes fall in.
         """
         if self.is_stored_in(table):
             return
         stored, layout = table.read(), table.partitioning
         if layout and table.exists():
             stored = stored.where(F.col(layout.name).isin(changes.agg(F.collect_set(layout.derive())).first()[0]))
+        if isinstance(table, KeyedTable) and table.exists():
+            stored = lookup(stored, changes.select(table.key).distinct(), table.key, "left_semi")
         both = stacked([stored.withColumn("is_change", F.lit(False)), changes.withColumn("is_change", F.lit(True))])
-        draft = table.draft(both.groupBy(*keys).agg(*merged))
-        if layout:
-            draft.replace_partitions(self.marks())
+        rows = both.groupBy(*keys).agg(*merged)
+        if isinstance(table, KeyedTable):
+            table.patch(rows, self.marks())
+        elif layout:
+            table.draft(rows).replace_partitions(self.marks())
         else:
-            draft.replace(self.marks())
+            table.replace(rows, self.marks())
 
 
 def overwritten(name: str) -> Column:
@@ -108,12 +114,10 @@ def start(
         if not is_aggregate:
             store(MicroBatch(name, number, rows))
             return
-        # State only advances when every partition is computed, even if the tables have this batch already.
-        rows.persist().count()
-        try:
+        with persisted(rows):
+            # State only advances when every partition is computed, even if the tables have this batch already.
+            rows.count()
             store(MicroBatch(name, number, rows))
-        finally:
-            rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
