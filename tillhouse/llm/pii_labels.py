@@ -23,13 +23,18 @@ FORMS = {
     "email": ["W@W.com", "W.W@W.org", "W.##@W#.W.net", "W_W@W.de", "W [at] W [dot] com", "W.W(at)W.org", "W[at]W.net"],
     "ip": ["N.N.N.N", "N.N.N.N", "2001:XXX:XXXX:XXXX:XX:XXXX:XXX:XXXX", "2XXX:XXXX::XXXX:XX"],
     "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "37## ###### #####", "34#############"],
-    "phone": ["+# (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####", "0## ########"],
+    "phone": [
+        "+# (###) ###-####", "+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####", "0## ########",
+    ],
     None: [
         "19##-0#-1#", "#/##/20##", "##:##:##", "v#.#.##", "$#,###.##", "#####", "#.#", "##%", "(19##)", "@W", "W.com",
         "https://W.org/W/###", "W-W", "W's", "[#]", "X" * 32, "N, N, N", "W_W()",
     ],
 }
-SURROUNDINGS = [("", " ")] * 4 + [("", ", "), ("", ". "), ("", ".\n"), ("", "\n"), ("(", ") "), ("<", "> "), ('"', '" ')]
+# What stands before and after made-up data; most often just a space follows.
+SURROUNDINGS = [
+    *[("", " ")] * 4, ("", ", "), ("", ". "), ("", ".\n"), ("", "\n"), ("(", ") "), ("<", "> "), ('"', '" '),
+]
 # A shorter run of digits isn't taught as a card, though the pattern matches it.
 MIN_CARD_CHARACTERS = 14
 
@@ -43,8 +48,8 @@ def bootstrap_labels(docs: DataFrame, max_passages: int = 2_500, seed: int = 0)
     # A small corpus is gone through again, with other made-up data each time.
     label = partial(map, lambda number: _labelled(sample[number % len(sample)], random.Random(f"{seed}/{number}")))
     returns = "struct<text string, spans array<struct<kind string, start int, end int>>>"
-    spark = docs.sparkSession
-    return spark.range(max_passages).select(python_column(spark, label, returns, F.col("id")).alias("it")).select("it.*")
+    example = python_column(docs.sparkSession, label, returns, F.col("id")).alias("example")
+    return docs.sparkSession.range(max_passages).select(example).select("example.*")
 
 
 def _labelled(passage: str, chance: random.Random) -> tuple[str, list[Span]]:

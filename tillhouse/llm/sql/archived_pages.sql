@@ -10,7 +10,8 @@ WITH payloads AS (
 SELECT page_id,
        strlen(payload) AS payload_bytes,
        array_to_string(
-           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INT + 1] FOR place IN range(1, 161, 5)],
+           ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INT + 1]
+            FOR place IN range(1, 161, 5)],
            '') AS payload_digest,
        if(page_id = response, 'response', 'revisit') AS record_type,
        nullif(response, page_id) AS refers_to

@@ -61,7 +61,7 @@ class Tagger:
         return found
 
     def tag_scores(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """Scores by time, tag and window for symbols by time and window. Training gets each step's state in ``trace``."""
+        """Scores by time, tag and window for symbols by time and window. ``trace`` collects each step's state."""
         scores = np.empty((len(symbols), 2, len(self.tag_bias), symbols.shape[1]), self.gates.dtype)
         for time, (inputs, gates, cells, hidden) in enumerate(self._steps(symbols)):
             np.matmul(self.emissions, hidden, out=scores[time])
