@@ -1,6 +1,5 @@
 """Jobs run one after another on the same warehouse: none undoes another, and a batch reads only its own months."""
 
-from collections import Counter
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path

@@ -106,7 +106,7 @@ def collapse_copies(export: DataFrame) -> DataFrame:
 
 
 def parse(export: DataFrame, date_forms: Sequence[str] = text.SHOP_DATES) -> DataFrame:
-    """Add ``sold_at`` with its ``date_form``, ``units`` and the unrounded ``price``. Unreadable numbers count as zero."""
+    """Add ``sold_at`` with its ``date_form``, ``units`` and the unrounded ``price``. Unreadable numbers are zero."""
     return export.withColumns(
         {
             "sold_at": text.read_timestamp("invoice_date", date_forms),
