@@ -54,6 +54,14 @@ def unit_interval(hashed: Column | str) -> Column:
     return F.shiftright(column(hashed), 12) / float(2**52) + 0.5
 
 
+def bounded_sample(rows: DataFrame, draw: Column, most: int, *ties: str) -> DataFrame:
+    """Up to ``most`` rows with the lowest 64-bit hash ``draw``, in its order.
+
+    About twice as many pass a filter first. Without it every task would hand on ``most`` candidates of its own.
+    """
+    return rows.where(unit_interval(draw) * rows.count() < 2 * most + 50).orderBy(draw, *ties).limit(most)
+
+
 def chunked_along(rows: DataFrame, fraction: Column) -> DataFrame:
     """Cut rows into the chunks of a running aggregate, along a ``fraction`` that is spread evenly from 0 to 1."""
     return rows.withColumn(CHUNK, F.floor(fraction * (CHUNKS_PER_PARTITION * shuffle_partitions(rows))))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import or_empty
+from tillhouse.llm.corpus import bounded_sample, or_empty
 from tillhouse.llm.optimizer import Adam
 from tillhouse.llm.tasks import python_column
 from tillhouse.sources.scratch import materialize, scratch_scope
@@ -78,7 +78,7 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
-    chosen = known.agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = bounded_sample(known.agg(F.max("toxic").alias("toxic")), F.xxhash64("doc_id"), max_examples, "doc_id")
     labelled = docs.select("doc_id", or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
     with scratch_scope():
         sample = materialize(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
