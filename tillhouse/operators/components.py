@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,36 +8,36 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
+_ENDS = ("one", "other")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of the undirected ``links`` (columns ``one`` and ``other``) with its ``component``.
 
-    In each pass every node merges into the first of itself and its neighbours, in an order drawn
-    afresh. That removes a steady share of the nodes whatever the graph's shape, so even a long
-    chain takes a logarithmic number of passes. The label is some node of the component.
+    In each pass every node merges into the first of itself and its neighbours. The first two passes
+    take the nodes in their own order, which collapses stars around their least node at once. Later ones
+    draw the order afresh. That removes a steady share of the nodes whatever the graph's shape, so
+    even a long chain takes a logarithmic number of passes. The label is some node of the component.
     """
-    both_ways = _both_ways(links)
-    members = both_ways.select("one", F.col("one").alias("other"), F.lit(False).alias("is_link"))
-    # One table holds the links that are left and, in the other rows, each node's current label.
-    state = _settled(both_ways.withColumn("is_link", F.lit(True)).unionByName(members))
-    for seed in count():
-        remaining = state.where("is_link")
-        if remaining.isEmpty():
-            break
-        own, neighbour = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("one", "other"))
-        leaders = remaining.groupBy("one").agg(F.min(F.least(own, neighbour))["node"].alias("leader"))
-        moved = lookup(state, leaders, "one", "left").select(
-            F.when(F.col("is_link"), F.col("leader")).otherwise(F.col("one")).alias("one"), "other", "is_link"
-        )
-        moved = lookup(moved, leaders.withColumnRenamed("one", "other"), "other", "left")
-        state = _settled(moved.select("one", F.coalesce("leader", "other").alias("other"), "is_link"))
-    return state.select(F.col("one").alias("node"), F.col("other").alias("component"))
+    remaining, passes = materialize(_both_ways(links)), []
+    while not passes or not remaining.isEmpty():
+        draws = (F.xxhash64(end, F.lit(len(passes))) if len(passes) > 1 else F.lit(0) for end in _ENDS)
+        own, neighbour = (F.struct(draw, F.col(end).alias("node")) for draw, end in zip(draws, _ENDS, strict=True))
+        leaders = remaining.groupBy(F.col("one").alias("node"))
+        passes.append(materialize(leaders.agg(F.min(F.least(own, neighbour))["node"].alias("component"))))
+        for end in _ENDS:
+            remaining = relabelled(remaining, end, passes[-1])
+        remaining = materialize(remaining.where("one != other").distinct())
+    # From the last pass backwards, so that each step joins only the few nodes that were still left.
+    return reduce(lambda later, earlier: relabelled(earlier, "component", later), reversed(passes))
+
+
+def relabelled(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their ``component``, where they have one."""
+    found = lookup(rows, components.select("node", "component").toDF(name, "_label"), name, "left")
+    return found.withColumn(name, F.coalesce("_label", name)).select(*rows.columns)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     turned = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
     return links.select(F.inline(F.array(F.struct("one", "other"), turned)))
-
-
-def _settled(state: DataFrame) -> DataFrame:
-    return materialize(state.where(~F.col("is_link") | (F.col("one") != F.col("other"))).distinct())
