@@ -3,9 +3,9 @@
 Texts that share a key of their sketches form a bucket. No pairs are listed: a task takes a bucket and
 returns one link per text that it can attach. A bucket too large for that is cut into tiles:
 
-1. Each tile is linked along with the bucket's first text, which settles a crowd of near copies at linear cost.
+1. Each tile is linked along with the bucket's first text, which joins a crowd of near copies at linear cost.
 2. A text with too many k-mers that no other has, as when it only quotes a common passage, can't link and leaves.
-3. Tiles of the still unsettled meet every other tile. Only this step is quadratic, and it loses no link.
+3. Tiles of those outside the bucket's largest class meet every other tile. Only this is quadratic; no link is lost.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import or_empty, salted, unpacked
 from tillhouse.llm.order_minhash import Similarity, hash_words, labelled
 from tillhouse.llm.tasks import map_rows, python_column
-from tillhouse.operators.components import connected_components
+from tillhouse.operators.components import connected_components, relabelled
 from tillhouse.operators.joins import lookup, shuffle_partitions
 from tillhouse.operators.merge import best_per_key
 from tillhouse.operators.running import lowest, running
@@ -60,12 +60,11 @@ def _classified(docs: DataFrame, similarity: Similarity, tile_kmers: int) -> Dat
     def classes() -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), _version(), or_empty().alias("text")).dropna(subset="doc_id")
         sketches = _sketches(texts, similarity)
-        links = _links(texts, sketches.where("doc_id = original"), similarity, tile_kmers)
-        components = salted(connected_components(links), "node")
-        named = running(components, ["component"], [], overall={"class_id": lowest(F.col("node"))})
-        placed = lookup(sketches, named.select(F.col("node").alias("original"), "class_id"), "original", "left")
-        class_id = F.coalesce("class_id", "original")
-        return placed.select(*IDENTITY, class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))
+        placed = sketches.select(*IDENTITY, F.col("original").alias("label"))
+        for components in _linking_steps(texts, sketches.where("doc_id = original"), similarity, tile_kmers):
+            placed = materialize(relabelled(placed, "label", components))
+        named = running(salted(placed, "doc_id"), ["label"], [], overall={"class_id": lowest(F.col("doc_id"))})
+        return named.select(*IDENTITY, "class_id", F.expr("class_id = doc_id").alias("kept"))
 
     return materialize_only(docs.sparkSession, classes)
 
@@ -79,24 +78,28 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(running(salted(unique, "doc_id"), ["digest"], [], overall={"original": lowest(F.col("doc_id"))}))
 
 
-def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity, tile_kmers: int) -> DataFrame:
+def _linking_steps(
+    texts: DataFrame, originals: DataFrame, similarity: Similarity, tile_kmers: int
+) -> Iterator[DataFrame]:
+    """The components that the tiles give, and then those into which meetings between tiles merge them."""
     members = materialize(_bucket_members(originals, tile_kmers))
     hashed = python_column(texts.sparkSession, partial(map, hash_words), "binary", F.col("text"))
     # The candidates grow with the corpus, so they aren't broadcast. Hashing them saves sorting the texts.
-    wanted = texts.join(members.select(*IDENTITY).distinct().hint("shuffle_hash"), IDENTITY, "left_semi")
-    words = materialize(wanted.select("doc_id", hashed.alias("words")))
+    candidates = originals.select(*IDENTITY).join(members, "doc_id", "left_semi").hint("shuffle_hash")
+    words = materialize(texts.join(candidates, IDENTITY, "left_semi").select("doc_id", hashed.alias("words")))
 
-    own_tile, every_tile = F.pmod(F.xxhash64("doc_id"), "tiles"), F.sequence(F.lit(0), F.col("tiles") - 1)
+    own_tile, every_tile = F.pmod(F.xxhash64("doc_id", "bucket"), "tiles"), F.sequence(F.lit(0), F.col("tiles") - 1)
     tiles = F.when(F.col("doc_id") == F.col("pivot"), every_tile).otherwise(F.array(own_tile))
-    links = materialize(_linked(members.withColumn("meeting", F.explode(tiles)), words, similarity))
+    members = members.withColumn("label", F.col("doc_id"))
+    components = materialize(_linked(members.withColumn("meeting", F.explode(tiles)), words, similarity))
+    yield components
 
-    crowded = members.where("tiles > 1")
-    if not crowded.isEmpty():
-        settled = F.coalesce("first", "doc_id") == F.col("pivot")
-        crowded = crowded.join(_loners(crowded, words, similarity), "doc_id", "left_anti")
-        crowded = materialize(crowded.join(links, ["bucket", "doc_id"], "left").withColumn("settled", settled))
-        links = links.union(materialize(_linked(_tile_meetings(crowded, tile_kmers), words, similarity)))
-    return links.select(F.col("doc_id").alias("one"), F.col("first").alias("other"))
+    if members.where("tiles > 1").isEmpty():
+        return
+    divided = materialize(_divided(materialize(relabelled(members.where("tiles > 1"), "label", components))))
+    if not divided.isEmpty():
+        hopeful = materialize(divided.join(_loners(divided, words, similarity), "doc_id", "left_anti"))
+        yield _linked(_tile_meetings(hopeful, tile_kmers), words, similarity)
 
 
 def _tile_count(tile_kmers: int, among: Column | bool = True) -> Column:
@@ -106,7 +109,7 @@ def _tile_count(tile_kmers: int, among: Column | bool = True) -> Column:
 
 def _bucket_members(originals: DataFrame, tile_kmers: int) -> DataFrame:
     """The members of each bucket of two or more, with its first as ``pivot``. Equal buckets are taken once."""
-    entries = originals.select(*IDENTITY, "kmers", F.explode("keys").alias("bucket"))
+    entries = originals.select("doc_id", "kmers", F.explode("keys").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("size"),
         F.min("doc_id").alias("pivot"),
@@ -118,17 +121,25 @@ def _bucket_members(originals: DataFrame, tile_kmers: int) -> DataFrame:
 
 
 def _linked(seated: DataFrame, words: DataFrame, similarity: Similarity) -> DataFrame:
-    """Within each ``meeting`` of a ``bucket``, link every document to the ``first`` of its class there."""
+    """The components of the documents' labels, by the links found within each ``meeting`` of a ``bucket``."""
 
     def links(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (bucket, _), present in groupby(rows, lambda row: row[:2]):
-            _, _, ids, texts = zip(*present)
-            firsts = (ids[first] for first in similarity.classes(texts))
-            yield from ((bucket, doc_id, first) for doc_id, first in zip(ids, firsts) if doc_id != first)
+        for _, present in groupby(rows, lambda row: row[:2]):
+            _, _, labels, texts = zip(*present)
+            yield from similarity.links(texts, labels)
 
-    order = ["bucket", "meeting", "doc_id"]
+    order = ["bucket", "meeting", "label"]
     met = seated.join(words, "doc_id").select(*order, "words").repartition(shuffle_partitions(words), *order[:2])
-    return map_rows(met.sortWithinPartitions(*order), links, "bucket bigint, doc_id bigint, first bigint")
+    found = map_rows(met.sortWithinPartitions(*order), links, "one bigint, other bigint")
+    return connected_components(found.distinct())
+
+
+def _divided(crowded: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes. Those of a bucket's largest class are ``settled``."""
+    classes = crowded.groupBy("bucket", "label").count().groupBy("bucket")
+    largest = classes.agg(F.max(F.struct("count", "label")).alias("largest"), F.count("*").alias("classes"))
+    divided = lookup(crowded, largest.where("classes > 1"), "bucket")
+    return divided.withColumn("settled", F.col("label") == F.col("largest.label"))
 
 
 def _loners(crowded: DataFrame, words: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,7 +166,7 @@ def _tile_meetings(crowded: DataFrame, tile_kmers: int) -> DataFrame:
     draw = F.xxhash64("doc_id")
     own_tile = F.when(settled, unsettled + F.pmod(draw, tiles - unsettled)).otherwise(F.pmod(draw, unsettled))
     return (
-        lookup(crowded.select("bucket", "doc_id", "settled"), counts.where(unsettled > 0), "bucket")
+        lookup(crowded.select("bucket", "doc_id", "label", "settled"), counts.where(unsettled > 0), "bucket")
         .withColumn("tile", own_tile)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(settled, unsettled).otherwise(tiles) - 1)))
         .withColumn("meeting", F.least(tile, partner) * tiles + F.greatest(tile, partner))

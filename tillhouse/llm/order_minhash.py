@@ -1,6 +1,6 @@
 """Order MinHash sketches (Marçais, DeBlasio, Pandey and Kingsford, 2019), and the alignment that verifies them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,30 +68,36 @@ class Similarity:
             band *= 8
         return True
 
-    def classes(self, texts: Sequence[bytes]) -> list[int]:
-        """For each text's hashed words, the first text that a chain of similar ones leads to.
+    def links(self, texts: Sequence[bytes], labels: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """Link each label to the first that a chain of similar texts leads to. Texts with one label are one class.
 
         A class grows by comparing its members only with texts still outside any, so a group of near
         copies costs about one alignment each. Counts of shared k-mers rule out most others first.
         """
-        kmers = [self.kmers(words) for words in texts]
+        kmers, labels = [self.kmers(words) for words in texts], np.array(labels)
         sizes = np.array([len(sequence) for sequence in kmers])
         _, codes, uses = np.unique(np.concatenate(list(map(labelled, kmers))), return_inverse=True, return_counts=True)
         shared = [own[uses[own] > 1] for own in np.split(codes, np.cumsum(sizes)[:-1])]
         most = np.array([len(own) for own in shared])
-        firsts, outside, held = list(range(len(texts))), np.ones(len(texts), bool), np.zeros(len(uses), bool)
-        for first in range(len(texts)):
-            members, outside[first] = [first] if outside[first] else [], False
-            for member in members:
+        outside, held = np.ones(len(texts), bool), np.zeros(len(uses), bool)
+
+        def admitted(label: int) -> list[int]:
+            joining = np.flatnonzero(outside & (labels == label))
+            outside[joining] = False
+            return joining.tolist()
+
+        for first in labels.tolist():
+            members = admitted(first)
+            while members and outside.any():
+                member = members.pop()
                 needed = self.matches_needed(sizes + sizes[member])
                 held[shared[member]] = True
-                for other in np.flatnonzero(outside & (np.minimum(most, most[member]) >= needed)):
-                    common = np.count_nonzero(held[shared[other]])
-                    if common >= needed[other] and self.aligns(kmers[member], kmers[other]):
-                        firsts[other], outside[other] = first, False
-                        members.append(other)
+                for other in np.flatnonzero(outside & (np.minimum(most, most[member]) >= needed)).tolist():
+                    is_close = outside[other] and np.count_nonzero(held[shared[other]]) >= needed[other]
+                    if is_close and self.aligns(kmers[member], kmers[other]):
+                        members += admitted(labels[other])
+                        yield int(labels[other]), first
                 held[shared[member]] = False
-        return firsts
 
 
 def hash_words(text: str) -> bytes:
