@@ -56,8 +56,9 @@ def test_windows_hold_every_id_once_within_the_padding(longest):
 def test_remembering_words_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(token_ids, "MAX_REMEMBERED_WORDS", 50)
     draw, tokenizer = random.Random(1), Tokenizer.from_file(tokenizer_file(name))
-    parts = [*"aZ9.~ \n\t\x0b\x1c\x85\xa0İΣ\U0001f600\N{COMBINING ACUTE ACCENT}", " ", "'s", "the", "<|endoftext|>"]
+    parts = [*"aZÉß9.#~ \n\t\x0b\x1c\x85\xa0İΣ\U0001f600\N{COMBINING ACUTE ACCENT}", " ", "'s", "<|endoftext|>"]
     encoder = token_ids.Encoder(tokenizer)
+    assert encoder._by_word == name.startswith("word")
     for text in ("".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(600)):
         expected = token_ids.id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
         assert encoder.encode([text.encode()] * 2) == [expected] * 2

@@ -112,7 +112,7 @@ def _trim(window: list[Piece], excess: int) -> list[Piece]:
 
 def _pools(rows: Iterable[tuple], encoder: Encoder, ending: bytes, pool_tokens: int) -> Iterator[list[tuple]]:
     pool, tokens = [], 0
-    for some in in_lists(rows, 64):
+    for some in in_lists(rows, 512):
         doc_ids, texts = zip(*some)
         for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
             pool.append((doc_id, ids + ending))

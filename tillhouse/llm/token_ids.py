@@ -1,18 +1,22 @@
 """Token ids of many texts, as little-endian unsigned 32-bit numbers."""
 
+import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 
-import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.tasks import in_lists
-
 ID_BYTES = 4
 # About 150 MB in a Python worker.
 MAX_REMEMBERED_WORDS = 1_000_000
-SEPARATOR = b"~"
+
+# Latin letters that stay one letter in lower case, and marks that end a word without joining it.
+_LETTERS = "".join(char for char in map(chr, range(0x180)) if char.isalpha() and len(char.lower()) == 1)
+_MARKS = '!"#$%&()*+,-./:;?'
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[{re.escape(_MARKS)}]*)$"
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -23,43 +27,56 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 class Encoder:
     """Gives a tokenizer's own ids, without special tokens added.
 
-    A tokenizer that drops white space encodes a text as the sum of its words. Words repeat, so for
-    such a tokenizer each is encoded once and remembered, which is several times faster.
+    A tokenizer that drops white space and case encodes a text as the sum of its words. Words repeat,
+    so where a probe shows that this holds, each is encoded once and remembered.
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._known = tokenizer, {}
+        self._tokenizer, self._known, self._by_word = tokenizer, {}, False
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        probe = b" It's  12,\tor\r\n\x0b\x0cso. " + SEPARATOR
-        whole, *words = self._ids([probe, *probe.split()])
-        self._by_word = whole == sum(words, []) and len(words[-1]) == 1
-        self._separator_ids = words[-1]
+        if splitter := tokenizer.pre_tokenizer:
+            self._spelling = {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS}
+            marked = " ".join(f"So{mark} a{mark}{_MARKS}" for mark in _MARKS)
+            probe = [f" It's  12,\tor\r\n\x0b\x0c{_LETTERS} {' '.join(_LETTERS)} {marked}".encode()]
+            self._by_word = self._word_by_word(probe) == self._whole(probe)
 
     def encode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text."""
-        if not self._by_word:
-            return list(map(id_bytes, self._ids(texts)))
+        return self._word_by_word(texts) if self._by_word else self._whole(texts)
+
+    def _word_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+        """Arrow splits and reassembles the texts, so Python sees each distinct word of a batch once."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        ids = pc.binary_join_element_wise(
+            self._recalled(pc.utf8_lower(letters.fill_null("")), self._by_model),
+            self._recalled(pc.coalesce(marks, words.dictionary), self._whole),
+            b"",
+        )
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _recalled(self, parts: pa.Array, encode: Callable[[list[bytes]], Iterable[bytes]]) -> pa.Array:
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        for words in in_lists(set().union(*split).difference(self._known), 200):
-            self._known.update(zip(words, self._encode_words(words)))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """One call for all words, cut at a separator's id; one call each if a word holds that id itself."""
-        [ids] = self._ids([b"".join(b"%b %b " % (word, SEPARATOR) for word in words)])
-        joined = np.array(ids, "<u4")
-        ends = (np.flatnonzero(joined == self._separator_ids) * ID_BYTES).tolist()
-        if len(ends) != len(words):
-            return list(map(id_bytes, self._ids(words)))
-        content = joined.tobytes()
-        return [content[before + ID_BYTES : end] for before, end in zip([-ID_BYTES, *ends], ends)]
-
-    def _ids(self, texts: Sequence[bytes]) -> list[list[int]]:
+        coded = parts.view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self._known.get, distinct))
+        missing = [place for place, found in enumerate(ids) if found is None]
+        for place, found in zip(missing, encode([distinct[place] for place in missing])):
+            ids[place] = self._known[distinct[place]] = found
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def _by_model(self, words: list[bytes]) -> Iterable[bytes]:
+        """A run of lower-case letters needs no normalising or splitting, only the model's spelling."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in map(bytes.decode, words):
+            yield id_bytes([token.id for token in tokenize(word if word.isascii() else word.translate(self._spelling))])
+
+    def _whole(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
+        return [id_bytes(found.ids) for found in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=1)
