@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WHITE_SPACE, or_empty, salted, unpacked
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import lowest, running, summed
 from tillhouse.sources.scratch import materialize, materialize_only
 
@@ -62,9 +61,9 @@ def _first_split(docs: DataFrame, carried: Column) -> DataFrame:
         F.length("bytes").alias("length"),
         F.substring("bytes", 1, FIRST_DIGIT_BYTES).alias("digit"),
     )
-    shared = keyed.groupBy("length", "digit").count().where("count > 1")
-    crowded = F.col("count").isNotNull()
-    return lookup(keyed, shared, ["length", "digit"], "left").select(
+    counted = running(salted(keyed, "doc_id"), ["length", "digit"], [], overall={"count": summed(F.lit(1))})
+    crowded = F.col("count") > 1
+    return counted.select(
         F.monotonically_increasing_id().alias("number"),
         "row",
         "doc_id",
