@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import table, with_clashing_columns
-from tillhouse.llm.chat import INSTRUCT, ChatTemplate, Role, format_conversations, parse_turns
+from tillhouse.llm.chat import INSTRUCT, ChatTemplate, Role, format_conversations, format_turns, parse_turns
 
 
 def formatted(spark, rows, template=INSTRUCT):
@@ -51,6 +51,9 @@ def test_the_state_carries_across_the_chunks_of_a_long_conversation(cluster):
     rows = [(1, turn, ("user", "assistant")[turn % 2], str(turn)) for turn in range(-5000, 5000)]
     example = formatted(cluster, rows)[1]
     assert example.valid and [turn.text for turn in example.turns] == [row[3] for row in rows]
+    turns = format_turns(table(cluster, "conversations", [*rows, (1, None, None, None)])).orderBy("position").collect()
+    assert [segment for turn in turns[:-1] for segment in turn.segments] == example.segments
+    assert [(turn.position, turn.violation) for turn in turns if turn.violation] == [(10_000, "unknown role ''")]
 
 
 def test_odd_rows(spark):

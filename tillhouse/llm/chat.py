@@ -13,12 +13,14 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import computed_once
 from tillhouse.llm.corpus import non_null_key, or_empty
 from tillhouse.operators.running import CHUNK, highest, running, summed
 
 ESCAPE = "\\"
 CHUNK_BITS = 12
 LAST_TURN = 2**63 - 1
+TURN_ORDER = ["turn", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -95,39 +97,12 @@ def format_turns(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     text is empty, and a null role is the unknown role with an empty name. Rows without an id form one
     conversation. Other columns are ignored, and no rows give no rows.
     """
-    role, state, is_first = F.col("role"), F.col("previous.role"), F.col("position") == 0
-    rows = turns.select(
-        "conv_id",
-        non_null_key("conv_id").alias("conversation"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn"),
-        or_empty("role").alias("role"),
-        or_empty().alias("text"),
-    ).withColumn(CHUNK, F.shiftright("turn", CHUNK_BITS))
-    before = {"position": summed(F.lit(1)), "previous": highest(F.struct("turn", "role"))}
-    stepped = running(rows, ["conversation"], ["turn", "role", "text"], before, overall={"turns": summed(F.lit(1))})
-
-    def declared(field: str, unknown: object = False) -> Column:
-        return template.of_role(role, lambda known: getattr(known, field), unknown)
-
-    def segment(text: Column, loss: Column | bool) -> Column:
-        return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
-
-    may_follow = template.of_role(state, lambda known: role.isin(list(known.then)), False)
-    is_last = F.col("position") == F.col("turns") - 1
-    violation = (
-        F.when(~role.isin(list(template.roles)), F.format_string("unknown role '%s'", role))
-        .when(is_first & ~declared("may_start"), F.format_string("starts with %s", role))
-        .when(~is_first & ~may_follow, F.format_string("%s after %s", role, state))
-        .when(is_last & ~declared("may_end"), F.format_string("ends with %s", role))
-    )
-    before_name, after_name, after_text = template.unknown
-    opening = declared("opening", F.concat(F.lit(before_name), template.escape(role), F.lit(after_name)))
-    segments = F.array(
-        segment(F.concat(F.when(is_first, template.beginning).otherwise(""), opening), False),
-        segment(template.escape(F.col("text")), declared("loss")),
-        segment(declared("closing", after_text), declared("loss_on_closing")),
-    )
-    return stepped.select("conv_id", "position", segments.alias("segments"), violation.alias("violation"))
+    rows = _in_order(turns).withColumns({"key": non_null_key("conv_id"), CHUNK: F.shiftright("turn", CHUNK_BITS)})
+    position, count = F.col("position"), summed(F.lit(1))
+    before = {"position": count, "previous": highest(F.struct("turn", "role"))}
+    placed = running(rows, ["key"], TURN_ORDER, before, overall={"turns": count})
+    step = _step(template, F.col("previous.role"), F.struct("role", "text"), position == F.col("turns") - 1)
+    return placed.select("conv_id", position, step.alias("step")).select("conv_id", position, "step.*")
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
@@ -135,11 +110,18 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) ->
 
     An example is one row and must fit in a task; ``format_turns`` has no such limit, and says what odd rows give.
     """
-    gathered = format_turns(turns, template).groupBy("conv_id").agg(
-        F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),
-        F.min_by("violation", F.when(F.col("violation").isNotNull(), F.col("position"))).alias("violation"),
+    said = F.col("said")
+
+    def step(turn: Column, position: Column) -> Column:
+        return _step(template, F.get(said, position - 1)["role"], turn, position == F.size(said) - 1)
+
+    gathered = _in_order(turns).groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct(TURN_ORDER))).alias("said"))
+    examples = gathered.select("conv_id", computed_once(F.transform(said, step)).alias("steps")).select(
+        "conv_id",
+        F.flatten("steps.segments").alias("segments"),
+        F.get(F.array_compact("steps.violation"), 0).alias("violation"),
     )
-    return gathered.withColumns({"text": F.concat_ws("", "segments.text"), "valid": F.col("violation").isNull()})
+    return examples.withColumns({"text": F.concat_ws("", "segments.text"), "valid": F.col("violation").isNull()})
 
 
 def parse_turns(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
@@ -158,5 +140,38 @@ def parse_turns(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), parsed)
 
 
+def _in_order(turns: DataFrame) -> DataFrame:
+    """The turns without nulls in the columns that order them."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(LAST_TURN)).alias("turn")
+    return turns.select("conv_id", turn, or_empty("role").alias("role"), or_empty().alias("text"))
+
+
+def _step(template: ChatTemplate, state: Column, turn: Column, is_last: Column) -> Column:
+    """The ``segments`` that the machine emits for a turn, and its ``violation``. The start state is null."""
+    role, is_first = turn["role"], state.isNull()
+
+    def declared(field: str, unknown: object = False) -> Column:
+        return template.of_role(role, lambda known: getattr(known, field), unknown)
+
+    def segment(text: Column, loss: Column | bool) -> Column:
+        return F.struct(text.alias("text"), F.lit(loss).alias("loss"))
+
+    may_follow = template.of_role(state, lambda known: role.isin(list(known.then)), False)
+    violation = (
+        F.when(~role.isin(list(template.roles)), F.format_string("unknown role '%s'", role))
+        .when(is_first & ~declared("may_start"), F.format_string("starts with %s", role))
+        .when(~is_first & ~may_follow, F.format_string("%s after %s", role, state))
+        .when(is_last & ~declared("may_end"), F.format_string("ends with %s", role))
+    )
+    before_name, after_name, after_text = template.unknown
+    opening = declared("opening", F.concat(F.lit(before_name), template.escape(role), F.lit(after_name)))
+    segments = F.array(
+        segment(F.concat(F.when(is_first, template.beginning).otherwise(""), opening), False),
+        segment(template.escape(turn["text"]), declared("loss")),
+        segment(declared("closing", after_text), declared("loss_on_closing")),
+    )
+    return F.struct(segments.alias("segments"), violation.alias("violation"))
+
+
 def _any_of(texts: Iterable[str]) -> str:
     return "|".join(map(re.escape, texts))
