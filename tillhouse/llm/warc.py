@@ -76,7 +76,7 @@ def normalise_archives(spark: SparkSession, source: str, folder: str, level: int
     A task holds one record at a time. Files appear complete or not at all, so a retry does no harm.
     """
     listing, target = spark.read.format("binaryFile").load(source), Location(spark, folder).uri
-    files = listing.select("_metadata.file_path").repartition(max(len(listing.inputFiles()), 1))
+    files = listing.select("_metadata.file_path").repartitionByRange(max(len(listing.inputFiles()), 1), "file_path")
     returns = "source string, archive string, records bigint, damage string"
     return materialize(map_rows(files, lambda found: (_normalised(uri, target, level) for (uri,) in found), returns))
 
