@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
-# About 150 MB in a Python worker.
-MAX_REMEMBERED_WORDS = 1_000_000
+# About 80 MB in a Python worker.
+MAX_REMEMBERED_WORDS = 600_000
 
 # Latin letters that stay one letter in lower case, and marks that end a word without joining it.
 _LETTERS = "".join(char for char in map(chr, range(0x180)) if char.isalpha() and len(char.lower()) == 1)
