@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import or_empty
+from tillhouse.llm.corpus import bounded_sample, or_empty
 from tillhouse.llm.pii_patterns import pattern_matches
 from tillhouse.llm.tagger import Span
 from tillhouse.llm.tasks import python_column
@@ -44,7 +44,7 @@ def bootstrap_labels(docs: DataFrame, max_passages: int = 2_500, seed: int = 0)
     draw = F.xxhash64(or_empty(), "doc_id", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length(or_empty()) - PASSAGE_CHARACTERS, F.lit(0)) + 1).cast("int") + 1
     passages = docs.select(draw.alias("draw"), F.substr(or_empty(), start, F.lit(PASSAGE_CHARACTERS)).alias("text"))
-    sample = [row.text for row in passages.orderBy("draw").take(max_passages)] or [""]
+    sample = [row.text for row in bounded_sample(passages, F.col("draw"), max_passages).collect()] or [""]
     # A small corpus is gone through again, with other made-up data each time.
     label = partial(map, lambda number: _labelled(sample[number % len(sample)], random.Random(f"{seed}/{number}")))
     returns = "struct<text string, spans array<struct<kind string, start int, end int>>>"

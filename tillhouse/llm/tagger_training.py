@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import or_empty
+from tillhouse.llm.corpus import bounded_sample, or_empty
 from tillhouse.llm.optimizer import Adam
 from tillhouse.llm.tagger import BLANK, EMBEDDING, HIDDEN, OTHER_LETTER, SYMBOLS, Tagger, both_ways, symbols_of
 
@@ -135,4 +135,4 @@ def _training_windows(labelled: DataFrame, most: int, seed: int) -> list:
         "first",
         F.filter("spans", lambda span: (span["end"] > first) & (span["start"] < first + WINDOW)).alias("spans"),
     )
-    return windows.orderBy(F.xxhash64(text, first, F.lit(seed)), "spans").take(most)
+    return bounded_sample(windows, F.xxhash64(text, first, F.lit(seed)), most, "spans").collect()
