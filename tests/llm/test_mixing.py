@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import bag, values
 from tests.llm.samples import CLASHING, documents, odd_documents, table
 from tillhouse.llm.mixing import cycling_weights, plan_mixture
+from tillhouse.session import overridden
 
 WEIGHTS = {"a": 1, "b": 2, "c": 3, "é": 1, None: 2}
 COUNTS = {"a": 400, "b": 120, "c": 3, "é": 60, None: 58}
@@ -61,6 +62,19 @@ def test_the_mixed_documents_are_whole_and_reruns_agree(spark, mixture):
     assert bag(plan_mixture(again, cycling_weights(again), block_words=16).schedule()) == bag(mixture.schedule())
 
 
+@pytest.mark.parametrize(("partitions", "broadcast_limit"), [("4", "-1"), ("40", "10m")])
+def test_the_mixed_documents_come_in_the_order_of_the_schedule(cluster, mixture, partitions, broadcast_limit):
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with overridden(cluster, settings):
+        mixed = mixture.documents().collect()
+    beginnings = {(row.doc_id, row.epoch): row.slot for row in mixture.schedule().where("start = 0").collect()}
+    epochs, slots = Counter(), []
+    for row in mixed:
+        slots.append(beginnings[row.doc_id, epochs[row.doc_id]])
+        epochs[row.doc_id] += 1
+    assert slots == sorted(slots) and len(beginnings) - len(slots) <= len(WEIGHTS)
+
+
 def test_odd_rows_and_sources_without_a_weight(spark):
     docs = odd_documents(spark)
     weights = spark.createDataFrame([("web", 1), ("", 1), ("books", 0), ("absent", 9)], "source string, weight int")

@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import WORD, chunked_along, non_null_key, or_empty, unit_interval, unpacked, whole_division
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffle_partitions
 from tillhouse.operators.running import running, summed
 from tillhouse.sources.scratch import materialize
 
 GOLDEN_STEP = (math.sqrt(5) - 1) / 2
+# A text looks through about this many routes for those to its own parts of the mix.
+ROUTES_PER_CELL = 16
 
 
 @dataclass(frozen=True)
@@ -44,10 +46,18 @@ class Mixture:
         """The input's rows in the order of the mix, each as often as it is taken.
 
         Texts stay whole: the one at which a source's target ends is taken if half of it is inside.
+        Only the schedule is sorted and cut into parts. Each text goes straight to the parts that use it.
         """
-        uses = self.pieces.where((F.col("start") == 0) & (2 * F.col("inside") >= F.col("size"))).select("key", "slot")
-        rows = self.docs.select(_document_key(self.seed), F.struct("*").alias("row")).dropDuplicates(["key"])
-        return unpacked(rows.join(uses, "key").orderBy("slot", "key"), "row")
+        parts = shuffle_partitions(self.docs)
+        taken = self.pieces.where((F.col("start") == 0) & (2 * F.col("inside") >= F.col("size")))
+        ordered = taken.select("stream", "key", "epoch", "slot").repartitionByRange(parts, "slot", "key")
+        uses = materialize(ordered.withColumn("part", F.spark_partition_id()))
+        rows = self.docs.select(*_place_in_stream(self.seed), F.struct("*").alias("row"))
+        if not self.streams.where("copies > 1").isEmpty():
+            rows = rows.dropDuplicates(["key"])
+        texts, slots = (side.repartitionById(parts, "part") for side in (_routed(rows, uses, parts), uses))
+        placed = texts.join(slots.hint("shuffle_hash"), ["part", "key"])
+        return unpacked(placed.sortWithinPartitions("slot", "key"), "row")
 
 
 def plan_mixture(
@@ -68,8 +78,8 @@ def plan_mixture(
     and a null id is an id. Other columns play no part, and no rows give an empty mix.
     """
     size = F.regexp_count(or_empty(), F.lit(WORD)).cast("long")
-    sized = docs.select(_document_key(seed), non_null_key("source").alias("stream"), size.alias("size"))
-    sized = materialize(sized.distinct())
+    sized = docs.select(*_place_in_stream(seed), size.alias("size"))
+    sized = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("copies")))
     sources = materialize(_targets(sized, weights, share, max_epochs))
     shuffled = running(
         chunked_along(sized, unit_interval("key.draw")), ["stream"], ["key"], {"offset": summed(F.col("size"))}
@@ -91,10 +101,25 @@ def cycling_weights(docs: DataFrame, period: int = 3) -> DataFrame:
     return docs.select("source").distinct().withColumn("weight", place % period + 1)
 
 
-def _document_key(seed: int) -> Column:
-    """Names a document, and sorts the documents in their shuffled order."""
+def _place_in_stream(seed: int) -> tuple[Column, Column]:
+    """A ``key`` that names a document and sorts the documents in their shuffled order, and its source's ``stream``."""
     draw = F.xxhash64(F.lit(seed), "doc_id", non_null_key("source"), or_empty())
-    return F.struct(draw.alias("draw"), "doc_id").alias("key")
+    return F.struct(draw.alias("draw"), "doc_id").alias("key"), non_null_key("source").alias("stream")
+
+
+def _routed(rows: DataFrame, uses: DataFrame, parts: int) -> DataFrame:
+    """Each row once for every ``part`` of the mix that may use it.
+
+    Within an epoch a source's slots rise with the draw, so a part takes one range of its draws.
+    These routes grow with the sources and the parts, not with the documents.
+    """
+    draw = F.col("key.draw")
+    cell = F.floor(unit_interval(draw) * math.ceil(parts / ROUTES_PER_CELL)).alias("cell")
+    ranges = uses.groupBy("stream", cell, "epoch", "part").agg(F.min(draw).alias("low"), F.max(draw).alias("high"))
+    routes = ranges.groupBy("stream", "cell").agg(F.collect_list(F.struct("part", "low", "high")).alias("routes"))
+    own = F.filter("routes", lambda route: draw.between(route["low"], route["high"]))
+    found = lookup(rows.select("*", cell), materialize(routes), ["stream", "cell"])
+    return found.select("key", "row", F.explode(F.array_distinct(own["part"])).alias("part"))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
