@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, values
 from tests.llm.samples import CLASHING, documents, odd_documents, table
@@ -75,6 +76,20 @@ def test_the_mixed_documents_come_in_the_order_of_the_schedule(cluster, mixture,
     assert slots == sorted(slots) and len(beginnings) - len(slots) <= len(WEIGHTS)
 
 
+def test_the_parts_of_the_mix_hold_equal_words_however_the_input_is_split(cluster, mixture):
+    def parts(planned):
+        return bag(planned.documents().select(F.spark_partition_id().alias("part"), "doc_id"), "part", "doc_id")
+
+    placed, words = parts(mixture), Counter()
+    for (part, doc_id), uses in placed.items():
+        words[part] += uses * len(ROWS[doc_id][1].split())
+    longest = max(len(text.split()) for _, text, _, _ in ROWS)
+    assert len(words) == 4 and all(abs(count - words.total() / 4) <= longest for count in words.values())
+
+    again = table(cluster, "documents", ROWS[::-1]).repartition(7)
+    assert parts(plan_mixture(again, cycling_weights(again), block_words=16)) == placed
+
+
 def test_odd_rows_and_sources_without_a_weight(spark):
     docs = odd_documents(spark)
     weights = spark.createDataFrame([("web", 1), ("", 1), ("books", 0), ("absent", 9)], "source string, weight int")

@@ -28,6 +28,7 @@ class Mixture:
 
     docs: DataFrame
     seed: int
+    slot_count: int
     streams: DataFrame
     pieces: DataFrame
 
@@ -46,12 +47,11 @@ class Mixture:
         """The input's rows in the order of the mix, each as often as it is taken.
 
         Texts stay whole: the one at which a source's target ends is taken if half of it is inside.
-        Only the schedule is sorted and cut into parts. Each text goes straight to the parts that use it.
+        Only the schedule is sorted and cut into parts, of near-equal words and alike in every run.
+        Each text goes straight to the parts that use it.
         """
         parts = shuffle_partitions(self.docs)
-        taken = self.pieces.where((F.col("start") == 0) & (2 * F.col("inside") >= F.col("size")))
-        ordered = taken.select("stream", "key", "epoch", "slot").repartitionByRange(parts, "slot", "key")
-        uses = materialize(ordered.withColumn("part", F.spark_partition_id()))
+        uses = materialize(self._uses(parts))
         rows = self.docs.select(*_place_in_stream(self.seed), F.struct("*").alias("row"))
         if not self.streams.where("copies > 1").isEmpty():
             rows = rows.dropDuplicates(["key"])
@@ -59,6 +59,16 @@ class Mixture:
         placed = texts.join(slots.hint("shuffle_hash"), ["part", "key"])
         return unpacked(placed.sortWithinPartitions("slot", "key"), "row")
 
+    def _uses(self, parts: int) -> DataFrame:
+        """One row per use of a whole document, with the ``part`` that the words before it put it in."""
+        taken = self.pieces.where((F.col("start") == 0) & (2 * F.col("inside") >= F.col("size")))
+        taken = materialize(taken.select("stream", "key", "epoch", "slot", "size"))
+        chunked = chunked_along(taken, F.least(F.col("slot") / max(self.slot_count, 1), F.lit(1.0)))
+        words = summed(F.col("size"))
+        ordered = running(chunked, [], ["slot", "key", "epoch"], {"before": words}, overall={"words": words})
+        part = F.floor(F.col("before") / F.col("words") * parts).cast("int")
+        return ordered.select("stream", "key", "epoch", "slot", part.alias("part"))
+
 
 def plan_mixture(
     docs: DataFrame,
@@ -92,7 +102,7 @@ def plan_mixture(
     # The points can leave a source a block or two short of slots. Those blocks close the mix.
     closing_slot = slot_count + F.col("block") * source_count + F.col("number")
     pieces = _block_pieces(streams, max_epochs, block_words).join(slots, ["stream", "block"], "left")
-    return Mixture(docs, seed, streams, pieces.withColumn("slot", F.coalesce("slot", closing_slot)))
+    return Mixture(docs, seed, slot_count, streams, pieces.withColumn("slot", F.coalesce("slot", closing_slot)))
 
 
 def cycling_weights(docs: DataFrame, period: int = 3) -> DataFrame:
