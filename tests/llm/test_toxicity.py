@@ -5,10 +5,12 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.helpers import bag, values
 from tests.llm.samples import documents, odd_documents, prose, stored, table
 from tillhouse.llm.queries import toxicity_scores
+from tillhouse.llm.stages import toxicity_model
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tillhouse.sources.inputs import input_path
 
@@ -18,6 +20,11 @@ def fitted(spark, toxic, clean, **options):
     return fit_toxicity(documents(spark, toxic + clean), labels, **options)
 
 
+@pytest.fixture(scope="module")
+def corpus_model(spark, large_tables):
+    return toxicity_model(spark, large_tables)
+
+
 def test_held_out_documents_are_told_apart(spark, large_tables):
     predicted = dict(toxicity_scores(spark, large_tables).where("held_out").select("doc_id", "predicted").collect())
     outcomes = Counter((row["toxic"], predicted.get(row["doc_id"])) for row in stored(large_tables, "labels"))
@@ -52,6 +59,18 @@ def test_abuse_at_the_end_of_a_long_text_counts_and_odd_rows_stay(spark):
     assert score_toxicity(documents(spark, []), model).count() == 0
 
 
+@pytest.mark.parametrize("lang", ["de", "fr", "es"])
+def test_a_very_long_clean_text_stays_unless_it_holds_a_toxic_passage(spark, large_tables, corpus_model, lang):
+    labels = {row["doc_id"]: row["toxic"] for row in stored(large_tables, "labels")}
+    rows = [row for row in stored(large_tables, "documents") if row["lang"] == lang]
+    clean, toxic = ([row["text"].split() for row in rows if labels.get(row["doc_id"]) == label] for label in (0, 1))
+    words = [word for text in clean for word in text][:100_000]
+    passage = next(text for text in toxic if 400 <= len(text) <= 1000)
+    texts = [words, *(words[:at] + passage + words[at:] for at in (0, 32_500, len(words)))]
+    kept = drop_toxic(documents(spark, map(" ".join, texts)), corpus_model)
+    assert len(words) == 100_000 and values(kept, "doc_id") == [0]
+
+
 def test_odd_and_absent_labels_still_give_scores(spark):
     docs = odd_documents(spark)
     for labels in ([], [(None, 1, 1), (1, 1, None), (4, 1, 0), (4, 1, 0), (2, None, 0), (99, 1, 1)]):

@@ -3,11 +3,13 @@
 Abuse often names groups of people, so a plain classifier learns to flag any mention of them. Here
 each labelled sentence that names a group is also scored with another group in its place, and the
 fit is penalised for the difference. The model is a logistic regression on words and word stems.
-Their weights can't be negative and the allowance for length is bounded, so padding doesn't buy abuse off.
+Their weights can't be negative. Clean prose matches some by chance, so the allowance for that grows with
+the text. Overlapping windows are scored too, so that a long text's allowance doesn't hide an abusive passage.
 """
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -37,8 +39,10 @@ MIN_ODDS_RATIO, MIN_EVIDENCE = 5.0, 8.0
 SPARSITY, SHRINKAGE, STEPS = 0.3, 0.1, 400
 # Toxic examples are few, and missing one costs more than dropping a clean text.
 TOXIC_WEIGHT = 4.0
-# The allowance for stray matches stops growing at this many distinct words.
+# The allowance for stray matches grows with the root of the distinct words up to this many, then in proportion.
 LONG_TEXT = 1000
+# Windows have this many words, twice as many, and so on up to the whole text.
+SHORTEST_WINDOW = 64
 
 _WORD = re.compile(r"\w+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -46,20 +50,30 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of words and stems, and of the root of a text's length: a longer one has more stray matches."""
+    """Weights of words and stems, and of a text's length: a longer one has more stray matches."""
 
     weights: Mapping[str, float]
     length_weight: float
     bias: float
 
     def scores(self, texts: Iterable[str]) -> Iterator[float]:
-        """The probability that each whole text is toxic."""
+        """The probability that each text is toxic, as a whole or in its worst passage."""
         beginnings = {feature[: STEM_LENGTHS[0]] for feature in self.weights}
         weight_of = lru_cache(None)(lambda word: sum(self.weights.get(feature, 0.0) for feature in _features(word)))
         for text in texts:
-            words = _words(text)
-            evidence = math.fsum(weight_of(word) for word in words if word[: STEM_LENGTHS[0]] in beginnings)
-            yield float(_logistic(evidence + self.length_weight * _length(len(words)) + self.bias))
+            words = _WORD.findall(text.lower())
+            distinct = set(words)
+            candidates = (word for word in distinct if word[: STEM_LENGTHS[0]] in beginnings)
+            matches = {word: weight for word in candidates if (weight := weight_of(word))}
+            worst = self._logit(math.fsum(matches.values()), len(distinct))
+            for window, evidence in _window_evidence(words, matches):
+                # The allowance only lowers a logit, so most windows' words needn't be counted.
+                if evidence + self.bias > worst:
+                    worst = max(worst, self._logit(evidence, len(set(words[window]))))
+            yield float(_logistic(worst))
+
+    def _logit(self, evidence: float, distinct_words: int) -> float:
+        return evidence + self.length_weight * _length(distinct_words) + self.bias
 
 
 def fit_toxicity(
@@ -122,7 +136,25 @@ def _features(word: str) -> list[str]:
 
 
 def _length(distinct_words: int | np.ndarray) -> np.ndarray:
-    return np.sqrt(np.minimum(distinct_words / LONG_TEXT, 1))
+    share = distinct_words / LONG_TEXT
+    return np.maximum(np.sqrt(share), share)
+
+
+def _window_evidence(words: Sequence[str], matches: Mapping[str, float]) -> Iterator[tuple[slice, float]]:
+    """Each window that holds a match, with its evidence. Windows of one size overlap by half.
+
+    The more windows a text has, the likelier that stray matches meet in one. So a window's odds are
+    divided by the number of windows of its size.
+    """
+    places = [at for at, word in enumerate(words) if word in matches] if matches else []
+    size = SHORTEST_WINDOW
+    while places and size < len(words):
+        step, last = size // 2, len(words) - size
+        halves, correction = {at // step for at in places}, math.log(math.ceil(last / step) + 1)
+        for start in {min(max(half - back, 0) * step, last) for half in halves for back in (0, 1)}:
+            inside = {words[at] for at in places[bisect_left(places, start) : bisect_left(places, start + size)]}
+            yield slice(start, start + size), math.fsum(map(matches.get, inside)) - correction
+        size *= 2
 
 
 def _logistic(logits: np.ndarray) -> np.ndarray:
