@@ -55,6 +55,15 @@ def test_every_beginning_of_the_schedule_is_near_the_weights(mixture):
         assert all(abs(seen[name] - count * shares[name] / len(slots)) < 5 for name in shares)
 
 
+def test_usage_shows_where_the_schedule_first_serves_each_document(mixture):
+    expected = dict.fromkeys(range(len(ROWS)))
+    for piece in mixture.schedule().orderBy(F.desc("slot")).collect():
+        expected[piece.doc_id] = piece.slot
+    usage = mixture.usage().collect()
+    assert {row.doc_id: row.first_slot for row in usage} == expected and None in expected.values()
+    assert all((row.first_slot is None) == (row.taken == 0) for row in usage)
+
+
 def test_the_mixed_documents_are_whole_and_reruns_agree(spark, mixture):
     uses = bag(mixture.documents(), "doc_id", "text")
     for row in mixture.usage().collect():

@@ -37,10 +37,14 @@ class Mixture:
         return self.pieces.select("slot", "source", "key.doc_id", "epoch", "start", "length")
 
     def usage(self) -> DataFrame:
-        """Per document: its ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` from it."""
-        taken = self.pieces.groupBy("key").agg(F.sum("length").alias("taken"))
-        return self.streams.join(taken, "key", "left").select(
-            "key.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
+        """Per document: its ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` from it.
+
+        ``first_slot`` is where the schedule first serves the document, and null if it never does.
+        """
+        used = self.pieces.groupBy("key").agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
+        taken = F.coalesce("taken", F.lit(0)).alias("taken")
+        return self.streams.join(used, "key", "left").select(
+            "key.doc_id", "size", "source_size", "target", taken, "source", "first_slot"
         )
 
     def documents(self) -> DataFrame:
