@@ -1,5 +1,6 @@
 """Publishing tables, reusing results, and working space."""
 
+import json
 import os
 from collections import Counter
 from datetime import datetime, timedelta
@@ -76,8 +77,8 @@ def test_adopted_data_is_added_to_without_being_touched(spark, warehouse, tmp_pa
     assert source.read_bytes() == original
 
 
-@pytest.mark.parametrize(("size", "patches_left"), [(4, 1), (100, 2)])
-def test_patches_are_merged_with_each_other_or_into_a_small_table(spark, warehouse, monkeypatch, size, patches_left):
+@pytest.mark.parametrize("size", [4, 100])
+def test_patches_are_appended_and_then_compacted_by_one_rewrite(spark, warehouse, monkeypatch, size):
     def customers(first, end, orders):
         return spark.range(first, end).toDF("customer_key").withColumn("total_orders", F.lit(orders))
 
@@ -88,10 +89,36 @@ def test_patches_are_merged_with_each_other_or_into_a_small_table(spark, warehou
         table.patch(customers(first, first + 2, orders))
 
     assert bag(table.read(), "total_orders") == {(9,): 1, (8,): 1, (7,): 2, (0,): size - 3}
-    assert len(table.version().patches) == patches_left
+    assert [table.read_folders(table.columns, [folder]).count() for folder in table.version().folders] == [size + 1, 2]
     assert not any(folder in unquote(name) for folder in table.unused_folders() for name in table.read().inputFiles())
 
 
+def test_new_rows_are_selected_by_their_batch_number_alone(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(1))
+    overtaken = table.draft(spark.range(2, 3))
+    table.append(spark.range(1, 2))
+    overtaken.rebased().append()
+    # Made-up damage to the earlier version files, so that reading them would fail.
+    for earlier in sorted(Path(table.path).glob("versions/*.json"))[:-1]:
+        earlier.write_text("not json")
+
+    assert [values(table.appended_since(number), "id") for number in (1, 2, 3)] == [[1, 2], [2], []]
+    table.compact()
+    assert table.appended_since(3) is None and table.appended_since(4).isEmpty()
+
+
+def test_an_older_version_file_is_read_unless_its_patches_would_be_lost(warehouse):
+    table = warehouse.dim_customer
+    versions = Path(table.path, "versions")
+    versions.mkdir(parents=True)
+    (versions / f"{1:012d}.json").write_text(json.dumps({"number": 1, "patches": []}))
+    assert table.exists() and table.read().isEmpty()
+    (versions / f"{2:012d}.json").write_text(json.dumps({"number": 2, "patches": ["write_id=wab"]}))
+    with pytest.raises(ValueError, match="unnumbered patches"):
+        table.read()
+
+
 def test_time_ranges_read_only_their_months(warehouse):
     fill(warehouse, fact_lines=SALES)
     # Made-up damage to February's file, so that reading it would fail.

@@ -29,6 +29,11 @@ class Location:
         matches = self._system.globStatus(self._path.suffix(f"/{pattern}")) or []
         return [status.getPath().getName() for status in matches]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

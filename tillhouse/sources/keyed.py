@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.merge import best_per_key
-from tillhouse.operators.reshape import stacked
 from tillhouse.schemas import Columns
-from tillhouse.sources.tables import Marks, Table, Version
+from tillhouse.sources.tables import BATCH, Marks, Table, Version
 
-# Once there are this many patches they are merged into one, or into the table if they are this share of it.
+# Once there are this many patches the table is rewritten in one piece.
 MAX_PATCHES = 16
-COMPACTION_SHARE = 0.25
 
 
 class KeyedTable(Table):
@@ -22,28 +20,17 @@ class KeyedTable(Table):
 
     def read_version(self, version: Version) -> DataFrame:
         rows = super().read_version(version)
-        if not version.patches:
+        if version.number == version.rewritten:
             return rows
-        changed = self.read_folders(version.columns, version.patches)
-        return rows.join(changed, self.key, "left_anti").select(*rows.columns).unionByName(self._patched(version))
+        changed = self._batches_after(version, version.rewritten)
+        # Only changed rows are grouped, so that a small patch doesn't shuffle the whole table.
+        keys = changed.select(F.col(self.key).alias("_changed"))
+        unchanged = rows.join(keys, F.col(self.key).eqNullSafe(F.col("_changed")), "left_anti")
+        return unchanged.unionByName(best_per_key(changed, [self.key], BATCH).drop(BATCH))
 
     def patch(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Put the rows in place of any with their keys, and return them as stored."""
-        if len(self.version().patches) >= MAX_PATCHES:
-            self._merge_patches()
-        draft = self.draft(rows)
-        self.publish(draft.base, marks, columns=draft.columns, patches=draft.base.patches + draft.folders)
-        return draft.read()
-
-    def _patched(self, version: Version) -> DataFrame:
-        patches = (self.read_folders(version.columns, [folder]) for folder in version.patches)
-        numbered = stacked(rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(patches))
-        return best_per_key(numbered, [self.key], "_patch").drop("_patch")
-
-    def _merge_patches(self) -> None:
         version = self.version()
-        patched = self._patched(version)
-        if patched.count() >= COMPACTION_SHARE * super().read_version(version).count():
+        if version.number - version.rewritten >= MAX_PATCHES:
             self.compact()
-        else:
-            self.publish(version, patches=self.draft(patched).folders)
+        return self.append(rows, marks)

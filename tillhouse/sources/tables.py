@@ -23,6 +23,8 @@ from tillhouse.sources.files import Location
 from tillhouse.sources.inputs import empty_frame
 
 Marks = dict[str, str | int]
+# The number of the version that added a row. It is part of the folder's name, so a filter on it skips whole files.
+BATCH = "_batch"
 
 
 class Partitioning(NamedTuple):
@@ -43,14 +45,17 @@ def by_month(column: str, name: str = "month_start") -> Partitioning:
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. ``marks`` record a job's progress in the same step as its rows."""
+    """What a table consists of. ``marks`` record a job's progress in the same step as its rows.
+
+    ``rewritten`` is the number of the last version that did more than append.
+    """
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     partitioning: list[str] | None = None
     folders: list[str] = field(default_factory=list)
     adopted: str | None = None
-    patches: list[str] = field(default_factory=list)
+    rewritten: int = 0
     marks: Marks = field(default_factory=dict)
 
 
@@ -75,28 +80,18 @@ class Table:
         return Partitioning(*version.partitioning) if version.partitioning else None
 
     def version(self) -> Version:
-        """The current version; its number is 0 if the table was never written.
-
-        Versions are numbered without gaps, so the newest is found in a few probes, however many there are.
-        """
-        known, step = self._newest, 1
-        number = known.number
-        while step:
-            if self._version_file(number + step).exists():
-                number, step = number + step, step * 2
-            else:
-                step //= 2
+        """The current version; its number is 0 if the table was never written."""
+        known, name = self._newest, Location(self.spark, f"{self.path}/versions").last_name("*.json")
+        number = int(name.removesuffix(".json")) if name else 0
         self._newest = known = known if number == known.number else self._numbered(number)
         return known
 
     def appended_since(self, number: int | None) -> DataFrame | None:
         """The rows added after that version; None if there is none to start from, or other rows have changed too."""
-        if number is None:
-            return None
-        then, now = self._numbered(number), self.version()
-        if (then.adopted, then.patches, then.folders) != (now.adopted, now.patches, now.folders[: len(then.folders)]):
+        version = self.version()
+        if number is None or number < version.rewritten:
             return None
-        return self.read_folders(self.columns or now.columns, now.folders[len(then.folders) :])
+        return self._batches_after(version, number).drop(BATCH)
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -112,8 +107,7 @@ class Table:
         """The paths of the data folders that only earlier versions, stopped jobs or running ones refer to."""
         writes = Location(self.spark, f"{self.path}/data").names("write_id=*")
         written = {folder for write in writes for folder in self._folders_of(write)}
-        version = self.version()
-        return [f"{self.path}/data/{folder}" for folder in sorted(written - {*version.folders, *version.patches})]
+        return [f"{self.path}/data/{folder}" for folder in sorted(written - set(self.version().folders))]
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the partition column skips the other partitions' files."""
@@ -132,16 +126,11 @@ class Table:
 
     def read_folders(self, columns: Columns, folders: list[str]) -> DataFrame:
         """The rows in some of the table's folders."""
-        if self.partitioning:
-            columns = {**columns, self.partitioning.name: self.partitioning.data_type}
-        if not folders:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).drop("write_id")
+        return self._scan(columns, folders).drop("write_id")
 
     def adopt(self, path: str) -> None:
         """Start the table from Parquet data that already exists, which is neither copied nor changed."""
-        self.publish(Version(), columns=dict(self.columns), adopted=path)
+        self.publish(Version(), columns=dict(self.columns), adopted=path, rewritten=1)
 
     def draft(self, rows: DataFrame) -> "Draft":
         """Write the rows without showing them to readers yet. Declared columns that they lack are null."""
@@ -150,7 +139,7 @@ class Table:
             rows = _conformed(rows, self.columns)
         elif self.partitioning:
             rows = rows.drop(self.partitioning.name)
-        write = f"write_id=w{uuid.uuid4().hex}"
+        write = f"write_id=w{base.number + 1}-{uuid.uuid4().hex}"
         target = f"{self.path}/data/{write}"
         if self.partitioning:
             # Rebalancing gives each partition few, full-sized files, and splits a large one among many tasks.
@@ -187,7 +176,7 @@ class Table:
     def drop_partitions(self, values: Iterable[str]) -> None:
         """Take whole partitions out of the table, without touching a file."""
         base = self.version()
-        self.publish(base, folders=_other_folders(base, values))
+        self.publish(base, folders=_other_folders(base, values), rewritten=base.number + 1)
 
     def publish(self, base: Version, marks: Marks | None = None, **changes) -> None:
         """Write the version after ``base``. Raises FileExistsError if another writer got there first."""
@@ -199,7 +188,26 @@ class Table:
         return Location(self.spark, f"{self.path}/versions/{number:012d}.json")
 
     def _numbered(self, number: int) -> Version:
-        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+        if not number:
+            return Version()
+        # Files from before batches were numbered have a list of patches in place of ``rewritten``.
+        stored = {"rewritten": number} | json.loads(self._version_file(number).read_text())
+        if stored.pop("patches", None):
+            raise ValueError(f"{self.path} has unnumbered patches; compact it with the release that wrote them")
+        return Version(**stored)
+
+    def _scan(self, columns: Columns, folders: list[str]) -> DataFrame:
+        if self.partitioning:
+            columns = {**columns, self.partitioning.name: self.partitioning.data_type}
+        if not folders:
+            return empty_frame(self.spark, {**columns, "write_id": "string"})
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+
+    def _batches_after(self, version: Version, number: int) -> DataFrame:
+        batch = F.regexp_extract("write_id", r"^w(\d+)-", 1).try_cast("long")
+        rows = self._scan(self.columns or version.columns, version.folders)
+        return rows.withColumn(BATCH, batch).where(F.col(BATCH) > number).drop("write_id")
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.partitioning:
@@ -233,11 +241,12 @@ class Draft:
 
     def rebased(self) -> "Draft":
         """The same rows as a change to the current version, for a job that has itself changed the table since."""
-        return dataclasses.replace(self, base=self.table.version())
+        # Their batch number is then taken, so they are written again under the next.
+        return self if self.base.number == self.table.version().number else self.table.draft(self.read())
 
     def replace(self, marks: Marks | None = None) -> DataFrame:
         """Publish these rows in place of all others."""
-        return self._publish([], marks, adopted=None, patches=[])
+        return self._publish([], marks, adopted=None, rewritten=self.base.number + 1)
 
     def append(self, marks: Marks | None = None) -> DataFrame:
         """Publish these rows beside the others."""
@@ -245,7 +254,7 @@ class Draft:
 
     def replace_partitions(self, marks: Marks | None = None) -> DataFrame:
         """Publish these rows in place of the partitions they fall in. Other partitions keep their files."""
-        return self._publish(_other_folders(self.base, self.partitions()), marks)
+        return self._publish(_other_folders(self.base, self.partitions()), marks, rewritten=self.base.number + 1)
 
     def _publish(self, kept: list[str], marks: Marks | None, **changes) -> DataFrame:
         self.table.publish(self.base, marks, columns=self.columns, folders=kept + self.folders, **changes)
