@@ -13,7 +13,7 @@ from tests.llm.samples import documents, odd_documents, prose, stored
 from tillhouse.llm import tagger as network
 from tillhouse.llm.corpus import read_corpus
 from tillhouse.llm.pii import find_personal_data, redact_personal_data, train_on_corpus
-from tillhouse.llm.pii_patterns import KINDS, base_spans
+from tillhouse.llm.pii_patterns import KINDS, base_spans, is_plausible
 from tillhouse.llm.queries import personal_data
 from tillhouse.llm.tagger_training import loss_and_gradients, train_tagger, untrained
 
@@ -89,6 +89,19 @@ def test_unseen_forms_are_found_wherever_the_windows_meet(spark, tagger):
     assert sum(hits) >= 0.9 * len(cases)
 
 
+def test_tagged_plain_forms_are_plausible_only_within_their_ranges():
+    assert is_plausible("ip", "192.0.2.255") and not is_plausible("ip", "192.0.2.256")
+    assert all(is_plausible("phone", found) for found in ("+1 (415) 555-0132", "+44 20 7946 0958", "+298 12345"))
+    assert not any(is_plausible("phone", found) for found in ("+1 415 555", "+1 (415) 555-0132 192.0.2.17"))
+
+
+def test_a_phone_number_followed_by_another_number_is_redacted(spark, tagger):
+    text = f"{prose(1)} Call +1 (415) 555-0132 198.51.100.204 {prose(2)}"
+    assert [kind for kind, _, _ in base_spans(text)] == ["ip"]
+    redacted = redact_personal_data(documents(spark, [text]), tagger)
+    assert values(redacted, "text") == [f"{prose(1)} Call [PHONE] [IP] {prose(2)}"]
+
+
 def test_odd_and_harmless_rows_are_left_alone(spark, tagger):
     docs = odd_documents(spark)
     found = find_personal_data(docs, tagger)

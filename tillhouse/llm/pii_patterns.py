@@ -18,7 +18,7 @@ _NUMBERS = {
     "card": re.compile(r"[0-9](?:[ -]?[0-9]++)+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-# What a span that the tagger proposes must look like as a whole.
+# What a span that the tagger proposes must look like as a whole, unless it has a plain form.
 _LOOSE_FORMS = {
     "email": re.compile(r"[\w.%+'-]+(@| ?[\[(]at[\])] ?)[\w-]+((\.| ?[\[(]dot[\])] ?)[\w-]+)+", re.IGNORECASE),
     "ip": re.compile(r"([0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|([0-9a-f]{1,4}:){2,6}(:[0-9a-f]{1,4}){1,4}", re.IGNORECASE),
@@ -48,6 +48,9 @@ def is_plausible(kind: str, found: str) -> bool:
     """Whether a tagged text can be of its kind. The tagger knows shape and context, but can't count or add."""
     if kind not in _LOOSE_FORMS:
         return True
+    # A search can miss a plain form by running on into the number beside it.
+    if kind in ("ip", "phone") and _NUMBERS[kind].fullmatch(found) and _passes(kind, found):
+        return True
     counted = {"card": luhn_remainder(found) == 0, "phone": 10 <= len(_digits(found)) <= 15}
     return counted.get(kind, True) and bool(_LOOSE_FORMS[kind].fullmatch(found))
 
