@@ -1,9 +1,9 @@
 """Reports on the cases that sample tables rarely have, and the suggested rules."""
 
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, product
 
-from tests.helpers import bag, customer_row, export_row, fact_row, frame, values
+from tests.helpers import bag, customer_row, export_row, fact_row, frame, plan_of, values
 from tillhouse.analytics.sales import latest_lines
 from tillhouse.quality import configured, suggestion
 from tillhouse.quality.outliers import price_outliers
@@ -62,3 +62,16 @@ def test_a_dependency_is_found_between_any_columns_but_not_for_unique_or_constan
     ]
     found = suggestion.suggest_rules(frame(spark, INVOICE_EXPORT, rows)).where("check_kind = 'depends_on'")
     assert bag(found, "detail", "column_name") == Counter([("stock_code", "country"), ("stock_code", "quantity")])
+
+
+def test_value_pairs_are_not_counted_for_unrelated_columns(spark):
+    rows = [dict(zip(INVOICE_EXPORT, texts, strict=True)) for texts in product("0123", repeat=8)]
+    found = suggestion.suggest_rules(frame(spark, INVOICE_EXPORT, rows))
+    assert "inline" not in plan_of(found)
+    assert set(values(found, "check_kind")) == {"required", "minimum", "maximum", "max_length", "format"}
+
+
+def test_a_dependency_exactly_at_the_confidence_limit_is_kept(spark):
+    rows = [export_row(stock_code=f"AB{n % 10}", country=f"Land {n % 10 + (n < 10)}") for n in range(200)]
+    found = suggestion.suggest_rules(frame(spark, INVOICE_EXPORT, rows))
+    assert values(found.where("rule_id = 'country:depends_on:stock_code'"), "violations") == [10]

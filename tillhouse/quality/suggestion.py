@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import text
+from tillhouse.functions.columns import only_if
 from tillhouse.functions.money import ratio
 from tillhouse.operators.quantiles import exact_quantiles
 from tillhouse.operators.reshape import stacked
@@ -26,6 +27,8 @@ MEASURES = ("quantity", "unit_price")
 TAIL = Fraction(1, 1000)
 # A format is accepted if this share of a column has it, so a column has at most 200 of them.
 FORMAT_SHARE = 0.005
+# In how many ways a column's values are split in two to refute dependencies. It decides speed only.
+HALVINGS = 3
 
 
 def suggest_rules(export: DataFrame, min_confidence: float = 0.95) -> DataFrame:
@@ -37,7 +40,10 @@ def suggest_rules(export: DataFrame, min_confidence: float = 0.95) -> DataFrame:
     """
     counts = materialize(value_counts(export, EXPORT_FIELDS))
     filled = counts.where(F.isnotnull("value"))
-    candidates = stacked([_required(counts), _bounds(filled), _formats(filled), _dependencies(export, EXPORT_FIELDS)])
+    codes = export.select(*(text.code(name).alias(name) for name in EXPORT_FIELDS))
+    pairs = _unrefuted_pairs(codes, min_confidence)
+    dependencies = [_dependencies(codes, pairs)] if pairs else []
+    candidates = stacked([_required(counts), _bounds(filled), _formats(filled), *dependencies])
     determinant = F.when(F.col("check_kind") == "depends_on", F.col("detail"))
     return candidates.select(
         F.concat_ws(":", "column_name", "check_kind", determinant).alias("rule_id"),
@@ -92,24 +98,52 @@ def _formats(filled: DataFrame) -> DataFrame:
     )
 
 
-def _dependencies(export: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Test "A determines B" for every ordered pair: a row breaks it if its B isn't the commonest for its A.
+def _unrefuted_pairs(codes: DataFrame, min_confidence: float) -> list[tuple[str, str]]:
+    """The pairs of columns in which one may determine the other. Every other pair provably has too many violations.
+
+    A bit of their hash splits the values of B in two. Of the rows with one A, those with its commonest B all lie
+    in one half, so at least as many as the smaller half has break "A determines B". That takes a few counters per
+    value of A, while nearly every row of two unrelated columns is a pair of values of its own.
+    """
+    fields, bits = codes.columns, range(HALVINGS)
+    hashes = {f"{name}_hash": only_if(F.isnotnull(name), F.hash(name)) for name in fields}
+    halves = (
+        codes.withColumns(hashes)
+        .unpivot(list(hashes), fields, "source", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("source", "value")
+        .agg(
+            *(F.count(f"{name}_hash").alias(name) for name in fields),
+            *(F.sum(F.getbit(f"{name}_hash", F.lit(bit))).alias(f"{name}_{bit}") for name in fields for bit in bits),
+        )
+    )
+
+    def highest_confidence(target: str) -> Column:
+        smaller = (F.least(f"{target}_{bit}", F.col(target) - F.col(f"{target}_{bit}")) for bit in bits)
+        return 1 - ratio(F.sum(F.greatest(*smaller)), F.sum(target))
+
+    verdicts = ((highest_confidence(name) >= min_confidence).alias(name) for name in fields)
+    one_per_column = halves.groupBy("source").agg(*verdicts).collect()
+    possible = {(row.source, target) for row in one_per_column for target in fields if row[target]}
+    return [pair for pair in combinations(fields, 2) if pair in possible or pair[::-1] in possible]
+
+
+def _dependencies(codes: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Test "A determines B" both ways for each pair: a row breaks it if its B isn't the commonest for its A.
 
     A nearly unique A determines everything, and a nearly constant B is determined by everything. So a
     dependency counts only if rows that repeat an A miss under half as often as guessing the commonest B does.
     """
-    pairs = list(combinations(fields, 2))
-    rows = export.groupBy(*fields).count().withColumns({name: text.code(name) for name in fields})
     values = (
         F.struct(F.lit(number).alias("pair"), F.col(one).alias("one"), F.col(other).alias("other"))
         for number, (one, other) in enumerate(pairs)
     )
     # Two values are counted together once, and that count serves both directions.
     per_source = (
-        rows.select("count", F.inline(F.array(*values)))
+        codes.select(F.inline(F.array(*values)))
         .dropna()
         .groupBy("pair", "one", "other")
-        .agg(F.sum("count").alias("count"))
+        .count()
         .select("pair", "count", F.posexplode(F.array("one", "other")).alias("side", "source"))
         .groupBy("pair", "side", "source")
         .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
