@@ -100,3 +100,12 @@ def test_a_drop_folder_lands_each_file_once(warehouse, tmp_path):
 
     assert values(csv_landing(warehouse).read(), "description") == ["TEA TRAY", "TEA TRAY", "TWO\nLINES"]
     assert values(csv_rejects(warehouse).read(), "reason") == ["broken quoting"]
+
+
+@pytest.mark.parametrize("load", [load_delivery, lambda *place: watch_drop_folder(*place).awaitTermination()])
+def test_split_records_are_read_from_files_that_spark_can_divide(warehouse, tmp_path, load):
+    plans = []
+    with watching_writes(plans.append):
+        load(warehouse, deliver(tmp_path / "drop", only=f"{HEADER}\n{GOOD}\n{GOOD},extra\n"))
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)
+    assert values(csv_rejects(warehouse).read(), "record_no") == [3]

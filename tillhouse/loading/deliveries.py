@@ -12,7 +12,7 @@ from tillhouse.schemas import CSV_RECORDS, ddl
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.csv_files import read_csv_records
 from tillhouse.sources.csv_records import ENCODING, export_rows, rejected_records, sift_records
-from tillhouse.sources.scratch import persisted
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.tables import Draft, Table
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,9 @@ def load_delivery(
 ) -> DataFrame:
     """Load all CSV files at ``path`` as one export and one logged batch, and return the lines it staged."""
     with logged_run(warehouse) as run:
-        with persisted(sift_records(read_delivery(warehouse.spark, path, as_records), encoding)) as sifted:
+        with scratch_scope():
+            # Cached records are many times larger than stored ones, and a cached partition can't be split.
+            sifted = materialize(sift_records(read_delivery(warehouse.spark, path, as_records), encoding))
             rejected = draft_rejects(run, sifted)
             export = export_rows(sifted).withColumnRenamed("file_name", "source_file")
             staged = stage(run, export, mode, date_forms=date_forms)

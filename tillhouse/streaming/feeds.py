@@ -92,8 +92,8 @@ def watch_drop_folder(
     def store(batch: MicroBatch) -> None:
         records = batch.rows if as_records else csv_files.join_lines(batch.rows)
         run = Run(warehouse, f"drop_{batch.number:010d}", utc_now())
-        with persisted(csv_records.sift_records(records)) as sifted:
-            batch.append_once(csv_landing(warehouse).draft(csv_records.export_rows(sifted)), draft_rejects(run, sifted))
+        sifted = materialize(csv_records.sift_records(records))
+        batch.append_once(csv_landing(warehouse).draft(csv_records.export_rows(sifted)), draft_rejects(run, sifted))
 
     return start(warehouse, "csv_drop", arrivals, store, every)
 
