@@ -5,7 +5,20 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.helpers import Doomed, Stopped, bag, customer_row, fact_row, fill, frame, staged_row, values, write_table
+from tests.helpers import (
+    Doomed,
+    Stopped,
+    bag,
+    customer_row,
+    fact_row,
+    fill,
+    frame,
+    staged_row,
+    values,
+    watching_writes,
+    write_table,
+)
+from tillhouse.operators import spreading
 from tillhouse.schemas import CUSTOMER_EDITS, DIM_CUSTOMER, DIM_PRODUCT, FACT_LINES, STAGED_LINES
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import read_input
@@ -128,3 +141,19 @@ def test_the_inventory_counts_the_files_of_each_month(spark, warehouse, tmp_path
 
     assert bag(inventory.drop("stored_bytes")) == Counter([(date(2010, 1, 1), 2, 2), (date(2010, 2, 1), 1, 1)])
     assert sum(values(inventory, "stored_bytes")) == sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+
+
+def test_new_sales_are_shuffled_once_and_stored_once_when_a_month_is_cut_into_parts(cluster, tmp_path, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 500)
+    warehouse = Warehouse(cluster, str(tmp_path))
+    sales = [staged_row(str(max(n, 1500)), "2011-03-01", quantity=n + 1) for n in range(3000)]
+    # Each of these has the id of another line: by case and padding, and by the place of the separator.
+    alike = [staged_row(no, "2011-03-01", stock_code=code) for no, code in [("A|B", "C"), ("A", "B|C"), (" a|b", "C")]]
+    build_star(warehouse, frame(cluster, STAGED_LINES, [*sales[::2], *alike]))
+
+    plans = []
+    with watching_writes(plans.append):
+        added = append_new_sales(warehouse, frame(cluster, STAGED_LINES, [*sales, *sales[:2] * 1500, *alike]))
+    assert values(added, "quantity") == list(range(2, 3001, 2))
+    assert len(set(values(warehouse.fact.read(), "sales_key"))) == warehouse.fact.read().count() == 3001
+    assert not any("hashpartitioning(sales_pk_id" in plan for plan in plans)
