@@ -2,11 +2,13 @@
 
 from datetime import date
 from functools import partial
+from hashlib import md5
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import Doomed, Stopped, bag, export_row, fill, staged_row, write_table
+from tests.helpers import Doomed, Stopped, bag, export_row, fact_row, fill, staged_row, write_table
 from tillhouse.loading.staging import load_export
 from tillhouse.plans import build
 from tillhouse.quality.verification import verify
@@ -71,3 +73,10 @@ def test_an_unreadable_table_fails_only_its_own_checks(warehouse, small_tables,
     assert len(checks) == 12
     assert checks["null_invoice"] == ("null_invoice", None, False)
     assert checks["repeated_sales_ids"] == ("repeated_sales_ids", 0, True)
+
+
+def test_a_stored_fact_is_smaller_than_the_text_of_its_ids_and_their_repeats_are_counted(warehouse):
+    ids = [md5(str(n % 9997).encode()).hexdigest() for n in range(10_000)]
+    fill(warehouse, fact_lines=[fact_row(n, "2010-01-05", sales_pk_id=sale) for n, sale in enumerate(ids)])
+    assert sum(path.stat().st_size for path in Path(warehouse.fact.path).rglob("*.parquet")) < 0.8 * len("".join(ids))
+    assert ("repeated_sales_ids", 3, False) in verify(warehouse)

@@ -76,7 +76,7 @@ def verify(warehouse: Warehouse, period: Period = DECLARED_PERIOD) -> list[Check
         warehouse.spark,
         partial(_scan, orphans, orphan_checks),
         partial(_scan, warehouse.staging.read, staging_checks),
-        partial(_scan, warehouse.fact.read, {"repeated_sales_ids": _repeats("sales_pk_id")}),
+        partial(_scan_long_key, warehouse.fact.read, "repeated_sales_ids", "sales_pk_id"),
         partial(_scan, warehouse.dim_product.read, {"repeated_stock_codes": _repeats("stock_code")}),
         partial(_scan, warehouse.dim_customer.read, {"repeated_customer_ids": _repeats("customer_id")}),
     )
@@ -118,11 +118,17 @@ def constraint_report(
     return stacked(map(report, tables))
 
 
-def _repeats(key: str) -> Column:
+def _repeats(key: Column | str) -> Column:
     """Rows minus distinct values, with null as one of the values."""
     return F.count("*") - F.count_distinct(key) - (F.count_if(F.isnull(key)) > 0).cast("bigint")
 
 
+def _scan_long_key(read: Callable[[], DataFrame], check: str, key: str) -> tuple[int | None, dict[str, int | None]]:
+    """Count a key's repeats. Distinct hashes prove that there are none, so only otherwise are the keys shuffled."""
+    rows, counts = _scan(read, {check: _repeats(F.xxhash64(key))})
+    return _scan(read, {check: _repeats(key)}) if counts[check] else (rows, counts)
+
+
 def _scan(read: Callable[[], DataFrame], checks: Mapping[str, Column]) -> tuple[int | None, dict[str, int | None]]:
     try:
         rows, *counts = read().agg(F.count("*"), *checks.values()).first()
