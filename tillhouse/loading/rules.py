@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import text
 from tillhouse.functions.columns import computed_once
 from tillhouse.functions.money import AMOUNT, PRICE
+from tillhouse.operators.aggregates import collapse
 from tillhouse.schemas import EXPORT_FIELDS, EXPORT_HEADERS
 
 UNKNOWN_PRODUCT = "UNKNOWN PRODUCT"
@@ -102,7 +103,7 @@ def require_export_columns(export: DataFrame) -> None:
 def collapse_copies(export: DataFrame) -> DataFrame:
     """One row per distinct eight raw texts, with its number of ``copies`` and the lowest ``source_file``, if any."""
     origin = [F.min("source_file").alias("source_file")] if "source_file" in export.columns else []
-    return export.groupBy(*EXPORT_FIELDS).agg(F.count("*").alias("copies"), *origin)
+    return collapse(export, EXPORT_FIELDS, F.count("*").alias("copies"), *origin)
 
 
 def parse(export: DataFrame, date_forms: Sequence[str] = text.SHOP_DATES) -> DataFrame:

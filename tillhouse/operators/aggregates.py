@@ -1,4 +1,4 @@
-"""Grouped figures that mix sums with several exact distinct counts."""
+"""Grouped figures: sums mixed with exact distinct counts, and groups that are nearly as many as the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.spreading import route, spread, take_census
+
 
 @dataclass(frozen=True)
 class Distinct:
@@ -22,3 +24,17 @@ def summarize(rows: DataFrame, keys: Sequence[str], **figures: Column | Distinct
     """
     columns = (F.count_distinct(each.value) if isinstance(each, Distinct) else each for each in figures.values())
     return rows.groupBy(*keys).agg(*(column.alias(name) for name, column in zip(figures, columns, strict=True)))
+
+
+def collapse(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*figures)`` for keys that hardly ever repeat, in bounded memory.
+
+    Aggregating before the shuffle would hold a whole input split in memory and save next to nothing. So the rows are
+    first dealt out by their first key. Only a row with more copies than a task should get is reduced where it is read.
+    """
+    first, whole = F.xxhash64(keys[0]), F.xxhash64(*keys)
+    census = take_census(rows, first)
+    copied = take_census(rows, whole).crowded() if census.crowded() else []
+    routed = rows.where(~whole.isin(copied)).withColumn("_route", route(census, first, whole))
+    groups = spread(routed, census.rows, "_route").groupBy(*keys, "_route").agg(*figures).drop("_route")
+    return groups.unionByName(rows.where(whole.isin(copied)).groupBy(*keys).agg(*figures)) if copied else groups
