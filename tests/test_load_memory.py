@@ -14,6 +14,7 @@ from tillhouse.queries import all_queries
 LOADS = [
     "load_run_summary",
     "staging_incremental_load",
+    "raw_landing_load",
 ]
 
 WHOLE_ROWS = r"Aggregate\(keys?=\[invoice_no#\d+, stock_code#\d+, description#"

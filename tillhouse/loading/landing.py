@@ -11,6 +11,7 @@ from tillhouse.functions.columns import only_if
 from tillhouse.functions.inference import OTHER, as_inferred_type, inferred_type, stored_name, value_kind
 from tillhouse.functions.text import is_blank
 from tillhouse.loading.runs import start_run
+from tillhouse.operators.aggregates import collapse
 from tillhouse.operators.concurrency import together
 from tillhouse.sources.catalog import Warehouse
 
@@ -45,7 +46,7 @@ def land_raw(warehouse: Warehouse, source: DataFrame, table: str = "raw_invoice_
 
     counts = Observation()
     has_value = F.coalesce(*names).isNotNull()
-    distinct = texts.groupBy(*names).agg(F.count("*").alias("_copies"))
+    distinct = collapse(texts, names, F.count("*").alias("_copies"))
     rows = distinct.observe(counts, (F.sum("_copies") - F.count_if(has_value)).alias("removed")).where(has_value)
     typed = {name: kind for name, kind in column_types.items() if kind != "text"}
     rows = rows.withColumns({_text_column(name, kind): F.col(name) for name, kind in typed.items()})
