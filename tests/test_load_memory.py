@@ -16,6 +16,7 @@ LOADS = [
     "staging_incremental_load",
     "raw_landing_load",
     "staging_full_load",
+    "scheduled_load_backfill",
 ]
 
 WHOLE_ROWS = r"Aggregate\(keys?=\[invoice_no#\d+, stock_code#\d+, description#"
