@@ -17,6 +17,7 @@ LOADS = [
     "raw_landing_load",
     "staging_full_load",
     "scheduled_load_backfill",
+    "staging_restart_after_failure",
 ]
 
 WHOLE_ROWS = r"Aggregate\(keys?=\[invoice_no#\d+, stock_code#\d+, description#"
