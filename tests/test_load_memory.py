@@ -18,6 +18,7 @@ LOADS = [
     "staging_full_load",
     "scheduled_load_backfill",
     "staging_restart_after_failure",
+    "dq_rule_metrics",
 ]
 
 WHOLE_ROWS = r"Aggregate\(keys?=\[invoice_no#\d+, stock_code#\d+, description#"
