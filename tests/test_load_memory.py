@@ -19,6 +19,7 @@ LOADS = [
     "scheduled_load_backfill",
     "staging_restart_after_failure",
     "dq_rule_metrics",
+    "stream_staging_load",
 ]
 
 WHOLE_ROWS = r"Aggregate\(keys?=\[invoice_no#\d+, stock_code#\d+, description#"
