@@ -10,6 +10,9 @@ from tests.helpers import bag, export_row, plan_of, values, watching_writes, wri
 from tillhouse.operators import spreading
 from tillhouse.operators.aggregates import collapse
 from tillhouse.queries import all_queries
+from tillhouse.schemas import INVOICE_EXPORT
+from tillhouse.streaming.feeds import feed_staging
+from tillhouse.streaming.runtime import watch_parquet
 
 LOADS = [
     "load_run_summary",
@@ -48,3 +51,20 @@ def test_the_groups_per_task_do_not_grow_with_the_rows(spark, monkeypatch, size)
     found = collapse(rows, rows.columns, F.count("*").alias("copies"))
     assert bag(found) == Counter((*row, copies) for row, copies in bag(rows).items())
     assert max(values(found.groupBy(F.spark_partition_id()).count(), "count")) < 2000
+
+
+@pytest.mark.parametrize("size", [3000, 9000])
+def test_the_streamed_digests_per_task_do_not_grow_with_the_rows(spark, warehouse, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 500)
+    # A third of the rows share one minute, and the rest lie in the two months before it.
+    dates = (f"{n % 3}/{n % 28 + 1}/2011 9:30" if n % 3 else "3/1/2011 9:30" for n in range(size))
+    rows = [export_row(invoice_no=str(n), invoice_date=date) for n, date in enumerate(dates)]
+    arrivals = watch_parquet(spark, write_table(tmp_path, "invoice_export", rows), INVOICE_EXPORT)
+    feed_staging(warehouse, arrivals).awaitTermination()
+
+    digests = warehouse.table("_streamed_digests").read()
+    assert len(bag(digests, F.hex("row_digest"))) == digests.count() == warehouse.staging.read().count() == size
+    per_task = bag(digests, F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1))
+    assert max(per_task.values()) < 1000
+    # Only a task at one of the two turns of the month writes a second file.
+    assert len(digests.inputFiles()) <= len(per_task) + 2

@@ -16,10 +16,11 @@ from tillhouse.loading.quarantine import draft_quarantine
 from tillhouse.loading.runs import Run
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.joins import lookup, unseen
+from tillhouse.operators.spreading import tasks_for
 from tillhouse.sources import csv_files, csv_records
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.scratch import materialize, persisted
-from tillhouse.sources.tables import Table, by_month
+from tillhouse.sources.tables import Draft, Table, by_month
 from tillhouse.star.dimensions import apply_edits
 from tillhouse.star.fact import append_new_sales
 from tillhouse.streaming.runtime import MicroBatch, start, watch_parquet
@@ -40,20 +41,31 @@ def feed_staging(
         if batch.is_stored_in(warehouse.batch_log):
             return
         run = Run(warehouse, f"stream_{batch.number:010d}", utc_now())
+        extracted = batch.rows.count()
         held = rules.held_rows(rules.assess(batch.rows, date_forms)).withColumns(run.stamps("quarantined_at"))
         with persisted(_new_lines(run, batch.rows, digests, date_forms).withColumns(run.stamps())) as lines:
             staged, remembered, quarantined = together(
                 warehouse.spark,
                 lambda: warehouse.staging.draft(lines),
-                lambda: digests.draft(lines),
+                lambda: _draft_digests(digests, lines, extracted),
                 lambda: draft_quarantine(warehouse, held),
             )
-        counts = together(warehouse.spark, batch.rows.count, staged.read().count, quarantined.read().count)
+        counts = extracted, *together(warehouse.spark, staged.read().count, quarantined.read().count)
         batch.append_once(staged, remembered, quarantined, warehouse.batch_log.draft(run.log_entry(*counts)))
 
     return start(warehouse, "staging", export.select(*schemas.EXPORT_FIELDS), store, every)
 
 
+def _draft_digests(digests: Table, lines: DataFrame, rows: int) -> Draft:
+    """Write the digests of at most that many ``rows``, in spans of time that each fit a task.
+
+    A task sorts all that it writes, and a rebalance by compressed size would give it millions of these short rows.
+    The digest splits a minute that is too busy for one task.
+    """
+    spans = lines.select(*digests.columns).repartitionByRange(tasks_for(rows), "sold_at", "row_digest")
+    return digests.draft(spans, is_laid_out=True)
+
+
 def _new_lines(run: Run, export: DataFrame, digests: Table, date_forms: Sequence[str]) -> DataFrame:
     """The export's clean lines that no other run has staged.
 
