@@ -1,9 +1,10 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -160,6 +161,31 @@ def watching_writes(inspect):
         yield
 
 
+@contextmanager
+def counting_scans(spark):
+    """Count, by table name, the scans planned for all that is collected, counted, kept or written during a block."""
+    scans, frames = Counter(), type(spark.range(0))
+    tables = []
+
+    def counted(action):
+        def run(target, *arguments, **options):
+            rows = target._df if isinstance(target, DataFrameWriter) else target
+            leaves = rows.select("*")._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    path = leaf.relation().location().rootPaths().head().toString()
+                    tables.extend(re.findall(r"(\w+)(?:/data/write_id=|\.parquet$)", path))
+            return action(target, *arguments, **options)
+
+        return run
+
+    with ExitStack() as patches:
+        for owner, name in [(frames, "collect"), (frames, "count"), (frames, "persist"), (DataFrameWriter, "parquet")]:
+            patches.enter_context(patch.object(owner, name, counted(getattr(owner, name))))
+        yield scans
+    scans.update(tables)
+
+
 def damage(files):
     """Made-up damage to some files, so that reading any of them would fail."""
     assert [path.write_bytes(b"not parquet") for path in files]

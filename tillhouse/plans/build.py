@@ -12,11 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import sum_or_zero
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.loading.quarantine import recovered_lines
 from tillhouse.loading.staging import remove_leftovers
-from tillhouse.marts.refresh import MARTS, publish_marts
+from tillhouse.marts.refresh import MARTS, MONTHLY, publish_marts
 from tillhouse.operators.concurrency import together
 from tillhouse.operators.reshape import stacked
 from tillhouse.quality.verification import Check, verify
@@ -41,10 +42,13 @@ class Status:
     fact_rows: int
 
     @classmethod
-    def of(cls, warehouse: Warehouse) -> "Status":
+    def of(cls, warehouse: Warehouse, fact_rows: int | None = None) -> "Status":
+        """The current status. The fact is counted unless its number of rows is given."""
         names = warehouse.table_names()
         marts = sum(mart.name in names for mart in MARTS)
-        return cls(len(names) - marts, marts, warehouse.fact.read().count() if "fact_lines" in names else 0)
+        if fact_rows is None:
+            fact_rows = warehouse.fact.read().count() if "fact_lines" in names else 0
+        return cls(len(names) - marts, marts, fact_rows)
 
 
 @dataclass(frozen=True)
@@ -82,7 +86,9 @@ def full_build(
     for check in checks:
         if not check.passed:
             log.warning("Check %s failed with %s violations", check.check_name, check.violations)
-    after = Status.of(warehouse)
+    # The monthly mart has just counted every stored fact row.
+    fact_rows = warehouse.table(MONTHLY.name).read().agg(sum_or_zero("total_line_items")).first()[0]
+    after = Status.of(warehouse, fact_rows)
     log.info("After the build: %s", after)
     return BuildReport(before, after, checks)
 

@@ -71,24 +71,24 @@ def largest_duplicate_groups(staged: DataFrame, count: int = 5) -> DataFrame:
 def orphan_keys(
     fact: DataFrame, products: DataFrame, customers: DataFrame, period: Period = DECLARED_PERIOD
 ) -> DataFrame:
-    """The fact's keys that have no dimension row, with the rows and revenue at stake."""
-
-    def usage(dimension: str) -> DataFrame:
-        keys = fact.groupBy(F.lit(dimension).alias("dimension"), F.col(f"{dimension}_key").alias("missing_key"))
-        return keys.agg(
+    """The fact's keys that have no dimension row, with the rows and revenue at stake. The fact is scanned once."""
+    dimension, key = F.col("dimension"), F.col("missing_key")
+    keys = [F.col(f"{name}_key").alias(name) for name in ("product", "customer", "date")]
+    usage = (
+        fact.unpivot(["line_total", "invoice_timestamp"], keys, "dimension", "missing_key")
+        .groupBy(dimension, key)
+        .agg(
             F.count("*").alias("fact_rows"),
             total("line_total").alias("revenue"),
             F.min("invoice_timestamp").alias("first_seen"),
         )
-
-    key = F.col("missing_key")
-    days = usage("date").withColumn("is_known", computed_once(period.has_date_key(key)))
-    return stacked(
-        [
-            usage("product").join(products, key == F.col("product_key"), "left_anti"),
-            usage("customer").join(customers, key == F.col("customer_key"), "left_anti"),
-            days.where("NOT is_known").drop("is_known"),
-        ]
+    )
+    return (
+        usage.join(products, (dimension == "product") & (key == F.col("product_key")), "left_anti")
+        .join(customers, (dimension == "customer") & (key == F.col("customer_key")), "left_anti")
+        .withColumn("is_known", computed_once(period.has_date_key(only_if(dimension == "date", key))))
+        .where("NOT is_known")
+        .drop("is_known")
     )
 
 
