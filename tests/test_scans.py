@@ -4,6 +4,8 @@ from collections import Counter
 from datetime import date, datetime
 from functools import partial
 
+import pytest
+
 from tests.helpers import (
     bag,
     counting_scans,
@@ -11,16 +13,21 @@ from tests.helpers import (
     export_row,
     fact_row,
     fill,
+    frame,
     plan_of,
     staged_row,
+    values,
     write_table,
 )
 from tillhouse.loading.staging import load_export
 from tillhouse.operators import spreading
 from tillhouse.plans import build
 from tillhouse.quality.integrity import orphan_keys
+from tillhouse.schemas import STAGED_LINES
 from tillhouse.sources.catalog import Warehouse
-from tillhouse.star.fact import resolve_sales
+from tillhouse.sources.tables import Draft
+from tillhouse.star import erasure, maintenance
+from tillhouse.star.fact import append_new_sales, resolve_sales
 
 AS_OF = date(2012, 1, 1)
 PRODUCTS = [{"product_key": 1, "stock_code": "AB01"}]
@@ -62,3 +69,66 @@ def test_one_scan_finds_the_orphans_of_all_dimensions_null_keys_included(spark,
     expected = [(dimension, key, 1, 1, day) for dimension, orphans in single.items() for key in orphans]
     assert found == Counter([*expected, ("product", 2, 2, 2, day)])
     assert scans["fact_lines"] == 1
+
+
+def test_a_migration_scans_the_old_fact_once_and_still_warns_of_lost_rows(spark, warehouse, tmp_path, caplog):
+    inside, outside = fact_row(1, "2010-01-05"), fact_row(2, "2012-01-05")
+    undated = fact_row(3, "2010-01-05", invoice_timestamp=None)
+    path = write_table(tmp_path, "fact_lines", [inside, inside, outside, outside, undated, fact_row(4, "0001-01-05")])
+    # The copy gets another name, so that its scans aren't taken for the original's.
+    warehouse.fact = warehouse.table("copied", warehouse.fact.columns, warehouse.fact.partitioning)
+    warehouse.fact.adopt(path)
+    with counting_scans(spark) as scans:
+        report = maintenance.migrate_to_months(warehouse)
+
+    assert bag(report.where("row_count > 0")) == Counter([("2010_01", 2, 1, 2), ("out_of_range", 3, 2, 3)])
+    assert values(warehouse.fact.read(), "sales_key") == [1, 1]
+    assert values(warehouse.fact_rejects.read(), "sales_key") == [2, 2, 4]
+    assert "The migration read 6 rows but wrote 5" in caplog.messages
+    assert scans["fact_lines"] == 1
+
+
+def test_archiving_scans_the_moving_rows_once(spark, warehouse):
+    old = [fact_row(1, "2010-01-05"), fact_row(1, "2010-01-05"), fact_row(2, "2010-02-05", sales_pk_id=None)]
+    fill(warehouse, fact_lines=[*old, fact_row(3, "2011-06-05")])
+    with counting_scans(spark) as scans:
+        maintenance.archive_old_months(warehouse)
+    assert [values(table.read(), "sales_key") for table in warehouse.fact_tables] == [[3], [1, 1, 2], []]
+    assert scans["fact_lines"] == 1
+
+
+def test_no_month_leaves_the_fact_if_its_archived_copy_lacks_a_row(warehouse, monkeypatch):
+    fill(warehouse, fact_lines=[fact_row(1, "2010-01-05"), fact_row(2, "2010-01-06"), fact_row(3, "2011-06-05")])
+    read = Draft.read
+    monkeypatch.setattr(Draft, "read", lambda draft: read(draft).where("sales_key <> 2"))
+    with pytest.raises(RuntimeError, match="nothing was moved"):
+        maintenance.archive_old_months(warehouse)
+    assert [values(table.read(), "sales_key") for table in warehouse.fact_tables] == [[1, 2, 3], [], []]
+
+
+def test_erasure_finds_the_closed_keys_once_for_all_fact_tables(spark, warehouse):
+    closed = customer_row(3, 8, is_active=False)
+    sales = [fact_row(1, when, customer_key=key) for when in ("2010-01-05", "2011-06-05") for key in (None, 2, 3)]
+    fill(warehouse, dim_customer=[*CUSTOMERS, closed, closed], fact_lines=sales)
+    maintenance.archive_old_months(warehouse)
+    with counting_scans(spark) as scans:
+        erasure.erase_closed_accounts(warehouse)
+    assert [values(table.read(), "customer_key") for table in warehouse.fact_tables] == [[None, 1, 2], [None, 1, 2], []]
+    # The other three are for the guest, the highest key and the accounts that stay.
+    assert scans["dim_customer"] == 1 + 3
+
+
+def test_an_append_takes_no_pass_to_count_its_lines_or_to_find_its_highest_key(cluster, tmp_path):
+    warehouse = Warehouse(cluster, str(tmp_path))
+    lines = [staged_row("A", "2011-03-01"), staged_row("A", "2011-03-01"), staged_row(None, "2011-03-02")]
+    fill(warehouse, staged_lines=lines, fact_lines=[fact_row(900, "2011-03-01")], dim_product=PRODUCTS)
+    assert append_new_sales(warehouse, frame(cluster, STAGED_LINES, [])).count() == 0
+    assert warehouse.fact.mark("sales_key") == 900
+
+    with counting_scans(cluster) as scans:
+        added = append_new_sales(warehouse, warehouse.staging.read())
+    assert values(added, "invoice_no") == [None, "A"]
+    assert append_new_sales(warehouse, warehouse.staging.read()).count() == 0
+    assert warehouse.fact.mark("sales_key") == max(values(added, "sales_key"))
+    # Staging is read for its months, its sample, its ids and its lines; the fact for its ids.
+    assert (scans["staged_lines"], scans["fact_lines"]) == (4, 1)

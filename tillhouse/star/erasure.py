@@ -12,6 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import highest_key
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.inputs import literal_frame
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.star.fact import guest_key
 from tillhouse.star.maintenance import sales_by_location
@@ -31,6 +32,8 @@ def erase_closed_accounts(warehouse: Warehouse, as_of: date | None = None) -> Da
     is_closed = F.col("is_active").eqNullSafe(False) & ~F.col("is_guest")
     closed, guest = customers.where(is_closed).withColumn("is_erased", F.lit(True)), guest_key(customers)
     keys, ids = (closed.select(name, "is_erased").distinct() for name in ("customer_key", "customer_id"))
+    # Each of the fact tables is joined to the keys twice.
+    keys = materialize(keys)
 
     changed, *_ = [_give_to_guest(table, keys, guest) for table in warehouse.fact_tables]
     as_guest = {"customer_id": _unless_erased("customer_id"), "is_guest_purchase": _is_guest_now()}

@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import shift_month
@@ -37,16 +37,23 @@ def migrate_to_months(warehouse: Warehouse, period: Period = DECLARED_PERIOD) ->
     Returns a row per declared month and one for the rows set aside, counted from the new files.
     Readers switch to the new layout in one step after the counting; the old files are kept.
     The fact remembers the period, and later sales outside it are set aside too.
+
+    One pass counts and copies all old rows. Those to set aside are taken from the copy's undeclared months,
+    which are never published.
     """
     old, rejects = warehouse.fact.read(), warehouse.fact_rejects
-    is_declared = period.has_day(F.col("sale_month"))
-    outside = stacked([rejects.read(), unseen(old.where(~is_declared), rejects.read(), "sales_key")])
-    by_month, set_aside, rows_before = together(
+    # Counted in the writing stage, where Spark takes each task's figures once even if it is run again.
+    counted = Observation()
+    laid_out = old.hint("rebalance", "sale_month").observe(counted, F.count("*").alias("rows"))
+    copy, rejected_before = together(
         warehouse.spark,
-        lambda: warehouse.fact.draft(old.where(is_declared)),
-        lambda: rejects.draft(outside),
-        lambda: old.count() + unseen(rejects.read(), old, "sales_key").count(),
+        lambda: warehouse.fact.draft(laid_out, is_laid_out=True),
+        lambda: unseen(rejects.read(), old, "sales_key").count() if rejects.exists() else 0,
     )
+    rows_before = counted.get["rows"] + rejected_before
+    by_month = copy.only(month.isoformat() for month in period.months())
+    outside = copy.read().where(~period.has_day(F.col("sale_month")))
+    set_aside = rejects.draft(stacked([rejects.read(), unseen(outside, rejects.read(), "sales_key")]))
 
     written = stacked([by_month.read(), set_aside.read()])
     counts = written.groupBy("sale_month").agg(F.count("*"), F.count_distinct("sales_pk_id"), total("line_total"))
@@ -81,9 +88,10 @@ def archive_old_months(warehouse: Warehouse, live_months: int = LIVE_MONTHS) ->
     if old_months:
         moving, archived = (table.read().where(F.col("sale_month").isin(old_months)) for table in (live, archive))
         whole_months = moving.unionByName(unseen(archived, moving, "sales_pk_id"))
-        copy, expected = together(
-            warehouse.spark, lambda: archive.draft(whole_months), lambda: _rows_per_month(whole_months)
-        )
+        counted = Observation()
+        counts = (F.count_if(F.col("sale_month") == month).alias(month.isoformat()) for month in old_months)
+        copy = archive.draft(whole_months.hint("rebalance", "sale_month").observe(counted, *counts), is_laid_out=True)
+        expected = {date.fromisoformat(month): rows for month, rows in counted.get.items()}
         if _rows_per_month(copy.read()) != expected:
             raise RuntimeError("The archived row counts differ from the live ones; nothing was moved")
         copy.replace_partitions()
