@@ -4,9 +4,11 @@ from collections import Counter
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import (
+    arrow_table,
     bag,
     counting_scans,
     customer_row,
@@ -17,17 +19,20 @@ from tests.helpers import (
     plan_of,
     staged_row,
     values,
+    watching_writes,
     write_table,
 )
 from tillhouse.loading.staging import load_export
 from tillhouse.operators import spreading
 from tillhouse.plans import build
 from tillhouse.quality.integrity import orphan_keys
-from tillhouse.schemas import STAGED_LINES
+from tillhouse.schemas import INVOICE_EXPORT, STAGED_LINES
 from tillhouse.sources.catalog import Warehouse
 from tillhouse.sources.tables import Draft
 from tillhouse.star import erasure, maintenance
 from tillhouse.star.fact import append_new_sales, resolve_sales
+from tillhouse.streaming.feeds import feed_staging
+from tillhouse.streaming.runtime import watch_parquet
 
 AS_OF = date(2012, 1, 1)
 PRODUCTS = [{"product_key": 1, "stock_code": "AB01"}]
@@ -132,3 +137,39 @@ def test_an_append_takes_no_pass_to_count_its_lines_or_to_find_its_highest_key(c
     assert warehouse.fact.mark("sales_key") == max(values(added, "sales_key"))
     # Staging is read for its months, its sample, its ids and its lines; the fact for its ids.
     assert (scans["staged_lines"], scans["fact_lines"]) == (4, 1)
+
+
+def stream_batch(warehouse, folder, rows):
+    """Stage the export rows as one more micro-batch, and return how many rows were read from its file."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(INVOICE_EXPORT, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    stream = feed_staging(warehouse, watch_parquet(warehouse.spark, str(folder), INVOICE_EXPORT))
+    stream.awaitTermination()
+    return sum(progress.numInputRows for progress in stream.recentProgress)
+
+
+def test_a_streamed_batch_is_assessed_once_and_every_bad_copy_is_quarantined(warehouse, tmp_path):
+    clean, no_units = export_row(description=None), export_row(quantity=None, invoice_no=None)
+    rows = [clean, no_units, dict.fromkeys(INVOICE_EXPORT), export_row(stock_code=None)] * 2
+    rows_read, *_ = [stream_batch(warehouse, tmp_path / "arrivals", batch) for batch in (rows, [clean, no_units], [])]
+
+    counts = bag(warehouse.batch_log.read(), "rows_extracted", "rows_loaded_staging", "rows_quarantined")
+    assert counts == Counter([(8, 1, 2), (2, 0, 1), (0, 0, 0)])
+    assert bag(warehouse.quarantine.read(), "rule_name", "original_quantity") == {("quarantine_zero_quantity", None): 3}
+    assert values(warehouse.staging.read(), "description") == ["UNKNOWN PRODUCT"]
+    # One pass sizes the shuffle, and one feeds it.
+    assert rows_read == 2 * len(rows)
+
+
+def test_several_tasks_restore_the_copies_of_a_very_common_bad_row(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 500)
+    copies = {"HOT": 2003, "FEW": 3, "ONE": 1}
+    rows = [export_row(invoice_no=name, quantity="0") for name in Counter(copies).elements()]
+    plans = []
+    with watching_writes(plans.append):
+        stream_batch(warehouse, tmp_path / "arrivals", rows)
+
+    held = warehouse.quarantine.read()
+    assert Counter(values(held, "original_invoice_no")) == copies
+    assert len(set(values(held, "quarantine_id"))) == len(rows)
+    assert any("RoundRobinPartitioning(5)" in plan for plan in plans)

stream_staging_load: assess each micro-batch once

Symptom: A micro-batch was read four times, and the load rules ran over it twice.
Evidence: Its row count and its quarantine each decoded the whole export again, and both written tables were read back only to be counted.
Fix: The stream keeps the assessed rows in place of the clean lines, and takes lines, quarantined rows and counts from them. Every copy of a bad row is still quarantined, by several tasks if there are very many. Batches after the first still count their input, since rows staged earlier are not kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3044 -> 2901 s, shuffle 3.45 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 14.50 -> 16.48 GB, longest task 26 -> 33 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 16472 -> 11768 s, shuffle 20.80 -> 20.88 GB, spill 14.35 -> 14.10 GB, read 88.62 -> 100.53 GB, longest task 39 -> 33 s, peak JVM execution memory of a task 906 -> 1040 MB; with hot keys, at 1 GB of input CPU 4747 -> 2594 s, shuffle 4.57 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 12.78 -> 16.60 GB, longest task 77 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import schemas
+from tillhouse.functions.columns import only_if
 from tillhouse.functions.dates import utc_now
 from tillhouse.functions.keys import row_digest
 from tillhouse.functions.text import SHOP_DATES, read_timestamp
 from tillhouse.loading import rules
 from tillhouse.loading.deliveries import draft_rejects
+from tillhouse.loading.metrics import Tally, tally_columns
 from tillhouse.loading.quarantine import draft_quarantine
 from tillhouse.loading.runs import Run
 from tillhouse.operators.concurrency import together
@@ -33,6 +35,8 @@ def feed_staging(
 
     A repeat is dropped however long ago its first copy came. That memory is not executor state: the
     digests of the rows' raw texts are stored by invoice month, and a batch reads only its own months.
+
+    A batch is assessed once; its lines, quarantined rows and counts all come from that result.
     """
     columns = {"row_digest": "binary", "sold_at": "timestamp_ntz", "batch_id": "string"}
     digests = warehouse.table("_streamed_digests", columns, by_month("sold_at"))
@@ -41,16 +45,21 @@ def feed_staging(
         if batch.is_stored_in(warehouse.batch_log):
             return
         run = Run(warehouse, f"stream_{batch.number:010d}", utc_now())
-        extracted = batch.rows.count()
-        held = rules.held_rows(rules.assess(batch.rows, date_forms)).withColumns(run.stamps("quarantined_at"))
-        with persisted(_new_lines(run, batch.rows, digests, date_forms).withColumns(run.stamps())) as lines:
+        with persisted(_new_lines(run, batch.rows, digests, date_forms)) as assessed:
+            most_copies = F.max(only_if(rules.is_quarantined(), "copies")).alias("most_copies")
+            figures = assessed.agg(*tally_columns(), most_copies).first()
+            tally = Tally.from_counts(figures.asDict())
+            # The tally lacks the rows that earlier batches have staged.
+            extracted = batch.rows.count() if digests.exists() else tally.extracted
+            lines = rules.passed_lines(assessed).withColumns(run.stamps())
+            held = _every_copy(rules.held_rows(assessed), tally.quarantined, figures.most_copies or 0)
             staged, remembered, quarantined = together(
                 warehouse.spark,
                 lambda: warehouse.staging.draft(lines),
                 lambda: _draft_digests(digests, lines, extracted),
-                lambda: draft_quarantine(warehouse, held),
+                lambda: draft_quarantine(warehouse, held.withColumns(run.stamps("quarantined_at"))),
             )
-        counts = extracted, *together(warehouse.spark, staged.read().count, quarantined.read().count)
+        counts = extracted, tally.loaded, tally.quarantined
         batch.append_once(staged, remembered, quarantined, warehouse.batch_log.draft(run.log_entry(*counts)))
 
     return start(warehouse, "staging", export.select(*schemas.EXPORT_FIELDS), store, every)
@@ -66,8 +75,20 @@ def _draft_digests(digests: Table, lines: DataFrame, rows: int) -> Draft:
     return digests.draft(spans, is_laid_out=True)
 
 
+def _every_copy(collapsed: DataFrame, total: int, most: int) -> DataFrame:
+    """Each row as often as its ``copies``, which add up to ``total`` and never exceed ``most``.
+
+    If a row has more copies than one task should get, they are made in shares by several tasks.
+    """
+    shares = tasks_for(most)
+    rows = collapsed.withColumn("_share", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(shares)))))
+    if shares > 1:
+        rows = rows.repartition(tasks_for(total))
+    return rows.withColumn("_copy", F.explode(F.sequence("_share", "copies", F.lit(shares)))).drop("_share", "_copy")
+
+
 def _new_lines(run: Run, export: DataFrame, digests: Table, date_forms: Sequence[str]) -> DataFrame:
-    """The export's clean lines that no other run has staged.
+    """The export's distinct lines that no other run has staged, assessed and with their number of ``copies``.
 
     A copy has the same invoice time, so only the digests of the batch's own times are compared.
     """
@@ -79,7 +100,7 @@ def _new_lines(run: Run, export: DataFrame, digests: Table, date_forms: Sequence
         months = times.agg(F.collect_set(digests.partitioning.derive())).first()[0]
         earlier = digests.read().where(F.col("month_start").isin(months) & (F.col("batch_id") != run.batch_id))
         rows = unseen(rows, lookup(earlier, times, "sold_at", "left_semi"), "row_digest", batch=export.select(digest))
-    return rules.passed_lines(rules.assess(rows, date_forms))
+    return rules.assess(rows, date_forms)
 
 
 def csv_landing(warehouse: Warehouse) -> Table:
